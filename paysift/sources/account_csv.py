@@ -1,6 +1,6 @@
 """The account register as header CSV files, read and written without changing a value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,13 +31,20 @@ def read_account_files(spark: SparkSession, path: str) -> DataFrame:
     columns have fixed types and any other column is text. A file with another header, or a row that
     does not fit, fails the read instead of losing values silently.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    strict = {"multiLine": True, "lineSep": _line_break(spark, path), "enforceSchema": False, "mode": "FAILFAST"}
+    options = _DIALECT | strict
     header = spark.read.options(**options).csv(path).columns
     fields = [ACCOUNTS[name] if name in ACCOUNTS.names else StructField(name, StringType()) for name in header]
     register = spark.read.options(**options).schema(StructType(fields)).csv(path)
     return register.select(*(_empty_as_null(field) for field in fields))
 
 
-def _empty_as_null(field: StructField):
+def _line_break(spark: SparkSession, path: str) -> str:
+    """The line break after the header. A parser that has to detect it also rewrites those inside of names."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _empty_as_null(field: StructField) -> Column:
     value = F.col("`" + field.name.replace("`", "``") + "`")
     return F.nullif(value, F.lit("")).alias(field.name) if field.dataType == StringType() else value
