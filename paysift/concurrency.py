@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,8 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
-    """Run each job in its own thread, under the caller's job group and scheduler pool, and wait for all."""
+    """Run each job in its own thread, under the caller's job group, scheduler pool and scratch scope; wait for all."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        futures = {name: pool.submit(copy_context().run, inheriting(job)) for name, job in jobs.items()}
         return {name: future.result() for name, future in futures.items()}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from paysift.sources.scratch import ScratchTable, task_count
 
+# A key with fewer rows than this never needs special treatment.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,27 +19,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def attach_by_key(rows: DataFrame, lookup: DataFrame, key: str, *, weight: str, spread_by: str) -> DataFrame:
-    """Left-join a table with one row per text key, with null matching null.
-
-    The lookup's `weight` column says how many rows a key has. The heaviest keys, MAX_HOT_KEYS at most,
-    are served by a broadcast; their rows then cross the shuffle join for all other keys scattered by the
-    column `spread_by`. Which keys count as hot changes the balance of tasks, but never the result.
-    """
-    values = F.struct(*(name for name in lookup.columns if name != key))
-    packed = lookup.select(F.col(key).alias("_key"), values.alias("_values"))
-    heaviness = F.col("_values")[weight]
-    heaviest = packed.filter(heaviness >= HOT_KEY_ROWS).orderBy(heaviness.desc(), "_key").limit(MAX_HOT_KEYS)
-    hot = F.broadcast(heaviest.toDF("_hot_key", "_hot_values"))
-    shuffle_key = F.when(F.col("_hot_values").isNull(), F.col(key)).otherwise(F.col(spread_by).cast("string"))
-    return (
-        rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        .join(packed, shuffle_key.eqNullSafe(F.col("_key")), "left")
-        .withColumn("_values", F.coalesce("_hot_values", "_values"))
-        .select(*rows.columns, "_values.*")
-    )
-
-
 @contextmanager
 def pinned_join(table: ScratchTable, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Lay a table out once for many inner joins on one key; yields the function that joins rows to it.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.sources.scratch import materialize
+from paysift.sources.scratch import ScratchTable
 
 Aggregate = Callable[[Column], Column]
 
@@ -25,16 +25,10 @@ def totals_before(
         .agg(*(total(F.col(name)).alias(name) for name, total in totals.items()))
         .withColumns({name: total(F.col(name)).over(earlier_blocks) for name, total in totals.items()})
     )
-    earlier_steps = (
-        Window.partitionBy(*keys, "block").orderBy("_is_step", *order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        steps.withColumn("_is_step", F.lit(True))
-        .unionByName(carried.withColumn("_is_step", F.lit(False)), allowMissingColumns=True)
-        .withColumns({f"{name}_before": total(F.col(name)).over(earlier_steps) for name, total in totals.items()})
-        .filter("_is_step")
-        .drop("_is_step", "block")
+    led = steps.withColumn("_is_step", F.lit(True)).unionByName(
+        carried.withColumn("_is_step", F.lit(False)), allowMissingColumns=True
     )
+    return _scan_blocks(led, keys, ["_is_step", *order], totals).filter("_is_step").drop("_is_step")
 
 
 def sorted_totals_before(
@@ -44,5 +38,16 @@ def sorted_totals_before(
 
     Range bounds are sampled, so the blocks are written down once and stay the same for every reader.
     """
-    blocked = materialize(steps.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
-    return totals_before(blocked, keys, order, totals)
+    ranges = steps.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    blocked = ScratchTable(ranges, has_several_blocks=F.min("block") < F.max("block"))
+    if blocked.measures["has_several_blocks"]:
+        return totals_before(blocked.rows, keys, order, totals)
+    return _scan_blocks(blocked.rows, keys, order, totals)
+
+
+def _scan_blocks(
+    steps: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Aggregate]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    results = {f"{name}_before": total(F.col(name)).over(earlier) for name, total in totals.items()}
+    return steps.withColumns(results).drop("block")

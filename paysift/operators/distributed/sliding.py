@@ -39,24 +39,23 @@ def trailing_min(value: str, keys: Sequence[str]) -> Column:
     return F.least(*_window_halves(F.min, value, keys))
 
 
-def presence_changes(contacts: DataFrame, keys: Sequence[str], member: str, span: timedelta) -> DataFrame:
-    """Reduce contacts to the times at which a member enters (`change` 1) or leaves (-1) its key's window.
+def presence_changes(contacts: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Reduce contacts to the times at which their key enters (`change` 1) or leaves (-1) the window.
 
-    A contact keeps its member present during [at, at + span). Summing `change` along `at` within a key
-    and `block` gives the exact number of distinct members present. Within a block, only the member's
+    A contact keeps its key present during [at, at + span). Summing `change` along `at` within a `block`,
+    over any set of keys, gives the exact number of them that are present. Within a block, only a key's
     last contact in the block before and its first in this one matter, so contacts pre-aggregate.
     """
     at, start, length = F.col("at"), block_start(F.col("at"), span), span_micros(span)
     visits = (
         contacts.select(
             *keys,
-            member,
             expand(
                 {"block": start, "enters": at, "leaves": None},
                 {"block": start + length, "enters": None, "leaves": at + length},
             ),
         )
-        .groupBy(*keys, member, "block")
+        .groupBy(*keys, "block")
         .agg(F.min("enters").alias("enters"), F.max("leaves").alias("leaves"))
     )
     enters, leaves = F.col("enters"), F.col("leaves")

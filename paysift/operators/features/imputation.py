@@ -2,22 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numbers import finite_or_null, or_zero
+from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.features.profiles import receiver_profiles
-from paysift.operators.features.table import with_receiver_profile, with_row_features
+from paysift.operators.features.table import RECEIVER_KEY, with_row_features
 from paysift.sources.scratch import materialize
 
 # The features that a valid payment can lack.
 OPTIONAL_FEATURES = ("amount_received", "amount_ratio", "is_cross_currency", "is_night", "to_tx_avg_amt")
 
 
-def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The mean of each column's finite values, or 0 where it has none, in one pass."""
-    means = [or_zero(F.avg(finite_or_null(F.col(name).cast("double")))).alias(name) for name in columns]
-    return rows.agg(*means).first().asDict()
+def column_means(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the mean of each column's finite values, or 0 where it has none, under the column's name."""
+    return [or_zero(F.avg(finite_or_null(F.col(name).cast("double")))).alias(name) for name in columns]
 
 
 def fill_missing(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
@@ -29,6 +29,7 @@ def fill_missing(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame
 
 def imputed_features(payments: DataFrame) -> DataFrame:
     """Per payment: the OPTIONAL_FEATURES, filled with their means over these payments, and `filled_count`."""
-    rows = with_receiver_profile(with_row_features(payments), receiver_profiles(payments).drop("to_unique_sources"))
+    receivers = Lookup.store(receiver_profiles(payments).drop("to_unique_sources"), **RECEIVER_KEY)
+    rows = receivers.attach_to(with_row_features(payments), spread_by="tx_id")
     features = materialize(rows.select("tx_id", *OPTIONAL_FEATURES))
-    return fill_missing(features, column_means(features, OPTIONAL_FEATURES))
+    return fill_missing(features, features.agg(*column_means(OPTIONAL_FEATURES)).first().asDict())

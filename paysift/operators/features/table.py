@@ -4,16 +4,25 @@ Account profiles cover the full history, including payments after the one they d
 `history.point_in_time_profiles` gives the same features without that look ahead.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.concurrency import run_together
 from paysift.functions.numbers import or_zero
 from paysift.functions.payment import amount_ratio, is_cross_currency, is_night, usable_amount_received
-from paysift.operators.distributed.joins import attach_by_key, join_null_safe
+from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.running import sorted_totals_before
 from paysift.operators.features.profiles import COUNT_FEATURES, receiver_profiles, sender_profiles
 from paysift.schema import FEATURES
-from paysift.sources.scratch import ScratchTable
+
+# The key of each table behind the features, and the column that counts a key's payments.
+FORMAT_KEY = {"key": "payment_format", "weight": "payment_count"}
+SENDER_KEY = {"key": "from_account", "weight": "from_tx_count"}
+RECEIVER_KEY = {"key": "to_account", "weight": "to_tx_count"}
 
 
 def with_row_features(payments: DataFrame) -> DataFrame:
@@ -37,30 +46,32 @@ def format_codes(payments: DataFrame) -> DataFrame:
     return ranked.select("payment_format", code.alias("payment_format_idx"), "payment_count")
 
 
-def with_format_code(payments: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add payment_format_idx, null for a format without a code. Formats are free text, so codes are counted."""
-    lookup = ScratchTable(codes.select("payment_format", "payment_format_idx")).as_lookup()
-    return join_null_safe(payments, lookup, ["payment_format"], "left")
-
+@dataclass(frozen=True)
+class FeatureLookups:
+    """What the features need to know about other payments: format codes and account profiles."""
 
-def with_sender_profile(payments: DataFrame, senders: DataFrame) -> DataFrame:
-    """Add each payment's row of `sender_profiles`. A busy sender's payments stay spread over all tasks."""
-    return attach_by_key(payments, senders, "from_account", weight="from_tx_count", spread_by="tx_id")
-
-
-def with_receiver_profile(payments: DataFrame, receivers: DataFrame) -> DataFrame:
-    """Add each payment's row of `receiver_profiles`. A busy receiver's payments stay spread over all tasks."""
-    return attach_by_key(payments, receivers, "to_account", weight="to_tx_count", spread_by="tx_id")
+    format_codes: Lookup
+    senders: Lookup
+    receivers: Lookup
 
+    @classmethod
+    def learn(cls, payments: DataFrame, *, exact: bool = False, codes: Lookup | None = None) -> FeatureLookups:
+        """Aggregate payments. `exact` counts distinct values, and `codes` stand in for those of the payments."""
+        aggregations = {
+            "format_codes": lambda: codes or Lookup.store(format_codes(payments), **FORMAT_KEY),
+            "senders": lambda: Lookup.store(sender_profiles(payments, exact=exact), **SENDER_KEY),
+            "receivers": lambda: Lookup.store(receiver_profiles(payments, exact=exact), **RECEIVER_KEY),
+        }
+        return cls(**run_together(payments.sparkSession, aggregations))
 
-def assemble_features(payments: DataFrame, codes: DataFrame, senders: DataFrame, receivers: DataFrame) -> DataFrame:
-    """The feature table under given codes and profiles. An account without a profile has counts of 0."""
-    rows = with_format_code(with_row_features(payments), codes)
-    rows = with_receiver_profile(with_sender_profile(rows, senders), receivers)
-    return rows.select("tx_id", *FEATURES, "is_laundering").fillna(0, list(COUNT_FEATURES))
+    def features_of(self, payments: DataFrame) -> DataFrame:
+        """The feature table of any payments. An unknown account has counts of 0, and an unknown format no code."""
+        rows = with_row_features(payments)
+        for lookup in (self.format_codes, self.senders, self.receivers):
+            rows = lookup.attach_to(rows, spread_by="tx_id")
+        return rows.select("tx_id", *FEATURES, "is_laundering").fillna(0, list(COUNT_FEATURES))
 
 
 def feature_table(payments: DataFrame, *, exact: bool = False) -> DataFrame:
     """The feature table with codes and profiles from the payments themselves; `exact` counts distinct values."""
-    senders, receivers = sender_profiles(payments, exact=exact), receiver_profiles(payments, exact=exact)
-    return assemble_features(payments, format_codes(payments), senders, receivers)
+    return FeatureLookups.learn(payments, exact=exact).features_of(payments)

@@ -16,7 +16,7 @@ def fan_bursts(transfers: DataFrame, threshold: int = FAN_THRESHOLD, span: timed
     fan = ["account", "is_outgoing"]
     so_far = Window.partitionBy(*fan, "block").orderBy("at")
     return (
-        presence_changes(edge_ends(transfers), fan, "counterparty", span)
+        edge_ends(presence_changes(transfers, ["src", "dst"], span))
         .groupBy(*fan, "block", "at")
         .agg(F.sum(F.sum("change")).over(so_far).alias("degree"))
         .filter(F.col("degree") >= threshold)
@@ -43,9 +43,9 @@ def gather_scatter(transfers: DataFrame, threshold: int = FAN_THRESHOLD, span: t
     """
     at, is_outgoing = F.col("at"), F.col("is_outgoing")
     # A payer counts for turns just after its payment; a payee for turns from just under a span before it.
-    counts_from = F.when(is_outgoing, at - span_micros(span)).otherwise(at) + 1
-    contacts = edge_ends(transfers).withColumn("at", counts_from)
-    changes = presence_changes(contacts, ["account", "is_outgoing"], "counterparty", span)
+    lead = F.when(is_outgoing, span_micros(span)).otherwise(0)
+    pair_changes = presence_changes(transfers.withColumn("at", at + 1), ["src", "dst"], span)
+    changes = edge_ends(pair_changes).withColumns({"at": at - lead, "block": F.col("block") - lead})
     turns = transfers.select(F.col("src").alias("account"), block_start(at, span).alias("block"), "at")
 
     so_far = Window.partitionBy("account", "block").orderBy("at")

@@ -9,7 +9,8 @@ from paysift.functions.clock import block_start, span_micros, to_micros
 from paysift.functions.numbers import or_zero
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
-from paysift.operators.distributed.joins import attach_by_key, join_null_safe
+from paysift.operators.distributed.joins import join_null_safe
+from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.flows.layering import STANDARD_RELAY
 from paysift.operators.graph.components import connected_groups
 from paysift.operators.graph.edges import between_accounts, degree_counts, edge_ends, join_both_ends, without_self_loops
@@ -25,7 +26,7 @@ MIN_FIT = 0.8
 def laundering_cases(payments: DataFrame) -> DataFrame:
     """One row per set of laundering payments that are linked by shared accounts, with its size, reach and span."""
     laundering = _laundering_payments(payments)
-    groups = connected_groups(laundering.select("src", "dst").distinct()).selectExpr("account AS src", "group")
+    groups = _linked_groups(laundering).selectExpr("account AS src", "group")
     sides = expand(
         {"account": F.col("src"), "bank": F.col("from_bank"), "is_sender": True},
         {"account": F.col("dst"), "bank": F.col("to_bank"), "is_sender": False},
@@ -55,8 +56,7 @@ def laundering_schemes(payments: DataFrame, pause: timedelta = SCHEME_PAUSE) ->
     RANDOM covers chains with unrelated amounts, lone payments and everything without a shape.
     """
     linked = materialize(_between_episodes(_laundering_payments(payments), pause))
-    grouped = materialize(join_both_ends(linked, connected_groups(linked.select("src", "dst").distinct())))
-    grouped = grouped.withColumnRenamed("src_group", "group")
+    grouped = materialize(join_both_ends(linked, _linked_groups(linked))).withColumnRenamed("src_group", "group")
     extents = grouped.groupBy("group").agg(
         F.min("tx_id").alias("scheme_id"),
         F.count("*").alias("scheme_payments"),
@@ -73,7 +73,7 @@ def laundering_schemes(payments: DataFrame, pause: timedelta = SCHEME_PAUSE) ->
         "last_ts",
     )
     members = grouped.select("tx_id", "from_account", "to_account", "group")
-    return attach_by_key(members, materialize(schemes), "group", weight="scheme_payments", spread_by="tx_id").drop("group")
+    return Lookup.store(schemes, "group", "scheme_payments").attach_to(members, spread_by="tx_id").drop("group")
 
 
 def typology_summary(schemes: DataFrame) -> DataFrame:
@@ -93,6 +93,10 @@ def _laundering_payments(payments: DataFrame) -> DataFrame:
     return materialize(between_accounts(payments.filter(is_laundering())))
 
 
+def _linked_groups(payments: DataFrame) -> DataFrame:
+    return connected_groups(materialize(payments.select("src", "dst").distinct()))
+
+
 def _between_episodes(laundering: DataFrame, pause: timedelta) -> DataFrame:
     """Let `src` and `dst` name an account's episode, a stretch of its activity without a pause.
 

@@ -43,39 +43,38 @@ def time_ordered_cycles(
 
     Tours set out from every member of every cycle. All arrivals at one hop within a time block are kept as
     just their first and last time, since together they can be followed anywhere in (first, last + gap].
+    Tours of shorter cycles join later, so that all close with the same hop.
     """
     gap = span_micros(max_gap)
-    times = materialize(transfers.select("src", "dst", block_start(F.col("at"), max_gap).alias("block"), "at").distinct())
-    cycles = find_cycles(times.select("src", "dst").distinct(), F.lit(False), max_length)
-    arrivals = F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    rings = find_cycles(materialize(transfers.select("src", "dst").distinct()), max_length)
+    cycles = ScratchTable(rings.select("members", "length"), longest=F.max("length"))
 
-    def next_edge(tours: DataFrame, hops: int) -> DataFrame:
-        src, dst = (F.expr(f"members[(start + {step}) % size(members)]") for step in (hops, hops + 1))
+    def on_edge(tours: DataFrame, offset: int) -> DataFrame:
+        src, dst = (F.expr(f"members[pmod(start + {step}, length)]") for step in (offset, offset + 1))
         return tours.withColumns({"src": src, "dst": dst})
 
-    departures = cycles.select("members", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("start"))
-    tours = next_edge(departures, 0).join(times.groupBy("src", "dst", "block").agg(*arrivals), ["src", "dst"])
-    closed = []
-    for hops in range(1, max_length):
-        is_closed = F.size("members") == hops + 1
-        level = ScratchTable(
-            next_edge(tours, hops)
+    tour, arrivals = ["members", "length", "start"], [F.min("at").alias("first_at"), F.max("at").alias("last_at")]
+    starts = on_edge(cycles.rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1))), 0)
+    on_cycles = transfers.join(materialize(starts.select("src", "dst").distinct()), ["src", "dst"], "left_semi")
+    block = block_start(F.col("at"), max_gap).alias("block")
+    times = materialize(on_cycles.select("src", "dst", block, "at").distinct())
+    first_hops = times.groupBy("src", "dst", "block").agg(*arrivals)
+    departures = materialize(starts.join(first_hops, ["src", "dst"]).drop("src", "dst"))
+
+    tours = departures.limit(0)
+    for hops_left in range((cycles.measures["longest"] or 2) - 1, 0, -1):
+        tours = (
+            on_edge(tours.unionByName(departures.filter(F.col("length") == hops_left + 1)), -hops_left)
             .withColumn("block", F.explode(F.array("block", F.col("block") + gap)))
             .join(times, ["src", "dst", "block"])
             .filter((F.col("at") > F.col("first_at")) & (F.col("at") <= F.col("last_at") + gap))
-            .groupBy("members", "start", "block")
-            .agg(*arrivals),
-            under_way=F.count_if(~is_closed),
+            .groupBy(*tour, "block")
+            .agg(*arrivals)
         )
-        closed.append(level.rows.filter(is_closed))
-        tours = level.rows.filter(~is_closed)
-        if not level.measures["under_way"]:
-            break
     return (
-        reduce(DataFrame.unionByName, closed)
-        .groupBy("members")
+        tours.groupBy("members", "length")
         .agg(from_micros(F.min("first_at")).alias("first_closed_ts"))
-        .select(F.array_join("members", ">").alias("accounts"), F.size("members").alias("length"), "first_closed_ts")
+        .select(F.array_join("members", ">").alias("accounts"), "length", "first_closed_ts")
     )
 
 

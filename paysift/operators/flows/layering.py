@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from paysift.functions.clock import ONE_DAY, block_start, span_micros
 from paysift.sources.scratch import ScratchTable, materialize
 
+_HOPS_PER_WRITE = 3
+
 
 @dataclass(frozen=True)
 class RelayRule:
@@ -90,7 +92,9 @@ def stack_chains(transfers: DataFrame, rule: RelayRule = STANDARD_RELAY) -> Data
     growing, finished = _append_outgoing(starts.filter("NOT array_contains(accounts, outgoing.dst)")), []
     is_next = F.expr("element_at(tx_ids, -1) = last_tx_id AND NOT array_contains(accounts, outgoing.dst)")
     while True:
-        chains = ScratchTable(_append_outgoing(growing.join(onward, is_next, "left")), grown=F.count_if("has_grown"))
+        for _ in range(_HOPS_PER_WRITE):
+            growing = _append_outgoing(growing.join(onward, is_next, "left"))
+        chains = ScratchTable(growing, grown=F.count_if("has_grown"))
         finished.append(chains.rows.filter("NOT has_grown"))
         growing = chains.rows.filter("has_grown")
         if not chains.measures["grown"]:

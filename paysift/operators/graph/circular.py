@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from paysift.functions.validity import is_laundering
 from paysift.operators.graph.components import with_group_totals
 from paysift.operators.graph.edges import degrees, edge_ends, join_both_ends, without_self_loops
+from paysift.operators.graph.remainder import is_remainder, strong_remainder
 from paysift.sources.scratch import ScratchTable, materialize
 
 # Trimming goes on while a pass leaves less than this share of the edges.
-_TRIM_WHILE_BELOW = 0.8
+_TRIM_WHILE_BELOW = 0.9
 _STEPS_PER_WRITE = 2
 
 
@@ -39,16 +40,16 @@ def _strong_groups(links: DataFrame) -> DataFrame:
     # xxhash64 permutes the bigints, so the numbers stay distinct.
     numbers = materialize(_relays(links).withColumn("number", F.xxhash64(F.monotonically_increasing_id())))
     open_edges = _trimmed(join_both_ends(links, numbers).selectExpr("src_number AS src", "dst_number AS dst"))
-    settled = [numbers.limit(0).selectExpr("number", "number AS group")]
-    while open_edges.count:
+    settled = []
+    while not is_remainder(open_edges):
         labels = _lowest_reachable(open_edges.rows)
         settled.append(labels.filter("downstream = upstream").selectExpr("account AS number", "downstream AS group"))
         open_edges = _trimmed(
-            join_both_ends(open_edges.rows, open_edges.derive(labels.filter("downstream != upstream")))
+            join_both_ends(open_edges.rows, labels.filter("downstream != upstream"))
             .filter("src_downstream = dst_downstream AND src_upstream = dst_upstream")
             .select("src", "dst")
         )
-    groups = reduce(DataFrame.unionByName, settled).join(numbers, "number")
+    groups = reduce(DataFrame.unionByName, settled, strong_remainder(open_edges)).join(numbers, "number")
     return materialize(groups.select("account", F.col("group").cast("string")))
 
 
@@ -59,9 +60,9 @@ def _relays(edges: DataFrame) -> DataFrame:
 def _trimmed(edges: DataFrame) -> ScratchTable:
     """Peel off accounts that only pay or are only paid, for as long as that shrinks the graph quickly."""
     current = ScratchTable(edges)
-    while current.count:
+    while not is_remainder(current):
         before = current.count
-        current = current.replace(join_both_ends(current.rows, current.derive(_relays(current.rows))))
+        current = current.replace(join_both_ends(current.rows, _relays(current.rows)))
         if current.count >= _TRIM_WHILE_BELOW * before:
             break
     return current

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysift.functions.numbers import or_zero
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
-from paysift.operators.distributed.joins import attach_by_key
+from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.running import sorted_totals_before
 from paysift.operators.graph.edges import edge_ends, join_both_ends, without_self_loops
 from paysift.sources.scratch import ScratchTable, materialize
@@ -28,12 +28,12 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float
     members = edge_ends(edges).selectExpr("account", "account AS group").distinct()
     total_gain = 0.0
     for seed in itertools.count():
-        wishes = ScratchTable(_merge_wishes(links, chance, seed), gain=or_zero(F.sum("gain")))
+        wishes = ScratchTable(_merge_wishes(links.rows, chance, seed), gain=or_zero(F.sum("gain")))
         total_gain += wishes.measures["gain"]
         if wishes.measures["gain"] <= tolerance * total_gain:
             break
-        granted = wishes.rows.join(wishes.rows.selectExpr("account AS group"), "group", "left_anti")
-        merge = wishes.derive(granted.select("account", "group"))
+        movers = wishes.rows.selectExpr("account AS group")
+        merge = wishes.rows.join(movers, "group", "left_anti").select("account", "group")
         regrouped = join_both_ends(links.rows, merge, "left")
         links = links.replace(_undirected(regrouped, F.coalesce("src_group", "src"), F.coalesce("dst_group", "dst")))
         members = members.join(merge.toDF("group", "joined"), "group", "left")
@@ -64,12 +64,12 @@ def ranked_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     sizes = members.groupBy("group").agg(F.min("account").alias("community_id"), F.count("*").alias("account_count"))
     by_suspicion = [F.desc("laundering_share"), F.desc("laundering_edges"), "community_id"]
     communities = sizes.join(traffic, "group").withColumn("places", F.lit(1))
-    ranked = materialize(
+    ranked = (
         sorted_totals_before(communities, [], by_suspicion, {"places": F.sum})
         .withColumn("community_rank", or_zero("places_before") + 1)
         .drop("places", "places_before")
     )
-    return attach_by_key(members, ranked, "group", weight="account_count", spread_by="account").drop("group")
+    return Lookup.store(ranked, "group", "account_count").attach_to(members, spread_by="account").drop("group")
 
 
 def _undirected(links: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
@@ -77,9 +77,9 @@ def _undirected(links: DataFrame, one_end: Column, other_end: Column) -> DataFra
     return links.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
-def _merge_wishes(links: ScratchTable, chance: float, seed: int) -> DataFrame:
+def _merge_wishes(links: DataFrame, chance: float, seed: int) -> DataFrame:
     """The groups (`account`) whose best partner (`group`) is larger than they are, with the gain in edges."""
-    volumes = links.derive(edge_ends(links.rows).groupBy("account").agg(F.sum("weight").alias("volume")))
+    volumes = edge_ends(links).groupBy("account").agg(F.sum("weight").alias("volume"))
     gain = F.col("weight") - F.col("src_volume") * chance * F.col("dst_volume")
     dst_is_larger = F.expr(
         f"if(dst_volume = src_volume, xxhash64({seed}, dst) > xxhash64({seed}, src), dst_volume > src_volume)"
@@ -89,7 +89,7 @@ def _merge_wishes(links: ScratchTable, chance: float, seed: int) -> DataFrame:
         {"account": F.col("dst"), "group": F.col("src"), "is_larger": ~dst_is_larger},
     )
     return (
-        join_both_ends(without_self_loops(links.rows), volumes)
+        join_both_ends(without_self_loops(links), volumes)
         .filter(gain > 0)
         .select(gain.alias("gain"), F.expr(f"xxhash64({seed}, src, dst) AS draw"), both_ways)
         .groupBy("account")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
-from paysift.operators.distributed.joins import attach_by_key
+from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.graph.edges import degrees, join_both_ends
+from paysift.operators.graph.remainder import connected_remainder, is_remainder
 from paysift.sources.scratch import ScratchTable, materialize
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """Every `account` on an edge, with a `group` name that it shares with exactly those it is connected to.
+    """Every `account` on a stored edge, with a `group` name that it shares with exactly those it is connected to.
 
     `is_odd` is the parity of one walk from the account to the member that names the group. If the group
     can be split into two sides at all, this is that split.
@@ -20,27 +21,27 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash, and the graph shrinks by a constant factor per pass, so the number of
     passes is logarithmic in its size whatever its diameter.
     """
-    links = ScratchTable(edges.selectExpr("src", "dst", "src != dst AS is_odd"))
-    merges = []
-    while links.count or not merges:
-        merges.append(links.derive(_choose_groups(links.rows, seed=len(merges))))
-        links = ScratchTable(_contract(links.rows, merges[-1]))
-
-    groups = merges.pop()
+    links = edges.selectExpr("src", "dst", "src != dst AS is_odd")
+    merges = [materialize(_choose_groups(links, seed=0))]
+    contracted = ScratchTable(_contract(links, merges[0]))
+    while not is_remainder(contracted):
+        merges.append(materialize(_choose_groups(contracted.rows, seed=len(merges))))
+        contracted = contracted.replace(_contract(contracted.rows, merges[-1]))
+
+    groups = materialize(connected_remainder(contracted))
     for merge in reversed(merges):
         later = groups.toDF("group", "final_group", "final_is_odd")
         groups = merge.join(later, "group", "left").selectExpr(
             "account", "coalesce(final_group, group) AS group", "is_odd != coalesce(final_is_odd, false) AS is_odd"
         )
-    return materialize(groups)
+    return groups
 
 
 def with_group_totals(members: DataFrame, *counts: str) -> DataFrame:
     """Add `group_id`, the group's smallest account, and `group_size`; replace each of `counts` by its group's sum."""
-    totals = members.groupBy("group").agg(
-        F.min("account").alias("group_id"), F.count("*").alias("group_size"), *(F.sum(name).alias(name) for name in counts)
-    )
-    return attach_by_key(members.drop(*counts), totals, "group", weight="group_size", spread_by="account")
+    sums = [F.sum(name).alias(name) for name in counts]
+    totals = members.groupBy("group").agg(F.min("account").alias("group_id"), F.count("*").alias("group_size"), *sums)
+    return Lookup.store(totals, "group", "group_size").attach_to(members.drop(*counts), spread_by="account")
 
 
 def account_components(edges: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def bipartite_groups(edges: DataFrame, min_side: int = 2) -> DataFrame:
     Side 0 is that of the group's smallest account. A self-loop is a payment within a side.
     """
     edges = materialize(edges.select("src", "dst", "is_laundering"))
-    members = connected_groups(edges)
+    members = materialize(connected_groups(edges))
     two_sided = (
         join_both_ends(edges, members)
         .groupBy(F.col("src_group").alias("group"))

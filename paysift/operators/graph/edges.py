@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
+from paysift.operators.distributed.joins import join_null_safe
 
 # 2 ** 14 HyperLogLog registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -61,10 +62,14 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def join_both_ends(edges: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
-    """Add every column of a table keyed by `account` twice: as `src_<name>` and as `dst_<name>`."""
+    """Add every column of a table keyed by `account` twice: as `src_<name>` and as `dst_<name>`.
+
+    Adaptive execution splits a hub's edges over many tasks only if both sides of the join are shuffled for
+    it. The null-safe key sees to that, also where `accounts` is an aggregate and partitioned by account.
+    """
     for end in ("src", "dst"):
         names = [end if name == "account" else f"{end}_{name}" for name in accounts.columns]
-        edges = edges.join(accounts.toDF(*names), end, how)
+        edges = join_null_safe(edges, accounts.toDF(*names), [end], how)
     return edges
 
 

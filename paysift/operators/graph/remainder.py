@@ -1,0 +1,80 @@
+"""The last step of the searches that shrink a graph pass by pass.
+
+Their final passes would each occupy the cluster with a handful of edges, so a remainder that was counted
+to be small is searched directly in one task. The searches are nested functions, which Spark ships by
+value: executors need not have this package installed.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from paysift.sources.scratch import ScratchTable
+
+REMAINDER_EDGES = 50_000
+
+
+def is_remainder(edges: ScratchTable) -> bool:
+    """The edges are few enough for the searches of this module."""
+    return edges.count <= REMAINDER_EDGES
+
+
+def connected_remainder(links: ScratchTable) -> DataFrame:
+    """Per `account`: its connected `group`, and whether the links of a walk to it add up to `is_odd`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        neighbours, found = defaultdict(list), {}
+        for batch in batches:
+            for link in batch.to_pylist():
+                neighbours[link["src"]].append((link["dst"], link["is_odd"]))
+                neighbours[link["dst"]].append((link["src"], link["is_odd"]))
+        for start in neighbours:
+            queue = [(start, False)]
+            for account, is_odd in queue:
+                if account not in found:
+                    found[account] = {"account": account, "group": start, "is_odd": is_odd}
+                    queue += [(other, is_odd != link_is_odd) for other, link_is_odd in neighbours[account]]
+        if found:
+            yield pa.RecordBatch.from_pylist(list(found.values()))
+
+    return _in_one_task(links).mapInArrow(search, "account string, group string, is_odd boolean")
+
+
+def strong_remainder(edges: ScratchTable) -> DataFrame:
+    """Per account `number`: its strongly connected `group`, by Kosaraju's two searches."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        payees, payers = defaultdict(list), defaultdict(list)
+        for batch in batches:
+            for edge in batch.to_pylist():
+                payees[edge["src"]].append(edge["dst"])
+                payers[edge["dst"]].append(edge["src"])
+
+        finished, entered, stack = [], set(), [(number, False) for number in payees]
+        while stack:
+            number, is_finished = stack.pop()
+            if is_finished:
+                finished.append(number)
+            elif number not in entered:
+                entered.add(number)
+                stack += [(number, True), *((payee, False) for payee in payees[number])]
+
+        groups = {}
+        for start in reversed(finished):
+            queue = [start]
+            for number in queue:
+                if number not in groups:
+                    groups[number] = start
+                    queue += payers[number]
+        if groups:
+            yield pa.RecordBatch.from_pydict({"number": list(groups), "group": list(groups.values())})
+
+    return _in_one_task(edges).mapInArrow(search, "number bigint, group bigint")
+
+
+def _in_one_task(edges: ScratchTable) -> DataFrame:
+    if not is_remainder(edges):
+        raise ValueError(f"{edges.count} edges are too many for one task; the limit is {REMAINDER_EDGES}.")
+    return edges.rows.coalesce(1)

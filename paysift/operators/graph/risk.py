@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.numbers import or_zero
+from paysift.functions.rows import literal_table
 from paysift.operators.distributed.joins import pinned_join
-from paysift.operators.graph.edges import degree_counts, edge_ends, without_self_loops
+from paysift.operators.graph.edges import degree_counts, edge_ends, join_both_ends, without_self_loops
 from paysift.sources.scratch import ScratchTable, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
 
+# Accounts are numbered from 0. This number holds the risk that lies evenly on all seeds.
+_SEED_POOL = -1
+_ITERATIONS_PER_WRITE = 5
+
 
 def propagate_risk(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Every account's `risk`, and whether it `is_seed`, that is, has sent a laundering payment to another.
@@ -19,32 +25,41 @@ def propagate_risk(edges: DataFrame, iterations: int = ITERATIONS, damping: floa
     """
     links = materialize(without_self_loops(edges).select("src", "dst", "any_laundering"))
     is_seed = F.bool_or(F.col("is_outgoing") & (F.col("any_laundering") == 1))
-    accounts = ScratchTable(
-        edge_ends(links).groupBy("account").agg(*degree_counts(), is_seed.alias("is_seed")),
-        seeds=F.count_if("is_seed"),
-    )
-    without_risk = accounts.rows.select("account", "is_seed", F.lit(0.0).alias("risk"))
-    if not accounts.measures["seeds"]:
-        return without_risk
+    described = edge_ends(links).groupBy("account").agg(*degree_counts(), is_seed.alias("is_seed"))
+    accounts = ScratchTable(described.withColumn("holder", F.monotonically_increasing_id()), seeds=F.count_if("is_seed"))
+    seeds = accounts.measures["seeds"]
+    if not seeds:
+        return accounts.rows.select("account", "is_seed", F.lit(0.0).alias("risk"))
 
-    def shared_by_seeds(total: float) -> DataFrame:
-        return accounts.rows.filter("is_seed").select("account", F.lit(total / accounts.measures["seeds"]).alias("risk"))
+    pooled = F.sum(F.when(F.col("holder") == _SEED_POOL, F.col("risk")))
+    start = literal_table(edges.sparkSession, {"holder": F.lit(_SEED_POOL).cast("long"), "risk": 1.0})
+    holdings = ScratchTable(start, pooled=pooled)
+    with pinned_join(ScratchTable(_shares(links, accounts.rows, seeds, damping)), "holder") as with_shares:
+        for done in range(0, iterations, _ITERATIONS_PER_WRITE):
+            held = holdings.rows
+            for _ in range(min(_ITERATIONS_PER_WRITE, iterations - done)):
+                held = with_shares(held).groupBy("heir").agg(F.expr("sum(risk * share)")).toDF("holder", "risk")
+            holdings = holdings.replace(held, pooled=pooled)
 
-    shares = ScratchTable(
-        links.withColumnRenamed("src", "account")
-        .join(accounts.rows, "account")
-        .select("account", "dst", (damping / F.col("out_degree")).alias("share"))
-    )
-    # A seed's risk stays in two rows, received and returned; passing risk on is linear, so they need no merging.
-    holdings, received = shared_by_seeds(1.0), None
-    with pinned_join(shares, "account") as along_edges:
-        for _ in range(iterations):
-            passed = along_edges(holdings).groupBy(F.col("dst").alias("account")).agg(F.expr("sum(risk * share) AS risk"))
-            write = received.replace if received else ScratchTable
-            received = write(passed, total=F.sum("risk"))
-            holdings = received.rows.unionByName(shared_by_seeds(1.0 - received.measures["total"]))
-    return (
-        without_risk.unionByName(holdings, allowMissingColumns=True)
-        .groupBy("account")
-        .agg(F.bool_or("is_seed").alias("is_seed"), F.sum("risk").alias("risk"))
+    from_pool = F.when(F.col("is_seed"), holdings.measures["pooled"] / seeds).otherwise(0.0)
+    risk = or_zero("risk") + from_pool
+    return accounts.rows.join(holdings.rows, "holder", "left").select("account", "is_seed", risk.alias("risk"))
+
+
+def _shares(links: DataFrame, accounts: DataFrame, seeds: int, damping: float) -> DataFrame:
+    """The `share` of its risk that each `holder` passes to each `heir` in one iteration.
+
+    The seed pool is a holder like any other, and passes risk on as the average seed does. An iteration is
+    thus one join and one sum, and needs no total from the iteration before.
+    """
+    passed_on = join_both_ends(links, accounts).select(
+        F.col("src_holder").alias("holder"),
+        F.col("dst_holder").alias("heir"),
+        (damping / F.col("src_out_degree")).alias("share"),
+        F.col("src_is_seed").alias("is_seed"),
     )
+    kept_back = F.when(F.col("out_degree") > 0, 1 - damping).otherwise(1.0)
+    returned = accounts.select("holder", F.lit(_SEED_POOL).alias("heir"), kept_back.alias("share"), "is_seed")
+    of_accounts = passed_on.unionByName(returned)
+    of_pool = of_accounts.filter("is_seed").groupBy("heir").agg((F.sum("share") / seeds).alias("share"))
+    return of_accounts.drop("is_seed").unionByName(of_pool.withColumn("holder", F.lit(_SEED_POOL)))

@@ -48,17 +48,17 @@ def owner_level_fans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every circular route of 2 to 10 accounts, with its number of laundering edges."""
-    return cycles.labelled_cycles(read_edges(spark, data_dir)).drop("members")
+    return cycles.labelled_cycles(_labelled_edges(spark, data_dir)).drop("members")
 
 
 def cycles_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles and their laundering per length, to see which lengths are worth reviewing."""
-    return cycles.cycles_by_length(cycles.labelled_cycles(read_edges(spark, data_dir)))
+    return cycles.cycles_by_length(cycles.labelled_cycles(_labelled_edges(spark, data_dir)))
 
 
 def cross_border_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles whose accounts are held in several countries."""
-    found = cycles.labelled_cycles(read_edges(spark, data_dir))
+    found = cycles.labelled_cycles(_labelled_edges(spark, data_dir))
     return cycles.cross_border_cycles(found, read_accounts(spark, data_dir), read_banks(spark, data_dir))
 
 
@@ -66,7 +66,8 @@ def new_cycles_from_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the cycles that the delivery closes, so that known ones are not reviewed again."""
     old = materialize(read_edges(spark, data_dir).select("src", "dst"))
     delivered = edges.collapse_edges(delivered_payments(read_payment_lines(spark, data_dir)))
-    return cycles.cycles_through(old, delivered.join(old, ["src", "dst"], "left_anti")).drop("closing_tx_id")
+    new = materialize(delivered.select("src", "dst", "first_tx_id").join(old, ["src", "dst"], "left_anti"))
+    return cycles.cycles_through(old, new).drop("closing_tx_id")
 
 
 def flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ chooses between a broadcast and a shuffle from measured bytes.
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +19,11 @@ from paysift.sources.files import Location
 
 BROADCAST_ROW_LIMIT = 10_000
 
-_CHEAP_TO_RECOMPUTE_ROWS = 100_000
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+_tables_in_scope: ContextVar[list["ScratchTable"]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
@@ -48,6 +52,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, **measures: Column):
         spark = rows.sparkSession
         self._folder = Location(spark, new_folder(spark, "scratch"))
+        _tables_in_scope.get([]).append(self)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         rows.observe(observation, F.expr("count(1) AS row_count"), *named).write.parquet(self._folder.path)
@@ -59,13 +64,6 @@ class ScratchTable:
         """The rows for one side of a join: broadcast if they were counted to be few, shuffled otherwise."""
         return F.broadcast(self.rows) if self.count <= BROADCAST_ROW_LIMIT else self.rows
 
-    def derive(self, rows: DataFrame) -> DataFrame:
-        """Rows computed from this table for several joins. They are written down unless they are cheap to redo.
-
-        Adaptive execution splits a skewed join against a stored table, but not against a fresh aggregate.
-        """
-        return rows if self.count <= _CHEAP_TO_RECOMPUTE_ROWS else materialize(rows)
-
     def replace(self, rows: DataFrame, **measures: Column) -> "ScratchTable":
         """Write the next state of an iteration, which may derive from this one, and discard this one."""
         successor = ScratchTable(rows, **measures)
@@ -83,7 +81,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
-def task_count(spark: SparkSession, row_count: int) -> int:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables that a block, or a decorated job, has made as soon as it ends.
+
+    For work whose outcome is stored elsewhere. Outside of any scope, scratch tables stay in place like
+    Spark's own checkpoints, since a DataFrame that was handed to the caller may still read them.
+    """
+    tables: list[ScratchTable] = []
+    outer = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for table in tables:
+            table.discard()
+
+
+def task_count(spark: SparkSession, row_count: int, min_rows: int = _MIN_ROWS_PER_TASK) -> int:
     """How many partitions suit a table that is scanned again and again: enough to fill the cluster, none tiny."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / min_rows))
     return max(1, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))

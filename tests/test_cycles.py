@@ -44,7 +44,7 @@ def test_a_hub_that_everyone_pays_back_is_not_paired_up(spark):
     # Paths through the hub would number 2.5 billion.
     customers = spark.range(50_000).select(F.col("id").cast("string").alias("src"), F.lit("hub").alias("dst"))
     edges = customers.union(customers.select("dst", "src"))
-    assert_rows(cycles.find_cycles(edges, F.lit(0)).groupBy("length").count(), [(2, 50_000)])
+    assert_rows(cycles.find_cycles(edges).groupBy("length").count(), [(2, 50_000)])
 
 
 def test_wide_layers_without_a_way_back_are_not_walked(spark):

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators.distributed.joins import attach_by_key, pinned_join
+from paysift.operators.distributed.joins import pinned_join
+from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.quantiles import exact_quantile
 from paysift.operators.distributed.running import sorted_totals_before
 from paysift.queries import features, flows, graph, screening
@@ -44,7 +45,7 @@ def plan_of(rows, capsys):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_attaching_by_key_spreads_hot_keys(skewed):
     weights = skewed.groupBy("key").agg(F.count("*").alias("weight"))
-    joined = attach_by_key(skewed, weights, "key", weight="weight", spread_by="id")
+    joined = Lookup.store(weights, "key", "weight").attach_to(skewed, spread_by="id")
     assert_rows(joined.groupBy("key", "weight").count(), [(key, weight, weight) for key, weight in weights.collect()])
     assert largest_task_share(joined) < 0.15
 
