@@ -1,76 +1,6 @@
-"""Command line: run the whole detection, or one of its stages, over CSV files."""
-
-import argparse
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from paysift.operators.graph.cycles import MAX_CYCLE_LENGTH
-from paysift.operators.graph.fans import FAN_THRESHOLD
-from paysift.plans.detection import run_detection
-from paysift.plans.loading import load_delivery, run_loading
-from paysift.plans.stages import run_feature_stage, run_graph_stage, run_model_stage
-from paysift.session import build_session
-from paysift.sources.account_csv import read_account_files
-from paysift.sources.payment_csv import read_payment_files
-
-
-def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
-    """Read the command line."""
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("--payments", required=True, help="payment CSV file, folder or glob")
-    files.add_argument("--output", required=True, help="folder for the written tables")
-    register = argparse.ArgumentParser(add_help=False)
-    register.add_argument("--accounts", required=True, help="account CSV file, folder or glob")
-    patterns = argparse.ArgumentParser(add_help=False)
-    patterns.add_argument("--fan-threshold", type=int, default=FAN_THRESHOLD, help="counterparties that make a fan")
-    patterns.add_argument("--max-cycle-length", type=int, default=MAX_CYCLE_LENGTH, help="most accounts on a cycle")
-
-    parser = argparse.ArgumentParser(prog="paysift", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", parents=[files, register, patterns], help="all stages, dashboard data and summary")
-    run.add_argument("--skip-ml", action="store_true", help="train no model")
-    run.add_argument("--skip-graph", action="store_true", help="build no graph")
-    commands.add_parser("load", parents=[files, register], help="validate the files and report totals")
-    features = commands.add_parser("features", parents=[files], help="write the feature table")
-    features.add_argument("--exact", action="store_true", help="count distinct values instead of estimating them")
-    commands.add_parser("models", parents=[files], help="train and test both classifiers")
-    commands.add_parser("graph", parents=[files, patterns], help="find fans and cycles")
-    return parser.parse_args(argv)
-
-
-def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run the chosen job and return what it has to show."""
-    lines, output = read_payment_files(spark, arguments.payments), arguments.output
-    if arguments.command == "run":
-        summary = run_detection(
-            lines,
-            read_account_files(spark, arguments.accounts),
-            output,
-            dataset=arguments.payments,
-            skip_ml=arguments.skip_ml,
-            skip_graph=arguments.skip_graph,
-            fan_threshold=arguments.fan_threshold,
-            max_cycle_length=arguments.max_cycle_length,
-        )
-        return summary.as_row(spark)
-    if arguments.command == "load":
-        return run_loading(lines, read_account_files(spark, arguments.accounts), output)
-
-    payments = load_delivery(lines, output).payments
-    if arguments.command == "features":
-        return run_feature_stage(payments, output, exact=arguments.exact)
-    if arguments.command == "models":
-        return run_model_stage(payments, output)
-    return run_graph_stage(payments, output, arguments.fan_threshold, arguments.max_cycle_length)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
-    arguments = parse_arguments(argv)
-    with build_session() as spark:
-        run_command(spark, arguments).show(3, truncate=False, vertical=True)
+"""`python -m paysift`, and the application file for spark-submit."""
 
+from paysift.cli import main
 
 if __name__ == "__main__":
     main()

@@ -12,7 +12,7 @@ from paysift.functions.numbers import finite_or_null
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_FIELD_AND_COMMA = rf'({_QUOTED}|(?!")[^,]*+),'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 # yyyy/MM/dd HH:mm; the calendar has no year 0.
@@ -20,15 +20,17 @@ _MINUTE = r"\A(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, unquoted; null if a quoted field is not closed properly."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    is_closed = F.forall(fields, lambda field: ~field.startswith('"') | field.rlike(rf"\A{_QUOTED}\z"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_closed, F.transform(fields, _unquote))
+    """The comma-separated fields of a line, with their quotes; null if a quoted field is not closed properly."""
+    terminated = F.concat(line, F.lit(","))
+    is_well_formed = terminated.rlike(rf"\A(?:{_FIELD_AND_COMMA})++\z")
+    fields = F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, fields)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: Column) -> Column:
+    """What a field says once its quotes are taken off; null if that is nothing."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_decimal(text: Column) -> Column:

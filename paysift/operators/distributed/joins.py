@@ -35,14 +35,14 @@ def pinned_join(table: ScratchTable, key: str) -> Iterator[Callable[[DataFrame],
     rows, layout = table.rows, [key]
     if hot.count:
         own_slice = F.pmod(F.xxhash64(*rows.columns), slices)
-        rows = rows.join(hot.as_lookup(), key, "left").withColumn("_slice", own_slice).drop("_slices")
+        rows = rows.join(hot.broadcast_if_few(), key, "left").withColumn("_slice", own_slice).drop("_slices")
         layout.append("_slice")
     pinned = rows.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
 
     def join(other: DataFrame) -> DataFrame:
         if hot.count:
             every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-            other = other.join(hot.as_lookup(), key, "left").withColumn("_slice", every_slice)
+            other = other.join(hot.broadcast_if_few(), key, "left").withColumn("_slice", every_slice)
         return pinned.join(other, layout).drop("_slice", "_slices")
 
     try:

@@ -29,7 +29,7 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, fraction: f
             F.max(value).alias("maximum"),
             F.percentile_approx(value, around, _SKETCH_ACCURACY).alias("bracket"),
         )
-    ).as_lookup()
+    ).broadcast_if_few()
 
     # In a small group the margin is less than a row, so all of its values are ranked.
     clamped = F.when(F.col("size") < _SKETCH_ACCURACY, F.col(value)).otherwise(

@@ -68,7 +68,7 @@ def laundering_schemes(payments: DataFrame, pause: timedelta = SCHEME_PAUSE) ->
         "scheme_id",
         _typology().alias("typology"),
         "scheme_payments",
-        F.coalesce("accounts", F.lit(1)).alias("scheme_accounts"),
+        F.coalesce("nodes", F.lit(1)).alias("scheme_accounts"),
         "first_ts",
         "last_ts",
     )
@@ -121,11 +121,14 @@ def _between_episodes(laundering: DataFrame, pause: timedelta) -> DataFrame:
 
 
 def _shapes(grouped: DataFrame) -> DataFrame:
-    """Per group, the figures of its distinct edges that tell the pattern types apart."""
+    """Per group, the figures of its distinct edges that tell the pattern types apart.
+
+    Edges run between accounts here, not episodes: the origin of a slow ring rests until its money is back.
+    """
     edges = (
         without_self_loops(grouped)
-        .groupBy("group", "src", "dst", "src_is_odd", "dst_is_odd")
-        .agg(F.max("amount_paid").alias("amount"))
+        .groupBy("group", F.col("from_account").alias("src"), F.col("to_account").alias("dst"))
+        .agg(F.max("amount_paid").alias("amount"), F.expr("bool_and(src_is_odd != dst_is_odd) AS is_across"))
     )
     is_outgoing, amount = F.col("is_outgoing"), F.col("amount")
     nodes = (
@@ -134,13 +137,12 @@ def _shapes(grouped: DataFrame) -> DataFrame:
         .agg(
             *degree_counts(),
             (F.sum(F.when(is_outgoing, amount)) / F.sum(F.when(~is_outgoing, amount))).alias("share_passed_on"),
-            F.bool_and(F.col("src_is_odd") != F.col("dst_is_odd")).alias("only_across"),
+            F.bool_and("is_across").alias("only_across"),
         )
     )
     share, lesser_degree = F.col("share_passed_on"), F.least("out_degree", "in_degree")
     return nodes.groupBy("group").agg(
         F.count("*").alias("nodes"),
-        F.count_distinct(F.regexp_replace("account", r"^\d+:", "")).alias("accounts"),
         F.sum("out_degree").alias("edges"),
         F.max("out_degree").alias("widest_out"),
         F.max("in_degree").alias("widest_in"),

@@ -10,11 +10,13 @@ from paysift.functions.clock import ONE_DAY, block_start, from_micros, span_micr
 from paysift.functions.validity import is_laundering
 from paysift.operators.distributed.joins import pinned_join
 from paysift.operators.distributed.sliding import over_trailing_window, trailing_min
-from paysift.operators.graph.cycles import MAX_CYCLE_LENGTH, find_cycles
+from paysift.operators.graph.cycle_search import MAX_CYCLE_LENGTH, find_cycles
 from paysift.sources.scratch import ScratchTable, materialize
 
 
-def relay_starts(transfers: DataFrame, min_hops: int = 3, max_hops: int = 10, max_gap: timedelta = ONE_DAY) -> DataFrame:
+def relay_starts(
+    transfers: DataFrame, min_hops: int = 3, max_hops: int = 10, max_gap: timedelta = ONE_DAY
+) -> DataFrame:
     """Transfers that start a chain of at least `min_hops`, each hop within `max_gap` of the one before.
 
     `hops` is the longest such chain up to `max_hops`, and `last_tx_id` the smallest id that ends one that

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.numbers import guarded_ratio, or_zero
 from paysift.functions.rows import expand
-from paysift.operators.graph.cycles import MAX_CYCLE_LENGTH, edges_on_cycles
+from paysift.operators.graph.cycle_search import MAX_CYCLE_LENGTH, edges_on_cycles
 from paysift.operators.graph.edges import degree_counts, edge_ends
 from paysift.operators.graph.fans import FAN_THRESHOLD
 from paysift.schema import CYCLE, FAN_IN, FAN_OUT

@@ -26,7 +26,8 @@ def propagate_risk(edges: DataFrame, iterations: int = ITERATIONS, damping: floa
     links = materialize(without_self_loops(edges).select("src", "dst", "any_laundering"))
     is_seed = F.bool_or(F.col("is_outgoing") & (F.col("any_laundering") == 1))
     described = edge_ends(links).groupBy("account").agg(*degree_counts(), is_seed.alias("is_seed"))
-    accounts = ScratchTable(described.withColumn("holder", F.monotonically_increasing_id()), seeds=F.count_if("is_seed"))
+    numbered = described.withColumn("holder", F.monotonically_increasing_id())
+    accounts = ScratchTable(numbered, seeds=F.count_if("is_seed"))
     seeds = accounts.measures["seeds"]
     if not seeds:
         return accounts.rows.select("account", "is_seed", F.lit(0.0).alias("risk"))

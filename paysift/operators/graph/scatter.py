@@ -7,8 +7,9 @@ from paysift.functions.validity import is_laundering
 from paysift.operators.graph.edges import degrees, join_both_ends, without_self_loops
 from paysift.sources.scratch import ScratchTable, materialize
 
-# An account is busy if it has more payers than this, and more payees too.
+# An account is busy if its payers and its payees both exceed the first number, or its routes the second.
 BUSY_DEGREE = 32
+BUSY_ROUTES = 500_000
 
 
 def scatter_gather(edges: DataFrame, min_intermediaries: int = 2, busy_degree: int = BUSY_DEGREE) -> DataFrame:
@@ -22,7 +23,8 @@ def scatter_gather(edges: DataFrame, min_intermediaries: int = 2, busy_degree: i
     if min_intermediaries < 2:
         raise ValueError("Scatter-gather needs at least 2 intermediaries.")
     links = materialize(without_self_loops(edges).select("src", "dst", is_laundering().cast("long").alias("dirty")))
-    is_busy = F.least("out_degree", "in_degree") > busy_degree
+    route_count = F.col("in_degree").cast("double") * F.col("out_degree")
+    is_busy = (F.least("out_degree", "in_degree") > busy_degree) | (route_count > BUSY_ROUTES)
     accounts = ScratchTable(
         degrees(links).select("account", F.expr("out_degree + in_degree AS degree"), is_busy.alias("is_busy")),
         busy=F.count_if("is_busy"),

@@ -26,7 +26,7 @@ def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     """
     drawn = rows.withColumn("_draw", uniform_draw(F.col("tx_id"), seed))
     cuts = exact_quantile(drawn.select("is_laundering", "_draw"), ["is_laundering"], "_draw", test_share)
-    lookup = ScratchTable(cuts.select("is_laundering", F.col("quantile").alias("_cut"))).as_lookup()
+    lookup = ScratchTable(cuts.select("is_laundering", F.col("quantile").alias("_cut"))).broadcast_if_few()
     is_test = F.col("_draw") < F.col("_cut")
     return join_null_safe(drawn, lookup, ["is_laundering"]).withColumn("is_test", is_test).drop("_draw", "_cut")
 

@@ -82,7 +82,7 @@ def amount_histogram(payments: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     guess = or_zero(F.floor(F.try_divide(amount - F.col("low"), F.col("width"))))
     settled = F.when(amount < boundary(guess), guess - 1).when(amount >= boundary(guess + 1), guess + 1)
     counts = (
-        payments.join(scales.as_lookup(), "is_laundering")
+        payments.join(scales.broadcast_if_few(), "is_laundering")
         .groupBy("is_laundering", F.least(settled.otherwise(guess), F.lit(bins - 1)).cast("int").alias("bin"))
         .count()
     )

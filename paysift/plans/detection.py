@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from paysift.concurrency import run_together
 from paysift.functions.rows import literal_table
-from paysift.operators.graph.cycles import MAX_CYCLE_LENGTH
-from paysift.operators.graph.fans import FAN_THRESHOLD
 from paysift.operators.graph.flags import GRAPH_COUNTS, pattern_severity
 from paysift.operators.models.classifiers import Estimator, NoTrainingRowsError, standard_estimators
 from paysift.operators.models.metrics import NO_MODEL
 from paysift.operators.reports import amount_histogram, class_distribution, payment_totals
 from paysift.plans.loading import load_delivery
-from paysift.plans.stages import run_graph_stage, run_model_stage
+from paysift.plans.stages import STANDARD_PATTERNS, PatternRules, run_graph_stage, run_model_stage
 from paysift.sources.files import Location
+from paysift.sources.scratch import scratch_scope
 from paysift.sources.tables import publish
 
 SUMMARY_FILE = "summary.json"
@@ -63,6 +62,7 @@ class RunSummary:
         return literal_table(spark, row)
 
 
+@scratch_scope()
 def run_detection(
     lines: DataFrame,
     accounts: DataFrame,
@@ -72,8 +72,7 @@ def run_detection(
     skip_ml: bool = False,
     skip_graph: bool = False,
     estimators: Mapping[str, Estimator] | None = None,
-    fan_threshold: int = FAN_THRESHOLD,
-    max_cycle_length: int = MAX_CYCLE_LENGTH,
+    rules: PatternRules = STANDARD_PATTERNS,
 ) -> RunSummary:
     """Run all stages over delivered payment lines. Models and graph are independent, and run side by side.
 
@@ -103,7 +102,7 @@ def run_detection(
         return {model: {name: by_model[model][name] for name in _MODEL_FIGURES} for model in contenders}
 
     def search_graph() -> dict:
-        counts = run_graph_stage(payments, output_dir, fan_threshold, max_cycle_length)
+        counts = run_graph_stage(payments, output_dir, rules)
         panel(pattern_severity(counts), "pattern_counts")
         return counts.first().asDict()
 

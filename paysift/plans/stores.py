@@ -17,7 +17,7 @@ from paysift.operators.graph.edges import collapse_edges
 from paysift.operators.quality import valid_payments
 from paysift.schema import PAYMENTS
 from paysift.sources.payment_csv import delivered_payments
-from paysift.sources.scratch import ScratchTable, materialize
+from paysift.sources.scratch import ScratchTable, materialize, scratch_scope
 from paysift.sources.tables import BatchTable, UpsertTable
 
 HISTORY = "history"
@@ -36,15 +36,16 @@ class PaymentStore:
         """Store the valid history, unless the store has it."""
         self._table.append(HISTORY, self._labelled(valid_payments(payments), HISTORY))
 
+    @scratch_scope()
     def add_delivery(self, lines: DataFrame) -> int:
         """Store the accepted lines that are not stored yet, however files are batched, and return their number."""
         lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        # History partitions are pruned, and Parquet statistics skip the deliveries outside this range.
-        stored = self.read().filter((F.col("origin") == DELIVERY) & F.col("tx_id").between(lowest, highest))
-        fresh = ScratchTable(delivered_payments(lines).join(stored, "tx_id", "left_anti"))
+        # Parquet statistics skip the earlier deliveries outside this range.
+        stored = self._table.read(without=HISTORY).filter(F.col("tx_id").between(lowest, highest))
+        unseen = lines.join(stored.select(F.col("tx_id").alias("line_id")), "line_id", "left_anti")
+        fresh = ScratchTable(delivered_payments(unseen))
         if fresh.count:
             self._table.append(f"{DELIVERY}-{uuid.uuid4().hex}", self._labelled(fresh.rows, DELIVERY))
-        fresh.discard()
         return fresh.count
 
     def read(self) -> DataFrame:
@@ -81,20 +82,22 @@ class EdgeStore:
 
     def add_history(self, payments: DataFrame) -> None:
         """Merge in the valid history, unless the store has it."""
-        self._merge(HISTORY, valid_payments(payments), is_history=True)
+        self._merge(HISTORY, collapse_edges(valid_payments(payments)), is_history=True)
 
+    @scratch_scope()
     def add_delivery(self, name: str, lines: DataFrame) -> None:
         """Merge in a delivery's accepted lines, unless a delivery of that name has been merged."""
-        self._merge(f"{DELIVERY}-{name}", delivered_payments(lines), is_history=False)
+        if not self.table.has_batch(f"{DELIVERY}-{name}"):
+            self._merge(f"{DELIVERY}-{name}", materialize(collapse_edges(delivered_payments(lines))), is_history=False)
 
     def read(self) -> DataFrame:
         """The current edges. `merge_action` tells what deliveries did to each: kept, updated or inserted it."""
         action = F.when(~F.col("in_delivery"), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
         return self.table.read().withColumn("merge_action", action).drop("last_tx_id", "in_history", "in_delivery")
 
-    def _merge(self, name: str, payments: DataFrame, is_history: bool) -> None:
+    def _merge(self, name: str, edges: DataFrame, is_history: bool) -> None:
         origin = {"in_history": F.lit(is_history), "in_delivery": F.lit(not is_history)}
-        self.table.merge(name, collapse_edges(payments).withColumns(origin), self._combine)
+        self.table.merge(name, edges.withColumns(origin), self._combine)
 
     @staticmethod
     def _combine(versions: DataFrame) -> DataFrame:
@@ -127,9 +130,10 @@ class ProfileStore:
         """Merge in the valid history, unless the store has it."""
         self._merge(HISTORY, valid_payments(payments))
 
+    @scratch_scope()
     def add_delivery(self, name: str, lines: DataFrame) -> None:
         """Merge in a delivery's accepted lines, unless a delivery of that name has been merged."""
-        if f"{DELIVERY}-{name}" not in self.table.batch_names():
+        if not self.table.has_batch(f"{DELIVERY}-{name}"):
             self._merge(f"{DELIVERY}-{name}", materialize(delivered_payments(lines)))
 
     def read(self) -> DataFrame:
@@ -147,13 +151,14 @@ class ProfileStore:
         )
 
     def _merge(self, name: str, payments: DataFrame) -> None:
-        """A stop between the two writes is harmless: `append` hands back the entries that it stored before."""
+        """A stop between the two writes is harmless: a second attempt reads the entries that the first stored."""
         uses = expand(
             {"is_receiver": True, "value": F.col("to_account")},
             {"is_receiver": False, "value": F.col("payment_currency")},
         )
         used = payments.select(F.col("from_account").alias("account"), uses).dropna().distinct()
-        first_used = self._used.append(name, used.join(self._used.read(), used.columns, "left_anti"))
+        self._used.append(name, used.join(self._used.read(), used.columns, "left_anti"))
+        first_used = self._used.read_batch(name)
 
         received = usable_amount_received()
         changes = payments.selectExpr(

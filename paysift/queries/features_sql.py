@@ -30,7 +30,8 @@ FROM valid GROUP BY payment_format"""
 
 SENDER_PROFILES = f"""
 WITH {VALID}
-SELECT from_account, count(*) AS from_tx_count, avg(amount_paid) AS from_tx_avg_amt, max(amount_paid) AS from_tx_max_amt,
+SELECT from_account, count(*) AS from_tx_count, avg(amount_paid) AS from_tx_avg_amt,
+    max(amount_paid) AS from_tx_max_amt,
     count(DISTINCT to_account) AS from_unique_destinations, count(DISTINCT payment_currency) AS from_currency_diversity
 FROM valid GROUP BY from_account"""
 

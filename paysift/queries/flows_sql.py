@@ -36,7 +36,8 @@ WITH RECURSIVE {TRANSFERS}, {FOLLOWERS}, chains(ids, accounts, laundering_hops,
 ), long_chains AS (FROM chains WHERE len(ids) >= 3)
 SELECT array_to_string(ids, '>') AS tx_ids, len(ids)::INT AS hops, laundering_hops, accounts[1] AS src,
     accounts[-1] AS dst, first_amount, last_amount
-FROM long_chains ANTI JOIN (SELECT ids[2:] AS ids FROM long_chains UNION SELECT ids[:-2] FROM long_chains) USING (ids)"""
+FROM long_chains
+ANTI JOIN (SELECT ids[2:] AS ids FROM long_chains UNION SELECT ids[:-2] FROM long_chains) USING (ids)"""
 
 RELAY_STARTS = f"""
 WITH RECURSIVE {TRANSFERS}, {FOLLOWERS}, chains(first_id, hops, last_id) AS (

@@ -49,7 +49,8 @@ SELECT accounts, 'CYCLE' AS pattern, length, laundering AS laundering_edges FROM
 
 CYCLES_BY_LENGTH = f"""
 WITH RECURSIVE {EDGES}, {CYCLES}
-SELECT lengths.length::INT AS length, count(accounts) AS cycle_count, count(*) FILTER (laundering > 0) AS laundering_cycles,
+SELECT lengths.length::INT AS length, count(accounts) AS cycle_count,
+    count(*) FILTER (laundering > 0) AS laundering_cycles,
     coalesce(sum(laundering), 0)::BIGINT AS laundering_edges,
     len(list_distinct(flatten(list(coalesce(members, []))))) AS account_count
 FROM range(2, 11) lengths(length) LEFT JOIN cycles ON cycles.length = lengths.length GROUP BY lengths.length"""

@@ -84,7 +84,10 @@ NODES = """
 nodes AS (
     SELECT account, sum(outgoing)::BIGINT AS out_degree, sum(1 - outgoing)::BIGINT AS in_degree,
         bool_or(any_laundering) AS launders
-    FROM (SELECT src AS account, 1 AS outgoing, any_laundering FROM edges UNION ALL SELECT dst, 0, any_laundering FROM edges)
+    FROM (
+        SELECT src AS account, 1 AS outgoing, any_laundering FROM edges
+        UNION ALL SELECT dst, 0, any_laundering FROM edges
+    )
     GROUP BY account
 )"""
 

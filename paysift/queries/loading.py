@@ -74,5 +74,7 @@ def account_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history_then_delivery(store: EdgeStore | ProfileStore, spark: SparkSession, data_dir: str) -> DataFrame:
     store.add_history(read_payments(spark, data_dir))
-    store.add_delivery("payment_lines", read_payment_lines(spark, data_dir))
+    # The second offer stands for a scheduler's retry, which the store has to ignore.
+    for _ in range(2):
+        store.add_delivery("payment_lines", read_payment_lines(spark, data_dir))
     return store.read()

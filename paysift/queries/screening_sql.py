@@ -7,7 +7,8 @@ _SCORES = "scores AS (SELECT DISTINCT * FROM screening_scores WHERE isfinite(sco
 _METRICS = f"""{VALID}, {_SCORES},
 cases AS (SELECT model, score, is_laundering = 1 AS positive FROM scores JOIN valid USING (tx_id)),
 counts AS (
-    SELECT model, count(*) FILTER (positive AND score > 0.5) AS tp, count(*) FILTER (NOT positive AND score > 0.5) AS fp,
+    SELECT model, count(*) FILTER (positive AND score > 0.5) AS tp,
+        count(*) FILTER (NOT positive AND score > 0.5) AS fp,
         count(*) FILTER (positive AND score <= 0.5) AS fn, count(*) FILTER (NOT positive AND score <= 0.5) AS tn,
         if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1_one, if(tn = 0, 0, 2 * tn / (2 * tn + fp + fn)) AS f1_zero
     FROM cases GROUP BY model

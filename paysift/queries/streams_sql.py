@@ -12,7 +12,8 @@ FROM payment_lines LEFT JOIN delivered ON tx_id = line_id GROUP BY file_name"""
 HOURLY_TOTALS = f"""
 WITH {VALID}
 SELECT date_trunc('hour', tx_ts) AS hour_start, count(*) AS total_transactions,
-    count(*) FILTER (is_laundering = 1) AS laundering_transactions, 100 * avg((is_laundering = 1)::INT) AS laundering_pct
+    count(*) FILTER (is_laundering = 1) AS laundering_transactions,
+    100 * avg((is_laundering = 1)::INT) AS laundering_pct
 FROM valid GROUP BY ALL"""
 
 FAN_ALERTS = f"""
@@ -25,7 +26,8 @@ QUALIFY row_number() OVER (PARTITION BY account, pattern ORDER BY tx_id) = 5"""
 
 PASS_THROUGH_PAIRS = f"""
 WITH {TRANSFERS}, {FOLLOWERS}
-SELECT after_id AS in_tx_id, tx_id AS out_tx_id, src AS account, date_sub('minute', after_ts, tx_ts)::INT AS held_minutes
+SELECT after_id AS in_tx_id, tx_id AS out_tx_id, src AS account,
+    date_sub('minute', after_ts, tx_ts)::INT AS held_minutes
 FROM followers WHERE shrinks"""
 
 CYCLE_ALERTS = f"WITH RECURSIVE {EDGES}, {CYCLES} SELECT accounts, length, last_tx_id AS closing_tx_id FROM cycles"

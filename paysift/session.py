@@ -15,12 +15,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These cannot change once a session runs, so only the `settings` of `build_session` override them.
+STARTUP_SETTINGS = {
+    # A batch job opens no web page unless it is asked to.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down plan building in iterative jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "paysift", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` and those of spark-submit take precedence."""
-    # Recording the Python call site of every column expression slows down plan building in iterative jobs.
-    builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=settings or {}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     given: SparkConf = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(name):

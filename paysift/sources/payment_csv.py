@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
 
-from paysift.functions.csv_fields import parse_decimal, parse_integer, parse_minute, split_fields
+from paysift.functions.csv_fields import field_text, parse_decimal, parse_integer, parse_minute, split_fields
 from paysift.schema import PAYMENT_FIELDS, PAYMENT_LINES
 from paysift.sources.scratch import ScratchTable, materialize
 
@@ -37,7 +37,7 @@ def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
         (lines_so_far - F.col("last_position")).alias("id_shift"),
         (file_lines_so_far - F.col("last_position")).alias("number_shift"),
     )
-    return landed.join(ScratchTable(shifts).as_lookup(), split).select(
+    return landed.join(ScratchTable(shifts).broadcast_if_few(), split).select(
         (F.col("position") + F.col("id_shift")).alias("line_id"),
         "file_name",
         (F.col("position") + F.col("number_shift")).alias("line_no"),
@@ -47,18 +47,15 @@ def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed payment fields and a reject `reason`, null for a good line, to every line but the headers."""
-    text = {
-        name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(PAYMENT_FIELDS.names)
-    }
-    typed = [
-        _PARSERS.get(field.dataType, lambda value: value)(text[field.name]).alias(field.name)
-        for field in PAYMENT_FIELDS
-    ]
+    texts = {f"{name}_text": field_text(F.get("fields", place)) for place, name in enumerate(PAYMENT_FIELDS.names)}
+    typed = {field.name: _PARSERS[field.dataType] for field in PAYMENT_FIELDS if field.dataType in _PARSERS}
+    values = [name if name in typed else F.col(f"{name}_text").alias(name) for name in PAYMENT_FIELDS.names]
     return (
         lines.filter(F.col("line_no") != 1)
         .select("*", _evaluated_once(split_fields(F.col("raw_line")).alias("fields")))
-        .select("*", _evaluated_once(*typed))
-        .select(*PAYMENT_LINES.names, *PAYMENT_FIELDS.names, _reject_reason(text).alias("reason"))
+        .withColumns(texts)
+        .select("*", _evaluated_once(*(parse(F.col(f"{name}_text")).alias(name) for name, parse in typed.items())))
+        .select(*PAYMENT_LINES.names, *values, _reject_reason().alias("reason"))
     )
 
 
@@ -93,9 +90,9 @@ def _evaluated_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _reject_reason(text: dict[str, Column]) -> Column:
+def _reject_reason() -> Column:
     def unreadable(name: str) -> Column:
-        return F.col(name).isNull() & text[name].isNotNull()
+        return F.col(name).isNull() & F.col(f"{name}_text").isNotNull()
 
     return (
         F.when(~F.array_size("fields").eqNullSafe(len(PAYMENT_FIELDS)), "bad_shape")

@@ -60,7 +60,7 @@ class ScratchTable:
         self.count: int = self.measures["row_count"]
         self.rows: DataFrame = spark.read.schema(rows.schema).parquet(self._folder.path)
 
-    def as_lookup(self) -> DataFrame:
+    def broadcast_if_few(self) -> DataFrame:
         """The rows for one side of a join: broadcast if they were counted to be few, shuffled otherwise."""
         return F.broadcast(self.rows) if self.count <= BROADCAST_ROW_LIMIT else self.rows
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paysift.operators.distributed.joins import join_null_safe
 from paysift.sources.files import Location
 
 _VERSION = re.compile(r"v(\d+)")
 _BATCH = re.compile(r"batch=(\d+)_([\w.-]+)", re.ASCII)
 _COMPACTED = "compacted-"
+# An upsert table is compacted whenever its readers would have to merge this many batches.
+COMPACT_AT_BATCHES = 64
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -43,34 +44,37 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self._folder = Location(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
     def batch_names(self) -> list[str]:
         """The stored batches, oldest first."""
         return list(self._batch_folders())
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a batch unless its name is stored already, and return the batch as stored."""
-        folder = self._batch_folders().get(name)
-        if folder is None:
-            folder_name = f"batch={_highest_number(self._folder, _BATCH) + 1:09d}_{name}"
-            if not _BATCH.fullmatch(folder_name):
-                raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {name!r}")
-            folder = self._folder / folder_name
-            _commit(rows.to(self._schema), self._folder, folder, self._partition_by)
-        return self._scan([folder]).drop("batch")
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Store a batch, unless its name is stored already."""
+        if name in self._batch_folders():
+            return
+        folder_name = f"batch={_highest_number(self._folder, _BATCH) + 1:09d}_{name}"
+        if not _BATCH.fullmatch(folder_name):
+            raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {name!r}")
+        _commit(rows.to(self.schema), self._folder, self._folder / folder_name, self._partition_by)
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows. A batch that is replayed leaves itself out, to see the table as it did the first time."""
-        return self._scan([folder for name, folder in self._batch_folders().items() if name != without]).drop("batch")
+        return self.scan([name for name in self.batch_names() if name != without]).drop("batch")
 
-    def _scan(self, folders: list[Location]) -> DataFrame:
-        schema = StructType([*self._schema, StructField("batch", StringType())])
-        reader = self._folder.spark.read.schema(schema)
-        if not folders:
+    def read_batch(self, name: str) -> DataFrame:
+        """The rows that were stored under a name."""
+        return self.scan([name]).drop("batch")
+
+    def scan(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some batches, with a column `batch` that sorts them from oldest to newest."""
+        schema = StructType([*self.schema, StructField("batch", StringType())])
+        reader, folders = self._folder.spark.read.schema(schema), self._batch_folders()
+        if not names:
             return reader.parquet().limit(0)
-        rows = reader.option("basePath", self._folder.path).parquet(*(folder.path for folder in folders))
+        rows = reader.option("basePath", self._folder.path).parquet(*(folders[name].path for name in names))
         return rows.select(*schema.names)
 
     def _batch_folders(self) -> dict[str, Location]:
@@ -78,41 +82,51 @@ class BatchTable:
         return {match[2]: self._folder / match[0] for match in matches}
 
 
-class UpsertTable(BatchTable):
+class UpsertTable:
     """A table with one row per key. A batch holds only the rows it changed, and the newest row of a key counts."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        self._batches = BatchTable(spark, path, schema)
         self._keys = list(keys)
 
+    def has_batch(self, name: str) -> bool:
+        """An update of this name has been applied."""
+        return name in self._batches.batch_names()
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Insert rows or let them replace those of their keys, once per name."""
+        if not self.has_batch(name) and len(self._live_batches()) >= COMPACT_AT_BATCHES:
+            self.compact()
+        self._batches.append(name, rows)
+
     def merge(self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert one change per key, once per name. `combine` folds a key's stored row and its change into one."""
-        changes = changes.to(self._schema)
-        if folders := self._live_folders():
-            touched = join_null_safe(self._scan(folders), changes.select(*self._keys), self._keys, "left_semi")
-            changes = combine(self._newest(touched, len(folders)).unionByName(changes))
-        self.append(name, changes)
-
-    def read(self, without: str | None = None) -> DataFrame:
+        changes = changes.to(self._batches.schema)
+        if live := self._live_batches():
+            stored = self._batches.scan(live)
+            touched = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self._keys], "left_semi")
+            changes = combine(self._newest(touched, len(live)).unionByName(changes))
+        self.upsert(name, changes)
+
+    def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self._live_folders(without)
-        return self._newest(self._scan(folders), len(folders))
+        live = self._live_batches()
+        return self._newest(self._batches.scan(live), len(live))
 
     def compact(self) -> None:
         """Store the current rows as one batch, so that readers can skip all batches before it."""
-        self.append(f"{_COMPACTED}{uuid.uuid4().hex}", self.read())
+        self._batches.append(f"{_COMPACTED}{uuid.uuid4().hex}", self.read())
 
-    def _live_folders(self, without: str | None = None) -> list[Location]:
-        folders = self._batch_folders()
-        folders.pop(without, None)
-        start = max((index for index, name in enumerate(folders) if name.startswith(_COMPACTED)), default=0)
-        return list(folders.values())[start:]
+    def _live_batches(self) -> list[str]:
+        names = self._batches.batch_names()
+        return names[max((index for index, name in enumerate(names) if name.startswith(_COMPACTED)), default=0) :]
 
     def _newest(self, rows: DataFrame, batch_count: int) -> DataFrame:
+        columns = self._batches.schema.names
         if batch_count > 1:
-            values = F.struct(*(name for name in self._schema.names if name not in self._keys))
+            values = F.struct(*(name for name in columns if name not in self._keys))
             rows = rows.groupBy(*self._keys).agg(F.max_by(values, "batch").alias("newest")).select("*", "newest.*")
-        return rows.select(*self._schema.names)
+        return rows.select(*columns)
 
 
 def _highest_number(table: Location, numbering: re.Pattern) -> int:

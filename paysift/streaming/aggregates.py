@@ -22,11 +22,11 @@ class _RunningAggregate(StreamJob):
         self.table = table
 
     def process(self, batch: DataFrame, name: str) -> None:
-        if name in self.table.batch_names():
+        if self.table.has_batch(name):
             # The rows are stored, but Spark commits a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.append(name, batch)
+            self.table.upsert(name, batch)
 
     def results(self) -> DataFrame:
         """The current row of every key."""
@@ -36,7 +36,9 @@ class _RunningAggregate(StreamJob):
 class HourlyTotals(_RunningAggregate):
     """Payments, laundering payments and their share per clock hour. The state is one row per hour."""
 
-    _SCHEMA = "hour_start timestamp_ntz, total_transactions bigint, laundering_transactions bigint, laundering_pct double"
+    _SCHEMA = (
+        "hour_start timestamp_ntz, total_transactions bigint, laundering_transactions bigint, laundering_pct double"
+    )
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(output_dir, UpsertTable(spark, f"{output_dir}/hourly_totals", self._SCHEMA, ["hour_start"]))

@@ -46,12 +46,16 @@ class FanAlerts(StreamJob):
         newcomers = (
             batch.unionByName(remembered, allowMissingColumns=True)
             .groupBy(*fan, "counterparty")
-            .agg(F.min("tx_id").alias("tx_id"), F.min_by("tx_ts", "tx_id").alias("tx_ts"), F.count("place").alias("known"))
+            .agg(
+                F.min("tx_id").alias("tx_id"),
+                F.min_by("tx_ts", "tx_id").alias("tx_ts"),
+                F.count("place").alias("known"),
+            )
             .withColumn("place", F.row_number().over(Window.partitionBy(*fan).orderBy(F.desc("known"), "tx_id")))
             .filter((F.col("place") <= self._threshold) & (F.col("known") == 0))
         )
-        stored = self._firsts.append(name, newcomers)
-        self._alerts.append(name, stored.filter(F.col("place") == self._threshold))
+        self._firsts.append(name, newcomers)
+        self._alerts.append(name, self._firsts.read_batch(name).filter(F.col("place") == self._threshold))
 
     def results(self) -> DataFrame:
         """The alerts, each with the payment that raised it."""
@@ -82,7 +86,8 @@ class PassThroughAlerts(StreamJob):
         blocks = [row.block for row in batch.select("block").distinct().take(_MAX_NAMED_BLOCKS + 1)]
         if len(blocks) <= _MAX_NAMED_BLOCKS:
             gap = span_micros(self._rule.max_gap)
-            earlier = earlier.filter(F.col("block").isin({block + shift for block in blocks for shift in (-gap, 0, gap)}))
+            nearby = {block + shift for block in blocks for shift in (-gap, 0, gap)}
+            earlier = earlier.filter(F.col("block").isin(nearby))
 
         # A pair is reported by the batch that brings its second payment.
         new_incoming = pass_through(batch, batch.unionByName(earlier), self._rule)
@@ -101,19 +106,22 @@ class PassThroughAlerts(StreamJob):
 class CycleAlerts(StreamJob):
     """One alert per cycle, in the batch that brings its last edge. Expects batches in tx_id order."""
 
+    _EDGES = "src string, dst string, first_tx_id bigint"
+    _ALERTS = "accounts string, length int, closing_tx_id bigint"
+
     def __init__(self, spark: SparkSession, output_dir: str, max_length: int = MAX_CYCLE_LENGTH):
         super().__init__(output_dir)
         self._max_length = max_length
-        self.edges = BatchTable(spark, f"{output_dir}/edges", "src string, dst string, first_tx_id bigint")
-        self._alerts = BatchTable(spark, f"{output_dir}/cycle_alerts", "accounts string, length int, closing_tx_id bigint")
+        self.edges = BatchTable(spark, f"{output_dir}/edges", self._EDGES)
+        self._alerts = BatchTable(spark, f"{output_dir}/cycle_alerts", self._ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_payments(stream)
 
     def process(self, batch: DataFrame, name: str) -> None:
         old = self.edges.read(without=name)
-        new = self.edges.append(name, collapse_edges(batch).join(old, ["src", "dst"], "left_anti"))
-        self._alerts.append(name, cycles_through(old, new, self._max_length))
+        self.edges.append(name, collapse_edges(batch).join(old, ["src", "dst"], "left_anti"))
+        self._alerts.append(name, cycles_through(old, self.edges.read_batch(name), self._max_length))
 
     def results(self) -> DataFrame:
         """The cycles, each with the payment that closed it."""

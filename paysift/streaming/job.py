@@ -2,8 +2,16 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from paysift.sources.scratch import scratch_scope
+
+
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, as a stream with a fixed schema."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -25,7 +33,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint)
-            .foreachBatch(lambda batch, number: self.process(batch, str(number)))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -41,3 +49,7 @@ class StreamJob(ABC):
     @abstractmethod
     def results(self) -> DataFrame:
         """What the job has stored so far."""
+
+    @scratch_scope()
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        self.process(batch, str(number))

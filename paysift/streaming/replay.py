@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from paysift.sources.slices import arrival_slices
 from paysift.sources.tables import BatchTable
-from paysift.streaming.job import StreamJob
+from paysift.streaming.job import StreamJob, read_inbox
 
 
 def replay(job: StreamJob, table: DataFrame, arrival_id: str, inbox: str, batches: int = 3) -> DataFrame:
@@ -17,6 +17,5 @@ def replay(job: StreamJob, table: DataFrame, arrival_id: str, inbox: str, batche
     deliveries = BatchTable(spark, inbox, table.schema)
     for number, rows in enumerate(arrival_slices(table, arrival_id, batches)):
         deliveries.append(f"slice-{number}", rows)
-        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
-        job.start(stream).awaitTermination()
+        job.start(read_inbox(spark, inbox, table.schema)).awaitTermination()
     return job.results()

@@ -18,7 +18,8 @@ _BANKS = ["001", "1", "002", "003", "004", "unknown", None]
 _AMOUNTS = [1000.0, 900.0, 899.99, 810.0, 800.0, 729.0, 700.0] * 4 + [0.001, 2e12]
 _ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0]
 _LABELS = [0] * 20 + [1] * 3 + [2, -1, None]
-_BROKEN_FIELDS = ["n/a", "NaN", '"1,204.50"', "1.25E4", "yes", " 1", "2024/02/30 10:00", "2024-03-09 10:00", '""', "1,1"]
+_BROKEN_FIELDS = ["n/a", "NaN", '"1,204.50"', "1.25E4", "yes", " 1"]
+_BROKEN_FIELDS += ["2024/02/30 10:00", "2024-03-09 10:00", '""', "1,1"]
 
 
 def odd_tables(seed: int) -> dict[str, list]:

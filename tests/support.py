@@ -27,7 +27,9 @@ HEADER = "Time,Bank,Account,Bank,Account,Received,Currency,Paid,Currency,Format,
 _SPARK_TYPE_OF = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def payment(src: str | None = "A", dst: str | None = "B", hours: float = 0, amount: float | None = 100.0, **fields) -> dict:
+def payment(
+    src: str | None = "A", dst: str | None = "B", hours: float = 0, amount: float | None = 100.0, **fields
+) -> dict:
     """A made-up valid, legitimate payment some hours after START; `fields` override any column."""
     defaults = {
         "tx_ts": START + timedelta(hours=hours),

@@ -84,7 +84,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
 
 
 def test_the_register_survives_a_trip_through_csv(spark, tmp_path):
-    names = ["a,b", '"', '""', 'say "hi"', "\\", 'a\\"b\\', "a\nb", "a\r\nb", "a\rb", "\n", " ", " a ", "\ta", "#a", "null"]
+    names = ["a,b", '"', '""', 'say "hi"', "\\", 'a\\"b\\', "a\nb", "a\r\nb", "a\rb", "\n"]
+    names += [" ", " a ", "\ta", "#a", "null"]
     names += ["﻿a", "é \U0001f600", "x" * 30_000]
     rows = [(name, "007", 2**63 - 1, name, name) for name in names]
     rows += [("1E5", "1", -1, "entity_name", "Trust")] * 2 + [(None,) * 5, ("account", "bank", None, "a", "b")]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators.graph import cycles
+from paysift.operators.graph import cycle_search, cycles
 from tests import brute_force
 from tests.brute_force import edges_of, random_graph, ring
 from tests.support import assert_rows, edges_table
@@ -13,7 +13,7 @@ GRAPH = random_graph(1, 40, 85) | random_graph(2, 6, 30, "dense") | ring(9, "a")
 
 @pytest.fixture(params=["plain", "guided"])
 def strategy(request, monkeypatch):
-    monkeypatch.setattr(cycles, "_PATHS_PER_STEP", {"plain": 10**6, "guided": 0}[request.param])
+    monkeypatch.setattr(cycle_search, "_PATHS_PER_STEP", {"plain": 10**6, "guided": 0}[request.param])
 
 
 @pytest.mark.usefixtures("strategy")
@@ -25,7 +25,8 @@ def test_cycles_and_their_edges_equal_brute_force(spark, max_length):
         cycles.labelled_cycles(edges, max_length).select("accounts", "length", "laundering_edges"),
         [(">".join(cycle), len(cycle), sum(GRAPH[edge] == 1 for edge in edges_of(cycle))) for cycle in expected],
     )
-    assert_rows(cycles.edges_on_cycles(edges, max_length), {edge for cycle in expected for edge in edges_of(cycle)})
+    on_cycles = {edge for cycle in expected for edge in edges_of(cycle)}
+    assert_rows(cycle_search.edges_on_cycles(edges, max_length), on_cycles)
 
 
 def test_a_few_new_edges_are_searched_only_in_their_surroundings(spark):
@@ -44,7 +45,7 @@ def test_a_hub_that_everyone_pays_back_is_not_paired_up(spark):
     # Paths through the hub would number 2.5 billion.
     customers = spark.range(50_000).select(F.col("id").cast("string").alias("src"), F.lit("hub").alias("dst"))
     edges = customers.union(customers.select("dst", "src"))
-    assert_rows(cycles.find_cycles(edges).groupBy("length").count(), [(2, 50_000)])
+    assert_rows(cycle_search.find_cycles(edges).groupBy("length").count(), [(2, 50_000)])
 
 
 def test_wide_layers_without_a_way_back_are_not_walked(spark):
@@ -56,7 +57,7 @@ def test_wide_layers_without_a_way_back_are_not_walked(spark):
 
 def test_membership_is_found_where_cycles_are_too_many_to_list(spark):
     clique = {(str(a), str(b)): 0 for a in range(40) for b in range(40) if a != b}
-    assert_rows(cycles.edges_on_cycles(edges_table(spark, clique | {("0", "out"): 0})), clique)
+    assert_rows(cycle_search.edges_on_cycles(edges_table(spark, clique | {("0", "out"): 0})), clique)
 
 
 def test_a_length_below_two_is_refused(spark):

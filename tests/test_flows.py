@@ -75,6 +75,7 @@ def test_each_planted_scheme_is_named_and_a_reused_account_does_not_join_two(spa
         ("FAN_OUT", [payment("reused", f"o{n}", n) for n in range(6)] + [payment("reused", "o6", tx_ts=None)]),
         ("FAN_IN", [payment(f"i{n}", "reused", 200 + n) for n in range(6)]),
         ("CYCLE", route("ABCDA", cut=0.05)),
+        ("CYCLE", route("abcdefga", cut=0.05, gap=20)),
         ("STACK", route("EFGHI", cut=0.05, gap=20)),
         ("RANDOM", route("JKLMN", cut=-0.5)),
         ("RANDOM", [payment("self", "self")]),

@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from paysift.operators.graph import remainder
 from paysift.operators.graph.circular import circular_flow_groups
@@ -102,7 +101,7 @@ def test_scatter_gather_is_the_same_whichever_accounts_count_as_busy(spark, busy
 
 def test_scatter_gather_counts_a_hub_without_listing_its_routes(spark):
     # The hub alone carries 2.5 billion routes.
-    spokes = spark.range(50_000).select(F.concat(F.lit("in"), "id").alias("payer"), F.concat(F.lit("out"), "id").alias("payee"))
+    spokes = spark.range(50_000).selectExpr("concat('in', id) AS payer", "concat('out', id) AS payee")
     hub = spokes.selectExpr("payer", "'hub'", "0").union(spokes.selectExpr("'hub'", "payee", "0"))
     side_route = edges_table(spark, {("in7", "mule"): 1, ("mule", "out9"): 1}).select("src", "dst", "is_laundering")
     assert_rows(scatter_gather(side_route.union(hub)), [("in7", "out9", 2, 2)])

@@ -15,7 +15,6 @@ from paysift.queries import (
     graph_sql,
     loading,
     loading_sql,
-    models,
     reports,
     reports_sql,
     screening,

@@ -11,6 +11,7 @@ from paysift.operators.distributed.joins import pinned_join
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.quantiles import exact_quantile
 from paysift.operators.distributed.running import sorted_totals_before
+from paysift.operators.graph.remainder import REMAINDER_EDGES, strong_remainder
 from paysift.queries import features, flows, graph, screening
 from paysift.sources.datasets import read_payment_lines
 from paysift.sources.payment_csv import delivered_payments
@@ -50,6 +51,23 @@ def test_attaching_by_key_spreads_hot_keys(skewed):
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize(("byte_limit", "joins"), [(1_048, 1), (1_047, 2)], ids=["whole", "hot keys only"])
+def test_a_lookup_is_broadcast_whole_only_within_its_measured_size(spark, monkeypatch, capsys, byte_limit, joins):
+    monkeypatch.setattr("paysift.operators.distributed.lookups.BROADCAST_BYTE_LIMIT", byte_limit)
+    weights = table(spark, [("é" * 500, 1), (None, 20_000)], "key string, weight bigint")
+    stored = Lookup.store(weights, "key", "weight")
+    assert stored.size_in_bytes == Lookup.measure(weights, "key", "weight").size_in_bytes == 1_048
+
+    joined = stored.attach_to(table(spark, [(1, "é" * 500), (2, None), (3, "")], "id int, key string"), spread_by="id")
+    assert plan_of(joined, capsys).count("Join type") == joins
+    assert_rows(joined.drop("key"), [(1, 1), (2, 20_000), (3, None)])
+
+
+def test_a_graph_that_is_not_small_is_refused_a_single_task(spark):
+    with pytest.raises(ValueError, match="too many for one task"):
+        strong_remainder(ScratchTable(spark.range(REMAINDER_EDGES + 1).selectExpr("id AS src", "id + 1 AS dst")))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_pinned_join_slices_hot_keys(skewed, monkeypatch):
     monkeypatch.setattr("paysift.operators.distributed.joins.task_count", lambda *_: 32)
@@ -89,7 +107,8 @@ def test_exact_quantiles_equal_numpy(spark, fraction):
     ids=lambda query: query.__name__,
 )
 def test_time_windows_need_no_single_task_nested_loop_or_python(spark, sample_dir, capsys, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan_of(query(spark, sample_dir), capsys))
+    plan = plan_of(query(spark, sample_dir), capsys)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
 
 
 def test_fans_read_only_their_columns_and_push_their_filters(spark, sample_dir, capsys):

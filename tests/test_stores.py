@@ -13,7 +13,7 @@ def delivery(spark, payments, first_id=1):
 
 
 def test_a_line_is_stored_once_however_files_are_batched(spark, tmp_path):
-    late, undated, recent = csv_line(payment()), csv_line(payment(tx_ts=None)), csv_line(payment(hours=48, is_laundering=1))
+    late, undated, recent = map(csv_line, [payment(), payment(tx_ts=None), payment(hours=48, is_laundering=1)])
     lines = lines_table(spark, {"a.csv": [late, late, ""], "b.csv": [undated, recent]})
     history = payments_table(spark, [payment(), payment(), payment(amount=0.0)])
 
@@ -31,7 +31,8 @@ def test_the_last_payment_wins_in_whatever_order_deliveries_are_merged(spark, tm
     later = delivery(spark, [payment("A", "B", amount=3.0, payment_currency=None)], first_id=50)
     store.add_history(payments_table(spark, [payment("A", "B", tx_id=900, is_laundering=1), payment("C", "C")]))
     store.add_delivery("later", later)
-    store.add_delivery("earlier", delivery(spark, [payment("A", "B", amount=2.0), payment("B", "A"), payment(None, "A")]))
+    earlier = delivery(spark, [payment("A", "B", amount=2.0), payment("B", "A"), payment(None, "A")])
+    store.add_delivery("earlier", earlier)
     store.add_delivery("later", later)
     expected = [
         ("A", "B", 3.0, None, 0, 3, "updated"),

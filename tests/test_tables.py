@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paysift.sources import scratch
-from paysift.sources.scratch import ScratchTable, shared_folder
+from paysift.concurrency import run_together
+from paysift.sources import scratch, tables
+from paysift.sources.files import Location
+from paysift.sources.scratch import ScratchTable, scratch_scope, shared_folder
 from paysift.sources.tables import BatchTable, UpsertTable, publish, read_published
 from tests.support import assert_rows, table
 
@@ -34,7 +36,8 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
     with pytest.raises(PySparkException):
         batches.append("first", failing(spark))
     batches.append("first", table(spark, [("a", 1), (None, 2)], COUNTS))
-    assert_rows(batches.append("first", table(spark, [("z", 9)], COUNTS)), [("a", 1), (None, 2)])
+    batches.append("first", table(spark, [("z", 9)], COUNTS))
+    assert_rows(batches.read_batch("first"), [("a", 1), (None, 2)])
     batches.append("empty", table(spark, [], COUNTS))
     batches.append("second", table(spark, [("a", 3)], COUNTS))
     assert batches.batch_names() == ["first", "empty", "second"]
@@ -61,6 +64,27 @@ def test_upserts_combine_by_key_before_and_after_compaction(spark, tmp_path):
     assert_rows(counts.read(), [("a", 111), ("b", 1), (None, 11), ("c", 10)])
 
 
+def test_an_upsert_table_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AT_BATCHES", 2)
+    latest = UpsertTable(spark, str(tmp_path), COUNTS, keys=["key"])
+    for number in (0, 1, 2, 0):
+        latest.upsert(str(number), table(spark, [("all", number), (str(number), number)], COUNTS).coalesce(1))
+    assert_rows(latest.read(), [("all", 2), ("0", 0), ("1", 1), ("2", 2)])
+    assert len(latest.read().inputFiles()) == 2
+
+
+def test_a_scope_discards_its_own_tables_from_all_threads_even_on_failure(spark):
+    def new_file():
+        return Location(spark, ScratchTable(spark.range(1, numPartitions=1)).rows.inputFiles()[0])
+
+    before = new_file()
+    with pytest.raises(InterruptedError), scratch_scope():
+        inside = [new_file(), run_together(spark, {"other thread": new_file})["other thread"]]
+        assert all(file.exists() for file in inside)
+        raise InterruptedError
+    assert [file.exists() for file in (before, *inside, new_file())] == [True, False, False, True]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_measure_themselves(spark):
     numbers = ScratchTable(spark.range(5), total=F.sum("id"))
     assert (numbers.count, numbers.measures["total"]) == (5, 10)
@@ -71,8 +95,8 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_measure_themselves(spar
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 5)
     small, large = ScratchTable(spark.range(5)), ScratchTable(spark.range(6))
-    assert small.as_lookup() is not small.rows
-    assert large.as_lookup() is large.rows
+    assert small.broadcast_if_few() is not small.rows
+    assert large.broadcast_if_few() is large.rows
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
