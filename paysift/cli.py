@@ -24,15 +24,14 @@ from paysift.streaming.loading import DeliveryLoader, PaymentScorer
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-# Each streaming job, and the schema of the files that it reads.
-_STREAMS = {
-    "load": (DeliveryLoader, schema.PAYMENT_LINES),
-    "scores": (PaymentScorer, schema.PAYMENT_LINES),
-    "hourly-totals": (HourlyTotals, schema.PAYMENTS),
-    "sender-profiles": (SenderProfiles, schema.PAYMENTS),
-    "fan-alerts": (FanAlerts, schema.PAYMENTS),
-    "pass-through": (PassThroughAlerts, schema.PAYMENTS),
-    "cycle-alerts": (CycleAlerts, schema.PAYMENTS),
+_STREAM_JOBS = {
+    "load": DeliveryLoader,
+    "scores": PaymentScorer,
+    "hourly-totals": HourlyTotals,
+    "sender-profiles": SenderProfiles,
+    "fan-alerts": FanAlerts,
+    "pass-through": PassThroughAlerts,
+    "cycle-alerts": CycleAlerts,
 }
 
 _OPTIONS = {
@@ -83,7 +82,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     add("score", _score, "--history", "--model", "--payments", "--output")
 
     stream = add("stream", _stream, "--output")
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
     stream.add_argument("--model", help="folder of the saved model, for the job `scores`")
@@ -147,9 +146,9 @@ def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Let a streaming job process the files that have arrived since it last ran."""
-    job_type, fields = _STREAMS[arguments.job]
+    job_type = _STREAM_JOBS[arguments.job]
     job = job_type(spark, arguments.output, arguments.model) if arguments.model else job_type(spark, arguments.output)
-    job.start(read_inbox(spark, arguments.inbox, fields), arguments.every).awaitTermination()
+    job.start(read_inbox(spark, arguments.inbox, job.input_schema), arguments.every).awaitTermination()
     return job.results()
 
 

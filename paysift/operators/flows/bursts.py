@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from paysift.functions.clock import ONE_DAY, block_start, from_micros, span_micros
 from paysift.operators.distributed.sliding import presence_changes
-from paysift.operators.graph.edges import edge_ends
+from paysift.operators.graph.edges import degrees, edge_ends
 from paysift.operators.graph.fans import FAN_THRESHOLD, fan_pattern
+from paysift.sources.scratch import materialize
 
 
 def fan_bursts(transfers: DataFrame, threshold: int = FAN_THRESHOLD, span: timedelta = ONE_DAY) -> DataFrame:
@@ -40,13 +41,19 @@ def gather_scatter(transfers: DataFrame, threshold: int = FAN_THRESHOLD, span: t
     """Accounts that collect from many and then pay out to many, at the first payment where they turn.
 
     At a turn t, `threshold` sources paid in [t - span, t) and `threshold` destinations are paid in [t, t + span).
+    Few accounts have that many of both in their whole history, and only their transfers are put in time order.
     """
+    two_way_fans = degrees(transfers.select("src", "dst").distinct()).filter(
+        F.least("out_degree", "in_degree") >= threshold
+    )
+    ends = edge_ends(transfers).select("account", "is_outgoing", "counterparty", "at")
+    ends = materialize(ends.join(materialize(two_way_fans.select("account")), "account", "left_semi"))
+
     at, is_outgoing = F.col("at"), F.col("is_outgoing")
     # A payer counts for turns just after its payment; a payee for turns from just under a span before it.
-    lead = F.when(is_outgoing, span_micros(span)).otherwise(0)
-    pair_changes = presence_changes(transfers.withColumn("at", at + 1), ["src", "dst"], span)
-    changes = edge_ends(pair_changes).withColumns({"at": at - lead, "block": F.col("block") - lead})
-    turns = transfers.select(F.col("src").alias("account"), block_start(at, span).alias("block"), "at")
+    counts_from = F.when(is_outgoing, at - span_micros(span)).otherwise(at) + 1
+    changes = presence_changes(ends.withColumn("at", counts_from), ["account", "is_outgoing", "counterparty"], span)
+    turns = ends.filter(is_outgoing).select("account", block_start(at, span).alias("block"), "at")
 
     so_far = Window.partitionBy("account", "block").orderBy("at")
     return (

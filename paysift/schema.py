@@ -93,3 +93,8 @@ BIPARTITE = "BIPARTITE"
 GATHER_SCATTER = "GATHER_SCATTER"
 SCATTER_GATHER = "SCATTER_GATHER"
 RANDOM = "RANDOM"
+
+
+def payment_columns(*names: str) -> StructType:
+    """A part of PAYMENTS: the named columns, and those that identify a payment and decide whether it is valid."""
+    return StructType([field for field in PAYMENTS if field.name in ("tx_id", "amount_paid", "is_laundering", *names)])

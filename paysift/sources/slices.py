@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.sources.scratch import materialize
+from paysift.sources.scratch import ScratchTable
 
 
 def arrival_slices(table: DataFrame, arrival_id: str, count: int) -> list[DataFrame]:
@@ -19,5 +19,5 @@ def arrival_slices(table: DataFrame, arrival_id: str, count: int) -> list[DataFr
 
 def file_batches(lines: DataFrame, count: int) -> list[DataFrame]:
     """Delivered lines in batches of whole files, in the order in which the files began to arrive."""
-    files = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id")))
+    files = ScratchTable(lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id"))).broadcast_if_few()
     return [lines.join(batch, "file_name", "left_semi") for batch in arrival_slices(files, "first_line_id", count)]

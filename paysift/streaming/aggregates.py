@@ -10,6 +10,7 @@ from paysift.functions.clock import hour_start
 from paysift.functions.validity import is_laundering
 from paysift.operators.features.profiles import sender_profiles
 from paysift.operators.quality import valid_payments
+from paysift.schema import payment_columns
 from paysift.sources.tables import UpsertTable
 from paysift.streaming.job import StreamJob
 
@@ -36,6 +37,7 @@ class _RunningAggregate(StreamJob):
 class HourlyTotals(_RunningAggregate):
     """Payments, laundering payments and their share per clock hour. The state is one row per hour."""
 
+    input_schema = payment_columns("tx_ts")
     _SCHEMA = (
         "hour_start timestamp_ntz, total_transactions bigint, laundering_transactions bigint, laundering_pct double"
     )
@@ -59,6 +61,7 @@ class HourlyTotals(_RunningAggregate):
 class SenderProfiles(_RunningAggregate):
     """The sender features. Distinct counts are sketches, so the busiest sender's state is as small as any."""
 
+    input_schema = payment_columns("from_account", "to_account", "payment_currency")
     _SCHEMA = (
         "from_account string, from_tx_count bigint, from_tx_avg_amt double, from_tx_max_amt double, "
         "from_unique_destinations bigint, from_currency_diversity bigint"

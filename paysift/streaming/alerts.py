@@ -12,9 +12,10 @@ from paysift.functions.clock import block_start, span_micros
 from paysift.operators.flows.layering import STANDARD_RELAY, RelayRule, pass_through
 from paysift.operators.flows.transfers import timed_transfers
 from paysift.operators.graph.cycles import MAX_CYCLE_LENGTH, cycles_through
-from paysift.operators.graph.edges import between_accounts, collapse_edges, edge_ends
+from paysift.operators.graph.edges import between_accounts, edge_ends
 from paysift.operators.graph.fans import FAN_THRESHOLD, fan_pattern
 from paysift.operators.quality import valid_payments
+from paysift.schema import payment_columns
 from paysift.sources.tables import BatchTable
 from paysift.streaming.job import StreamJob
 
@@ -28,6 +29,7 @@ class FanAlerts(StreamJob):
     Only an account's first `threshold` counterparties are remembered, and the last of them is the alert.
     """
 
+    input_schema = payment_columns("tx_ts", "from_account", "to_account")
     _SCHEMA = "account string, pattern string, tx_id bigint, tx_ts timestamp_ntz, counterparty string"
 
     def __init__(self, spark: SparkSession, output_dir: str, threshold: int = FAN_THRESHOLD):
@@ -68,6 +70,7 @@ class PassThroughAlerts(StreamJob):
     Transfers are stored by time block, and a batch reads only the blocks next to its own.
     """
 
+    input_schema = payment_columns("tx_ts", "from_account", "to_account", "payment_currency")
     _TRANSFERS = "tx_id bigint, src string, dst string, at bigint, amount double, currency string, block bigint"
     _PAIRS = "in_tx_id bigint, out_tx_id bigint, account string, held_minutes int"
 
@@ -106,6 +109,7 @@ class PassThroughAlerts(StreamJob):
 class CycleAlerts(StreamJob):
     """One alert per cycle, in the batch that brings its last edge. Expects batches in tx_id order."""
 
+    input_schema = payment_columns("from_account", "to_account")
     _EDGES = "src string, dst string, first_tx_id bigint"
     _ALERTS = "accounts string, length int, closing_tx_id bigint"
 
@@ -116,11 +120,12 @@ class CycleAlerts(StreamJob):
         self._alerts = BatchTable(spark, f"{output_dir}/cycle_alerts", self._ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_payments(stream)
+        return between_accounts(valid_payments(stream))
 
     def process(self, batch: DataFrame, name: str) -> None:
         old = self.edges.read(without=name)
-        self.edges.append(name, collapse_edges(batch).join(old, ["src", "dst"], "left_anti"))
+        arrived = batch.groupBy("src", "dst").agg(F.min("tx_id").alias("first_tx_id"))
+        self.edges.append(name, arrived.join(old, ["src", "dst"], "left_anti"))
         self._alerts.append(name, cycles_through(old, self.edges.read_batch(name), self._max_length))
 
     def results(self) -> DataFrame:

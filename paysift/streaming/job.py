@@ -21,6 +21,8 @@ class StreamJob(ABC):
     that number in tables that take each name once, which makes every write happen exactly once.
     """
 
+    # The columns that the job reads from its stream.
+    input_schema: StructType
     output_mode = "append"
 
     def __init__(self, output_dir: str):

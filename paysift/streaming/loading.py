@@ -16,6 +16,8 @@ from paysift.streaming.job import StreamJob
 class DeliveryLoader(StreamJob):
     """Append good lines to `accepted` and bad ones to `rejected`, and count the lines that arrive per file."""
 
+    input_schema = PAYMENT_LINES
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(output_dir)
         typed = StructType([PAYMENT_LINES["line_id"], PAYMENT_LINES["file_name"], *PAYMENT_FIELDS])
@@ -56,6 +58,8 @@ class DeliveryLoader(StreamJob):
 class PaymentScorer(StreamJob):
     """Score arriving lines with a saved model. Profiles stay as trained, so batch cuts cannot change a score."""
 
+    input_schema = PAYMENT_LINES
+
     def __init__(self, spark: SparkSession, output_dir: str, model_dir: str):
         super().__init__(output_dir)
         self._model = SavedModel.load(spark, model_dir)

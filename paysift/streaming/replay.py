@@ -10,12 +10,13 @@ from paysift.streaming.job import StreamJob, read_inbox
 def replay(job: StreamJob, table: DataFrame, arrival_id: str, inbox: str, batches: int = 3) -> DataFrame:
     """Deliver a table to the folder `inbox` in slices, run the job after each, and return its results.
 
-    A slice has as many files as its size calls for and becomes one micro-batch. The job stops after every
-    slice and resumes from its checkpoint, so a backfill that was interrupted can simply be run again.
+    A slice holds the columns that the job reads, in as many files as its size calls for, and becomes one
+    micro-batch. The job stops after every slice and resumes from its checkpoint, so a backfill that was
+    interrupted can simply be run again.
     """
     spark = table.sparkSession
-    deliveries = BatchTable(spark, inbox, table.schema)
+    deliveries = BatchTable(spark, inbox, job.input_schema)
     for number, rows in enumerate(arrival_slices(table, arrival_id, batches)):
         deliveries.append(f"slice-{number}", rows)
-        job.start(read_inbox(spark, inbox, table.schema)).awaitTermination()
+        job.start(read_inbox(spark, inbox, job.input_schema)).awaitTermination()
     return job.results()

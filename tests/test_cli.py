@@ -1,8 +1,11 @@
 """The command line, over made-up files with one fan-out, one cycle and one broken line."""
 
+from pathlib import Path
+
 import pytest
 
 from paysift.cli import parse_arguments
+from paysift.queries.catalogue import all_queries
 from paysift.sources.tables import read_published
 from tests.support import HEADER, START, assert_rows, csv_line, payment, payments_table
 
@@ -67,3 +70,8 @@ def test_a_named_query_is_stored(spark, command, tmp_path):
 def test_an_unusable_command_line_is_refused(line):
     with pytest.raises(SystemExit):
         parse_arguments(line.split())
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.__doc__} |" not in guide] == []

@@ -11,6 +11,7 @@ from paysift.operators.distributed.joins import pinned_join
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.quantiles import exact_quantile
 from paysift.operators.distributed.running import sorted_totals_before
+from paysift.operators.graph.edges import degrees, join_both_ends
 from paysift.operators.graph.remainder import REMAINDER_EDGES, strong_remainder
 from paysift.queries import features, flows, graph, screening
 from paysift.sources.datasets import read_payment_lines
@@ -31,7 +32,7 @@ def like_a_cluster(configure):
 def skewed(spark):
     """A third of the rows have one key, and a sixth have none."""
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 <> 1 THEN CAST(id DIV 10 AS STRING) END AS key"
-    return spark.range(ROWS).selectExpr("id", key)
+    return spark.range(ROWS, numPartitions=8).selectExpr("id", key)
 
 
 def largest_task_share(rows):
@@ -68,6 +69,22 @@ def test_a_graph_that_is_not_small_is_refused_a_single_task(spark):
         strong_remainder(ScratchTable(spark.range(REMAINDER_EDGES + 1).selectExpr("id AS src", "id + 1 AS dst")))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_hubs_edges_are_split_when_joined_to_fresh_degrees(skewed, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        }
+    )
+    edges = skewed.dropna().selectExpr("CAST(id AS STRING) AS src", "key AS dst")
+    # Spark judges skew by compressed bytes, so the edges have to cross the shuffle whole, as they do in the searches.
+    whole_edges = join_both_ends(edges, degrees(edges)).selectExpr("if(src != dst, dst_in_degree, NULL) AS weight")
+    assert largest_task_share(whole_edges) < 0.15
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_pinned_join_slices_hot_keys(skewed, monkeypatch):
     monkeypatch.setattr("paysift.operators.distributed.joins.task_count", lambda *_: 32)
