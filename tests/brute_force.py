@@ -69,6 +69,27 @@ def components(graph: Graph) -> list[dict[str, int]]:
     return groups
 
 
+def component_rows(graph: Graph) -> list[tuple[str, str, int, int]]:
+    """Each account with its group's smallest account and its numbers of accounts and edges."""
+    return [
+        (account, min(group), len(group), sum(src in group for src, _ in graph))
+        for group in components(graph)
+        for account in group
+    ]
+
+
+def two_sided_rows(graph: Graph) -> list[tuple[str, str, int, int, int]]:
+    """Each account of a two-sided group with the group's smallest account, its side, the size and the laundering."""
+    rows = []
+    for group in components(graph):
+        side = {account: distance % 2 for account, distance in group.items()}
+        inner = {edge: label for edge, label in graph.items() if edge[0] in group}
+        if all(side[src] != side[dst] for src, dst in inner) and 2 <= sum(side.values()) <= len(group) - 2:
+            laundering = list(inner.values()).count(1)
+            rows += [(account, min(group), side[account], len(group), laundering) for account in group]
+    return rows
+
+
 def strong_groups(graph: Graph) -> set[frozenset[str]]:
     """Each set of two or more accounts that all reach each other."""
     payees = successors(graph)

@@ -54,25 +54,13 @@ def test_severity_boundaries(spark, counts, levels):
 @pytest.mark.usefixtures("remainder_limit")
 @pytest.mark.parametrize("graph", [SCATTERED, {}], ids=["scattered", "empty"])
 def test_components_equal_brute_force(spark, graph):
-    expected = [
-        (account, min(group), len(group), sum(src in group for src, _ in graph))
-        for group in brute_force.components(graph)
-        for account in group
-    ]
-    assert_rows(account_components(edges_table(spark, graph)), expected)
+    assert_rows(account_components(edges_table(spark, graph)), brute_force.component_rows(graph))
 
 
 @pytest.mark.usefixtures("remainder_limit")
 @pytest.mark.parametrize("graph", [SCATTERED, {}], ids=["scattered", "empty"])
 def test_bipartite_groups_equal_brute_force(spark, graph):
-    expected = []
-    for group in brute_force.components(graph):
-        side = {account: distance % 2 for account, distance in group.items()}
-        inner = {edge: label for edge, label in graph.items() if edge[0] in group}
-        if all(side[src] != side[dst] for src, dst in inner) and 2 <= sum(side.values()) <= len(group) - 2:
-            laundering = list(inner.values()).count(1)
-            expected += [(account, min(group), side[account], len(group), laundering) for account in group]
-    assert_rows(bipartite_groups(edges_table(spark, graph)), expected)
+    assert_rows(bipartite_groups(edges_table(spark, graph)), brute_force.two_sided_rows(graph))
 
 
 @pytest.mark.usefixtures("remainder_limit")
