@@ -1,6 +1,7 @@
 """Screen payments for money laundering: run the whole detection, one stage, a stream or a ready-made query."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
@@ -52,8 +53,10 @@ _PATTERN_OPTIONS = ("--fan-threshold", "--max-cycle-length", "--any-label")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+    """Run one command, log each table that it writes, and print the first rows of its result."""
     arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("paysift").setLevel(logging.INFO)
     with build_session() as spark, scratch_scope():
         result = arguments.command(spark, arguments)
         if result is not None:

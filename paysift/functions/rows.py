@@ -1,11 +1,16 @@
-"""Turn one row into several, which reads the input once where a union would read it once per branch."""
+"""Ways of putting rows together."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def expand(*rows: dict[str, object]) -> Column:
-    """A generator that emits one row per dictionary. Values are columns or literals, under the same names."""
+    """A generator that emits one row per dictionary. Values are columns or literals, under the same names.
+
+    This reads the input once, where a union would read it once per branch.
+    """
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
     return F.inline(F.array(*structs))
 
@@ -13,3 +18,8 @@ def expand(*rows: dict[str, object]) -> Column:
 def literal_table(spark: SparkSession, *rows: dict[str, object]) -> DataFrame:
     """A few constant rows, such as the figures of a fitted model, without starting a Python worker."""
     return spark.range(1, numPartitions=1).select(expand(*rows))
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """All rows of one or more tables, matched by column name. A column that a table lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -1,32 +1,19 @@
-"""Known laundering payments, bundled for investigation: into cases by shared accounts, into schemes by time too."""
+"""Known laundering payments, bundled into cases for investigation by the accounts that they share."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.clock import block_start, span_micros, to_micros
-from paysift.functions.numbers import or_zero
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
-from paysift.operators.distributed.joins import join_null_safe
-from paysift.operators.distributed.lookups import Lookup
-from paysift.operators.flows.layering import STANDARD_RELAY
 from paysift.operators.graph.components import connected_groups
-from paysift.operators.graph.edges import between_accounts, degree_counts, edge_ends, join_both_ends, without_self_loops
-from paysift.schema import BIPARTITE, CYCLE, FAN_IN, FAN_OUT, GATHER_SCATTER, RANDOM, SCATTER_GATHER, STACK
+from paysift.operators.graph.edges import between_accounts
 from paysift.sources.scratch import materialize
 
-# An account that rests this long between two laundering payments has moved on to another scheme.
-SCHEME_PAUSE = timedelta(hours=48)
-# A scheme is named after a shape that explains this share of it, which allows for a few unlabelled payments.
-MIN_FIT = 0.8
-
 
 def laundering_cases(payments: DataFrame) -> DataFrame:
     """One row per set of laundering payments that are linked by shared accounts, with its size, reach and span."""
-    laundering = _laundering_payments(payments)
-    groups = _linked_groups(laundering).selectExpr("account AS src", "group")
+    laundering = laundering_payments(payments)
+    groups = linked_groups(laundering).selectExpr("account AS src", "group")
     sides = expand(
         {"account": F.col("src"), "bank": F.col("from_bank"), "is_sender": True},
         {"account": F.col("dst"), "bank": F.col("to_bank"), "is_sender": False},
@@ -48,128 +35,11 @@ def laundering_cases(payments: DataFrame) -> DataFrame:
     )
 
 
-def laundering_schemes(payments: DataFrame, pause: timedelta = SCHEME_PAUSE) -> DataFrame:
-    """Every laundering payment with its scheme: `scheme_id`, its smallest tx_id, its size, span and `typology`.
-
-    Accounts get reused, so payments share a scheme only through an account that did not rest longer than
-    `pause` between them. The typology is the one of the eight pattern types that the scheme's shape fits;
-    RANDOM covers chains with unrelated amounts, lone payments and everything without a shape.
-    """
-    linked = materialize(_between_episodes(_laundering_payments(payments), pause))
-    grouped = materialize(join_both_ends(linked, _linked_groups(linked))).withColumnRenamed("src_group", "group")
-    extents = grouped.groupBy("group").agg(
-        F.min("tx_id").alias("scheme_id"),
-        F.count("*").alias("scheme_payments"),
-        F.min("tx_ts").alias("first_ts"),
-        F.max("tx_ts").alias("last_ts"),
-    )
-    schemes = extents.join(_shapes(grouped), "group", "left").select(
-        "group",
-        "scheme_id",
-        _typology().alias("typology"),
-        "scheme_payments",
-        F.coalesce("nodes", F.lit(1)).alias("scheme_accounts"),
-        "first_ts",
-        "last_ts",
-    )
-    members = grouped.select("tx_id", "from_account", "to_account", "group")
-    return Lookup.store(schemes, "group", "scheme_payments").attach_to(members, spread_by="tx_id").drop("group")
-
-
-def typology_summary(schemes: DataFrame) -> DataFrame:
-    """Per typology of `laundering_schemes`: how many schemes and payments it has, and its largest scheme."""
-    return (
-        schemes.filter(F.col("tx_id") == F.col("scheme_id"))
-        .groupBy("typology")
-        .agg(
-            F.count("*").alias("scheme_count"),
-            F.sum("scheme_payments").alias("payment_count"),
-            F.max("scheme_accounts").alias("max_scheme_accounts"),
-        )
-    )
-
-
-def _laundering_payments(payments: DataFrame) -> DataFrame:
+def laundering_payments(payments: DataFrame) -> DataFrame:
+    """The payments between named accounts that are labelled as laundering, stored for repeated reading."""
     return materialize(between_accounts(payments.filter(is_laundering())))
 
 
-def _linked_groups(payments: DataFrame) -> DataFrame:
+def linked_groups(payments: DataFrame) -> DataFrame:
+    """The `connected_groups` of payments, of which any number may join the same `src` and `dst`."""
     return connected_groups(materialize(payments.select("src", "dst").distinct()))
-
-
-def _between_episodes(laundering: DataFrame, pause: timedelta) -> DataFrame:
-    """Let `src` and `dst` name an account's episode, a stretch of its activity without a pause.
-
-    Blocks as long as the pause cannot hide one, so only each block's first and last time are compared.
-    A payment without a time joins its accounts' first episodes.
-    """
-    at = to_micros(F.col("tx_ts"))
-    timed = laundering.withColumns({"at": at, "block": block_start(at, pause)})
-    in_order = Window.partitionBy("account").orderBy("block")
-    follows_pause = F.col("first_at") - F.lag("last_at").over(in_order) > span_micros(pause)
-    episodes = (
-        edge_ends(timed)
-        .groupBy("account", "block")
-        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-        .withColumn("pauses", or_zero(F.sum(follows_pause.cast("int")).over(in_order)))
-        .select("account", "block", F.concat_ws(":", F.col("pauses").cast("string"), "account"))
-    )
-    timed = timed.withColumnsRenamed({"src": "from_account", "dst": "to_account"})
-    for account, end in (("from_account", "src"), ("to_account", "dst")):
-        timed = join_null_safe(timed, episodes.toDF(account, "block", end), [account, "block"])
-    return timed.select("tx_id", "tx_ts", "from_account", "to_account", "amount_paid", "src", "dst")
-
-
-def _shapes(grouped: DataFrame) -> DataFrame:
-    """Per group, the figures of its distinct edges that tell the pattern types apart.
-
-    Edges run between accounts here, not episodes: the origin of a slow ring rests until its money is back.
-    """
-    edges = (
-        without_self_loops(grouped)
-        .groupBy("group", F.col("from_account").alias("src"), F.col("to_account").alias("dst"))
-        .agg(F.max("amount_paid").alias("amount"), F.expr("bool_and(src_is_odd != dst_is_odd) AS is_across"))
-    )
-    is_outgoing, amount = F.col("is_outgoing"), F.col("amount")
-    nodes = (
-        edge_ends(edges)
-        .groupBy("group", "account")
-        .agg(
-            *degree_counts(),
-            (F.sum(F.when(is_outgoing, amount)) / F.sum(F.when(~is_outgoing, amount))).alias("share_passed_on"),
-            F.bool_and("is_across").alias("only_across"),
-        )
-    )
-    share, lesser_degree = F.col("share_passed_on"), F.least("out_degree", "in_degree")
-    return nodes.groupBy("group").agg(
-        F.count("*").alias("nodes"),
-        F.sum("out_degree").alias("edges"),
-        F.max("out_degree").alias("widest_out"),
-        F.max("in_degree").alias("widest_in"),
-        F.max(F.when(lesser_degree >= 2, F.col("out_degree") + F.col("in_degree"))).alias("widest_turn"),
-        F.count_if(lesser_degree >= 1).alias("relays"),
-        F.count_if((share >= STANDARD_RELAY.min_share) & (share < 1)).alias("skimming_relays"),
-        ((F.min("out_degree") > 0) | (F.min("in_degree") > 0)).alias("has_ring"),
-        F.bool_and("only_across").alias("is_two_sided"),
-    )
-
-
-def _typology() -> Column:
-    nodes, edges, relays = F.col("nodes"), F.col("edges"), F.col("relays")
-    widest_out, widest_in = F.col("widest_out"), F.col("widest_in")
-
-    def explains(count: Column) -> Column:
-        return (count >= 2) & (count >= MIN_FIT * edges)
-
-    is_chain = (edges < nodes) & explains(relays + 1)
-    has_two_hubs = (widest_out >= 2) & (widest_in >= 2) & (relays >= 2) & (edges >= nodes)
-    return (
-        F.when(F.col("has_ring") & (edges == nodes) & explains(relays), CYCLE)
-        .when(explains(F.col("widest_turn")), GATHER_SCATTER)
-        .when(explains(widest_out), FAN_OUT)
-        .when(explains(widest_in), FAN_IN)
-        .when(has_two_hubs & explains(widest_out + widest_in), SCATTER_GATHER)
-        .when(F.col("is_two_sided") & (edges >= nodes), BIPARTITE)
-        .when(is_chain & (F.col("skimming_relays") >= MIN_FIT * relays), STACK)
-        .otherwise(RANDOM)
-    )

@@ -1,12 +1,12 @@
 """Sequences of transfers in which each leaves the previous one's receiver later, whatever the amounts."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.clock import ONE_DAY, block_start, from_micros, span_micros
+from paysift.functions.rows import union_all
 from paysift.functions.validity import is_laundering
 from paysift.operators.distributed.joins import pinned_join
 from paysift.operators.distributed.sliding import over_trailing_window, trailing_min
@@ -31,7 +31,7 @@ def relay_starts(
             break
         levels.append(level.rows)
     return (
-        reduce(DataFrame.unionByName, levels)
+        union_all(*levels)
         .filter(F.col("hops") >= min_hops)
         .groupBy("tx_id", F.col("src").alias("from_account"), "is_laundering")
         .agg(F.max("hops").alias("hops"), F.max_by("last_tx_id", "hops").alias("last_tx_id"))

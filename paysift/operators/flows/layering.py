@@ -3,12 +3,12 @@
 import math
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.clock import ONE_DAY, block_start, span_micros
+from paysift.functions.rows import union_all
 from paysift.sources.scratch import ScratchTable, materialize
 
 _HOPS_PER_WRITE = 3
@@ -102,7 +102,7 @@ def stack_chains(transfers: DataFrame, rule: RelayRule = STANDARD_RELAY) -> Data
 
     is_previous = F.expr("outgoing.tx_id = tx_ids[0] AND NOT array_contains(accounts, incoming.src)")
     return (
-        reduce(DataFrame.unionByName, finished)
+        union_all(*finished)
         .filter(F.size("tx_ids") >= 3)
         .join(into_middle, is_previous, "left_anti")
         .selectExpr(

@@ -1,10 +1,9 @@
 """Strongly connected groups: money can get from every member to every other, over rings of any length."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.rows import union_all
 from paysift.functions.validity import is_laundering
 from paysift.operators.graph.components import with_group_totals
 from paysift.operators.graph.edges import degrees, edge_ends, join_both_ends, without_self_loops
@@ -49,7 +48,7 @@ def _strong_groups(links: DataFrame) -> DataFrame:
             .filter("src_downstream = dst_downstream AND src_upstream = dst_upstream")
             .select("src", "dst")
         )
-    groups = reduce(DataFrame.unionByName, settled, strong_remainder(open_edges)).join(numbers, "number")
+    groups = union_all(*settled, strong_remainder(open_edges)).join(numbers, "number")
     return materialize(groups.select("account", F.col("group").cast("string")))
 
 

@@ -10,13 +10,11 @@
 The search reads its edges twice, so they should be stored.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numbers import or_zero
-from paysift.functions.rows import expand
+from paysift.functions.rows import expand, union_all
 from paysift.operators.graph.edges import degrees, join_both_ends, without_self_loops
 from paysift.sources.scratch import ScratchTable, materialize
 
@@ -162,7 +160,7 @@ def _half_paths(steps: ScratchTable, max_length: int) -> DataFrame | None:
         if 2 * len(levels) < max_length:
             level = ScratchTable(levels[-1], upcoming=or_zero(F.sum("exits")))
             levels[-1], upcoming = level.rows, level.measures["upcoming"]
-    return reduce(DataFrame.unionByName, levels)
+    return union_all(*levels)
 
 
 def _guided_half_paths(edges_by_root: DataFrame, max_length: int) -> DataFrame:
@@ -176,7 +174,7 @@ def _guided_half_paths(edges_by_root: DataFrame, max_length: int) -> DataFrame:
     while 2 * len(levels) < max_length:
         in_time = steps.filter(F.col("way_back") < max_length - len(levels))
         levels.append(materialize(_extend_paths(levels[-1].join(in_time, ["backward", "root", "tip"]))))
-    return reduce(DataFrame.unionByName, levels)
+    return union_all(*levels)
 
 
 def _edges_by_root(steps: ScratchTable, max_length: int) -> DataFrame:

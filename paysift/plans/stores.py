@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from paysift.functions.numbers import or_zero
 from paysift.functions.payment import usable_amount_received
-from paysift.functions.rows import expand
+from paysift.functions.rows import expand, union_all
 from paysift.functions.validity import is_laundering
 from paysift.operators.graph.edges import collapse_edges
 from paysift.operators.quality import valid_payments
@@ -158,28 +158,29 @@ class ProfileStore:
         )
         used = payments.select(F.col("from_account").alias("account"), uses).dropna().distinct()
         self._used.append(name, used.join(self._used.read(), used.columns, "left_anti"))
-        first_used = self._used.read_batch(name)
+        changes = self._contributions(payments, self._used.read_batch(name))
+        self.table.merge(name, self._combine(changes), self._combine)
 
-        received = usable_amount_received()
-        changes = payments.selectExpr(
+    @staticmethod
+    def _contributions(payments: DataFrame, first_uses: DataFrame) -> DataFrame:
+        """What each payment, and each first use of a receiver or currency, adds to the totals of its accounts."""
+        amount = usable_amount_received()
+        sent = payments.selectExpr(
             "from_account AS account", "1 AS from_tx_count", "amount_paid AS paid", "amount_paid AS from_tx_max_amt"
         )
-        for part in (
-            payments.select(
-                F.col("to_account").alias("account"),
-                F.lit(1).alias("to_tx_count"),
-                received.alias("received"),
-                received.isNotNull().cast("int").alias("receipts"),
-            ),
-            first_used.selectExpr(
-                "account",
-                "CAST(is_receiver AS INT) AS from_unique_destinations",
-                "CAST(NOT is_receiver AS INT) AS from_currency_diversity",
-            ),
-            first_used.filter("is_receiver").selectExpr("value AS account", "1 AS to_unique_sources"),
-        ):
-            changes = changes.unionByName(part, allowMissingColumns=True)
-        self.table.merge(name, self._combine(changes.filter(F.col("account").isNotNull())), self._combine)
+        received = payments.select(
+            F.col("to_account").alias("account"),
+            F.lit(1).alias("to_tx_count"),
+            amount.alias("received"),
+            amount.isNotNull().cast("int").alias("receipts"),
+        )
+        new_to_sender = first_uses.selectExpr(
+            "account",
+            "CAST(is_receiver AS INT) AS from_unique_destinations",
+            "CAST(NOT is_receiver AS INT) AS from_currency_diversity",
+        )
+        new_to_receiver = first_uses.filter("is_receiver").selectExpr("value AS account", "1 AS to_unique_sources")
+        return union_all(sent, received, new_to_sender, new_to_receiver).dropna(subset="account")
 
     @staticmethod
     def _combine(parts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators.flows import bursts, cases, chains, layering
+from paysift.operators.flows import bursts, cases, chains, layering, schemes
 from paysift.queries.inputs import read_transfers, read_valid_payments
 
 
@@ -43,9 +43,9 @@ def laundering_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def laundering_typologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every laundering payment with its scheme, and which of the eight pattern types that scheme is."""
-    return cases.laundering_schemes(read_valid_payments(spark, data_dir))
+    return schemes.laundering_schemes(read_valid_payments(spark, data_dir))
 
 
 def typology_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many laundering schemes and payments each of the pattern types accounts for."""
-    return cases.typology_summary(laundering_typologies(spark, data_dir))
+    return schemes.typology_summary(laundering_typologies(spark, data_dir))

@@ -5,6 +5,7 @@ executor, is pruned by column when read, and tells the optimizer its true size,
 chooses between a broadcast and a shuffle from measured bytes.
 """
 
+import logging
 import math
 import tempfile
 import uuid
@@ -23,6 +24,7 @@ _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 _tables_in_scope: ContextVar[list["ScratchTable"]] = ContextVar("tables_in_scope")
+_log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,7 @@ class ScratchTable:
         self.measures: dict = observation.get
         self.count: int = self.measures["row_count"]
         self.rows: DataFrame = spark.read.schema(rows.schema).parquet(self._folder.path)
+        _log.debug("Wrote %s: %s", self._folder.path, self.measures)
 
     def broadcast_if_few(self) -> DataFrame:
         """The rows for one side of a join: broadcast if they were counted to be few, shuffled otherwise."""

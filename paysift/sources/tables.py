@@ -5,6 +5,7 @@ nothing, and no write removes earlier data. A table takes one writer at a time a
 with atomic folder renames, as Structured Streaming checkpoints do.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -21,6 +22,8 @@ _COMPACTED = "compacted-"
 # An upsert table is compacted whenever its readers would have to merge this many batches.
 COMPACT_AT_BATCHES = 64
 
+_log = logging.getLogger(__name__)
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the next version of the table at `path` and return them as stored."""
@@ -140,3 +143,4 @@ def _commit(rows: DataFrame, table: Location, target: Location, partition_by: Se
     pending = table / f"_pending-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(pending.path)
     pending.rename_to(target)
+    _log.info("Wrote %s", target.path)

@@ -1,16 +1,19 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysift import schema
+from paysift.queries.catalogue import Query
 
 TABLES = {
     "payments": schema.PAYMENTS,
@@ -133,3 +136,11 @@ def edges_table(spark: SparkSession, graph: dict[tuple[str, str], int]) -> DataF
     """An edge table from a mapping of edges to labels; edges arrive in the order given."""
     rows = [(*edge, label, int(label == 1), tx_id) for tx_id, (edge, label) in enumerate(graph.items())]
     return table(spark, rows, "src string, dst string, is_laundering int, any_laundering int, first_tx_id bigint")
+
+
+@contextmanager
+def running(queries: Iterable[Query], spark: SparkSession, data_dir: str) -> Iterator[Callable[[Query], list[Row]]]:
+    """Start queries side by side, since on small tables one leaves most cores idle; yields a way to await rows."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = {query: pool.submit(lambda run: run(spark, data_dir).collect(), query) for query in queries}
+        yield lambda query: results[query].result()

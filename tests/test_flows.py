@@ -5,9 +5,9 @@ from datetime import timedelta
 import pytest
 
 from paysift.operators.flows.bursts import fan_bursts, gather_scatter
-from paysift.operators.flows.cases import laundering_schemes, typology_summary
 from paysift.operators.flows.chains import relay_starts, time_ordered_cycles, trace_laundered_funds
 from paysift.operators.flows.layering import RelayRule, pass_through, stack_chains
+from paysift.operators.flows.schemes import laundering_schemes, typology_summary
 from paysift.operators.flows.transfers import timed_transfers
 from tests.support import START, assert_rows, payment, payments_table
 

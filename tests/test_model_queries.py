@@ -2,13 +2,13 @@
 
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from paysift.operators.models.classifiers import NoTrainingRowsError
 from paysift.queries import detection, models, streams
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import csv_line, delivered, numbered, payment
+from tests.support import csv_line, delivered, numbered, payment, running
 
 QUERIES = (
     models.train_and_evaluate,
@@ -53,12 +53,10 @@ VALID_IDS = {
 
 @pytest.fixture(scope="module")
 def rows_of(spark, tmp_path_factory):
-    """The rows of any of the QUERIES. All start at once, since training on few rows leaves most cores idle."""
     lines = delivered({"a.csv": [csv_line(row) for row in planted_payments(seed=2, count=1_000)]})
     data_dir = write_tables({"payments": HISTORY, "payment_lines": lines}, tmp_path_factory.mktemp("planted"))
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        results = {query: pool.submit(lambda run: run(spark, data_dir).collect(), query) for query in QUERIES}
-        yield lambda query: results[query].result()
+    with running(QUERIES, spark, data_dir) as rows:
+        yield rows
 
 
 @pytest.mark.parametrize(
@@ -106,3 +104,23 @@ def test_batch_and_stream_score_the_same_new_lines_well(rows_of):
     assert sorted(row.line_id for row in batch) == sorted(row.line_id for row in streamed)
     for rows in (batch, streamed):
         assert area_under_curve([(row.is_laundering, row.score) for row in rows]) >= LEAST_AUC
+
+
+def test_experiments_on_empty_tables_report_no_rows(spark, empty_dir):
+    row_counts = {
+        models.train_and_evaluate: ("valid_rows", 2),
+        models.random_forest_scores: ("score", 0),
+        models.feature_importance: ("importance", 28),
+        models.class_weighted_forest: ("valid_rows", 2),
+        models.cross_validate_forest: ("valid_rows", 3),
+        models.out_of_time_backtest: ("test_rows", 1),
+        models.graph_feature_lift: ("valid_rows", 2),
+    }
+    with running(row_counts, spark, empty_dir) as rows:
+        for query, (column, row_count) in row_counts.items():
+            assert [row[column] for row in rows(query)] == [0] * row_count
+
+
+def test_no_delivery_is_scored_without_a_history(spark, empty_dir):
+    with pytest.raises(NoTrainingRowsError):
+        models.score_new_delivery(spark, empty_dir)

@@ -2,14 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from paysift.queries import flows, graph
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, running
 
 QUERIES = (
     graph.account_components,
@@ -28,10 +27,8 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def rows_of(spark, data_dir):
-    """The rows of any of the QUERIES. All start at once, since one alone leaves most cores idle."""
-    with ThreadPoolExecutor(max_workers=len(QUERIES)) as pool:
-        results = {query: pool.submit(lambda run: run(spark, data_dir).collect(), query) for query in QUERIES}
-        yield lambda query: results[query].result()
+    with running(QUERIES, spark, data_dir) as rows:
+        yield rows
 
 
 @pytest.fixture(scope="module")
