@@ -35,6 +35,10 @@ class Lookup:
         """Measure rows that are stored already."""
         return cls(rows, key, weight, rows.agg(_size_in_bytes(rows)).first()[0])
 
+    def renamed(self, names: dict[str, str]) -> Lookup:
+        """The same lookup with new names for all of its columns."""
+        return Lookup(self.rows.withColumnsRenamed(names), names[self.key], names[self.weight], self.size_in_bytes)
+
     def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Left-join the lookup to rows, with null matching null.
 

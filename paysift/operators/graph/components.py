@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
 from paysift.operators.distributed.lookups import Lookup
-from paysift.operators.graph.edges import degrees, join_both_ends
+from paysift.operators.graph.edges import degrees, join_both_ends, look_up_both_ends
 from paysift.operators.graph.remainder import connected_remainder, is_remainder
 from paysift.sources.scratch import ScratchTable, materialize
 
@@ -22,16 +22,16 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     passes is logarithmic in its size whatever its diameter.
     """
     links = edges.selectExpr("src", "dst", "src != dst AS is_odd")
-    merges = [materialize(_choose_groups(links, seed=0))]
+    merges = [_choose_groups(links, seed=0)]
     contracted = ScratchTable(_contract(links, merges[0]))
     while not is_remainder(contracted):
-        merges.append(materialize(_choose_groups(contracted.rows, seed=len(merges))))
+        merges.append(_choose_groups(contracted.rows, seed=len(merges)))
         contracted = contracted.replace(_contract(contracted.rows, merges[-1]))
 
     groups = materialize(connected_remainder(contracted))
     for merge in reversed(merges):
         later = groups.toDF("group", "final_group", "final_is_odd")
-        groups = merge.join(later, "group", "left").selectExpr(
+        groups = merge.rows.join(later, "group", "left").selectExpr(
             "account", "coalesce(final_group, group) AS group", "is_odd != coalesce(final_is_odd, false) AS is_odd"
         )
     return groups
@@ -84,7 +84,7 @@ def bipartite_groups(edges: DataFrame, min_side: int = 2) -> DataFrame:
     )
 
 
-def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
+def _choose_groups(links: DataFrame, seed: int) -> Lookup:
     def option(account: str, neighbour: str) -> dict[str, object]:
         own, other = (F.expr(f"xxhash64({seed}, {end})") for end in (account, neighbour))
         moves = other < own
@@ -96,13 +96,15 @@ def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
         }
 
     options = links.select(expand(option("src", "dst"), option("dst", "src")))
-    best = options.groupBy("account").agg(F.min(F.struct("draw", "group", "is_odd")).alias("best"))
-    return best.select("account", "best.group", "best.is_odd")
+    best = options.groupBy("account").agg(
+        F.min(F.struct("draw", "group", "is_odd")).alias("best"), F.count("*").alias("degree")
+    )
+    return Lookup.store(best.select("account", "best.group", "best.is_odd", "degree"), "account", "degree")
 
 
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, merge: Lookup) -> DataFrame:
     return (
-        join_both_ends(links, merge)
+        look_up_both_ends(links, merge)
         .filter("src_group != dst_group")
         .groupBy(F.least("src_group", "dst_group").alias("src"), F.greatest("src_group", "dst_group").alias("dst"))
         .agg(F.expr("max(is_odd != (src_is_odd != dst_is_odd)) AS is_odd"))

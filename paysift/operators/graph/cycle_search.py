@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.numbers import or_zero
 from paysift.functions.rows import expand, union_all
-from paysift.operators.graph.edges import degrees, join_both_ends, without_self_loops
+from paysift.operators.graph.edges import degree_lookup, degrees, look_up_both_ends, without_self_loops
 from paysift.sources.scratch import ScratchTable, materialize
 
 MAX_CYCLE_LENGTH = 10
@@ -100,21 +100,21 @@ def _ranked_steps(edges: DataFrame, max_length: int, mark: Column | None = None)
     if max_length < 2:
         raise ValueError(f"A cycle has at least 2 accounts, but max_length is {max_length}.")
     links = without_self_loops(edges).select("src", "dst", F.lit(mark).cast("long").alias("mark"))
-    relays = degrees(links).filter("out_degree > 0 AND in_degree > 0")
+    relays = degree_lookup(degrees(links).filter("out_degree > 0 AND in_degree > 0"))
 
     def step(backward: bool, tip: str, head: str, onward: str) -> dict[str, object]:
         return {
             "backward": backward,
             "tip": F.col(tip),
-            "tip_degree": F.col(f"{tip}_out_degree") + F.col(f"{tip}_in_degree"),
+            "tip_degree": F.col(f"{tip}_degree"),
             "head": F.col(head),
-            "head_degree": F.col(f"{head}_out_degree") + F.col(f"{head}_in_degree"),
+            "head_degree": F.col(f"{head}_degree"),
             "head_exits": F.col(f"{head}_{onward}"),
         }
 
     both_ways = expand(step(False, "src", "dst", "out_degree"), step(True, "dst", "src", "in_degree"))
     return ScratchTable(
-        join_both_ends(links, relays).select("mark", both_ways),
+        look_up_both_ends(links, relays).dropna(subset=["src_degree", "dst_degree"]).select("mark", both_ways),
         upcoming=or_zero(F.sum(F.when(_outranks_head("tip"), F.col("head_exits")))),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
 from paysift.operators.distributed.joins import join_null_safe
+from paysift.operators.distributed.lookups import Lookup
 
 # 2 ** 14 HyperLogLog registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -68,11 +69,22 @@ def join_both_ends(edges: DataFrame, accounts: DataFrame, how: str = "inner") ->
     it. The null-safe key sees to that, also where `accounts` is an aggregate and partitioned by account.
     """
     for end in ("src", "dst"):
-        names = [end if name == "account" else f"{end}_{name}" for name in accounts.columns]
-        edges = join_null_safe(edges, accounts.toDF(*names), [end], how)
+        edges = join_null_safe(edges, accounts.withColumnsRenamed(_names_at(end, accounts)), [end], how)
     return edges
 
 
+def look_up_both_ends(edges: DataFrame, accounts: Lookup) -> DataFrame:
+    """A left `join_both_ends` for distinct edges, where the lookup's weights tell which accounts are hubs."""
+    for end, other_end in (("src", "dst"), ("dst", "src")):
+        edges = accounts.renamed(_names_at(end, accounts.rows)).attach_to(edges, spread_by=other_end)
+    return edges
+
+
+def degree_lookup(account_degrees: DataFrame) -> Lookup:
+    """Store rows of `degrees`, with their sum as `degree`, for `look_up_both_ends`."""
+    return Lookup.store(account_degrees.withColumn("degree", F.expr("out_degree + in_degree")), "account", "degree")
+
+
 def degree_distribution(edges: DataFrame) -> DataFrame:
     """How many accounts have each degree, and how many have at least that degree, per direction."""
     directions = expand(
@@ -95,3 +107,7 @@ def estimate_graph_size(payments: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union(sketch("src"), sketch("dst"))).alias("nodes"),
         F.hll_sketch_estimate(sketch("src", "dst")).alias("edges"),
     )
+
+
+def _names_at(end: str, accounts: DataFrame) -> dict[str, str]:
+    return {name: end if name == "account" else f"{end}_{name}" for name in accounts.columns}

@@ -11,7 +11,7 @@ from paysift.operators.distributed.joins import pinned_join
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.quantiles import exact_quantile
 from paysift.operators.distributed.running import sorted_totals_before
-from paysift.operators.graph.edges import degrees, join_both_ends
+from paysift.operators.graph.edges import degree_lookup, degrees, join_both_ends, look_up_both_ends
 from paysift.operators.graph.remainder import REMAINDER_EDGES, strong_remainder
 from paysift.queries import features, flows, graph, screening
 from paysift.sources.datasets import read_payment_lines
@@ -85,6 +85,15 @@ def test_a_hubs_edges_are_split_when_joined_to_fresh_degrees(skewed, configure):
     assert largest_task_share(whole_edges) < 0.15
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_degree_lookup_spreads_a_hubs_edges_without_adaptive_execution(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    edges = skewed.dropna().selectExpr("concat('payer', id) AS src", "key AS dst")
+    joined = look_up_both_ends(edges, degree_lookup(degrees(edges)))
+    assert_rows(joined.filter("dst = 'hot'").groupBy("src_degree", "dst_degree").count(), [(1, ROWS // 3, ROWS // 3)])
+    assert largest_task_share(joined.selectExpr("dst_degree AS weight")) < 0.15
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_pinned_join_slices_hot_keys(skewed, monkeypatch):
     monkeypatch.setattr("paysift.operators.distributed.joins.task_count", lambda *_: 32)
