@@ -71,11 +71,11 @@ def components(graph: Graph) -> list[dict[str, int]]:
 
 def component_rows(graph: Graph) -> list[tuple[str, str, int, int]]:
     """Each account with its group's smallest account and its numbers of accounts and edges."""
-    return [
-        (account, min(group), len(group), sum(src in group for src, _ in graph))
-        for group in components(graph)
-        for account in group
-    ]
+    rows = []
+    for group in components(graph):
+        totals = min(group), len(group), sum(src in group for src, _ in graph)
+        rows += [(account, *totals) for account in group]
+    return rows
 
 
 def two_sided_rows(graph: Graph) -> list[tuple[str, str, int, int, int]]:
