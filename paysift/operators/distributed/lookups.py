@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from paysift.functions.numbers import or_zero
 from paysift.operators.distributed.joins import HOT_KEY_ROWS, join_null_safe
+from paysift.session import size_setting
 from paysift.sources.scratch import ScratchTable
 
-BROADCAST_BYTE_LIMIT = 64 * 2**20
 MAX_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per text `key`, and its measured size. `weight` counts the rows behind a key."""
+    """A stored table with one row per text or bigint `key`, and its measured size.
+
+    `weight` counts the rows behind a key.
+    """
 
     rows: DataFrame
     key: str
@@ -42,12 +45,11 @@ class Lookup:
     def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Left-join the lookup to rows, with null matching null.
 
-        A lookup within BROADCAST_BYTE_LIMIT is broadcast, unless the session has switched broadcasts off.
+        A lookup that was measured to be within the session's broadcast threshold is broadcast.
         Of a larger one only the heaviest keys are, MAX_HOT_KEYS at most; their rows then cross the shuffle
         join for all other keys scattered by the column `spread_by`. The result is the same either way.
         """
-        broadcasts_are_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if self.size_in_bytes <= BROADCAST_BYTE_LIMIT and not broadcasts_are_off:
+        if self.size_in_bytes <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
             return join_null_safe(rows, F.broadcast(self.rows), [self.key], "left")
 
         values = F.struct(*(name for name in self.rows.columns if name != self.key))
@@ -55,7 +57,8 @@ class Lookup:
         weight = F.col("_values")[self.weight]
         heaviest = packed.filter(weight >= HOT_KEY_ROWS).orderBy(weight.desc(), "_key").limit(MAX_HOT_KEYS)
         hot = F.broadcast(heaviest.toDF("_hot_key", "_hot_values"))
-        shuffle_key = F.when(F.col("_hot_values").isNull(), F.col(self.key)).otherwise(F.col(spread_by).cast("string"))
+        scattered = F.xxhash64(spread_by).cast(self.rows.schema[self.key].dataType)
+        shuffle_key = F.when(F.col("_hot_values").isNull(), F.col(self.key)).otherwise(scattered)
         return (
             rows.join(hot, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
             .join(packed, shuffle_key.eqNullSafe(F.col("_key")), "left")
@@ -67,4 +70,4 @@ class Lookup:
 def _size_in_bytes(rows: DataFrame) -> Column:
     """The uncompressed size of rows of numbers and text: a word per value and per row, plus the text."""
     text = sum(or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return or_zero(F.sum(text + 8 * (len(rows.columns) + 1)))
+    return or_zero(F.sum(text + F.lit(8 * (len(rows.columns) + 1))))

@@ -7,7 +7,6 @@ from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.graph.edges import degrees, join_both_ends, look_up_both_ends
-from paysift.operators.graph.remainder import connected_remainder, is_remainder
 from paysift.sources.scratch import ScratchTable, materialize
 
 
@@ -24,11 +23,11 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("src", "dst", "src != dst AS is_odd")
     merges = [_choose_groups(links, seed=0)]
     contracted = ScratchTable(_contract(links, merges[0]))
-    while not is_remainder(contracted):
+    while contracted.count:
         merges.append(_choose_groups(contracted.rows, seed=len(merges)))
         contracted = contracted.replace(_contract(contracted.rows, merges[-1]))
 
-    groups = materialize(connected_remainder(contracted))
+    groups = merges.pop().rows.drop("degree")
     for merge in reversed(merges):
         later = groups.toDF("group", "final_group", "final_is_odd")
         groups = merge.rows.join(later, "group", "left").selectExpr(

@@ -1,5 +1,8 @@
 """Session settings that suit this library. Results never depend on them, only speed does."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -32,3 +35,24 @@ def build_session(app_name: str = "paysift", settings: dict[str, str] | None = N
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as `10MB` in bytes; negative where it is switched off."""
+    value = spark.conf.get(name)
+    if value.startswith("-"):
+        return -1
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block and put the earlier values back."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

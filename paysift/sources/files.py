@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,14 +30,27 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def read_text(self) -> str:
+        """The content of one small file."""
+        file_system, path = self.resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def write_text(self, text: str) -> None:
-        """Set the content of one small file."""
+        """Set the content of one small text file, as `write_bytes` does."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Set the content of one small file. It is written aside and renamed, so no reader sees a part of it."""
         file_system, path = self.resolve()
-        stream = file_system.create(path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        pending = hadoop.Path(path.getParent(), f"_pending-{uuid.uuid4().hex}")
+        with closing(file_system.create(pending, False)) as stream:
+            stream.write(content)
+        options = context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(pending, path, options)
 
     def rename_to(self, target: Location) -> None:
         """Give this folder a name that is not taken yet."""
