@@ -55,10 +55,11 @@ _LINE_START = rf"\n[^\p{{L}}\p{{N}}\n]{{0,20}}?(?:{_COPYRIGHT_CLAIM}|{_LIST_NUMB
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Per `doc_id`: the `licenses` found, the most restricted `category` among them, `scope` and `text_digest`.
 
-    `known` has `license_id`, `category` and `text`. The scope is `text` if the entire text is a licence, `part` if
-    a paragraph or line is, and null, like the category, if nothing is. A null or blank text has the digest of
-    nothing and matches nothing. Known texts with the same digest are all reported. Rows that share an id are one
-    document with the licences of all and the smallest digest. Other columns are ignored.
+    `known` has `license_id`, `category` and `text`. The scope is `text` if the entire text is a licence, and then
+    its parts do not count; `part` if a paragraph or line is one; and null, like the category, if nothing is.
+
+    A null or blank text has the digest of nothing and matches nothing. Known texts with the same digest are all
+    reported. Rows that share an id are one document, with the smallest of their digests. Other columns are ignored.
     """
     digests = known.select("license_id", "category", _digest(_canonical_lines(F.col("text"))).alias("digest"))
     digests = ScratchTable(digests.filter(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
@@ -72,18 +73,27 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
         .select("doc_id", (F.col("place") == 0).alias("is_entire"), _digest(F.col("unit")).alias("digest"))
     )
     is_match, is_entire = F.col("license_id").isNotNull(), F.col("is_entire")
-    restriction = F.when(is_match, F.struct(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "category"))
-    return (
+    restriction = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    finding = F.when(is_match, F.struct(restriction, "category", "license_id"))
+    findings = (
         units.join(lookup, "digest", "left")
         .filter(is_match | is_entire)
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.max(restriction)["category"].alias("category"),
-            F.when(F.bool_or(is_match & is_entire), "text").when(F.bool_or(is_match), "part").alias("scope"),
+            F.collect_set(F.when(is_entire, finding)).alias("as_text"),
+            F.collect_set(finding).alias("anywhere"),
             F.min(F.when(is_entire, F.col("digest"))).alias("text_digest"),
         )
     )
+    is_license = F.size("as_text") > 0
+    found = F.when(is_license, F.col("as_text")).otherwise(F.col("anywhere"))
+    return findings.select(
+        "doc_id",
+        F.sort_array(F.array_distinct(found["license_id"])).alias("licenses"),
+        F.array_max(found)["category"].alias("category"),
+        F.when(is_license, "text").when(F.size("anywhere") > 0, "part").alias("scope"),
+        "text_digest",
+    )
 
 
 def _canonical_lines(text: Column) -> Column:

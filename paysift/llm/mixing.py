@@ -26,7 +26,6 @@ Target = Mapping[object, float] | float
 TOLERANCE = 1e-6
 
 _MAX_SWEEPS = 500
-_MAX_LOG_FACTOR = 30.0
 _CONTENT_WORD_CHARS = 5
 
 _log = logging.getLogger(__name__)
@@ -117,17 +116,14 @@ def _rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], budg
     if not budget:
         return np.zeros(len(tokens)), 0.0
     goals = [_fair_shares(weights, np.bincount(codes, tokens), budget) for codes, weights in margins]
-    factors, log_rates = [np.zeros(len(goal)) for goal in goals], np.zeros(len(tokens))
+    log_rates = np.zeros(len(tokens))
 
     def expected(codes: np.ndarray) -> np.ndarray:
         return np.bincount(codes, tokens * np.exp(np.minimum(log_rates, 0)))
 
     for _ in range(_MAX_SWEEPS):
-        for (codes, _), goal, factor in zip(margins, goals, factors):
-            ratio = np.divide(goal, expected(codes), out=np.ones(len(goal)), where=goal > 0)
-            step = np.clip(factor + np.log(ratio), -_MAX_LOG_FACTOR, _MAX_LOG_FACTOR) - factor
-            factor += step
-            log_rates += step[codes]
+        for (codes, _), goal in zip(margins, goals):
+            log_rates += np.log(np.divide(goal, expected(codes), out=np.ones(len(goal)), where=goal > 0))[codes]
         deviation = max(np.abs(expected(codes) - goal).max() for (codes, _), goal in zip(margins, goals)) / budget
         if deviation <= TOLERANCE:
             break
