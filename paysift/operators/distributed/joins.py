@@ -1,4 +1,8 @@
-"""Joins for keys that may be null, or may hold a large share of all rows."""
+"""Joins for keys that may be null, or may hold a large share of all rows.
+
+Adaptive execution splits a hot key only from 256 MB of compressed input, and not at all for what a join produces.
+The joins here count their keys instead. They scatter rows by a hash of all columns, so rows should be distinct.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -6,10 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.sources.scratch import ScratchTable, task_count
+from paysift.session import size_setting
+from paysift.sources.scratch import ScratchTable, materialize, task_count
 
 # A key with fewer rows than this never needs special treatment.
 HOT_KEY_ROWS = 10_000
+# Beyond this many of the heaviest keys, none can have more than this fraction of the work.
+MAX_HOT_KEYS = 10_000
+
+_SLICE_ROWS = 1_000
+_SLICES_PER_PARTITION = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,33 +29,98 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti `join_null_safe` to a table with few rows per key; hot keys of `rows` are salted.
+
+    Keys are counted in `rows`, which should be stored, or in the stored table `counted` that they derive from.
+    Nothing is counted if Spark is going to broadcast the table.
+    """
+    if _is_broadcastable(table):
+        return join_null_safe(rows, table, keys, how)
+    sizes = (rows if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("_left"))
+    return _sliced_join(rows, table, keys, sizes.withColumn("_right", F.lit(1)), how)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `join_null_safe` of stored tables in which a key may have many rows on both sides.
+
+    Both sides of such a key are cut into slices, and each pair of slices meets in a place of its own.
+    """
+    sides = left.selectExpr(*keys, "true AS _is_left").unionByName(right.selectExpr(*keys, "false AS _is_left"))
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+    return _sliced_join(left, right, keys, sizes, "inner")
+
+
+def extend_by(paths: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A `grid_join` of rows that are not stored yet. If Spark is going to broadcast the steps, they need not be."""
+    if _is_broadcastable(steps):
+        return join_null_safe(paths, steps, keys)
+    return grid_join(materialize(paths), steps, keys)
+
+
 @contextmanager
-def pinned_join(table: ScratchTable, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Lay a table out once for many inner joins on one key; yields the function that joins rows to it.
+def pinned_join(table: ScratchTable, *keys: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lay a table out once for many inner joins on the same keys; yields the function that joins rows to it.
 
     The table is partitioned, sorted and cached, so an iteration shuffles only its own rows. A key with
     more than a quarter of a partition's rows is cut into slices, and its joining rows are copied to each.
     """
     partitions = task_count(table.rows.sparkSession, table.count)
     slice_rows = max(table.count // (4 * partitions), HOT_KEY_ROWS)
-    sizes = table.rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    hot = ScratchTable(sizes.filter(F.col("_slices") > 1))
-    slices = F.coalesce("_slices", F.lit(1))
+    sizes = table.rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    hot = ScratchTable(sizes.filter(F.col("_slices") > 1)) if partitions > 1 else None
+    is_sliced, slices = hot is not None and hot.count > 0, F.coalesce("_slices", F.lit(1))
 
-    rows, layout = table.rows, [key]
-    if hot.count:
+    rows, layout = table.rows, list(keys)
+    if is_sliced:
         own_slice = F.pmod(F.xxhash64(*rows.columns), slices)
-        rows = rows.join(hot.broadcast_if_few(), key, "left").withColumn("_slice", own_slice).drop("_slices")
+        rows = rows.join(hot.broadcast_if_few(), list(keys), "left").withColumn("_slice", own_slice).drop("_slices")
         layout.append("_slice")
     pinned = rows.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
 
     def join(other: DataFrame) -> DataFrame:
-        if hot.count:
+        if is_sliced:
             every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-            other = other.join(hot.broadcast_if_few(), key, "left").withColumn("_slice", every_slice)
+            other = other.join(hot.broadcast_if_few(), list(keys), "left").withColumn("_slice", every_slice)
         return pinned.join(other, layout).drop("_slice", "_slices")
 
     try:
         yield join
     finally:
         pinned.unpersist()
+
+
+def _is_broadcastable(rows: DataFrame) -> bool:
+    """Spark's own size estimate, for a stored table the size of its files, is within the session's threshold."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame, how: str) -> DataFrame:
+    """`sizes` has the keys, and their numbers of rows as `_left` and `_right`."""
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = F.expr("double(greatest(_left, 1)) * greatest(_right, 1)")
+    is_hot = (F.greatest("_left", "_right") > HOT_KEY_ROWS) | (pairs > _SLICE_ROWS**2)
+    hot = ScratchTable(sizes.filter(is_hot).orderBy(pairs.desc()).limit(MAX_HOT_KEYS))
+    if not hot.count:
+        return join_null_safe(left, right, keys, how)
+
+    places = [*keys, "_left_slice", "_right_slice"]
+
+    def cut(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_count, other_count = (
+            F.expr(f"least(greatest(ceil({side} / {_SLICE_ROWS}), 1), {_SLICES_PER_PARTITION * partitions})")
+            for side in (own, other)
+        )
+        sliced = join_null_safe(rows, F.broadcast(hot.rows), keys, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_count).alias(f"{own}_slice"),
+            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(f"{other}_slice"),
+        )
+        # A fixed number of partitions keeps adaptive execution from merging slices that are small but yield much.
+        return sliced.withColumn("_place", F.struct(*places)).repartition(partitions, "_place")
+
+    joined = cut(left, "_left", "_right").join(cut(right, "_right", "_left").drop(*places), "_place", how)
+    return joined.drop("_place", "_left_slice", "_right_slice")

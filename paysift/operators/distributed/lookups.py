@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numbers import or_zero
-from paysift.operators.distributed.joins import HOT_KEY_ROWS, join_null_safe
+from paysift.operators.distributed.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, join_null_safe
 from paysift.session import size_setting
 from paysift.sources.scratch import ScratchTable
 
-MAX_HOT_KEYS = 10_000
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -42,6 +40,10 @@ class Lookup:
         """The same lookup with new names for all of its columns."""
         return Lookup(self.rows.withColumnsRenamed(names), names[self.key], names[self.weight], self.size_in_bytes)
 
+    def fits_broadcast(self) -> bool:
+        """The measured size is within the session's broadcast threshold."""
+        return self.size_in_bytes <= size_setting(self.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
     def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Left-join the lookup to rows, with null matching null.
 
@@ -49,7 +51,7 @@ class Lookup:
         Of a larger one only the heaviest keys are, MAX_HOT_KEYS at most; their rows then cross the shuffle
         join for all other keys scattered by the column `spread_by`. The result is the same either way.
         """
-        if self.size_in_bytes <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+        if self.fits_broadcast():
             return join_null_safe(rows, F.broadcast(self.rows), [self.key], "left")
 
         values = F.struct(*(name for name in self.rows.columns if name != self.key))

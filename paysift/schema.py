@@ -93,6 +93,9 @@ BIPARTITE = "BIPARTITE"
 GATHER_SCATTER = "GATHER_SCATTER"
 SCATTER_GATHER = "SCATTER_GATHER"
 RANDOM = "RANDOM"
+PATTERNS = (FAN_OUT, FAN_IN, CYCLE, STACK, BIPARTITE, GATHER_SCATTER, SCATTER_GATHER, RANDOM)
+# What reports call a group of payments that forms none of them.
+NO_PATTERN = "OTHER"
 
 
 def payment_columns(*names: str) -> StructType:

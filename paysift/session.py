@@ -24,6 +24,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building in iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Their passes also repeat the same generated code, and each of their many plans would be printed in full.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

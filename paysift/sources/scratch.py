@@ -9,9 +9,10 @@ import logging
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paysift-"))
+    context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new folder, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="paysift-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     application = spark.sparkContext.applicationId
@@ -101,6 +108,21 @@ def scratch_scope() -> Iterator[None]:
             table.discard()
 
 
+def without_leftovers(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function store its result, and discard all other scratch tables that it has made on the way."""
+
+    @wraps(query)
+    def run(*args, **kwargs) -> DataFrame:
+        outer_tables = _tables_in_scope.get([])
+        with scratch_scope():
+            result = ScratchTable(query(*args, **kwargs))
+            _tables_in_scope.get().remove(result)
+        outer_tables.append(result)
+        return result.rows
+
+    return run
+
+
 def task_count(spark: SparkSession, row_count: int, min_rows: int = _MIN_ROWS_PER_TASK) -> int:
     """How many partitions suit a table that is scanned again and again: enough to fill the cluster, none tiny."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / min_rows))

@@ -47,13 +47,13 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables with enough laundering to measure estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,9 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""
     return write_tables({}, tmp_path_factory.mktemp("empty"))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
