@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rows import union_all
 from paysift.functions.validity import is_laundering
+from paysift.operators.distributed.joins import pinned_join, salted_join
 from paysift.operators.graph.components import with_group_totals
-from paysift.operators.graph.edges import degrees, edge_ends, join_both_ends, without_self_loops
-from paysift.operators.graph.remainder import is_remainder, strong_remainder
+from paysift.operators.graph.edges import edge_ends, join_both_ends, without_self_loops
+from paysift.operators.graph.trimming import without_dead_ends
 from paysift.sources.scratch import ScratchTable, materialize
 
-# Trimming goes on while a pass leaves less than this share of the edges.
-_TRIM_WHILE_BELOW = 0.9
-_STEPS_PER_WRITE = 2
+_HOPS_PER_WRITE = 3
+_ASKED = ("is_outgoing", "counterparty")
 
 
 def circular_flow_groups(edges: DataFrame) -> DataFrame:
     """Every account in a strongly connected group of two or more, with the group's size and inner edges."""
     links = materialize(without_self_loops(edges).select("src", "dst", "is_laundering"))
     members = materialize(
-        join_both_ends(links, _strong_groups(links))
-        .filter("src_group = dst_group")
-        .groupBy(F.col("src").alias("account"), F.col("src_group").alias("group"))
+        _inner_edges(links)
+        .groupBy(F.col("src").alias("account"), "group")
         .agg(F.count("*").alias("inner_edges"), F.count_if(is_laundering()).alias("laundering_edges"))
     )
     return with_group_totals(members, "inner_edges", "laundering_edges").select(
@@ -29,67 +28,61 @@ def circular_flow_groups(edges: DataFrame) -> DataFrame:
     )
 
 
-def _strong_groups(links: DataFrame) -> DataFrame:
-    """A `group` name for every account on a ring, and for some accounts that are alone in their group.
+def _inner_edges(links: DataFrame) -> DataFrame:
+    """The links that lie within a strongly connected group, with a name for that `group`.
 
     Accounts get distinct random numbers and learn the lowest number downstream and upstream of them. Where
     both are the same, the account is in that number's group. Members of a group agree on both, so every
     edge between accounts that disagree is dropped, and all remaining pieces are searched again at once.
     """
-    # xxhash64 permutes the bigints, so the numbers stay distinct.
-    numbers = materialize(_relays(links).withColumn("number", F.xxhash64(F.monotonically_increasing_id())))
-    open_edges = _trimmed(join_both_ends(links, numbers).selectExpr("src_number AS src", "dst_number AS dst"))
     settled = []
-    while not is_remainder(open_edges):
-        labels = _lowest_reachable(open_edges.rows)
-        settled.append(labels.filter("downstream = upstream").selectExpr("account AS number", "downstream AS group"))
-        open_edges = _trimmed(
-            join_both_ends(open_edges.rows, labels.filter("downstream != upstream"))
+    while True:
+        # xxhash64 permutes the bigints, so the numbers stay distinct.
+        numbered = without_dead_ends(links).rows.select(
+            F.struct(*links.columns).alias("link"), *(F.xxhash64(f"{end}_rank").alias(end) for end in ("src", "dst"))
+        )
+        group = f"if(src_downstream = src_upstream, '{len(settled)}:' || src_upstream, NULL) AS group"
+        agreeing = ScratchTable(
+            join_both_ends(numbered, _lowest_reachable(numbered))
             .filter("src_downstream = dst_downstream AND src_upstream = dst_upstream")
-            .select("src", "dst")
+            .selectExpr("link.*", group),
+            unsettled=F.count_if(F.col("group").isNull()),
         )
-    groups = union_all(*settled, strong_remainder(open_edges)).join(numbers, "number")
-    return materialize(groups.select("account", F.col("group").cast("string")))
-
-
-def _relays(edges: DataFrame) -> DataFrame:
-    return degrees(edges).filter("out_degree > 0 AND in_degree > 0").select("account")
-
-
-def _trimmed(edges: DataFrame) -> ScratchTable:
-    """Peel off accounts that only pay or are only paid, for as long as that shrinks the graph quickly."""
-    current = ScratchTable(edges)
-    while not is_remainder(current):
-        before = current.count
-        current = current.replace(join_both_ends(current.rows, _relays(current.rows)))
-        if current.count >= _TRIM_WHILE_BELOW * before:
-            break
-    return current
+        settled.append(agreeing.rows.filter("group IS NOT NULL"))
+        if not agreeing.measures["unsettled"]:
+            return union_all(*settled)
+        links = agreeing.rows.filter("group IS NULL").drop("group")
 
 
 def _lowest_reachable(edges: DataFrame) -> DataFrame:
     """Per account, the lowest number among itself and all it reaches (`downstream`) or is reached by (`upstream`).
 
-    An account asks its neighbours, and also the account whose number it holds now. That shortcut
-    carries a number around a long ring in far fewer steps than the ring has accounts.
+    An account asks its neighbours, and also the account whose number it holds now. That shortcut carries a number
+    around a long ring in far fewer steps than the ring has accounts. In a giant group nearly all take the same
+    shortcut, so that join is salted. The labels are final when one more hop changes none.
     """
-    neighbours = edge_ends(edges).select("is_outgoing", "account", "counterparty")
-    lowest = neighbours.groupBy("is_outgoing", "account").agg(F.expr("least(account, min(counterparty)) AS label"))
-    labels, changed = None, True
-    while changed:
-        for _ in range(_STEPS_PER_WRITE):
-            shortcuts = lowest.selectExpr("is_outgoing", "account", "label AS counterparty", "label AS previous")
-            answers = lowest.selectExpr("is_outgoing", "account AS counterparty", "label")
-            lowest = (
-                neighbours.unionByName(shortcuts, allowMissingColumns=True)
-                .join(answers, ["is_outgoing", "counterparty"], "left")
-                .groupBy("is_outgoing", "account")
-                .agg(F.expr("min(coalesce(label, counterparty)) AS label"), F.expr("min(previous) AS previous"))
-            )
-        write = labels.replace if labels else ScratchTable
-        labels = write(lowest, changed=F.expr("count_if(label < previous)"))
-        lowest, changed = labels.rows, labels.measures["changed"]
-    return lowest.groupBy("account").agg(
-        F.expr("coalesce(min(if(is_outgoing, label, NULL)), account) AS downstream"),
-        F.expr("coalesce(min(if(is_outgoing, NULL, label)), account) AS upstream"),
+    ends = edge_ends(edges).select("is_outgoing", "account", "counterparty")
+    themselves = ends.selectExpr("account", "account AS counterparty").distinct()
+    neighbours = ScratchTable(ends.unionByName(themselves.withColumn("is_outgoing", F.explode(F.lit([True, False])))))
+
+    lowest, labels = neighbours.rows.filter("account = counterparty").withColumnRenamed("counterparty", "label"), None
+    with pinned_join(neighbours, *_ASKED) as with_askers:
+        while labels is None or labels.measures["changed"]:
+            if labels:
+                shortcuts = labels.rows.selectExpr("is_outgoing", "account", "label AS counterparty")
+                lowest = salted_join(shortcuts, _as_answers(labels.rows), _ASKED)
+            for _ in range(_HOPS_PER_WRITE):
+                own = F.expr("min(if(account = counterparty, label, NULL)) AS previous")
+                heard = with_askers(_as_answers(lowest)).groupBy("is_outgoing", "account")
+                lowest = heard.agg(F.min("label").alias("label"), own)
+            write = labels.replace if labels else ScratchTable
+            labels = write(lowest, changed=F.expr("count_if(label < previous)"))
+    neighbours.discard()
+    return labels.rows.groupBy("account").agg(
+        F.expr("min(if(is_outgoing, label, NULL)) AS downstream"),
+        F.expr("min(if(is_outgoing, NULL, label)) AS upstream"),
     )
+
+
+def _as_answers(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr("is_outgoing", "account AS counterparty", "label")

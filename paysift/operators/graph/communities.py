@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysift.functions.numbers import or_zero
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
+from paysift.operators.distributed.joins import salted_join
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.running import sorted_totals_before
 from paysift.operators.graph.edges import edge_ends, join_both_ends, without_self_loops
@@ -19,36 +20,40 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float
 
     Modularity is raised by merging (Auer and Bisseling, 2012). In each pass every group picks the neighbour
     that it gains most with, and joins it if that one is larger and stays put; then the graph is contracted.
-    Passes end when one promises less than `tolerance` of the gain so far. A higher `resolution` gives
-    smaller communities.
+    The last pass is the one that adds less than `tolerance` of the gain so far; with a tolerance of 0, merging
+    goes on until no group gains by it. A higher `resolution` gives smaller communities.
     """
     unit_links = without_self_loops(edges).withColumn("weight", F.lit(1))
     links = ScratchTable(_undirected(unit_links, F.col("src"), F.col("dst")), edges=F.sum("weight"))
     chance = resolution / (2 * (links.measures["edges"] or 1))
-    members = edge_ends(edges).selectExpr("account", "account AS group").distinct()
-    total_gain = 0.0
+    merges, total_gain = [], 0.0
     for seed in itertools.count():
         wishes = ScratchTable(_merge_wishes(links.rows, chance, seed), gain=or_zero(F.sum("gain")))
+        movers = wishes.rows.selectExpr("account AS group")
+        merges.append(materialize(salted_join(wishes.rows, movers, ["group"], "left_anti").select("account", "group")))
         total_gain += wishes.measures["gain"]
         if wishes.measures["gain"] <= tolerance * total_gain:
             break
-        movers = wishes.rows.selectExpr("account AS group")
-        merge = wishes.rows.join(movers, "group", "left_anti").select("account", "group")
-        regrouped = join_both_ends(links.rows, merge, "left")
+        regrouped = join_both_ends(links.rows, merges[-1], "left")
         links = links.replace(_undirected(regrouped, F.coalesce("src_group", "src"), F.coalesce("dst_group", "dst")))
-        members = members.join(merge.toDF("group", "joined"), "group", "left")
-        members = members.selectExpr("account", "coalesce(joined, group) AS group")
-    return materialize(members)
+
+    # From the last pass back to the first: a group that moved follows the group that it joined.
+    moves = merges.pop()
+    for merge in reversed(merges):
+        followed = salted_join(merge, moves.toDF("group", "final_group"), ["group"], "left")
+        moves = moves.unionByName(materialize(followed.selectExpr("account", "coalesce(final_group, group) AS group")))
+    members = edge_ends(edges).select("account").distinct().join(moves, "account", "left")
+    return materialize(members.selectExpr("account", "coalesce(group, account) AS group"))
 
 
-def ranked_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def ranked_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.01) -> DataFrame:
     """Every account with its community, ranked from 1 by the share of its inner edges that are laundering.
 
     `community_id` is the community's smallest account, and `outer_edges` lead to or from other communities.
-    Among equal shares, more laundering edges rank first.
+    Among equal shares, more laundering edges rank first. `find_communities` explains the parameters.
     """
     edges = materialize(edges.select("src", "dst", "is_laundering"))
-    members = find_communities(edges, resolution)
+    members = find_communities(edges, resolution, tolerance)
     is_inner = F.col("src_group") == F.col("dst_group")
     traffic = (
         join_both_ends(edges, members)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
+from paysift.operators.distributed.joins import salted_join
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.graph.edges import degrees, join_both_ends, look_up_both_ends
 from paysift.sources.scratch import ScratchTable, materialize
@@ -30,7 +31,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     groups = merges.pop().rows.drop("degree")
     for merge in reversed(merges):
         later = groups.toDF("group", "final_group", "final_is_odd")
-        groups = merge.rows.join(later, "group", "left").selectExpr(
+        # A later level has no more rows than this one, so a size that was measured here bounds it too.
+        if merge.fits_broadcast():
+            joined = merge.rows.join(F.broadcast(later), "group", "left")
+        else:
+            joined = salted_join(merge.rows, later, ["group"], "left")
+        groups = joined.selectExpr(
             "account", "coalesce(final_group, group) AS group", "is_odd != coalesce(final_is_odd, false) AS is_odd"
         )
     return groups
@@ -74,7 +80,7 @@ def bipartite_groups(edges: DataFrame, min_side: int = 2) -> DataFrame:
         F.least(F.count_if("is_odd"), F.count_if(~F.col("is_odd"))).alias("smaller_side"),
     )
     qualifying = materialize(sides.filter(F.col("smaller_side") >= min_side).join(two_sided, "group"))
-    return members.join(qualifying, "group").select(
+    return salted_join(members, qualifying, ["group"]).select(
         "account",
         F.col("smallest.account").alias("group_id"),
         (F.col("is_odd") != F.col("smallest.is_odd")).cast("int").alias("side"),

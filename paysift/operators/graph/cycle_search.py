@@ -1,221 +1,169 @@
 """Every directed cycle up to a length, found by joins. Three ideas keep the search small; none loses a cycle.
 
-* A cycle is searched only from its *root*, the member with the highest degree. Paths never pass through
-  an account that outranks their root, so a hub's payers are not paired with its payees.
-* Paths grow from the root both forwards and backwards and meet in the middle, so a cycle of ten accounts
-  needs paths of only five steps.
-* Each level measures how large the next will be. If paths are about to multiply, distances to and from
-  each root are worked out first, and only steps that can still return in time are taken.
+* A cycle is searched only from its *root*, the member with the highest rank. Walks never pass through an account
+  that outranks their root, so a hub's payers are not paired with its payees.
+* Walks leave the root both forwards and backwards and meet in the *middle*, so a cycle of ten accounts needs
+  walks of only five steps.
+* On the way out, all walks that reach an account in as many steps are merged, and only the *arcs* that they take
+  are stored. Paths are spelled out on the way back in, and only from the middles, so none runs into a dead end.
 
 The search reads its edges twice, so they should be stored.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from paysift.functions.numbers import or_zero
 from paysift.functions.rows import expand, union_all
-from paysift.operators.graph.edges import degree_lookup, degrees, look_up_both_ends, without_self_loops
+from paysift.operators.distributed.joins import extend_by, grid_join, pinned_join, salted_join
+from paysift.operators.graph.edges import without_self_loops
+from paysift.operators.graph.trimming import without_dead_ends
 from paysift.sources.scratch import ScratchTable, materialize
 
 MAX_CYCLE_LENGTH = 10
 
-# Paths may outnumber the steps of the graph this many times before distances are worth their cost.
-_PATHS_PER_STEP = 8
+# Where a walk stands, and whether it has taken an edge that the search is asked to go through.
+_PLACE = ("backward", "root", "head", "is_through")
+_ONE_STEP_IN = ("backward", "root", "tip AS head", "was_through AS is_through")
 
 
-def find_cycles(edges: DataFrame, max_length: int = MAX_CYCLE_LENGTH, mark: Column | None = None) -> DataFrame:
+def find_cycles(
+    edges: DataFrame,
+    max_length: int = MAX_CYCLE_LENGTH,
+    mark: Column | None = None,
+    through: Column | None = None,
+    admits: Callable[[Column], Column] = lambda marks: F.lit(True),
+) -> DataFrame:
     """One row per cycle of 2 to `max_length` different accounts over distinct edges.
 
-    `members` lists the accounts in payment direction from the smallest, `accounts` joins them with '>',
-    and `length` counts them. `mark` is a number or null for each edge: `marked_edges` counts the cycle's
-    edges that have one, and `highest_mark` is the highest.
+    `members` lists the accounts in payment direction from the smallest, `accounts` joins them with '>', `length`
+    counts them, and `marks` has the `mark` of each edge. Two options narrow the search itself. With `through`, a
+    cycle needs an edge for which that holds. `admits` is given the marks along each growing path, in payment
+    direction, and must hold for every stretch of a wanted cycle.
     """
-    steps = _ranked_steps(edges, max_length, mark)
-    halves = _half_paths(steps, max_length)
-    if halves is None:
-        halves = _guided_half_paths(_edges_by_root(steps, max_length), max_length)
-
-    outward, homeward = (
-        halves.filter(F.col("backward") == backward).select(
-            "root", "tip", *(F.col(part).alias(f"{name}_{part}") for part in ("path", "marked_edges", "highest_mark"))
-        )
-        for name, backward in (("out", False), ("home", True))
-    )
+    levels = _arcs(edges, max_length, F.lit(0) if mark is None else mark, F.lit(True) if through is None else through)
+    middles = _middles(levels, max_length)
+    halves = materialize(_half_paths(levels, middles, admits))
+
     # A cycle is cut in one place only: its outward half is as long as its homeward half, or one step longer.
-    out_length, home_length = F.size("out_path"), F.size("home_path")
-    is_cycle = (
-        (out_length - home_length).between(0, 1)
-        & (out_length + home_length <= max_length)
-        & (F.size(F.array_intersect("out_path", "home_path")) == 1)
+    outward = halves.filter("NOT backward").drop("backward")
+    partner_is_through = "true" if through is None else "explode(array_distinct(array(true, NOT goes_through)))"
+    homeward = (
+        halves.filter("backward")
+        .withColumn("depth", F.explode(F.array("depth", F.col("depth") + 1)))
+        .withColumn("goes_through", F.expr(partner_is_through))
+        .withColumnsRenamed({"senders": "home_senders", "marks": "home_marks"})
     )
-    ring = F.concat(F.array("root"), "out_path", F.reverse(F.slice("home_path", 1, home_length - 1)))
-    from_smallest = F.slice(
-        F.concat("ring", "ring"), F.array_position("ring", F.array_min("ring")).cast("int"), F.size("ring")
+    rings = (
+        grid_join(outward, homeward, ["root", "middle", "depth", "goes_through"])
+        .filter(f"depth + size(home_senders) <= {max_length} AND NOT arrays_overlap(senders, home_senders)")
+        .selectExpr("senders || home_senders AS ring", "marks || home_marks AS marks")
+        .filter(admits(F.col("marks")))
     )
-    return (
-        outward.join(homeward, ["root", "tip"])
-        .filter(is_cycle)
-        .withColumn("ring", ring)
-        .withColumn("members", from_smallest)
-        .select(
-            F.array_join("members", ">").alias("accounts"),
-            F.size("members").alias("length"),
-            "members",
-            (F.col("out_marked_edges") + F.col("home_marked_edges")).alias("marked_edges"),
-            F.greatest("out_highest_mark", "home_highest_mark").alias("highest_mark"),
-        )
+    from_smallest = "slice(ring || ring, int(array_position(ring, array_min(ring))), size(ring))"
+    return rings.selectExpr(f"{from_smallest} AS members", "marks").selectExpr(
+        "array_join(members, '>') AS accounts", "size(members) AS length", "members", "marks"
     )
 
 
 def edges_on_cycles(edges: DataFrame, max_length: int = MAX_CYCLE_LENGTH) -> DataFrame:
     """The edges (`src`, `dst`) that lie on at least one cycle, without listing the cycles.
 
-    Every edge of a short closed walk lies on a short cycle, so it is enough that a way back exists.
-    The cost stays polynomial even in a tangle with too many cycles to list.
+    Every edge of a short closed walk lies on a short cycle, so walks stay merged on the way back in as well.
+    The cost is polynomial even in a tangle with too many cycles to list.
     """
-    steps = _ranked_steps(edges, max_length)
-    halves = _half_paths(steps, max_length)
-    if halves is None:
-        return _edges_by_root(steps, max_length).select("src", "dst").distinct()
+    levels = _arcs(edges, max_length, mark=F.col("dst"), through=F.lit(True))
+    middles, taken = _middles(levels, max_length), []
+    for depth in range(len(levels), 0, -1):
+        further_out = [arcs.selectExpr(*_ONE_STEP_IN) for arcs in taken[-1:]]
+        places = union_all(middles.filter(F.col("depth") == depth).select(*_PLACE), *further_out).distinct()
+        arcs = levels[depth - 1].select(*_PLACE, "tip", "was_through", "src", "mark")
+        taken.append(materialize(salted_join(arcs, places, _PLACE, "left_semi")))
+    return union_all(*taken).selectExpr("src", "mark AS dst").distinct()
 
-    ways_back = halves.groupBy((~F.col("backward")).alias("backward"), "root", "tip").agg(
-        F.min(F.size("path")).alias("way_back")
-    )
-    near, far = F.coalesce(F.get("path", F.col("pos") - 1), "root"), F.col("col")
-    return (
-        halves.join(ways_back, ["backward", "root", "tip"])
-        .filter(F.size("path") + F.col("way_back") <= max_length)
-        .select("backward", "root", "path", F.posexplode("path"))
-        .select(
-            F.when(F.col("backward"), far).otherwise(near).alias("src"),
-            F.when(F.col("backward"), near).otherwise(far).alias("dst"),
-        )
-        .distinct()
-    )
 
+def _arcs(edges: DataFrame, max_length: int, mark: Column, through: Column) -> list[DataFrame]:
+    """For each depth up to half the length, the steps from `tip` to `head` that the walks below each root take.
 
-def _ranked_steps(edges: DataFrame, max_length: int, mark: Column | None = None) -> ScratchTable:
-    """Each edge between accounts that both pay and are paid, as a forward and a backward step from tip to head."""
+    `via<n>` is the account that all walks merged in an arc visit at depth n, and null where they differ.
+    No step returns to such an account.
+    """
     if max_length < 2:
         raise ValueError(f"A cycle has at least 2 accounts, but max_length is {max_length}.")
-    links = without_self_loops(edges).select("src", "dst", F.lit(mark).cast("long").alias("mark"))
-    relays = degree_lookup(degrees(links).filter("out_degree > 0 AND in_degree > 0"))
-
-    def step(backward: bool, tip: str, head: str, onward: str) -> dict[str, object]:
-        return {
-            "backward": backward,
-            "tip": F.col(tip),
-            "tip_degree": F.col(f"{tip}_degree"),
-            "head": F.col(head),
-            "head_degree": F.col(f"{head}_degree"),
-            "head_exits": F.col(f"{head}_{onward}"),
-        }
-
-    both_ways = expand(step(False, "src", "dst", "out_degree"), step(True, "dst", "src", "in_degree"))
-    return ScratchTable(
-        look_up_both_ends(links, relays).dropna(subset=["src_degree", "dst_degree"]).select("mark", both_ways),
-        upcoming=or_zero(F.sum(F.when(_outranks_head("tip"), F.col("head_exits")))),
-    )
-
-
-def _outranks_head(account: str) -> Column:
-    return F.expr(f"{account}_degree > head_degree OR ({account}_degree = head_degree AND {account} < head)")
-
-
-def _first_steps(steps: ScratchTable) -> DataFrame:
-    return steps.rows.filter(_outranks_head("tip")).withColumnsRenamed({"tip": "root", "tip_degree": "root_degree"})
-
-
-def _next_steps(rows: DataFrame, steps: ScratchTable) -> DataFrame:
-    return rows.join(steps.rows, ["backward", "tip"]).filter(_outranks_head("root"))
-
-
-def _start_paths(first_steps: DataFrame, *kept: str) -> DataFrame:
-    marks = "CAST(mark IS NOT NULL AS INT) AS marked_edges", "mark AS highest_mark"
-    return first_steps.selectExpr("backward", "root", "head AS tip", "array(head) AS path", *marks, *kept)
-
-
-def _extend_paths(paths_and_steps: DataFrame, *kept: str) -> DataFrame:
-    return paths_and_steps.filter("NOT array_contains(path, head)").selectExpr(
-        "backward",
-        "root",
-        "head AS tip",
-        "path || array(head) AS path",
-        "marked_edges + CAST(mark IS NOT NULL AS INT) AS marked_edges",
-        "greatest(highest_mark, mark) AS highest_mark",
-        *kept,
-    )
-
-
-def _half_paths(steps: ScratchTable, max_length: int) -> DataFrame | None:
-    """All simple paths of up to half the length below their root, or None if a level would grow too large."""
-    kept = ("root_degree", "head_exits AS exits")
-    levels, upcoming = [_start_paths(_first_steps(steps), *kept)], steps.measures["upcoming"]
-    while upcoming and 2 * len(levels) < max_length:
-        if upcoming > _PATHS_PER_STEP * steps.count:
-            return None
-        levels.append(_extend_paths(_next_steps(levels[-1], steps), *kept))
-        # Nothing grows from the longest paths, so they need not be written down.
-        if 2 * len(levels) < max_length:
-            level = ScratchTable(levels[-1], upcoming=or_zero(F.sum("exits")))
-            levels[-1], upcoming = level.rows, level.measures["upcoming"]
-    return union_all(*levels)
-
-
-def _guided_half_paths(edges_by_root: DataFrame, max_length: int) -> DataFrame:
-    """The half paths from whose tip the root can still be reached within the length."""
+    links = without_self_loops(edges).select("src", "dst", mark.alias("mark"), through.alias("is_through"))
     both_ways = expand(
-        {"backward": False, "tip": F.col("src"), "head": F.col("dst"), "way_back": F.col("to_root")},
-        {"backward": True, "tip": F.col("dst"), "head": F.col("src"), "way_back": F.col("from_root")},
-    )
-    steps = materialize(edges_by_root.select("root", "mark", both_ways).filter("head != root"))
-    levels = [_start_paths(steps.filter("tip = root"))]
-    while 2 * len(levels) < max_length:
-        in_time = steps.filter(F.col("way_back") < max_length - len(levels))
-        levels.append(materialize(_extend_paths(levels[-1].join(in_time, ["backward", "root", "tip"]))))
-    return union_all(*levels)
-
-
-def _edges_by_root(steps: ScratchTable, max_length: int) -> DataFrame:
-    """Per root, the edges on a short closed walk through it, with the distances `from_root` and `to_root`."""
-    distances = _distances(steps, max_length)
-    backward, distance = F.col("backward"), F.col("distance")
-    members = materialize(
-        distances.groupBy("root", "tip")
-        .agg(F.min(F.when(~backward, distance)).alias("from_root"), F.min(F.when(backward, distance)).alias("to_root"))
-        .filter(F.col("from_root") + F.col("to_root") <= max_length)
+        {"backward": False, "tip": F.col("src_rank"), "head": F.col("dst_rank")},
+        {"backward": True, "tip": F.col("dst_rank"), "head": F.col("src_rank")},
     )
-    roots = members.selectExpr("root", "root AS tip", "0 AS from_root", "0 AS to_root").distinct()
-    members = members.unionByName(roots)
-    return (
-        members.select("root", "tip", "from_root")
-        .join(steps.rows.filter(~backward), "tip")
-        .join(members.selectExpr("root", "tip AS head", "to_root"), ["root", "head"])
-        .filter(F.col("from_root") + F.col("to_root") < max_length)
-        .selectExpr("root", "tip AS src", "head AS dst", "mark", "from_root", "to_root")
+    trimmed = without_dead_ends(links)
+    steps = trimmed.replace(trimmed.rows.select("src", "mark", "is_through", both_ways))
+
+    levels = [steps.rows.filter("head < tip").selectExpr("*", "tip AS root", "false AS was_through")]
+    with pinned_join(steps, "backward", "tip") as with_steps:
+        for depth in range(1, math.ceil(max_length / 2)):
+            places = levels[-1].groupBy(*_PLACE).agg(F.count("*").alias("walks"), *_shared_vias(depth))
+            tips = places.drop("walks").withColumnsRenamed({"head": "tip", "is_through": "was_through"})
+            level = ScratchTable(
+                with_steps(tips)
+                .filter(" AND ".join(["head < root", *(f"NOT head <=> {via}" for via in _vias(depth))]))
+                .withColumns({"is_through": F.expr("is_through OR was_through"), f"via{depth}": F.col("tip")})
+            )
+            if not level.count:
+                break
+            levels.append(level.rows)
+    return levels
+
+
+def _vias(depth: int) -> list[str]:
+    return [f"via{earlier}" for earlier in range(1, depth)]
+
+
+def _shared_vias(depth: int) -> list[Column]:
+    return [F.expr(f"if(min({via}) = max({via}), min({via}), NULL) AS {via}") for via in _vias(depth)]
+
+
+def _middles(levels: list[DataFrame], max_length: int) -> DataFrame:
+    """The places, with their `depth`, at which a walk meets one from the opposite direction that completes it."""
+    arcs = union_all(*(level.withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels, start=1)))
+    vias = F.array_compact(F.array(*_vias(len(levels))).cast("array<bigint>")).alias("vias")
+    completes = f"""
+        other.backward != own.backward AND (other.is_through OR own.is_through)
+        AND if(own.backward, other.depth - own.depth, own.depth - other.depth) IN (0, 1)
+        AND own.depth + other.depth <= {max_length} AND NOT arrays_overlap(own.vias, other.vias)"""
+    return materialize(
+        arcs.groupBy(*_PLACE, "depth")
+        .agg(F.count("*"), *_shared_vias(len(levels)))
+        .groupBy("root", "head")
+        .agg(F.collect_list(F.struct("backward", "is_through", "depth", vias)).alias("walks"))
+        .selectExpr("root", "head", f"inline(filter(walks, own -> exists(walks, other -> {completes})))")
+        .drop("vias")
     )
 
 
-def _distances(steps: ScratchTable, max_length: int) -> DataFrame:
-    """Breadth-first distances between each root and the accounts below it, in both directions."""
-    place = ["backward", "root", "tip"]
-
-    def arrivals(taken: DataFrame, distance: int) -> DataFrame:
-        return taken.selectExpr("backward", "root", "head AS tip", "root_degree", f"{distance} AS distance")
-
-    reached = ScratchTable(arrivals(_first_steps(steps), 1))
-    for distance in range(1, max_length - 1):
-        frontier = reached.rows.filter(F.col("distance") == distance)
-        if 2 * distance >= max_length:
-            # Past the middle, only accounts that the opposite search has reached can be on a short walk.
-            opposite = reached.rows.filter(F.col("distance") <= max_length - distance)
-            frontier = frontier.join(opposite.withColumn("backward", ~F.col("backward")), place, "left_semi")
-        further = reached.rows.unionByName(arrivals(_next_steps(frontier, steps), distance + 1))
-        reached = reached.replace(
-            further.groupBy(*place, "root_degree").agg(F.min("distance").alias("distance")),
-            newly_reached=F.count_if(F.col("distance") > distance),
+def _half_paths(levels: list[DataFrame], middles: DataFrame, admits: Callable[[Column], Column]) -> DataFrame:
+    """The simple paths between each root and its middles, as the `senders` and `marks` of their edges."""
+    nothing_yet = {
+        name: F.array().cast(ArrayType(levels[0].schema[item].dataType))
+        for name, item in (("senders", "src"), ("marks", "mark"))
+    }
+    starts = middles.selectExpr("*", "head AS middle", "is_through AS goes_through").withColumns(nothing_yet)
+    paths = starts.limit(0)
+    for depth in range(len(levels), 0, -1):
+        arcs = levels[depth - 1].select(*_PLACE, "tip", "was_through", "src", "mark")
+        paths = (
+            extend_by(paths.unionByName(starts.filter(F.col("depth") == depth)), arcs, _PLACE)
+            .filter("tip != middle AND NOT array_contains(senders, src)")
+            .selectExpr(
+                *_ONE_STEP_IN,
+                "depth",
+                "middle",
+                "goes_through",
+                "if(backward, senders || array(src), array(src) || senders) AS senders",
+                "if(backward, marks || array(mark), array(mark) || marks) AS marks",
+            )
+            .filter(admits(F.col("marks")))
         )
-        if not reached.measures["newly_reached"]:
-            break
-    return reached.rows
+    return paths.drop("head", "is_through")

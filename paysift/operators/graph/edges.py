@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
-from paysift.operators.distributed.joins import join_null_safe
+from paysift.operators.distributed.joins import salted_join
 from paysift.operators.distributed.lookups import Lookup
 
 # 2 ** 14 HyperLogLog registers give a standard error below 1%.
@@ -41,6 +41,11 @@ def collapse_edges(payments: DataFrame) -> DataFrame:
     )
 
 
+def first_payments(payments: DataFrame) -> DataFrame:
+    """One edge per ordered pair of accounts, with nothing but the `first_tx_id` by which it appears."""
+    return between_accounts(payments).groupBy("src", "dst").agg(F.min("tx_id").alias("first_tx_id"))
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Every edge as each of its ends sees it: `account`, `counterparty` and `is_outgoing`."""
     return edges.select(
@@ -65,12 +70,12 @@ def degrees(edges: DataFrame) -> DataFrame:
 def join_both_ends(edges: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
     """Add every column of a table keyed by `account` twice: as `src_<name>` and as `dst_<name>`.
 
-    Adaptive execution splits a hub's edges over many tasks only if both sides of the join are shuffled for
-    it. The null-safe key sees to that, also where `accounts` is an aggregate and partitioned by account.
+    The edges of hubs are salted. They are counted for that, so the edges should be stored.
     """
+    joined = edges
     for end in ("src", "dst"):
-        edges = join_null_safe(edges, accounts.withColumnsRenamed(_names_at(end, accounts)), [end], how)
-    return edges
+        joined = salted_join(joined, accounts.withColumnsRenamed(_names_at(end, accounts)), [end], how, counted=edges)
+    return joined
 
 
 def look_up_both_ends(edges: DataFrame, accounts: Lookup) -> DataFrame:

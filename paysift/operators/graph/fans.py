@@ -1,8 +1,9 @@
 """Fan-out and fan-in: one party that pays, or is paid by, many others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.numbers import or_zero
 from paysift.functions.validity import is_laundering
 from paysift.operators.graph.edges import edge_ends, join_both_ends
 from paysift.schema import FAN_IN, FAN_OUT
@@ -27,6 +28,21 @@ def fan_in(edges: DataFrame, threshold: int = FAN_THRESHOLD) -> DataFrame:
     return _fans(edges, "dst", FAN_IN, threshold)
 
 
+def completed_fans(old: DataFrame, new: DataFrame, threshold: int = FAN_THRESHOLD) -> DataFrame:
+    """The `account` and `pattern` of each fan that `new` edges complete, and the `tx_id` of the edge that does it."""
+    fan = ["account", "pattern"]
+    before = edge_ends(old).groupBy("account", fan_pattern()).agg(F.count("*").alias("degree"))
+    return (
+        edge_ends(new)
+        .select("account", fan_pattern(), F.col("first_tx_id").alias("tx_id"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*fan).orderBy("tx_id")))
+        .filter(F.col("place") <= threshold)
+        .join(before, fan, "left")
+        .filter(F.col("place") + or_zero("degree") == threshold)
+        .select(*fan, "tx_id")
+    )
+
+
 def owner_fans(edges: DataFrame, accounts: DataFrame, threshold: int = FAN_THRESHOLD) -> DataFrame:
     """Fans between account owners, which also catch an owner who spreads one over several accounts.
 

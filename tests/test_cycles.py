@@ -11,12 +11,6 @@ from tests.support import assert_rows, edges_table
 GRAPH = random_graph(1, 40, 85) | random_graph(2, 6, 30, "dense") | ring(9, "a") | ring(10, "b") | ring(11, "c")
 
 
-@pytest.fixture(params=["plain", "guided"])
-def strategy(request, monkeypatch):
-    monkeypatch.setattr(cycle_search, "_PATHS_PER_STEP", {"plain": 10**6, "guided": 0}[request.param])
-
-
-@pytest.mark.usefixtures("strategy")
 @pytest.mark.parametrize("max_length", [2, 5, 10])
 def test_cycles_and_their_edges_equal_brute_force(spark, max_length):
     expected = brute_force.cycles(GRAPH, max_length)
@@ -29,8 +23,9 @@ def test_cycles_and_their_edges_equal_brute_force(spark, max_length):
     assert_rows(cycle_search.edges_on_cycles(edges, max_length), on_cycles)
 
 
-def test_a_few_new_edges_are_searched_only_in_their_surroundings(spark):
-    new = {edge: 0 for edge in [("b003", "b004"), ("c003", "c004"), *list(GRAPH)[:3]]}
+@pytest.mark.parametrize("every", [40, 2], ids=["a few", "half"])
+def test_the_cycles_through_new_edges_equal_brute_force(spark, every):
+    new = {edge: 0 for edge in [("b003", "b004"), ("c003", "c004"), *list(GRAPH)[::every]]}
     old = {edge: label for edge, label in GRAPH.items() if edge not in new}
     arrival = {edge: tx_id for tx_id, edge in enumerate(new)}
     expected = [
@@ -41,6 +36,13 @@ def test_a_few_new_edges_are_searched_only_in_their_surroundings(spark):
     assert_rows(cycles.cycles_through(edges_table(spark, old), edges_table(spark, new)), expected)
 
 
+def test_old_cycles_are_not_listed_on_the_way_to_a_new_one(spark):
+    # The old clique holds over a trillion cycles.
+    clique = {(f"c{a:02d}", f"c{b:02d}"): 0 for a in range(25) for b in range(25) if a != b}
+    detour = dict.fromkeys([("c07", "x"), ("x", "y"), ("y", "c07")], 0)
+    assert_rows(cycles.cycles_through(edges_table(spark, clique), edges_table(spark, detour)), [("c07>x>y", 3, 3, 2)])
+
+
 def test_a_hub_that_everyone_pays_back_is_not_paired_up(spark):
     # Paths through the hub would number 2.5 billion.
     customers = spark.range(50_000).select(F.col("id").cast("string").alias("src"), F.lit("hub").alias("dst"))

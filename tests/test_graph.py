@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import pytest
 
-from paysift.operators.graph import remainder
 from paysift.operators.graph.circular import circular_flow_groups
 from paysift.operators.graph.communities import ranked_communities
 from paysift.operators.graph.components import account_components, bipartite_groups
@@ -22,11 +21,6 @@ from tests.support import assert_rows, edges_table, payment, payments_table, tab
 SCATTERED = random_graph(3, 300, 190) | ring(200, "even") | ring(201, "odd") | {("x", "x"): 1, ("", "\U0001f600"): 0}
 
 
-@pytest.fixture(params=[0, 150, remainder.REMAINDER_EDGES], ids=["all passes", "some passes", "fewest passes"])
-def remainder_limit(request, monkeypatch):
-    monkeypatch.setattr(remainder, "REMAINDER_EDGES", request.param)
-
-
 def test_an_edge_shows_its_last_payment(spark):
     payments = [
         payment("A", "B", hours=9, amount=5.0, is_laundering=1),
@@ -51,19 +45,16 @@ def test_severity_boundaries(spark, counts, levels):
     assert [pattern.severity for pattern in pattern_severity(row).collect()] == levels.split()
 
 
-@pytest.mark.usefixtures("remainder_limit")
 @pytest.mark.parametrize("graph", [SCATTERED, {}], ids=["scattered", "empty"])
 def test_components_equal_brute_force(spark, graph):
     assert_rows(account_components(edges_table(spark, graph)), brute_force.component_rows(graph))
 
 
-@pytest.mark.usefixtures("remainder_limit")
 @pytest.mark.parametrize("graph", [SCATTERED, {}], ids=["scattered", "empty"])
 def test_bipartite_groups_equal_brute_force(spark, graph):
     assert_rows(bipartite_groups(edges_table(spark, graph)), brute_force.two_sided_rows(graph))
 
 
-@pytest.mark.usefixtures("remainder_limit")
 def test_circular_flow_groups_equal_brute_force(spark):
     graph = random_graph(4, 150, 210) | ring(120, "long")
     for link in range(12):
@@ -127,5 +118,11 @@ def test_planted_communities_are_recovered_and_ranked(spark):
         assert [set(group) for group in brute_force.components(inner)] == [members]
 
 
+def test_the_merges_of_the_last_pass_are_applied(spark):
+    pairs = edges_table(spark, {("a", "b"): 0, ("c", "d"): 0})
+    found = ranked_communities(pairs, tolerance=1.0).select("account", "community_id")
+    assert_rows(found, [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")])
+
+
 def test_an_empty_graph_has_no_communities(spark):
     assert_rows(ranked_communities(edges_table(spark, {})), [])

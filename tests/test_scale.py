@@ -7,12 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators.distributed.joins import pinned_join
+from paysift.operators.distributed.joins import grid_join, pinned_join, salted_join
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.distributed.quantiles import exact_quantile
 from paysift.operators.distributed.running import sorted_totals_before
 from paysift.operators.graph.edges import degree_lookup, degrees, join_both_ends, look_up_both_ends
-from paysift.operators.graph.remainder import REMAINDER_EDGES, strong_remainder
 from paysift.queries import features, flows, graph, screening
 from paysift.sources.datasets import read_payment_lines
 from paysift.sources.payment_csv import delivered_payments
@@ -53,8 +52,8 @@ def test_attaching_by_key_spreads_hot_keys(skewed):
 
 
 @pytest.mark.parametrize(("byte_limit", "joins"), [(1_048, 1), (1_047, 2)], ids=["whole", "hot keys only"])
-def test_a_lookup_is_broadcast_whole_only_within_its_measured_size(spark, monkeypatch, capsys, byte_limit, joins):
-    monkeypatch.setattr("paysift.operators.distributed.lookups.BROADCAST_BYTE_LIMIT", byte_limit)
+def test_a_lookup_is_broadcast_whole_only_within_its_measured_size(spark, configure, capsys, byte_limit, joins):
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(byte_limit)})
     weights = table(spark, [("é" * 500, 1), (None, 20_000)], "key string, weight bigint")
     stored = Lookup.store(weights, "key", "weight")
     assert stored.size_in_bytes == Lookup.measure(weights, "key", "weight").size_in_bytes == 1_048
@@ -64,23 +63,10 @@ def test_a_lookup_is_broadcast_whole_only_within_its_measured_size(spark, monkey
     assert_rows(joined.drop("key"), [(1, 1), (2, 20_000), (3, None)])
 
 
-def test_a_graph_that_is_not_small_is_refused_a_single_task(spark):
-    with pytest.raises(ValueError, match="too many for one task"):
-        strong_remainder(ScratchTable(spark.range(REMAINDER_EDGES + 1).selectExpr("id AS src", "id + 1 AS dst")))
-
-
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_hubs_edges_are_split_when_joined_to_fresh_degrees(skewed, configure):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        }
-    )
+    configure({"spark.sql.adaptive.enabled": "false"})
     edges = skewed.dropna().selectExpr("CAST(id AS STRING) AS src", "key AS dst")
-    # Spark judges skew by compressed bytes, so the edges have to cross the shuffle whole, as they do in the searches.
     whole_edges = join_both_ends(edges, degrees(edges)).selectExpr("if(src != dst, dst_in_degree, NULL) AS weight")
     assert largest_task_share(whole_edges) < 0.15
 
@@ -94,6 +80,19 @@ def test_a_degree_lookup_spreads_a_hubs_edges_without_adaptive_execution(skewed,
     assert largest_task_share(joined.selectExpr("dst_degree AS weight")) < 0.15
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("how", "rows"), [("inner", ROWS // 6), ("left", ROWS), ("left_anti", ROWS * 5 // 6)])
+def test_a_salted_join_matches_null_and_keeps_each_row_once(spark, skewed, how, rows):
+    joined = salted_join(skewed, table(spark, [(None,), ("absent",)], "key string"), ["key"], how)
+    assert_rows(joined.agg(F.count("*"), F.count_distinct("id")), [(rows, rows)])
+
+
+def test_a_grid_join_spreads_what_one_key_produces(spark):
+    left, right = (spark.range(3_000).selectExpr("'hot' AS key", f"id AS {name}") for name in ("weight", "other"))
+    by_task = [row[1] for row in grid_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3_000**2 and max(by_task) <= sum(by_task) / 3
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_pinned_join_slices_hot_keys(skewed, monkeypatch):
     monkeypatch.setattr("paysift.operators.distributed.joins.task_count", lambda *_: 32)
