@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.clock import ONE_DAY, block_start, from_micros, span_micros
+from paysift.operators.distributed.joins import salted_join
 from paysift.operators.distributed.sliding import presence_changes
 from paysift.operators.graph.edges import degrees, edge_ends
 from paysift.operators.graph.fans import FAN_THRESHOLD, fan_pattern
@@ -47,7 +48,7 @@ def gather_scatter(transfers: DataFrame, threshold: int = FAN_THRESHOLD, span: t
         F.least("out_degree", "in_degree") >= threshold
     )
     ends = edge_ends(transfers).select("account", "is_outgoing", "counterparty", "at")
-    ends = materialize(ends.join(materialize(two_way_fans.select("account")), "account", "left_semi"))
+    ends = materialize(salted_join(ends, materialize(two_way_fans.select("account")), ["account"], "left_semi"))
 
     at, is_outgoing = F.col("at"), F.col("is_outgoing")
     # A payer counts for turns just after its payment; a payee for turns from just under a span before it.

@@ -6,20 +6,18 @@ from pyspark.sql import functions as F
 from paysift.functions.rows import expand
 from paysift.functions.validity import is_laundering
 from paysift.operators.graph.components import connected_groups
-from paysift.operators.graph.edges import between_accounts
+from paysift.operators.graph.edges import between_accounts, join_both_ends
 from paysift.sources.scratch import materialize
 
 
 def laundering_cases(payments: DataFrame) -> DataFrame:
     """One row per set of laundering payments that are linked by shared accounts, with its size, reach and span."""
-    laundering = laundering_payments(payments)
-    groups = linked_groups(laundering).selectExpr("account AS src", "group")
     sides = expand(
         {"account": F.col("src"), "bank": F.col("from_bank"), "is_sender": True},
         {"account": F.col("dst"), "bank": F.col("to_bank"), "is_sender": False},
     )
     return (
-        laundering.join(groups, "src")
+        with_groups(laundering_payments(payments))
         .select("*", sides)
         .groupBy("group")
         .agg(
@@ -40,6 +38,7 @@ def laundering_payments(payments: DataFrame) -> DataFrame:
     return materialize(between_accounts(payments.filter(is_laundering())))
 
 
-def linked_groups(payments: DataFrame) -> DataFrame:
-    """The `connected_groups` of payments, of which any number may join the same `src` and `dst`."""
-    return connected_groups(materialize(payments.select("src", "dst").distinct()))
+def with_groups(payments: DataFrame) -> DataFrame:
+    """Add to stored payments their connected `group`, and the parities `src_is_odd` and `dst_is_odd` within it."""
+    groups = materialize(connected_groups(materialize(payments.select("src", "dst").distinct())))
+    return materialize(join_both_ends(payments, groups).withColumnRenamed("src_group", "group").drop("dst_group"))

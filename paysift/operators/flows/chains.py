@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.clock import ONE_DAY, block_start, from_micros, span_micros
 from paysift.functions.rows import union_all
 from paysift.functions.validity import is_laundering
-from paysift.operators.distributed.joins import pinned_join
+from paysift.operators.distributed.joins import pinned_join, salted_join
 from paysift.operators.distributed.sliding import over_trailing_window, trailing_min
 from paysift.operators.graph.cycle_search import MAX_CYCLE_LENGTH, find_cycles
 from paysift.sources.scratch import ScratchTable, materialize
@@ -43,25 +43,27 @@ def time_ordered_cycles(
 ) -> DataFrame:
     """The cycles that money could have travelled with at most `max_gap` between hops, and when it first did.
 
-    Tours set out from every member of every cycle. All arrivals at one hop within a time block are kept as
-    just their first and last time, since together they can be followed anywhere in (first, last + gap].
-    Tours of shorter cycles join later, so that all close with the same hop.
+    The search drops a path as soon as the times of its edges rule out a tour. On the cycles that remain, tours
+    set out from every member. All arrivals at one hop within a time block are kept as just their first and last
+    time, since together they can be followed anywhere in (first, last + gap]. Tours of shorter cycles join later,
+    so that all close with the same hop.
     """
-    gap = span_micros(max_gap)
-    rings = find_cycles(materialize(transfers.select("src", "dst").distinct()), max_length)
+    gap, block = span_micros(max_gap), block_start(F.col("at"), max_gap).alias("block")
+    tour, arrivals = ["members", "length", "start"], [F.min("at").alias("first_at"), F.max("at").alias("last_at")]
+    spans = transfers.groupBy("src", "dst", block).agg(*arrivals)
+    edges = materialize(spans.groupBy("src", "dst").agg(F.collect_list(F.struct("first_at", "last_at")).alias("spans")))
+    rings = find_cycles(edges, max_length, F.col("spans"), admits=lambda marks: _restarts(marks, gap) <= 1)
     cycles = ScratchTable(rings.select("members", "length"), longest=F.max("length"))
 
     def on_edge(tours: DataFrame, offset: int) -> DataFrame:
         src, dst = (F.expr(f"members[pmod(start + {step}, length)]") for step in (offset, offset + 1))
         return tours.withColumns({"src": src, "dst": dst})
 
-    tour, arrivals = ["members", "length", "start"], [F.min("at").alias("first_at"), F.max("at").alias("last_at")]
     starts = on_edge(cycles.rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1))), 0)
-    on_cycles = transfers.join(materialize(starts.select("src", "dst").distinct()), ["src", "dst"], "left_semi")
-    block = block_start(F.col("at"), max_gap).alias("block")
+    on_cycles = salted_join(transfers, materialize(starts.select("src", "dst").distinct()), ["src", "dst"], "left_semi")
     times = materialize(on_cycles.select("src", "dst", block, "at").distinct())
     first_hops = times.groupBy("src", "dst", "block").agg(*arrivals)
-    departures = materialize(starts.join(first_hops, ["src", "dst"]).drop("src", "dst"))
+    departures = materialize(salted_join(starts, first_hops, ["src", "dst"]).drop("src", "dst"))
 
     tours = departures.limit(0)
     for hops_left in range((cycles.measures["longest"] or 2) - 1, 0, -1):
@@ -111,6 +113,24 @@ def trace_laundered_funds(transfers: DataFrame) -> DataFrame:
     return exposed.rows.select("account", from_micros(F.col("exposed_at")).alias("first_exposed_ts"), "is_direct")
 
 
+def _restarts(spans_by_edge: Column, gap: int) -> Column:
+    """How often, at the least, money has to set out anew along a path. Around a tour's ring it does so once."""
+
+    def take_edge(so_far: Column, spans: Column) -> Column:
+        def is_reachable(span: Column) -> Column:
+            def leads_there(earlier: Column) -> Column:
+                return (span["last_at"] > earlier["first_at"]) & (span["first_at"] <= earlier["last_at"] + gap)
+
+            return F.exists(so_far["reached"], leads_there)
+
+        goes_on = F.struct(F.filter(spans, is_reachable).alias("reached"), so_far["restarts"].alias("restarts"))
+        starts_anew = F.struct(spans.alias("reached"), (so_far["restarts"] + 1).alias("restarts"))
+        return F.when(F.exists(spans, is_reachable), goes_on).otherwise(starts_anew)
+
+    at_first_edge = F.struct(F.get(spans_by_edge, 0).alias("reached"), F.lit(0).alias("restarts"))
+    return F.aggregate(F.slice(spans_by_edge, 2, F.size(spans_by_edge)), at_first_edge, take_edge)["restarts"]
+
+
 def _one_hop_longer(starts: DataFrame, max_gap: timedelta) -> DataFrame:
     """The starts that another start follows in time, each with the smallest `last_tx_id` among its followers."""
     gap = span_micros(max_gap)

@@ -1,129 +1,128 @@
-"""Layering: money is passed on soon after it arrives, in the same currency, less a small cut."""
-
-import math
-from dataclasses import dataclass
-from datetime import timedelta
+"""Layering: chains of relays. Copies of a transfer are one *hop* until the chains are found."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.clock import ONE_DAY, block_start, span_micros
 from paysift.functions.rows import union_all
+from paysift.operators.distributed.joins import extend_by, grid_join, salted_join
+from paysift.operators.flows.relays import POINT, STANDARD_RELAY, RelayRule, matchable_points, pair_up, transfer_ends
 from paysift.sources.scratch import ScratchTable, materialize
 
+_HOP = ("src", "dst", "at", "amount", "currency", "is_laundering")
 _HOPS_PER_WRITE = 3
 
 
-@dataclass(frozen=True)
-class RelayRule:
-    """A transfer relays another if it leaves its receiver within `max_gap` and keeps at least `min_share` of it."""
-
-    max_gap: timedelta = ONE_DAY
-    min_share: float = 0.9
+def stack_chains(transfers: DataFrame, rule: RelayRule = STANDARD_RELAY) -> DataFrame:
+    """Chains of three or more relaying transfers that visit no account twice and cannot be made longer."""
+    has_copies = (F.count("*") > 1).alias("has_copies")
+    hops = materialize(transfers.groupBy(*_HOP).agg(F.min("tx_id").alias("tx_id"), has_copies))
+    links = _links(hops, rule)
+    chains = _longest_only(_grown(_starts(links), links), links)
+    originals = hops.filter("has_copies").select(*_HOP, F.col("tx_id").alias("original"))
+    return _for_each_copy(chains, salted_join(transfers, originals, _HOP).select("original", "tx_id")).selectExpr(
+        "array_join(CAST(tx_ids AS ARRAY<STRING>), '>') AS tx_ids",
+        "size(tx_ids) AS hops",
+        "laundering_hops",
+        "accounts[0] AS src",
+        "element_at(accounts, -1) AS dst",
+        "first_amount",
+        "last_amount",
+    )
 
-    def __post_init__(self) -> None:
-        if self.max_gap <= timedelta(0) or not 0 < self.min_share < 1:
-            raise ValueError(f"A relay needs a positive gap and a share between 0 and 1: {self}")
 
+def _links(hops: DataFrame, rule: RelayRule) -> DataFrame:
+    """The relays that touch a *middle* hop, one that relays and is relayed, as every link of a chain of three does.
 
-STANDARD_RELAY = RelayRule()
+    The many relays at a busy account that lead nowhere are thus never written out as pairs.
+    """
+    ends = transfer_ends(hops, hops)
+    is_middle = F.expr("bool_or(is_receipt) OVER (PARTITION BY tx_id) > bool_and(is_receipt) OVER (PARTITION BY tx_id)")
+    # Any receipt may meet the payment of a middle hop, but only that of a middle hop may meet the other payments.
+    meets_middle = F.expr("explode(if(is_receipt, array_distinct(array(true, NOT is_middle)), array(is_middle)))")
+    matchable = salted_join(ends, matchable_points(ends, rule), POINT).withColumn("is_middle", is_middle)
+    sides = materialize(matchable.withColumn("meets_middle", meets_middle).drop("is_middle"))
+    return materialize(pair_up(sides, rule, "meets_middle"))
 
 
-def match_relays(
-    incoming: DataFrame, outgoing: DataFrame, rule: RelayRule = STANDARD_RELAY, how: str = "inner"
-) -> DataFrame:
-    """Pair transfers with those that relay them, as the structs `incoming` and `outgoing`.
+def _starts(links: DataFrame) -> DataFrame:
+    """Chains of one hop, for each hop that may begin a longest chain.
 
-    This is an equi-join on account, currency, time block and amount band, so a busy account is spread
-    over many keys, and only transfers close in both time and amount are compared. A relay lies in the same
-    or the next block and in the same or the next lower band; each pair therefore meets exactly once.
+    A hop with a predecessor does so only if its chain comes back to that predecessor's sender. For that, the sender
+    has to be paid again, later and less.
     """
-    gap = span_micros(rule.max_gap)
-    block = block_start(F.col("at"), rule.max_gap)
-    # Bands are a little wider than the largest cut, so that rounding cannot put a match two bands apart.
-    band = F.floor(F.log("amount") / (-1.001 * math.log(rule.min_share)))
-    received = incoming.select(
-        F.struct("*").alias("incoming"), band.alias("in_band"), F.explode(F.array(block, block + gap)).alias("in_block")
+    returns = links.groupBy(F.col("out_dst").alias("in_src"), "currency").agg(
+        F.max("out_at").alias("latest"), F.min("out_amount").alias("least")
     )
-    sent = outgoing.select(
-        F.struct("*").alias("outgoing"), block.alias("out_block"), F.explode(F.array(band, band + 1)).alias("out_band")
+    always_preceded = (
+        salted_join(links, returns, ["in_src", "currency"], "left")
+        .filter("latest IS NULL OR latest < out_at OR least > out_amount")
+        .selectExpr("out_tx_id AS last_tx_id")
     )
-    amount_in, amount_out = F.col("incoming.amount"), F.col("outgoing.amount")
-    is_relay = [
-        F.col("incoming.dst") == F.col("outgoing.src"),
-        F.col("incoming.currency") == F.col("outgoing.currency"),
-        F.col("in_block") == F.col("out_block"),
-        F.col("in_band") == F.col("out_band"),
-        (F.col("outgoing.at") - F.col("incoming.at")).between(1, gap),
-        (amount_out < amount_in) & (amount_out >= amount_in * rule.min_share),
-    ]
-    return received.join(sent, is_relay, how).drop("in_block", "in_band", "out_block", "out_band")
-
-
-def pass_through(incoming: DataFrame, outgoing: DataFrame, rule: RelayRule = STANDARD_RELAY) -> DataFrame:
-    """One row per relay: both payments, the account between them, and the whole minutes it held the money."""
-    return match_relays(incoming, outgoing, rule).selectExpr(
-        "incoming.tx_id AS in_tx_id",
-        "outgoing.tx_id AS out_tx_id",
-        "incoming.dst AS account",
-        "CAST((outgoing.at - incoming.at) DIV 60000000 AS INT) AS held_minutes",
+    chains = links.filter("meets_middle").selectExpr(
+        "in_tx_id AS last_tx_id",
+        "array(in_tx_id) AS tx_ids",
+        "array(in_src, in_dst) AS accounts",
+        "array_repeat(in_tx_id, int(in_has_copies)) AS copied",
+        "int(in_is_laundering <=> 1) AS laundering_hops",
+        "in_amount AS first_amount",
+        "in_amount AS last_amount",
     )
+    return chains.distinct().join(always_preceded.distinct(), "last_tx_id", "left_anti")
 
 
-def stack_chains(transfers: DataFrame, rule: RelayRule = STANDARD_RELAY) -> DataFrame:
-    """Chains of three or more relaying transfers that visit no account twice and cannot be made longer.
-
-    Every link of such a chain touches a *middle* transfer, one that relays and is relayed. Semi-joins find
-    those first, so the many relays at a busy account that lead nowhere are never written out as pairs.
-    """
-    relayed = materialize(match_relays(transfers, transfers, rule, "left_semi").select("incoming.*").distinct())
-    into_middle = materialize(match_relays(transfers, relayed, rule))
-    middles = materialize(into_middle.select("outgoing.*").distinct())
-    onward = materialize(match_relays(middles, transfers, rule).selectExpr("incoming.tx_id AS last_tx_id", "outgoing"))
-
-    starts = into_middle.selectExpr(
-        "array(incoming.tx_id) AS tx_ids",
-        "array(incoming.src, incoming.dst) AS accounts",
-        "CAST(incoming.is_laundering = 1 AS INT) AS laundering_hops",
-        "incoming.amount AS first_amount",
-        "incoming.amount AS last_amount",
-        "outgoing",
-    )
-    growing, finished = _append_outgoing(starts.filter("NOT array_contains(accounts, outgoing.dst)")), []
-    is_next = F.expr("element_at(tx_ids, -1) = last_tx_id AND NOT array_contains(accounts, outgoing.dst)")
+def _grown(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """All chains of three or more hops that begin with one of the starts."""
+    onward = links.selectExpr("in_tx_id AS last_tx_id", *(name for name in links.columns if name.startswith("out_")))
+    growing, length, written = materialize(starts), 1, []
     while True:
+        levels = []
         for _ in range(_HOPS_PER_WRITE):
-            growing = _append_outgoing(growing.join(onward, is_next, "left"))
-        chains = ScratchTable(growing, grown=F.count_if("has_grown"))
-        finished.append(chains.rows.filter("NOT has_grown"))
-        growing = chains.rows.filter("has_grown")
-        if not chains.measures["grown"]:
-            break
-
-    is_previous = F.expr("outgoing.tx_id = tx_ids[0] AND NOT array_contains(accounts, incoming.src)")
-    return (
-        union_all(*finished)
-        .filter(F.size("tx_ids") >= 3)
-        .join(into_middle, is_previous, "left_anti")
-        .selectExpr(
-            "array_join(CAST(tx_ids AS ARRAY<STRING>), '>') AS tx_ids",
-            "size(tx_ids) AS hops",
-            "laundering_hops",
-            "accounts[0] AS src",
-            "element_at(accounts, -1) AS dst",
-            "first_amount",
-            "last_amount",
-        )
+            growing = _one_hop_longer(extend_by(growing, onward, ["last_tx_id"]))
+            levels.append(growing)
+        length += _HOPS_PER_WRITE
+        chains = ScratchTable(union_all(*levels), longest=F.max(F.size("tx_ids")))
+        written.append(chains.rows)
+        if chains.measures["longest"] != length:
+            return union_all(*written).filter(F.size("tx_ids") >= 3)
+        growing = chains.rows.filter(F.size("tx_ids") == length)
+
+
+def _one_hop_longer(chains_and_links: DataFrame) -> DataFrame:
+    return chains_and_links.filter("NOT array_contains(accounts, out_dst)").selectExpr(
+        "out_tx_id AS last_tx_id",
+        "tx_ids || array(out_tx_id) AS tx_ids",
+        "accounts || array(out_dst) AS accounts",
+        "copied || array_repeat(out_tx_id, int(out_has_copies)) AS copied",
+        "laundering_hops + int(out_is_laundering <=> 1) AS laundering_hops",
+        "first_amount",
+        "out_amount AS last_amount",
     )
 
 
-def _append_outgoing(chains: DataFrame) -> DataFrame:
-    """Lengthen each chain by its `outgoing` transfer, where it has one."""
-    return chains.selectExpr(
-        "if(outgoing IS NULL, tx_ids, tx_ids || array(outgoing.tx_id)) AS tx_ids",
-        "if(outgoing IS NULL, accounts, accounts || array(outgoing.dst)) AS accounts",
-        "laundering_hops + CAST(outgoing.is_laundering <=> 1 AS INT) AS laundering_hops",
-        "first_amount",
-        "coalesce(outgoing.amount, last_amount) AS last_amount",
-        "outgoing IS NOT NULL AS has_grown",
+def _longest_only(chains: DataFrame, links: DataFrame) -> DataFrame:
+    continued = chains.selectExpr("slice(tx_ids, 1, size(tx_ids) - 1) AS tx_ids").distinct()
+    ended = materialize(chains.join(continued, "tx_ids", "left_anti"))
+    senders_before = links.selectExpr("out_tx_id AS first_tx_id", "in_src").distinct()
+    preceded = (
+        extend_by(ended.selectExpr("tx_ids", "accounts", "tx_ids[0] AS first_tx_id"), senders_before, ["first_tx_id"])
+        .filter("NOT array_contains(accounts, in_src)")
+        .select("tx_ids")
     )
+    return ended.join(preceded.distinct(), "tx_ids", "left_anti")
+
+
+def _for_each_copy(chains: DataFrame, copies: DataFrame) -> DataFrame:
+    """One chain for each choice among the copies of its hops, which are put in one hop at a time."""
+    finished, stored_copies = [], None
+    while True:
+        table = ScratchTable(chains, waiting=F.count_if(F.size("copied") > 0))
+        finished.append(table.rows.filter("size(copied) = 0"))
+        if not table.measures["waiting"]:
+            return union_all(*finished)
+        stored_copies = stored_copies or ScratchTable(copies)
+        waiting = table.rows.filter("size(copied) > 0").withColumn("original", F.get("copied", 0))
+        replaced = {
+            "tx_ids": F.expr("transform(tx_ids, id -> if(id = original, tx_id, id))"),
+            "copied": F.expr("array_remove(copied, original)"),
+        }
+        chains = grid_join(waiting, stored_copies.rows, ["original"]).withColumns(replaced).drop("original", "tx_id")

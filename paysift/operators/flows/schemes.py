@@ -2,58 +2,50 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.clock import block_start, span_micros, to_micros
 from paysift.functions.numbers import or_zero
-from paysift.operators.distributed.joins import join_null_safe
+from paysift.operators.distributed.joins import salted_join
 from paysift.operators.distributed.lookups import Lookup
-from paysift.operators.flows.cases import laundering_payments, linked_groups
-from paysift.operators.flows.layering import STANDARD_RELAY
-from paysift.operators.graph.edges import degree_counts, edge_ends, join_both_ends, without_self_loops
-from paysift.schema import BIPARTITE, CYCLE, FAN_IN, FAN_OUT, GATHER_SCATTER, RANDOM, SCATTER_GATHER, STACK
-from paysift.sources.scratch import materialize
+from paysift.operators.flows.cases import laundering_payments, with_groups
+from paysift.operators.flows.shapes import HUB_DEGREE, group_shapes
+from paysift.operators.graph.edges import degrees, edge_ends, join_both_ends, without_self_loops
+from paysift.schema import FAN_OUT, NO_PATTERN
+from paysift.sources.scratch import ScratchTable, materialize
 
 # An account that rests this long between two laundering payments has moved on to another scheme.
 SCHEME_PAUSE = timedelta(hours=48)
-# A scheme is named after a shape that explains this share of it, which allows for a few unlabelled payments.
-MIN_FIT = 0.8
+
+_PAYMENT = ("tx_id", "tx_ts", "from_account", "to_account", "amount_paid", "payment_currency")
+_SCHEME = ("scheme_id", "typology", "is_match", "scheme_payments", "scheme_accounts", "first_ts", "last_ts")
 
 
 def laundering_schemes(payments: DataFrame, pause: timedelta = SCHEME_PAUSE) -> DataFrame:
     """Every laundering payment with its scheme: `scheme_id`, its smallest tx_id, its size, span and `typology`.
 
     Accounts get reused, so payments share a scheme only through an account that did not rest longer than
-    `pause` between them. The typology is the one of the eight pattern types that the scheme's shape fits;
-    RANDOM covers chains with unrelated amounts, lone payments and everything without a shape.
+    `pause` between them. A group that still forms no single shape is taken apart where its shapes share an account.
+
+    `is_match` says that the scheme has the shape of its typology. Otherwise, as for a lone payment, the typology is
+    only the nearest of the eight. STACK and RANDOM are always chains of several hops.
     """
-    linked = materialize(_between_episodes(laundering_payments(payments), pause))
-    grouped = materialize(join_both_ends(linked, linked_groups(linked))).withColumnRenamed("src_group", "group")
-    extents = grouped.groupBy("group").agg(
-        F.min("tx_id").alias("scheme_id"),
-        F.count("*").alias("scheme_payments"),
-        F.min("tx_ts").alias("first_ts"),
-        F.max("tx_ts").alias("last_ts"),
-    )
-    schemes = extents.join(_shapes(grouped), "group", "left").select(
-        "group",
-        "scheme_id",
-        _typology().alias("typology"),
-        "scheme_payments",
-        F.coalesce("nodes", F.lit(1)).alias("scheme_accounts"),
-        "first_ts",
-        "last_ts",
-    )
-    members = grouped.select("tx_id", "from_account", "to_account", "group")
-    return Lookup.store(schemes, "group", "scheme_payments").attach_to(members, spread_by="tx_id").drop("group")
+    is_tangled = F.expr("NOT is_match AND coalesce(hubs, 0) > 0")
+    linked = _as_schemes(_between_episodes(laundering_payments(payments), pause))
+    stored = ScratchTable(linked, tangled=F.count_if(is_tangled))
+    schemes = stored.rows
+    if stored.measures["tangled"]:
+        parts = _untangled(schemes.filter(is_tangled).select(*_PAYMENT, "src", "dst"))
+        schemes = schemes.filter(~is_tangled).unionByName(_as_schemes(parts))
+    return schemes.select("tx_id", "from_account", "to_account", *_SCHEME)
 
 
 def typology_summary(schemes: DataFrame) -> DataFrame:
-    """Per typology of `laundering_schemes`: how many schemes and payments it has, and its largest scheme."""
+    """Per typology of `laundering_schemes`: its schemes, payments and largest scheme. No match counts as OTHER."""
     return (
         schemes.filter(F.col("tx_id") == F.col("scheme_id"))
-        .groupBy("typology")
+        .groupBy(F.when(F.col("is_match"), F.col("typology")).otherwise(NO_PATTERN).alias("typology"))
         .agg(
             F.count("*").alias("scheme_count"),
             F.sum("scheme_payments").alias("payment_count"),
@@ -62,6 +54,45 @@ def typology_summary(schemes: DataFrame) -> DataFrame:
     )
 
 
+def _as_schemes(payments: DataFrame) -> DataFrame:
+    """Describe each connected group of payments as a scheme."""
+    grouped = with_groups(materialize(payments))
+    extents = grouped.groupBy("group").agg(
+        F.min("tx_id").alias("scheme_id"),
+        F.count("*").alias("scheme_payments"),
+        F.min("tx_ts").alias("first_ts"),
+        F.max("tx_ts").alias("last_ts"),
+    )
+    schemes = extents.join(group_shapes(grouped), "group", "left").select(
+        *extents.columns,
+        F.coalesce("shape", "nearest", F.lit(FAN_OUT)).alias("typology"),
+        F.col("shape").isNotNull().alias("is_match"),
+        F.coalesce("nodes", F.lit(1)).alias("scheme_accounts"),
+        "hubs",
+    )
+    return Lookup.store(schemes, "group", "scheme_payments").attach_to(grouped, spread_by="tx_id")
+
+
+def _untangled(payments: DataFrame) -> DataFrame:
+    """Rename `src` and `dst` so that the payments of each hub, and those of none, no longer share an account.
+
+    A payment belongs to the wider of the fans that it lies in. Hubs that share several accounts, as the two ends
+    of a scatter-gather do, stay together.
+    """
+    widths = materialize(degrees(without_self_loops(payments).select("src", "dst").distinct()))
+    out_width, in_width = or_zero("src_out_degree"), or_zero("dst_in_degree")
+    wider_end = F.when(out_width >= in_width, F.col("src")).otherwise(F.col("dst"))
+    hub = F.when(F.greatest(out_width, in_width) >= HUB_DEGREE, wider_end).alias("hub")
+    owned = materialize(join_both_ends(payments, widths, "left").select(*payments.columns, hub))
+
+    members = materialize(edge_ends(owned).select("account", "hub").dropna().distinct())
+    first_hubs = members.groupBy("account").agg(F.min("hub").alias("partner"))
+    shared = salted_join(members, first_hubs, ["account"]).groupBy("hub", "partner").count()
+    partners = shared.filter("count >= 2").groupBy("hub").agg(F.min("partner").alias("partner"))
+    apart = {end: F.to_json(F.array(F.coalesce("partner", "hub"), end)) for end in ("src", "dst")}
+    return salted_join(owned, partners, ["hub"], "left").withColumns(apart).select(*payments.columns)
+
+
 def _between_episodes(laundering: DataFrame, pause: timedelta) -> DataFrame:
     """Let `src` and `dst` name an account's episode, a stretch of its activity without a pause.
 
@@ -72,69 +103,14 @@ def _between_episodes(laundering: DataFrame, pause: timedelta) -> DataFrame:
     timed = laundering.withColumns({"at": at, "block": block_start(at, pause)})
     in_order = Window.partitionBy("account").orderBy("block")
     follows_pause = F.col("first_at") - F.lag("last_at").over(in_order) > span_micros(pause)
-    episodes = (
+    episodes = materialize(
         edge_ends(timed)
         .groupBy("account", "block")
         .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
         .withColumn("pauses", or_zero(F.sum(follows_pause.cast("int")).over(in_order)))
-        .select("account", "block", F.concat_ws(":", F.col("pauses").cast("string"), "account"))
+        .select("account", "block", F.concat_ws(":", F.col("pauses").cast("string"), "account").alias("episode"))
     )
-    timed = timed.withColumnsRenamed({"src": "from_account", "dst": "to_account"})
+    named = linked = timed.withColumnsRenamed({"src": "from_account", "dst": "to_account"})
     for account, end in (("from_account", "src"), ("to_account", "dst")):
-        timed = join_null_safe(timed, episodes.toDF(account, "block", end), [account, "block"])
-    return timed.select("tx_id", "tx_ts", "from_account", "to_account", "amount_paid", "src", "dst")
-
-
-def _shapes(grouped: DataFrame) -> DataFrame:
-    """Per group, the figures of its distinct edges that tell the pattern types apart.
-
-    Edges run between accounts here, not episodes: the origin of a slow ring rests until its money is back.
-    """
-    edges = (
-        without_self_loops(grouped)
-        .groupBy("group", F.col("from_account").alias("src"), F.col("to_account").alias("dst"))
-        .agg(F.max("amount_paid").alias("amount"), F.expr("bool_and(src_is_odd != dst_is_odd) AS is_across"))
-    )
-    is_outgoing, amount = F.col("is_outgoing"), F.col("amount")
-    nodes = (
-        edge_ends(edges)
-        .groupBy("group", "account")
-        .agg(
-            *degree_counts(),
-            (F.sum(F.when(is_outgoing, amount)) / F.sum(F.when(~is_outgoing, amount))).alias("share_passed_on"),
-            F.bool_and("is_across").alias("only_across"),
-        )
-    )
-    share, lesser_degree = F.col("share_passed_on"), F.least("out_degree", "in_degree")
-    return nodes.groupBy("group").agg(
-        F.count("*").alias("nodes"),
-        F.sum("out_degree").alias("edges"),
-        F.max("out_degree").alias("widest_out"),
-        F.max("in_degree").alias("widest_in"),
-        F.max(F.when(lesser_degree >= 2, F.col("out_degree") + F.col("in_degree"))).alias("widest_turn"),
-        F.count_if(lesser_degree >= 1).alias("relays"),
-        F.count_if((share >= STANDARD_RELAY.min_share) & (share < 1)).alias("skimming_relays"),
-        ((F.min("out_degree") > 0) | (F.min("in_degree") > 0)).alias("has_ring"),
-        F.bool_and("only_across").alias("is_two_sided"),
-    )
-
-
-def _typology() -> Column:
-    nodes, edges, relays = F.col("nodes"), F.col("edges"), F.col("relays")
-    widest_out, widest_in = F.col("widest_out"), F.col("widest_in")
-
-    def explains(count: Column) -> Column:
-        return (count >= 2) & (count >= MIN_FIT * edges)
-
-    is_chain = (edges < nodes) & explains(relays + 1)
-    has_two_hubs = (widest_out >= 2) & (widest_in >= 2) & (relays >= 2) & (edges >= nodes)
-    return (
-        F.when(F.col("has_ring") & (edges == nodes) & explains(relays), CYCLE)
-        .when(explains(F.col("widest_turn")), GATHER_SCATTER)
-        .when(explains(widest_out), FAN_OUT)
-        .when(explains(widest_in), FAN_IN)
-        .when(has_two_hubs & explains(widest_out + widest_in), SCATTER_GATHER)
-        .when(F.col("is_two_sided") & (edges >= nodes), BIPARTITE)
-        .when(is_chain & (F.col("skimming_relays") >= MIN_FIT * relays), STACK)
-        .otherwise(RANDOM)
-    )
+        linked = salted_join(linked, episodes.toDF(account, "block", end), [account, "block"], counted=named)
+    return linked.select(*_PAYMENT, "src", "dst")

@@ -118,3 +118,25 @@ def modularity(edges: Iterable[tuple[str, str]], community: dict[str, str]) -> f
     volumes = Counter(end for link in links for end in link)
     expected = sum((volume / (2 * len(links))) ** 2 for volume in volumes.values())
     return sum(src == dst for src, dst in links) / len(links) - expected
+
+
+def relays(payments: list[dict]) -> list[tuple[int, int]]:
+    """The pairs of payments, numbered from 1, of which the second passes on the first."""
+    return [
+        (first_id, second_id)
+        for first_id, first in enumerate(payments, 1)
+        for second_id, second in enumerate(payments, 1)
+        if first["to_account"] == second["from_account"]
+        and 0 < (second["tx_ts"] - first["tx_ts"]).total_seconds() <= 86_400
+        and 0.9 * first["amount_paid"] <= second["amount_paid"] < first["amount_paid"]
+    ]
+
+
+def stacks(payments: list[dict]) -> list[tuple[int, ...]]:
+    """The chains of three or more relays that visit no account twice and are part of no longer one."""
+    followers, chains = successors(relays(payments)), [(number,) for number in range(1, len(payments) + 1)]
+    for chain in chains:
+        visited = {payments[number - 1]["from_account"] for number in chain}
+        chains += [(*chain, more) for more in followers[chain[-1]] if payments[more - 1]["to_account"] not in visited]
+    parts = {part for chain in chains for part in (chain[1:], chain[:-1])}
+    return [chain for chain in chains if len(chain) >= 3 and chain not in parts]

@@ -1,14 +1,17 @@
 """Patterns over time, on hand-worked payments."""
 
+import random
 from datetime import timedelta
 
 import pytest
 
 from paysift.operators.flows.bursts import fan_bursts, gather_scatter
 from paysift.operators.flows.chains import relay_starts, time_ordered_cycles, trace_laundered_funds
-from paysift.operators.flows.layering import RelayRule, pass_through, stack_chains
+from paysift.operators.flows.layering import stack_chains
+from paysift.operators.flows.relays import RelayRule, pass_through
 from paysift.operators.flows.schemes import laundering_schemes, typology_summary
 from paysift.operators.flows.transfers import timed_transfers
+from tests import brute_force
 from tests.support import START, assert_rows, payment, payments_table
 
 
@@ -53,6 +56,26 @@ def test_stacks_end_where_an_account_would_repeat(spark):
     assert_rows(found, [("1>2>3", 3, "A", "D"), ("2>3>4>5", 4, "B", "E")])
 
 
+def test_relays_and_stacks_equal_brute_force(spark):
+    rng = random.Random(8)
+    payments = [
+        payment(*rng.sample("ABCDEFGHI", 2), hours=8 * step, amount=1000 * 0.9 ** (step / 2) * rng.choice([1, 1, 0.97]))
+        for step in rng.choices(range(12), k=120)
+    ]
+    payments += rng.choices(payments, k=12)
+    both = transfers(spark, payments)
+    assert_rows(pass_through(both, both).select("in_tx_id", "out_tx_id"), brute_force.relays(payments))
+    expected = [(">".join(map(str, chain)),) for chain in brute_force.stacks(payments)]
+    assert len(expected) > 100
+    assert_rows(stack_chains(both).select("tx_ids"), expected)
+
+
+def test_simultaneous_payments_in_a_clique_are_no_tours_and_are_not_listed(spark):
+    # The 12 accounts lie on over 100 million cycles.
+    payments = [payment(f"c{a}", f"c{b}") for a in range(12) for b in range(12)] + route("XYX")
+    assert_rows(time_ordered_cycles(transfers(spark, payments)), [("X>Y", 2, hour(1))])
+
+
 def test_relays_may_revisit_accounts_and_stop_at_the_hop_limit(spark):
     found = relay_starts(transfers(spark, route("ABABAB", gap=24)), max_hops=4).select("tx_id", "hops", "last_tx_id")
     assert_rows(found, [(1, 4, 4), (2, 4, 5), (3, 3, 5)])
@@ -78,7 +101,14 @@ def test_each_planted_scheme_is_named_and_a_reused_account_does_not_join_two(spa
         ("CYCLE", route("abcdefga", cut=0.05, gap=20)),
         ("STACK", route("EFGHI", cut=0.05, gap=20)),
         ("RANDOM", route("JKLMN", cut=-0.5)),
-        ("RANDOM", [payment("self", "self")]),
+        ("RANDOM", [step | {"payment_currency": step["to_account"]} for step in route("uvwxy", cut=0.05)]),
+        (None, [payment("self", "self")]),
+        (None, [payment("lone", "payment")]),
+        ("FAN_OUT", [payment("left", other) for other in ("shared", *(f"l{n}" for n in range(20)))]),
+        ("FAN_OUT", [payment("right", other) for other in ("shared", "r1", "r2", "r3")]),
+        ("FAN_IN", [payment(other, "sink") for other in ("r1", "k1", "k2", "k3", "k4")]),
+        ("SCATTER_GATHER", [step for n in range(4) for step in route(["r2", f"n{n}", "end"])]),
+        ("CYCLE", route(["l1", "y1", "y2", "l1"])),
         ("GATHER_SCATTER", [step for n in range(5) for step in route([f"g{n}", "turn", f"s{n}"])]),
         ("SCATTER_GATHER", [step for n in range(5) for step in route(["from", f"m{n}", "to"])][1:]),
         ("BIPARTITE", [step for a in "PQR" for b in "STU" for step in route([a, b, a])]),
@@ -92,5 +122,7 @@ def test_each_planted_scheme_is_named_and_a_reused_account_does_not_join_two(spa
     payments += [payment("A", "E"), payment("A", None, is_laundering=1)]
 
     found = laundering_schemes(payments_table(spark, payments))
-    assert_rows(found.select("tx_id", "scheme_id", "typology", "scheme_payments", "scheme_accounts"), expected)
-    assert_rows(typology_summary(found).filter("typology = 'RANDOM'"), [("RANDOM", 2, 5, 5)])
+    matched = "if(is_match, typology, NULL)"
+    assert_rows(found.selectExpr("tx_id", "scheme_id", matched, "scheme_payments", "scheme_accounts"), expected)
+    summary = typology_summary(found).filter("typology IN ('RANDOM', 'OTHER')")
+    assert_rows(summary, [("RANDOM", 2, 8, 5), ("OTHER", 2, 2, 2)])
