@@ -9,7 +9,8 @@ from paysift.concurrency import run_together
 from paysift.functions.validity import VALID
 from paysift.operators.quality import invalid_payments, valid_payments
 from paysift.operators.reports import payment_totals
-from paysift.sources.payment_csv import accepted_lines, as_payments, parse_lines, rejected_lines
+from paysift.sources.payment_csv import accepted_lines, as_payments, parse_lines, parse_once, rejected_lines
+from paysift.sources.scratch import scratch_scope
 from paysift.sources.tables import publish
 
 
@@ -31,11 +32,13 @@ def quarantine_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     return publish(rejected_lines(parse_lines(lines)), f"{output_dir}/rejected_lines")
 
 
+@scratch_scope()
 def load_delivery(lines: DataFrame, output_dir: str) -> LoadedDelivery:
     """Write the good lines, typed, to `accepted_lines`, and quarantine the others. No bad line stops the job."""
+    parsed = parse_once(lines)
     writes = {
-        "accepted": lambda: publish(accepted_lines(parse_lines(lines)), f"{output_dir}/accepted_lines"),
-        "rejected": lambda: quarantine_lines(lines, output_dir),
+        "accepted": lambda: publish(accepted_lines(parsed), f"{output_dir}/accepted_lines"),
+        "rejected": lambda: publish(rejected_lines(parsed), f"{output_dir}/rejected_lines"),
     }
     return LoadedDelivery(**run_together(lines.sparkSession, writes))
 

@@ -1,10 +1,9 @@
 """Stored payments, edges and profiles that start from the history and take deliveries without a rebuild.
 
-Every update writes only what changed, and offering the same delivery again changes nothing.
+Every update writes only what changed, and offering the same delivery again changes nothing. Each store
+keeps a `DeliveryLog`, which decides what is the same line and which of two lines is the later.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -16,8 +15,9 @@ from paysift.functions.validity import is_laundering
 from paysift.operators.graph.edges import collapse_edges
 from paysift.operators.quality import valid_payments
 from paysift.schema import PAYMENTS
+from paysift.sources.deliveries import DeliveryLog
 from paysift.sources.payment_csv import delivered_payments
-from paysift.sources.scratch import ScratchTable, materialize, scratch_scope
+from paysift.sources.scratch import materialize, scratch_scope
 from paysift.sources.tables import BatchTable, UpsertTable
 
 HISTORY = "history"
@@ -31,22 +31,20 @@ class PaymentStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, self._SCHEMA, partition_by=["origin", "tx_date"])
+        self._log = DeliveryLog(spark, f"{path}/lines")
 
     def add_history(self, payments: DataFrame) -> None:
         """Store the valid history, unless the store has it."""
         self._table.append(HISTORY, self._labelled(valid_payments(payments), HISTORY))
 
-    @scratch_scope()
     def add_delivery(self, lines: DataFrame) -> int:
         """Store the accepted lines that are not stored yet, however files are batched, and return their number."""
-        lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        # Parquet statistics skip the earlier deliveries outside this range.
-        stored = self._table.read(without=HISTORY).filter(F.col("tx_id").between(lowest, highest))
-        unseen = lines.join(stored.select(F.col("tx_id").alias("line_id")), "line_id", "left_anti")
-        fresh = ScratchTable(delivered_payments(unseen))
-        if fresh.count:
-            self._table.append(f"{DELIVERY}-{uuid.uuid4().hex}", self._labelled(fresh.rows, DELIVERY))
-        return fresh.count
+        self._log.receive(lines)
+        stored = set(self._table.batch_names())
+        pending = [name for name in self._log.names() if name not in stored]
+        for name in pending:
+            self._table.append(name, self._labelled(delivered_payments(self._log.lines_of(name)), DELIVERY))
+        return self._table.scan(pending).count()
 
     def read(self) -> DataFrame:
         """All stored payments."""
@@ -79,6 +77,7 @@ class EdgeStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, path, self._SCHEMA, keys=["src", "dst"])
+        self._log = DeliveryLog(spark, f"{path}/lines")
 
     def add_history(self, payments: DataFrame) -> None:
         """Merge in the valid history, unless the store has it."""
@@ -88,7 +87,9 @@ class EdgeStore:
     def add_delivery(self, name: str, lines: DataFrame) -> None:
         """Merge in a delivery's accepted lines, unless a delivery of that name has been merged."""
         if not self.table.has_batch(f"{DELIVERY}-{name}"):
-            self._merge(f"{DELIVERY}-{name}", materialize(collapse_edges(delivered_payments(lines))), is_history=False)
+            self._log.receive(lines, name)
+            edges = materialize(collapse_edges(delivered_payments(self._log.lines_of(name))))
+            self._merge(f"{DELIVERY}-{name}", edges, is_history=False)
 
     def read(self) -> DataFrame:
         """The current edges. `merge_action` tells what deliveries did to each: kept, updated or inserted it."""
@@ -125,16 +126,20 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, f"{path}/totals", self._TOTALS, keys=["account"])
         self._used = BatchTable(spark, f"{path}/used", "account string, is_receiver boolean, value string")
+        self._log = DeliveryLog(spark, f"{path}/lines")
 
+    @scratch_scope()
     def add_history(self, payments: DataFrame) -> None:
         """Merge in the valid history, unless the store has it."""
-        self._merge(HISTORY, valid_payments(payments))
+        if not self.table.has_batch(HISTORY):
+            self._merge(HISTORY, valid_payments(payments))
 
     @scratch_scope()
     def add_delivery(self, name: str, lines: DataFrame) -> None:
         """Merge in a delivery's accepted lines, unless a delivery of that name has been merged."""
         if not self.table.has_batch(f"{DELIVERY}-{name}"):
-            self._merge(f"{DELIVERY}-{name}", materialize(delivered_payments(lines)))
+            self._log.receive(lines, name)
+            self._merge(f"{DELIVERY}-{name}", materialize(delivered_payments(self._log.lines_of(name))))
 
     def read(self) -> DataFrame:
         """The eight profile features of every non-null account."""
@@ -159,7 +164,7 @@ class ProfileStore:
         used = payments.select(F.col("from_account").alias("account"), uses).dropna().distinct()
         self._used.append(name, used.join(self._used.read(), used.columns, "left_anti"))
         changes = self._contributions(payments, self._used.read_batch(name))
-        self.table.merge(name, self._combine(changes), self._combine)
+        self.table.merge(name, materialize(self._combine(changes)), self._combine)
 
     @staticmethod
     def _contributions(payments: DataFrame, first_uses: DataFrame) -> DataFrame:

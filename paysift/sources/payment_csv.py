@@ -18,6 +18,7 @@ def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parallel splits. A line's number is its position in its split plus the lines
     of the splits before it, so only the list of splits is ever put in order, and never the lines.
+    Ids count from 1 in every reading; a `DeliveryLog` makes them hold across deliveries.
     """
     landed = materialize(
         spark.read.text(path).select(
@@ -59,6 +60,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(lines: DataFrame) -> DataFrame:
+    """`parse_lines`, stored for jobs that write several tables from it. Only rejected lines keep their text."""
+    return materialize(parse_lines(lines).withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
+
+
 def accepted_lines(parsed: DataFrame, *origin: str) -> DataFrame:
     """The valid payments among parsed lines, under their line_id and any other `origin` columns."""
     return parsed.filter(F.col("reason").isNull()).select("line_id", *origin, *PAYMENT_FIELDS.names)

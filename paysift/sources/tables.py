@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from paysift.sources.files import Location
 
@@ -21,6 +21,7 @@ _BATCH = re.compile(r"batch=(\d+)_([\w.-]+)", re.ASCII)
 _COMPACTED = "compacted-"
 # An upsert table is compacted whenever its readers would have to merge this many batches.
 COMPACT_AT_BATCHES = 64
+_KEY_BUCKETS = 4096
 
 _log = logging.getLogger(__name__)
 
@@ -42,6 +43,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet((table / f"v{latest:06d}").path)
 
 
+def published_versions(folder: Location) -> dict[str, int]:
+    """The latest version of every table that `publish` wrote directly under a folder."""
+    return {name: latest for name in folder.child_names() if (latest := _highest_number(folder / name, _VERSION))}
+
+
 class BatchTable:
     """A table with a fixed schema that grows by named batches. A name is stored once, so a retry is harmless."""
 
@@ -86,10 +92,15 @@ class BatchTable:
 
 
 class UpsertTable:
-    """A table with one row per key. A batch holds only the rows it changed, and the newest row of a key counts."""
+    """A table with one row per key. A batch holds only the rows it changed, and the newest row of a key counts.
+
+    Rows are stored in the order of a hash bucket of their key, so that a lookup skips the row groups of all
+    buckets that it does not ask for.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        self._batches = BatchTable(spark, path, schema)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._batches = BatchTable(spark, path, StructType([*self._schema, StructField("bucket", IntegerType())]))
         self._keys = list(keys)
 
     def has_batch(self, name: str) -> bool:
@@ -100,17 +111,23 @@ class UpsertTable:
         """Insert rows or let them replace those of their keys, once per name."""
         if not self.has_batch(name) and len(self._live_batches()) >= COMPACT_AT_BATCHES:
             self.compact()
-        self._batches.append(name, rows)
+        self._batches.append(name, self._bucketed(rows.to(self._schema)).sortWithinPartitions("bucket"))
 
     def merge(self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert one change per key, once per name. `combine` folds a key's stored row and its change into one."""
-        changes = changes.to(self._batches.schema)
-        if live := self._live_batches():
-            stored = self._batches.scan(live)
-            touched = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self._keys], "left_semi")
-            changes = combine(self._newest(touched, len(live)).unionByName(changes))
+        changes = changes.to(self._schema)
+        if self._live_batches():
+            changes = combine(self.look_up(changes).unionByName(changes))
         self.upsert(name, changes)
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. The keys are read twice, so they should be stored."""
+        live, keys = self._live_batches(), keys.select(*self._keys)
+        buckets = self._bucketed(keys).agg(F.collect_set("bucket")).first()[0]
+        stored = self._batches.scan(live).filter(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        touched = stored.join(keys, [stored[key].eqNullSafe(keys[key]) for key in self._keys], "left_semi")
+        return self._newest(touched, len(live))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_batches()
@@ -118,14 +135,17 @@ class UpsertTable:
 
     def compact(self) -> None:
         """Store the current rows as one batch, so that readers can skip all batches before it."""
-        self._batches.append(f"{_COMPACTED}{uuid.uuid4().hex}", self.read())
+        self._batches.append(f"{_COMPACTED}{uuid.uuid4().hex}", self._bucketed(self.read()).orderBy("bucket"))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(*self._keys), F.lit(_KEY_BUCKETS)))
 
     def _live_batches(self) -> list[str]:
         names = self._batches.batch_names()
         return names[max((index for index, name in enumerate(names) if name.startswith(_COMPACTED)), default=0) :]
 
     def _newest(self, rows: DataFrame, batch_count: int) -> DataFrame:
-        columns = self._batches.schema.names
+        columns = self._schema.names
         if batch_count > 1:
             values = F.struct(*(name for name in columns if name not in self._keys))
             rows = rows.groupBy(*self._keys).agg(F.max_by(values, "batch").alias("newest")).select("*", "newest.*")

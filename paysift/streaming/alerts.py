@@ -9,33 +9,34 @@ from pyspark.sql import functions as F
 
 from paysift.concurrency import run_together
 from paysift.functions.clock import block_start, span_micros
-from paysift.operators.flows.layering import STANDARD_RELAY, RelayRule, pass_through
+from paysift.functions.rows import union_all
+from paysift.operators.flows.relays import STANDARD_RELAY, RelayRule, pass_through
 from paysift.operators.flows.transfers import timed_transfers
 from paysift.operators.graph.cycles import MAX_CYCLE_LENGTH, cycles_through
-from paysift.operators.graph.edges import between_accounts, edge_ends
+from paysift.operators.graph.edges import between_accounts, edge_ends, first_payments
 from paysift.operators.graph.fans import FAN_THRESHOLD, fan_pattern
 from paysift.operators.quality import valid_payments
 from paysift.schema import payment_columns
-from paysift.sources.tables import BatchTable
+from paysift.sources.scratch import ScratchTable, materialize
+from paysift.sources.tables import BatchTable, UpsertTable
 from paysift.streaming.job import StreamJob
 
-# A batch that touches more time blocks than this reads the whole store instead of naming them.
-_MAX_NAMED_BLOCKS = 1_000
-
 
 class FanAlerts(StreamJob):
     """One alert when an account gets its fifth different payee or payer. Expects batches in tx_id order.
 
     Only an account's first `threshold` counterparties are remembered, and the last of them is the alert.
+    That memory is compacted as it grows, and a batch looks up only its own accounts in it.
     """
 
     input_schema = payment_columns("tx_ts", "from_account", "to_account")
     _SCHEMA = "account string, pattern string, tx_id bigint, tx_ts timestamp_ntz, counterparty string"
+    _MEMORY = "account string, pattern string, known array<string>"
 
     def __init__(self, spark: SparkSession, output_dir: str, threshold: int = FAN_THRESHOLD):
         super().__init__(output_dir)
         self._threshold = threshold
-        self._firsts = BatchTable(spark, f"{output_dir}/first_counterparties", f"{self._SCHEMA}, place int")
+        self.memory = UpsertTable(spark, f"{output_dir}/counterparties", self._MEMORY, keys=["account", "pattern"])
         self._alerts = BatchTable(spark, f"{output_dir}/fan_alerts", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,20 +45,27 @@ class FanAlerts(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         fan = ["account", "pattern"]
-        remembered = self._firsts.read().join(batch.select(*fan).distinct(), fan, "left_semi")
-        newcomers = (
-            batch.unionByName(remembered, allowMissingColumns=True)
-            .groupBy(*fan, "counterparty")
-            .agg(
-                F.min("tx_id").alias("tx_id"),
-                F.min_by("tx_ts", "tx_id").alias("tx_ts"),
-                F.count("place").alias("known"),
-            )
-            .withColumn("place", F.row_number().over(Window.partitionBy(*fan).orderBy(F.desc("known"), "tx_id")))
-            .filter((F.col("place") <= self._threshold) & (F.col("known") == 0))
+        place = F.row_number().over(Window.partitionBy(*fan).orderBy("tx_id"))
+        arrived = materialize(
+            batch.groupBy(*fan, "counterparty")
+            .agg(F.min("tx_id").alias("tx_id"), F.min_by("tx_ts", "tx_id").alias("tx_ts"))
+            .withColumn("place", place)
+            .filter(F.col("place") <= self._threshold)
+            .groupBy(*fan)
+            .agg(F.expr("sort_array(collect_list(struct(tx_id, tx_ts, counterparty))) AS firsts"))
+        )
+        room = f"{self._threshold} - size(known)"
+        grown = materialize(
+            arrived.join(self.memory.look_up(arrived), fan, "left")
+            .withColumn("known", F.expr("coalesce(known, array())"))
+            .withColumn("firsts", F.expr("filter(firsts, first -> NOT array_contains(known, first.counterparty))"))
+            .withColumn("firsts", F.expr(f"slice(firsts, 1, {room})"))
+            .filter("size(firsts) > 0")
+            .selectExpr(*fan, "known || firsts.counterparty AS known", "element_at(firsts, -1) AS latest")
         )
-        self._firsts.append(name, newcomers)
-        self._alerts.append(name, self._firsts.read_batch(name).filter(F.col("place") == self._threshold))
+        # The alerts come first: a batch that is repeated after a stop between the two writes sees the same memory.
+        self._alerts.append(name, grown.filter(f"{room} = 0").select(*fan, "latest.*"))
+        self.memory.upsert(name, grown)
 
     def results(self) -> DataFrame:
         """The alerts, each with the payment that raised it."""
@@ -85,21 +93,21 @@ class PassThroughAlerts(StreamJob):
         return transfers.withColumn("block", block_start(F.col("at"), self._rule.max_gap))
 
     def process(self, batch: DataFrame, name: str) -> None:
-        earlier = self._transfers.read(without=name)
-        blocks = [row.block for row in batch.select("block").distinct().take(_MAX_NAMED_BLOCKS + 1)]
-        if len(blocks) <= _MAX_NAMED_BLOCKS:
-            gap = span_micros(self._rule.max_gap)
-            nearby = {block + shift for block in blocks for shift in (-gap, 0, gap)}
-            earlier = earlier.filter(F.col("block").isin(nearby))
+        self._transfers.append(name, batch)
+        new, gap = self._transfers.read_batch(name), span_micros(self._rule.max_gap)
+        nearby = new.selectExpr(f"explode(array(block - {gap}, block, block + {gap})) AS block")
+        blocks = ScratchTable(nearby.distinct(), first=F.min("block"), last=F.max("block"))
+        # The range prunes folders when the job is planned, and lets the join prune the rest while it runs.
+        in_range = F.col("block").between(blocks.measures["first"], blocks.measures["last"])
+        wanted = blocks.broadcast_if_few().filter(in_range)
+        earlier = self._transfers.read(without=name).join(wanted, "block", "left_semi")
 
         # A pair is reported by the batch that brings its second payment.
-        new_incoming = pass_through(batch, batch.unionByName(earlier), self._rule)
-        pairs = new_incoming.unionByName(pass_through(earlier, batch, self._rule))
-        writes = {
-            "pairs": lambda: self._pairs.append(name, pairs),
-            "transfers": lambda: self._transfers.append(name, batch),
+        searches = {
+            "new receipts": lambda: pass_through(new, new.unionByName(earlier), self._rule),
+            "earlier receipts": lambda: pass_through(earlier, new, self._rule),
         }
-        run_together(batch.sparkSession, writes)
+        self._pairs.append(name, union_all(*run_together(new.sparkSession, searches).values()))
 
     def results(self) -> DataFrame:
         """The pairs, each with the account between them and the minutes that it held the money."""
@@ -120,12 +128,11 @@ class CycleAlerts(StreamJob):
         self._alerts = BatchTable(spark, f"{output_dir}/cycle_alerts", self._ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return between_accounts(valid_payments(stream))
+        return valid_payments(stream)
 
     def process(self, batch: DataFrame, name: str) -> None:
         old = self.edges.read(without=name)
-        arrived = batch.groupBy("src", "dst").agg(F.min("tx_id").alias("first_tx_id"))
-        self.edges.append(name, arrived.join(old, ["src", "dst"], "left_anti"))
+        self.edges.append(name, first_payments(batch).join(old, ["src", "dst"], "left_anti"))
         self._alerts.append(name, cycles_through(old, self.edges.read_batch(name), self._max_length))
 
     def results(self) -> DataFrame:

@@ -9,9 +9,13 @@ from pyspark.sql.types import StructType
 from paysift.sources.scratch import scratch_scope
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream with a fixed schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, as a stream with a fixed schema.
+
+    With `batch_bytes`, a backlog is taken in micro-batches of about that size, oldest files first.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 class StreamJob(ABC):

@@ -8,7 +8,7 @@ from paysift.concurrency import run_together
 from paysift.functions.validity import is_laundering
 from paysift.plans.scoring import SavedModel
 from paysift.schema import PAYMENT_FIELDS, PAYMENT_LINES
-from paysift.sources.payment_csv import accepted_lines, parse_lines, rejected_lines, scorable_lines
+from paysift.sources.payment_csv import accepted_lines, parse_lines, parse_once, rejected_lines, scorable_lines
 from paysift.sources.tables import BatchTable
 from paysift.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class DeliveryLoader(StreamJob):
         self._arrivals = BatchTable(spark, f"{output_dir}/arrivals", "file_name string, line_count bigint")
 
     def process(self, batch: DataFrame, name: str) -> None:
-        parsed = parse_lines(batch)
+        parsed = parse_once(batch)
         line_counts = batch.groupBy("file_name").agg(F.count("*").alias("line_count"))
         writes = {
             "accepted": lambda: self.accepted.append(name, accepted_lines(parsed, "file_name")),

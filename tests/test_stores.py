@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from paysift.plans.stores import EdgeStore, PaymentStore, ProfileStore
-from tests.support import assert_rows, csv_line, lines_table, payment, payments_table
+from paysift.sources.payment_csv import read_payment_files
+from tests.support import HEADER, assert_rows, csv_line, lines_table, payment, payments_table
 
 
 def delivery(spark, payments, first_id=1):
@@ -26,6 +27,22 @@ def test_a_line_is_stored_once_however_files_are_batched(spark, tmp_path):
     assert_rows(restarted.daily_counts(), [(date(2024, 3, 9), 2, 2, 0), (date(2024, 3, 11), 0, 1, 1), (None, 0, 1, 0)])
 
 
+@pytest.mark.parametrize("later_name", ["a.csv", "payments.csv"], ids=["another name", "the same name"])
+def test_files_that_are_read_apart_are_all_stored_once_and_the_later_wins(spark, tmp_path, later_name):
+    monday, tuesday = tmp_path / "monday" / "payments.csv", tmp_path / "tuesday" / later_name
+    for file, amounts in ((monday, (1.0, 2.0, 3.0)), (tuesday, (8.0, 9.0))):
+        file.parent.mkdir()
+        file.write_text("\n".join([HEADER, *(csv_line(payment(amount=amount)) for amount in amounts)]))
+    offers = [read_payment_files(spark, str(file)) for file in (monday, tuesday)] * 2
+
+    payments, edges = PaymentStore(spark, str(tmp_path / "payments")), EdgeStore(spark, str(tmp_path / "edges"))
+    assert [payments.add_delivery(lines) for lines in offers] == [3, 2, 0, 0]
+    assert [row.amount_paid for row in payments.read().orderBy("tx_id").collect()] == [1, 2, 3, 8, 9]
+    for number, lines in enumerate(offers[:3]):
+        edges.add_delivery(f"offer-{number}", lines)
+    assert_rows(edges.read().select("amount", "payment_count"), [(9.0, 5)])
+
+
 def test_the_last_payment_wins_in_whatever_order_deliveries_are_merged(spark, tmp_path):
     store = EdgeStore(spark, str(tmp_path))
     later = delivery(spark, [payment("A", "B", amount=3.0, payment_currency=None)], first_id=50)

@@ -3,13 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paysift.concurrency import run_together
 from paysift.sources import scratch, tables
 from paysift.sources.files import Location
-from paysift.sources.scratch import ScratchTable, scratch_scope, shared_folder
+from paysift.sources.scratch import ScratchTable, scratch_scope, shared_folder, without_leftovers
 from paysift.sources.tables import BatchTable, UpsertTable, publish, read_published
 from tests.support import assert_rows, table
 
@@ -73,6 +74,39 @@ def test_an_upsert_table_compacts_itself(spark, tmp_path, monkeypatch):
     assert len(latest.read().inputFiles()) == 2
 
 
+def test_a_lookup_pushes_the_buckets_of_its_keys_into_the_scan(spark, tmp_path, capsys):
+    counts = UpsertTable(spark, str(tmp_path), COUNTS, keys=["key"])
+    counts.upsert("all", spark.range(5_000).selectExpr("string(id) AS key", "id AS n"))
+    found = counts.look_up(table(spark, [("7",), ("8",), ("absent",)], "key string"))
+    found.explain("formatted")
+    assert "PushedFilters: [In(bucket" in capsys.readouterr().out
+    assert_rows(found, [("7", 7), ("8", 8)])
+
+
+def test_a_small_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    file = Location(spark, str(tmp_path)) / "summary.json"
+    file.write_text("first")
+    file.write_text("second")
+    with pytest.raises(Py4JError):
+        file.write_bytes(None)
+    assert file.read_text() == "second"
+
+
+def test_a_query_leaves_nothing_but_its_result(spark):
+    steps = []
+
+    @without_leftovers
+    def query():
+        steps.append(ScratchTable(spark.range(3)).rows)
+        return steps[0].filter("id > 1")
+
+    with scratch_scope():
+        result = query()
+        assert not Location(spark, steps[0].inputFiles()[0]).exists()
+        assert_rows(result, [(2,)])
+    assert not Location(spark, result.inputFiles()[0]).exists()
+
+
 def test_a_scope_discards_its_own_tables_from_all_threads_even_on_failure(spark):
     def new_file():
         return Location(spark, ScratchTable(spark.range(1, numPartitions=1)).rows.inputFiles()[0])
