@@ -18,9 +18,10 @@ from paysift.plans.loading import load_delivery
 from paysift.plans.stages import STANDARD_PATTERNS, PatternRules, run_graph_stage, run_model_stage
 from paysift.sources.files import Location
 from paysift.sources.scratch import scratch_scope
-from paysift.sources.tables import publish
+from paysift.sources.tables import publish, published_versions
 
 SUMMARY_FILE = "summary.json"
+MANIFEST_FILE = "manifest.json"
 HEADLINE_METRICS = ("auc", "f1", "precision", "recall")
 
 # What the summary file lists for each model.
@@ -70,14 +71,17 @@ def run_detection(
     skip_graph: bool = False,
     estimators: Mapping[str, Estimator] | None = None,
     rules: PatternRules = STANDARD_PATTERNS,
+    max_fit_rows: int | None = None,
 ) -> RunSummary:
     """Run all stages over delivered payment lines. Models and graph are independent, and run side by side.
 
     Stage tables go under `output_dir`, and the figures behind each panel under `output_dir/dashboard`.
-    The summary file is written last and replaces an earlier one, so it always describes a finished run.
+    The manifest, which names the table versions of this run alone, and the summary are written last. Each
+    replaces the earlier file in one step, so they always describe a finished run.
     The register is stored for investigators, and changes no figure.
     """
-    spark = lines.sparkSession
+    spark, folder = lines.sparkSession, Location(lines.sparkSession, output_dir)
+    earlier_versions = _table_versions(folder)
     payments = load_delivery(lines, output_dir).payments
 
     def panel(rows: DataFrame, name: str) -> DataFrame:
@@ -90,7 +94,7 @@ def run_detection(
 
     def classify() -> dict:
         contenders = estimators or standard_estimators()
-        metrics = panel(run_model_stage(payments, output_dir, contenders), "model_metrics")
+        metrics = panel(run_model_stage(payments, output_dir, contenders, max_fit_rows), "model_metrics")
         by_model = {row.model: row for row in metrics.collect()}
         return {model: {name: by_model[model][name] for name in _MODEL_FIGURES} for model in contenders}
 
@@ -114,5 +118,13 @@ def run_detection(
         ml_results=results.get("models", {}),
         graph_results=results.get("graph", {}),
     )
-    (Location(spark, output_dir) / SUMMARY_FILE).write_text(json.dumps(asdict(summary), indent=2) + "\n")
+    written = dict(sorted(_table_versions(folder).items() - earlier_versions.items()))
+    manifest = {"generated_at": summary.generated_at, "tables": written}
+    for name, content in ((MANIFEST_FILE, manifest), (SUMMARY_FILE, asdict(summary))):
+        (folder / name).write_text(json.dumps(content, indent=2) + "\n")
     return summary
+
+
+def _table_versions(folder: Location) -> dict[str, int]:
+    panels = {f"dashboard/{name}": version for name, version in published_versions(folder / "dashboard").items()}
+    return published_versions(folder) | panels
