@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift import schema
 from paysift.plans.detection import run_detection
 from paysift.plans.loading import load_delivery, run_loading
+from paysift.plans.recurring import RecurringScreening
 from paysift.plans.scoring import score_delivery, train_and_save
 from paysift.plans.stages import STANDARD_PATTERNS, PatternRules, run_feature_stage, run_graph_stage, run_model_stage
 from paysift.queries.catalogue import all_queries
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--typed": {"action": "store_true", "help": "--payments is a Parquet table of typed payments"},
     "--exact": {"action": "store_true", "help": "count distinct values instead of estimating them"},
     "--skip-ml": {"action": "store_true", "help": "train no model"},
+    "--max-fit-rows": {"type": int, "help": "fit the models on a sample of about this many rows; all by default"},
     "--skip-graph": {"action": "store_true", "help": "build no graph"},
     "--fan-threshold": {"type": int, "default": STANDARD_PATTERNS.fan_threshold, "help": "counterparties of a fan"},
     "--max-cycle-length": {"type": int, "default": STANDARD_PATTERNS.max_cycle_length, "help": "accounts on a cycle"},
@@ -76,18 +78,21 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    add("run", _run, "--payments", "--accounts", "--output", "--skip-ml", "--skip-graph", *_PATTERN_OPTIONS)
+    switches = ("--skip-ml", "--skip-graph", "--max-fit-rows")
+    add("run", _run, "--payments", "--accounts", "--output", *switches, *_PATTERN_OPTIONS)
     add("load", _load, "--payments", "--accounts", "--output")
     add("features", _features, "--payments", "--output", "--typed", "--exact")
-    add("models", _models, "--payments", "--output", "--typed")
+    add("models", _models, "--payments", "--output", "--typed", "--max-fit-rows")
     add("graph", _graph, "--payments", "--output", "--typed", *_PATTERN_OPTIONS)
     add("train", _train, "--history", "--model")
     add("score", _score, "--history", "--model", "--payments", "--output")
+    add("screen", _screen, "--history", "--payments", "--output")
 
     stream = add("stream", _stream, "--output")
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in micro-batches of about this size")
     stream.add_argument("--model", help="folder of the saved model, for the job `scores`")
 
     query = add("query", _query, "--output")
@@ -111,6 +116,7 @@ def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
         skip_ml=arguments.skip_ml,
         skip_graph=arguments.skip_graph,
         rules=_pattern_rules(arguments),
+        max_fit_rows=arguments.max_fit_rows,
     )
     return summary.as_row(spark)
 
@@ -128,7 +134,7 @@ def _features(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _models(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train and test both classifiers."""
-    return run_model_stage(_stage_input(spark, arguments), arguments.output)
+    return run_model_stage(_stage_input(spark, arguments), arguments.output, max_fit_rows=arguments.max_fit_rows)
 
 
 def _graph(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -147,11 +153,20 @@ def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return score_delivery(history, lines, arguments.model, arguments.output)
 
 
+def _screen(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Take the files that are new through the saved model and the stored graph to alerts; the first run trains."""
+    screening = RecurringScreening(spark, arguments.output)
+    screening.start_from(_typed_payments(spark, arguments.history))
+    screening.run(arguments.payments)
+    return screening.alerts.read()
+
+
 def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Let a streaming job process the files that have arrived since it last ran."""
     job_type = _STREAM_JOBS[arguments.job]
     job = job_type(spark, arguments.output, arguments.model) if arguments.model else job_type(spark, arguments.output)
-    job.start(read_inbox(spark, arguments.inbox, job.input_schema), arguments.every).awaitTermination()
+    inbox = read_inbox(spark, arguments.inbox, job.input_schema, arguments.batch_bytes)
+    job.start(inbox, arguments.every).awaitTermination()
     return job.results()
 
 

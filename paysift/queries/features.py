@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators.features import history, imputation, network, profiles, table
+from paysift.plans.scoring import delivery_drift
 from paysift.plans.stages import run_feature_stage
 from paysift.queries.inputs import read_valid_payments
-from paysift.sources.datasets import read_payments
-from paysift.sources.scratch import new_folder
+from paysift.sources.datasets import read_payment_lines, read_payments
+from paysift.sources.scratch import new_folder, without_leftovers
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,13 @@ def sender_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sender_velocity(read_valid_payments(spark, data_dir)).toDF("tx_id", "payments_24h", "paid_24h")
 
 
+@without_leftovers
 def payment_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment: the degrees of its accounts, and whether its edge is returned or lies on a cycle."""
     return network.graph_features(read_valid_payments(spark, data_dir))
+
+
+@without_leftovers
+def delivery_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: how far the delivery has drifted from the history, which shows when to train again."""
+    return delivery_drift(read_payments(spark, data_dir), read_payment_lines(spark, data_dir))

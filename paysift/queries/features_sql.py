@@ -1,9 +1,11 @@
 """The exact feature queries in plain SQL."""
 
-from paysift.queries.inputs_sql import CYCLES, EDGES, NODES, VALID
+from paysift.queries.inputs_sql import CYCLES, EDGES, NODES, PARSED_LINES, VALID
+from paysift.schema import FEATURES
 
-_FEATURES = f"""{VALID},
-features AS (
+
+def _features_of(payments: str) -> str:
+    return f"""(
     SELECT tx_id, amount_paid, amount_received, amount_received / (amount_paid + 1e-9) AS amount_ratio,
         (payment_currency <> receiving_currency)::DOUBLE AS is_cross_currency,
         (hour(tx_ts) IN (23, 0, 1, 2, 3, 4, 5))::DOUBLE AS is_night,
@@ -15,9 +17,12 @@ features AS (
         count(DISTINCT from_account) OVER receiver AS to_unique_sources,
         count(DISTINCT payment_currency) OVER sender AS from_currency_diversity,
         is_laundering, hour(tx_ts)::INT AS hour
-    FROM valid WINDOW sender AS (PARTITION BY from_account), receiver AS (PARTITION BY to_account)
+    FROM {payments} WINDOW sender AS (PARTITION BY from_account), receiver AS (PARTITION BY to_account)
 )"""
 
+
+_FEATURES = f"{VALID}, features AS {_features_of('valid')}"
+
 EXACT_FEATURES = f"WITH {_FEATURES} SELECT * EXCLUDE (hour) FROM features"
 
 ROW_FEATURES = f"WITH {_FEATURES} SELECT tx_id, is_cross_currency, amount_ratio, hour, is_night FROM features"
@@ -86,3 +91,38 @@ LEFT JOIN nodes s ON s.account = from_account
 LEFT JOIN nodes r ON r.account = to_account
 LEFT JOIN edges back ON back.src = to_account AND back.dst = from_account
 LEFT JOIN on_cycles c ON c.src = from_account AND c.dst = to_account"""
+
+# Delivered rows get a null label here, which tells them from the history.
+FEATURE_DRIFT = f"""
+WITH {_FEATURES}, {PARSED_LINES}, scored AS (
+    SELECT line_id AS tx_id, * EXCLUDE (is_laundering) FROM parsed WHERE reason IS NULL OR reason = 'missing_label'
+), codes AS (
+    SELECT DISTINCT payment_format, payment_format_idx AS code FROM valid JOIN features USING (tx_id)
+), sides AS (
+    SELECT * FROM features UNION ALL
+    SELECT f.* REPLACE (code AS payment_format_idx)
+    FROM {_features_of("(FROM valid UNION ALL BY NAME FROM scored)")} f JOIN scored s USING (tx_id)
+    LEFT JOIN codes ON codes.payment_format IS NOT DISTINCT FROM s.payment_format
+    WHERE f.is_laundering IS NULL
+), stacked AS MATERIALIZED (
+    SELECT is_laundering IS NOT NULL AS in_history, feature, if(isfinite(value), round_even(value, 6), NULL) AS value
+    FROM (SELECT COLUMNS(*)::DOUBLE FROM sides) UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)}))
+), cuts AS (
+    SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    FROM (
+        SELECT feature, list(value ORDER BY value) AS sorted
+        FROM stacked WHERE in_history AND value IS NOT NULL GROUP BY ALL
+    )
+), totals AS (
+    SELECT feature, count(*) FILTER (in_history) AS history_rows, count(*) FILTER (NOT in_history) AS delivery_rows,
+        count(*) FILTER (in_history AND value IS NULL) AS history_missing,
+        count(*) FILTER (NOT in_history AND value IS NULL) AS delivery_missing
+    FROM unnest({list(FEATURES)}) names(feature) LEFT JOIN stacked USING (feature) GROUP BY ALL
+), shares AS (
+    SELECT feature, if(value IS NULL, -1, coalesce(len([cut FOR cut IN cuts IF cut < value]), 0)) AS bin,
+        greatest(count(*) FILTER (in_history) / any_value(history_rows), 0.0001) AS h,
+        greatest(count(*) FILTER (NOT in_history) / any_value(delivery_rows), 0.0001) AS d
+    FROM stacked LEFT JOIN cuts USING (feature) JOIN totals USING (feature)
+    WHERE history_rows > 0 AND delivery_rows > 0 GROUP BY feature, bin
+)
+SELECT *, (SELECT sum((d - h) * ln(d / h)) FROM shares WHERE shares.feature = totals.feature) AS psi FROM totals"""

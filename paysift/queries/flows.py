@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators.flows import bursts, cases, chains, layering, schemes
 from paysift.queries.inputs import read_transfers, read_valid_payments
+from paysift.sources.scratch import without_leftovers
 
 
 def fan_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,36 +17,43 @@ def gather_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.gather_scatter(read_transfers(spark, data_dir))
 
 
+@without_leftovers
 def stack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layering chains, in which money moves on within a day and shrinks by up to a tenth at each hop."""
     return layering.stack_chains(read_transfers(spark, data_dir))
 
 
+@without_leftovers
 def random_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that start a quick relay of three or more hops, whatever the amounts."""
     return chains.relay_starts(read_transfers(spark, data_dir))
 
 
+@without_leftovers
 def time_ordered_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles that money could really have travelled, with each hop within a day of the one before."""
     return chains.time_ordered_cycles(read_transfers(spark, data_dir))
 
 
+@without_leftovers
 def trace_laundered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that laundered money could have reached, and when at the earliest."""
     return chains.trace_laundered_funds(read_transfers(spark, data_dir))
 
 
+@without_leftovers
 def laundering_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laundering payments that share accounts, bundled into cases with their size, reach and time span."""
     return cases.laundering_cases(read_valid_payments(spark, data_dir))
 
 
+@without_leftovers
 def laundering_typologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every laundering payment with its scheme, and which of the eight pattern types that scheme is."""
     return schemes.laundering_schemes(read_valid_payments(spark, data_dir))
 
 
+@without_leftovers
 def typology_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many laundering schemes and payments each of the pattern types accounts for."""
     return schemes.typology_summary(laundering_typologies(spark, data_dir))

@@ -7,7 +7,7 @@ from paysift.plans.stages import run_graph_stage
 from paysift.queries.inputs import read_edges, read_valid_payments
 from paysift.sources.datasets import read_accounts, read_banks, read_payment_lines, read_payments
 from paysift.sources.payment_csv import delivered_payments
-from paysift.sources.scratch import materialize, new_folder
+from paysift.sources.scratch import materialize, new_folder, scratch_scope, without_leftovers
 from paysift.sources.tables import publish
 
 
@@ -46,22 +46,26 @@ def owner_level_fans(spark: SparkSession, data_dir: str) -> DataFrame:
     return fans.owner_fans(read_edges(spark, data_dir), read_accounts(spark, data_dir))
 
 
+@without_leftovers
 def payment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every circular route of 2 to 10 accounts, with its number of laundering edges."""
     return cycles.labelled_cycles(_labelled_edges(spark, data_dir)).drop("members")
 
 
+@without_leftovers
 def cycles_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles and their laundering per length, to see which lengths are worth reviewing."""
     return cycles.cycles_by_length(cycles.labelled_cycles(_labelled_edges(spark, data_dir)))
 
 
+@without_leftovers
 def cross_border_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles whose accounts are held in several countries."""
     found = cycles.labelled_cycles(_labelled_edges(spark, data_dir))
     return cycles.cross_border_cycles(found, read_accounts(spark, data_dir), read_banks(spark, data_dir))
 
 
+@without_leftovers
 def new_cycles_from_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the cycles that the delivery closes, so that known ones are not reviewed again."""
     old = materialize(read_edges(spark, data_dir).select("src", "dst"))
@@ -70,53 +74,63 @@ def new_cycles_from_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.cycles_through(old, new).drop("closing_tx_id")
 
 
+@scratch_scope()
 def flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of accounts in any fan or cycle, with the reasons for each."""
     return publish(flags.flagged_accounts(read_edges(spark, data_dir)), new_folder(spark, "flagged-accounts"))
 
 
+@without_leftovers
 def largest_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest fan-outs, fan-ins and cycles."""
     graph = _labelled_edges(spark, data_dir)
     return flags.largest_patterns(fans.fan_out(graph).unionByName(fans.fan_in(graph)), cycles.labelled_cycles(graph))
 
 
+@without_leftovers
 def pattern_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and severity of each graph pattern, and the number of flagged accounts."""
     graph = _labelled_edges(spark, data_dir)
     return flags.pattern_severity(flags.graph_counts(flags.flags_from_cycles(graph, cycles.labelled_cycles(graph))))
 
 
+@without_leftovers
 def graph_flag_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each graph pattern at finding the accounts that touch laundering."""
     return flags.flag_quality(read_edges(spark, data_dir))
 
 
+@without_leftovers
 def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that are linked through two or more intermediaries."""
     return scatter.scatter_gather(read_edges(spark, data_dir))
 
 
+@without_leftovers
 def bipartite_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed groups of accounts that fall into two sides and pay only across them."""
     return components.bipartite_groups(read_edges(spark, data_dir))
 
 
+@without_leftovers
 def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's connected network, the unit in which investigations are scoped."""
     return components.account_components(read_edges(spark, data_dir))
 
 
+@without_leftovers
 def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups in which money can get from every account to every other, rings of more than ten included."""
     return circular.circular_flow_groups(read_edges(spark, data_dir))
 
 
+@without_leftovers
 def account_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much risk flows to each account from known laundering senders."""
     return risk.propagate_risk(read_edges(spark, data_dir))
 
 
+@without_leftovers
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's tightly linked community, with communities ranked by their share of laundering edges."""
     return communities.ranked_communities(read_edges(spark, data_dir))

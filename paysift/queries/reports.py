@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import reports
+from paysift.operators import currencies, reports
 from paysift.queries.inputs import read_valid_payments
 from paysift.sources.datasets import read_banks
+from paysift.sources.scratch import without_leftovers
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.class_distribution(read_valid_payments(spark, data_dir))
 
 
+@without_leftovers
 def amount_p99_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 99th percentile of each class's amounts, at which the histogram clips them."""
     return reports.amount_range_by_class(read_valid_payments(spark, data_dir))
@@ -22,6 +24,7 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.amount_quantiles(read_valid_payments(spark, data_dir))
 
 
+@without_leftovers
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-bin density histogram of each class's clipped amounts."""
     return reports.amount_histogram(read_valid_payments(spark, data_dir))
@@ -35,3 +38,9 @@ def laundering_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment and laundering volume between each pair of countries, per currency."""
     return reports.country_corridors(read_valid_payments(spark, data_dir), read_banks(spark, data_dir))
+
+
+@without_leftovers
+def common_currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's money in and out in one currency, at the exchange rates that the payments imply."""
+    return currencies.account_turnover(read_valid_payments(spark, data_dir))

@@ -50,3 +50,25 @@ SELECT sender.country AS from_country, receiver.country AS to_country, payment_c
     coalesce(sum(amount_paid) FILTER (is_laundering = 1), 0) AS laundering_paid
 FROM valid LEFT JOIN banks sender ON sender.bank = from_bank LEFT JOIN banks receiver ON receiver.bank = to_bank
 GROUP BY ALL"""
+
+ACCOUNT_TURNOVER = f"""
+WITH {VALID}, base AS (
+    SELECT first(payment_currency ORDER BY uses DESC, payment_currency) AS name
+    FROM (SELECT payment_currency, count(*) AS uses FROM valid WHERE payment_currency IS NOT NULL GROUP BY ALL)
+), rates AS (
+    SELECT currency, quantile_cont(quote, 0.5) AS rate FROM (
+        SELECT receiving_currency AS currency, amount_paid / amount_received AS quote
+        FROM valid JOIN base ON payment_currency = name AND receiving_currency <> name WHERE amount_received > 0
+        UNION ALL SELECT payment_currency, amount_received / amount_paid
+        FROM valid JOIN base ON receiving_currency = name AND payment_currency <> name WHERE amount_received > 0
+        UNION ALL SELECT name, 1 FROM base
+    ) GROUP BY currency
+), valued AS (
+    SELECT *, amount_paid * rate AS value, unnest(list_distinct([from_account, to_account])) AS account
+    FROM valid LEFT JOIN rates ON currency = payment_currency
+)
+SELECT account, (SELECT name FROM base) AS base_currency,
+    coalesce(sum(value) FILTER (account = from_account), 0) AS value_sent,
+    coalesce(sum(value) FILTER (account = to_account), 0) AS value_received,
+    count(*) FILTER (value IS NULL) AS unvalued_payments
+FROM valued GROUP BY account"""

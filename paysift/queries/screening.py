@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import screening
+from paysift.operators.flows import coverage
 from paysift.operators.graph.flags import flagged_accounts
 from paysift.operators.models import metrics
 from paysift.queries.inputs import read_cases, read_edges, read_valid_payments
 from paysift.sources.datasets import read_payments, read_screening_scores
-from paysift.sources.scratch import new_folder
+from paysift.sources.scratch import materialize, new_folder, scratch_scope, without_leftovers
 from paysift.sources.tables import publish
 
 
@@ -52,8 +53,18 @@ def daily_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.daily_alert_queue(read_screening_scores(spark, data_dir), read_payments(spark, data_dir))
 
 
+@scratch_scope()
 def two_layer_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored alert list of accounts with high-scoring payments, accounts in graph patterns, and their overlap."""
     scores, flagged = read_screening_scores(spark, data_dir), flagged_accounts(read_edges(spark, data_dir))
     alerts = screening.two_layer_alerts(scores, read_valid_payments(spark, data_dir), flagged)
     return publish(alerts, new_folder(spark, "account-alerts"))
+
+
+@without_leftovers
+def detection_coverage_by_typology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pattern type: the laundering cases that each layer catches. Those that both miss are stored as a table."""
+    scores, flagged = read_screening_scores(spark, data_dir), flagged_accounts(read_edges(spark, data_dir))
+    detections = materialize(coverage.case_detections(read_valid_payments(spark, data_dir), scores, flagged))
+    publish(coverage.missed_cases(detections), new_folder(spark, "missed-cases"))
+    return coverage.coverage_by_pattern(detections)

@@ -80,4 +80,4 @@ def test_every_laundering_payment_is_in_one_connected_scheme(rows_of, payments):
         assert {(row.scheme_payments, row.scheme_accounts) for row in members} == {(len(members), len(accounts))}
 
     summary = {row.typology: row.payment_count for row in rows_of(flows.typology_summary)}
-    assert summary == Counter(row.typology for row in rows)
+    assert summary == Counter(row.typology if row.is_match else "OTHER" for row in rows)

@@ -45,6 +45,7 @@ SQL_OF = {
     features.point_in_time_features: features_sql.POINT_IN_TIME_PROFILES,
     features.sender_velocity_24h: features_sql.SENDER_VELOCITY,
     features.payment_graph_features: features_sql.GRAPH_FEATURES,
+    features.delivery_feature_drift: features_sql.FEATURE_DRIFT,
     screening.confusion_metrics: screening_sql.CONFUSION_METRICS,
     screening.auc_exact: screening_sql.EXACT_AUC,
     screening.best_model: screening_sql.BEST_MODEL,
@@ -80,6 +81,7 @@ SQL_OF = {
     reports.amount_histogram: reports_sql.AMOUNT_HISTOGRAM,
     reports.laundering_rate_by_segment: reports_sql.SEGMENT_RATES,
     reports.country_corridors: reports_sql.COUNTRY_CORRIDORS,
+    reports.common_currency_turnover: reports_sql.ACCOUNT_TURNOVER,
     streams.stream_load_deliveries: streams_sql.FILE_RECONCILIATION,
     streams.stream_hourly_totals: streams_sql.HOURLY_TOTALS,
     streams.stream_fan_alerts: streams_sql.FAN_ALERTS,
