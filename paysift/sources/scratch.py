@@ -108,17 +108,22 @@ def scratch_scope() -> Iterator[None]:
             table.discard()
 
 
+def store_result(compute: Callable[..., DataFrame], *args, **kwargs) -> ScratchTable:
+    """Call a function, store its rows, and discard all other scratch tables that it has made on the way."""
+    outer_tables = _tables_in_scope.get([])
+    with scratch_scope():
+        result = ScratchTable(compute(*args, **kwargs))
+        _tables_in_scope.get().remove(result)
+    outer_tables.append(result)
+    return result
+
+
 def without_leftovers(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a function store its result, and discard all other scratch tables that it has made on the way."""
+    """Decorate a function so that it returns its rows by way of `store_result`."""
 
     @wraps(query)
     def run(*args, **kwargs) -> DataFrame:
-        outer_tables = _tables_in_scope.get([])
-        with scratch_scope():
-            result = ScratchTable(query(*args, **kwargs))
-            _tables_in_scope.get().remove(result)
-        outer_tables.append(result)
-        return result.rows
+        return store_result(query, *args, **kwargs).rows
 
     return run
 
