@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy.
 
-Each language is a reference text, drawn from labelled documents. A text is cut into the longest phrases that the
-reference holds. Phrases times the logarithm of the reference's length estimate the cross-entropy, so the language
-that needs the fewest phrases, normalised in that way, wins. Case, digits and punctuation are ignored.
+Each language has an *exemplar*, a text drawn from its labelled documents. A document is cut into the longest phrases
+that the exemplar holds. Phrases times the logarithm of the exemplar's length estimate the cross-entropy, so the
+language that needs the fewest phrases, normalised in that way, wins. Case, digits and punctuation are ignored.
 """
 
 from dataclasses import dataclass
@@ -29,50 +29,51 @@ _PASSAGE_CHARS = 256
 
 @dataclass
 class LanguageModel:
-    """The normalised reference text of each language."""
+    """The normalised exemplar of each language."""
 
-    references: dict[str, bytes]
+    exemplars: dict[str, bytes]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """`lang_pred` and `score` of each text."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.references:
+        if self.exemplars:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             phrases = self.normalised_phrases(texts)[:, has_letter]
-            languages[has_letter] = np.array(list(self.references), object)[phrases.argmin(axis=0)]
+            languages[has_letter] = np.array(list(self.exemplars), object)[phrases.argmin(axis=0)]
             scores[has_letter] = 1 / np.exp(phrases.min(axis=0) - phrases).sum(axis=0)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
     def normalised_phrases(self, texts: pa.Array) -> np.ndarray:
-        """Per language and text, the phrases that it would need if all references were as long as the longest."""
+        """Per language and text, the phrases that it would need if all exemplars were as long as the longest."""
         letters = _letters(texts)
         joined = np.frombuffer(b"".join(letters), np.uint8)
         blocks, bounds = padded_rows(joined, bounds_of([len(text) for text in letters]), BLOCK_BYTES, PADDING)
         blocks = np.ascontiguousarray(blocks.T)
         phrases = np.array([np.diff(bounds_of(counter.count(blocks))[bounds]) for counter in self._counters])
-        bits_per_phrase = np.log2([[len(reference) + 1] for reference in self.references.values()])
+        bits_per_phrase = np.log2([[len(exemplar) + 1] for exemplar in self.exemplars.values()])
         return phrases * bits_per_phrase / bits_per_phrase.max()
 
     @cached_property
     def _counters(self) -> list[PhraseCounter]:
-        return [PhraseCounter(reference) for reference in self.references.values()]
+        return [PhraseCounter(exemplar) for exemplar in self.exemplars.values()]
 
 
-def learn_languages(labelled: DataFrame, sample_size: int = 192, max_languages: int = 64) -> LanguageModel:
-    """Draw a reference text for each `lang` from rows of `doc_id`, `text` and `lang`.
+def learn_languages(labelled: DataFrame, sample_size: int = 192, max_passages: int = 4096) -> LanguageModel:
+    """Draw an exemplar for each `lang` from rows of `doc_id`, `text` and `lang`.
 
-    A reference is `sample_size` passages of 256 characters, spread over as many documents as there are, up to
-    that number. Its automaton takes about 10 MB in each Python worker, hence `max_languages`; more is an error.
-    Rows without a language or without a letter teach nothing.
+    An exemplar is up to `sample_size` passages of 256 characters, from as many different documents as possible.
+    A passage takes about 50 KB of automaton in each Python worker, so many languages share `max_passages` evenly.
+    Rows without a language or without a letter teach nothing, and a repeated passage counts once.
     """
+    usable = labelled.select("doc_id", "text", "lang").filter(F.col("lang") != UNDETERMINED)
+    per_language = min(sample_size, max_passages // max(usable.select("lang").distinct().count(), 1))
+    if per_language < 1:
+        raise ValueError(f"The labels name more languages than max_passages={max_passages} can cover.")
 
     def sample(rows: DataFrame, *order: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-        return rows.withColumn("place", place).filter(F.col("place") <= sample_size)
+        return rows.withColumn("place", place).filter(F.col("place") <= per_language)
 
-    usable = labelled.select("doc_id", "text", "lang").filter(F.col("lang") != UNDETERMINED)
-    if usable.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"The labels name more than max_languages={max_languages} languages.")
     usable = usable.filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("doc_id"))
     chosen = F.broadcast(sample(usable.select("lang", "draw"), "draw"))
     pieces = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0)
@@ -109,8 +110,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     spark = documents.sparkSession
-    # Only the references travel; each worker builds the automata once.
-    shared = spark.sparkContext.broadcast(LanguageModel(model.references))
+    # Only the exemplars travel; each worker builds the automata once.
+    shared = spark.sparkContext.broadcast(LanguageModel(model.exemplars))
     predict = text_function(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
     return predict(F.make_valid_utf8("text"))
 

@@ -1,4 +1,4 @@
-"""Cross-parsing (Ziv and Merhav, 1993): cut a text greedily into the longest phrases that a reference text holds."""
+"""Cross-parsing (Ziv and Merhav, 1993): cut a text greedily into the longest phrases that an exemplar holds."""
 
 import numpy as np
 
@@ -7,20 +7,20 @@ PADDING = 0xFF
 
 
 class PhraseCounter:
-    """The suffix automaton of a reference text, laid out as a table that parses many blocks side by side.
+    """The suffix automaton of an exemplar, laid out as a table that parses many blocks side by side.
 
     An entry holds the offset of the next state's row, and in its lowest bit whether the byte opens a new phrase.
     """
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
         unseen, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
         self._columns = np.full(256, unseen, np.uint8)
         self._columns[alphabet] = range(len(alphabet))
         self._columns[PADDING] = padding
 
-        transitions = _suffix_automaton(reference.translate(self._columns.tobytes()))
-        # In this extra state no phrase is open: at the start, and after a byte that the reference lacks.
+        transitions = _suffix_automaton(exemplar.translate(self._columns.tobytes()))
+        # In this extra state no phrase is open: at the start, and after a byte that the exemplar lacks.
         self._between_phrases = len(transitions) * width
         opening = [self._between_phrases << 1 | 1] * (width - 1) + [self._between_phrases << 1]
         for column, state in transitions[0].items():
@@ -30,7 +30,7 @@ class PhraseCounter:
         self._table[places] = [state * width << 1 for moves in transitions for state in moves.values()]
 
     def count(self, blocks: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes. A byte that the reference lacks is a phrase."""
+        """The number of phrases in each column of a matrix of bytes. A byte that the exemplar lacks is a phrase."""
         entries = np.full(blocks.shape[1], self._between_phrases << 1, np.int32)
         phrases = np.zeros(blocks.shape[1], np.int32)
         for next_bytes in blocks:
