@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from paysift.functions.numbers import or_zero
 from paysift.llm.latent_space import HALF_WORDS, LatentSpace, fit_latent_space
@@ -21,15 +22,16 @@ from paysift.llm.words import Words, split_words
 MAX_BENCHMARK_BYTES = 16 * 2**20
 
 _QUERIES_AT_ONCE = 4096
-_LEAK = "item_id bigint, cosine double, lcs_words int, lcs_share double, answer_found boolean"
-_LEAK_TYPE = pa.struct(
-    {
-        "item_id": pa.int64(),
-        "cosine": pa.float64(),
-        "lcs_words": pa.int32(),
-        "lcs_share": pa.float64(),
-        "answer_found": pa.bool_(),
-    }
+_LEAKS = pa.list_(
+    pa.struct(
+        {
+            "item_id": pa.int64(),
+            "cosine": pa.float64(),
+            "lcs_words": pa.int32(),
+            "lcs_share": pa.float64(),
+            "answer_found": pa.bool_(),
+        }
+    )
 )
 
 
@@ -39,13 +41,15 @@ class LeakRules:
 
     The longest common subsequence (LCS) of the item and the stretch of text around the candidate must have
     `min_words` words, or all of a shorter item. It must also cover `min_share` of the item; or
-    `min_share_with_answer` of it, if the stretch gives the answer; or `min_share` of one whole passage of it.
+    `min_share_with_answer` of it, if the stretch gives the answer. An excerpt of a long item counts if it covers
+    `min_share` of one whole passage, or quotes `min_quote` words in a row.
     """
 
     min_cosine: float = 0.4
     min_words: int = 12
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
+    min_quote: int = 13
 
 
 class _Leak(NamedTuple):
@@ -88,7 +92,7 @@ class BenchmarkIndex:
             leak = self._check(words.of(text), start, item, item_start, cosine)
             if leak and (not known or leak[2:] > known[2:]):
                 best[text][item] = leak
-        return pa.array([[found[item] for item in sorted(found)] for found in best], pa.list_(_LEAK_TYPE))
+        return pa.array([[found[item] for item in sorted(found)] for found in best], _LEAKS)
 
     def _reach(self, items: np.ndarray) -> np.ndarray:
         """The cosine that makes a candidate. An item shorter than half a passage can reach only a part of it."""
@@ -108,7 +112,8 @@ class BenchmarkIndex:
         if share < (rules.min_share_with_answer if answer_found else rules.min_share):
             passage = wanted[item_start : item_start + 2 * HALF_WORDS]
             around = text[max(start - HALF_WORDS, 0) : start + 3 * HALF_WORDS]
-            if lcs_length(passage, around) < rules.min_share * 2 * HALF_WORDS:
+            is_quoted = not _runs(wanted, rules.min_quote).isdisjoint(_runs(stretch, rules.min_quote))
+            if not is_quoted and lcs_length(passage, around) < rules.min_share * 2 * HALF_WORDS:
                 return None
         return _Leak(self._ids[item], round(cosine, 3), common, share, answer_found)
 
@@ -124,7 +129,7 @@ def index_benchmark(documents: DataFrame, benchmark: DataFrame, rules: LeakRules
     size = items.select(or_zero(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 64))).first()[0]
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"The benchmark has {size} bytes; at most {MAX_BENCHMARK_BYTES} are searched at once.")
-    ordered = items.toArrow().group_by(items.columns).aggregate([]).sort_by([(name, "ascending") for name in items.columns])
+    ordered = items.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
     return BenchmarkIndex(ordered, fit_latent_space(documents, items), rules)
 
 
@@ -135,7 +140,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     evidence the first counts. Case and punctuation play no part. Texts and items without words, null included,
     match nothing. A repeated document is reported each time and a repeated item once. Other columns are ignored.
     """
-    return documents.select("doc_id", _leaks(documents, benchmark, rules).alias("leaks")).select("doc_id", F.inline("leaks"))
+    searched = documents.select("doc_id", _leaks(documents, benchmark, rules).alias("leaks"))
+    return searched.select("doc_id", F.inline("leaks"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -158,13 +164,17 @@ def lcs_length(first: np.ndarray, second: np.ndarray) -> int:
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     spark = documents.sparkSession
     index = spark.sparkContext.broadcast(index_benchmark(documents, benchmark, rules))
-    return text_function(spark, lambda texts: index.value.leaks(texts), f"array<struct<{_LEAK}>>")(F.col("text"))
+    return text_function(spark, lambda texts: index.value.leaks(texts), from_arrow_type(_LEAKS))(F.col("text"))
 
 
 def _closing_words(item_words: int) -> int:
     return min(max(item_words // 8, 3), 5)
 
 
+def _runs(words: np.ndarray, length: int) -> set[bytes]:
+    return {words[start : start + length].tobytes() for start in range(len(words) - length + 1)}
+
+
 def _contains(words: np.ndarray, phrase: np.ndarray) -> bool:
     starts = np.flatnonzero(words == phrase[0])
     return any(np.array_equal(words[start : start + len(phrase)], phrase) for start in starts)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from paysift.functions.numbers import uniform_draw
 from paysift.session import changed_settings
@@ -33,14 +34,16 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("paysift"), "paysift"):
             archive.writestr(name, source)
-    target = Location(spark, new_folder(spark, "library")) / "paysift-library.zip"
+    target = Location(spark, new_folder(spark, "library") + ".zip")
     target.write_bytes(content.getvalue())
     file_system, path = target.resolve()
     spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
     _supplied_contexts.add(spark.sparkContext)
 
 
-def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: DataType | str
+) -> Callable[..., Column]:
     """A column function that gives `compute` about a megabyte of whole texts at a time, with nulls as empty texts."""
     ship_library(spark)
 
