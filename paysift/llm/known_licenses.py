@@ -131,5 +131,6 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         for notice in product(_SUBJECTS, _VERBS, _ARTICLES, names, _ENDINGS):
             yield identifier, category, " ".join(filter(None, notice))
         if text := FULL_TEXTS.get(identifier):
-            for title in ("", f"{names[0]} License", f"The {names[0]} License", f"The {names[0]} License ({identifier})"):
+            name = f"{names[0]} License"
+            for title in ("", name, f"The {name}", f"The {name} ({identifier})"):
                 yield identifier, category, f"{title}\n\n{text}"

@@ -70,7 +70,7 @@ def fit_mixture(
     return Mixture(cells.append_column("probability", pa.array(probabilities)), deviation)
 
 
-def draw_mixture(documents: DataFrame, mixture: Mixture, seed: int = 42) -> DataFrame:
+def draw_mixture(documents: DataFrame, mixture: Mixture, seed: int = 3) -> DataFrame:
     """Add each row's `probability` and `sampled`, the outcome of a draw that depends on `doc_id` and the seed alone.
 
     Every row comes back, and repeated rows share their outcome. A cell that the fit has not seen has probability

@@ -54,8 +54,8 @@ def judge_quality(
     judged = with_distance(sizes.attach_to(measured, "doc_id").select("*", pool), fits, len(FEATURES), "doc_id")
     squared = F.when(F.col("points") >= min_pool_size, F.col("squared_distance"))
     is_outlier = F.coalesce(squared > chi_square_quantile(1 - false_alarm_rate, len(FEATURES)), F.lit(False))
-    kept = ~F.col("base_failed") & ~is_outlier
-    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), F.round(F.sqrt(squared), 4).alias("distance"))
+    kept = (~F.col("base_failed") & ~is_outlier).alias("kept")
+    return judged.select("doc_id", *COUNTS, "base_failed", kept, F.round(F.sqrt(squared), 4).alias("distance"))
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:

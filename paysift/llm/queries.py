@@ -15,11 +15,12 @@ from paysift.llm.mixing import draw_mixture, fit_mixture
 from paysift.llm.quality import judge_quality
 from paysift.llm.simhash import near_duplicate_groups
 from paysift.llm.token_counts import count_tokens
-from paysift.sources.scratch import materialize
+from paysift.sources.scratch import materialize, without_leftovers
 
 CONTEXT_TOKENS = 512
 
 
+@without_leftovers
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good and not toxic, by cross-entropy difference."""
     target_ids = read_labels(spark, data_dir).filter("quality = 1 AND toxic = 0")
@@ -60,6 +61,7 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@without_leftovers
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the outlier test keep it."""
     return judge_quality(read_documents(spark, data_dir))
@@ -72,6 +74,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+@without_leftovers
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
@@ -79,8 +82,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document is or states."""
-    return scan_licenses(read_documents(spark, data_dir), known_licenses(spark))
+    """The licences that each document is or states, as an SPDX expression; empty if there is none."""
+    findings = scan_licenses(read_documents(spark, data_dir), known_licenses(spark))
+    return findings.withColumn("licenses", F.array_join("licenses", " AND "))
 
 
 def _is_held_out() -> Column:
