@@ -47,7 +47,7 @@ def test_the_model_judges_unseen_urls_where_no_rule_does(spark, capsys):
     model = train_url_model(table(spark, examples, LABELLED), max_rows=800)
     unseen = table(spark, [*map(labelled_url, range(2_000, 3_000)), ("http://casino.example.net/en/", False)], LABELLED)
     judged = judge_urls(unseen.repartition(2), RULES, model)
-    counts = {(row.blocked, row.verdict): row["count"] for row in judged.groupBy("blocked", "verdict").count().collect()}
+    counts = {row[:2]: row["count"] for row in judged.groupBy("blocked", "verdict").count().collect()}
     assert counts[True, BLOCK] >= 0.97 * 125 and counts[False, ALLOW] >= 0.99 * 876
     assert judged.filter("rule IS NOT NULL").first().verdict == ALLOW
 
