@@ -28,6 +28,8 @@ MAX_CYCLE_LENGTH = 10
 # Where a walk stands, and whether it has taken an edge that the search is asked to go through.
 _PLACE = ("backward", "root", "head", "is_through")
 _ONE_STEP_IN = ("backward", "root", "tip AS head", "was_through AS is_through")
+# No account has this rank.
+_SEVERAL = -1
 
 
 def find_cycles(
@@ -45,8 +47,7 @@ def find_cycles(
     direction, and must hold for every stretch of a wanted cycle.
     """
     levels = _arcs(edges, max_length, F.lit(0) if mark is None else mark, F.lit(True) if through is None else through)
-    middles = _middles(levels, max_length)
-    halves = materialize(_half_paths(levels, middles, admits))
+    halves = materialize(_half_paths(levels, _middles(levels, max_length), admits))
 
     # A cycle is cut in one place only: its outward half is as long as its homeward half, or one step longer.
     outward = halves.filter("NOT backward").drop("backward")
@@ -88,7 +89,7 @@ def edges_on_cycles(edges: DataFrame, max_length: int = MAX_CYCLE_LENGTH) -> Dat
 def _arcs(edges: DataFrame, max_length: int, mark: Column, through: Column) -> list[DataFrame]:
     """For each depth up to half the length, the steps from `tip` to `head` that the walks below each root take.
 
-    `via<n>` is the account that all walks merged in an arc visit at depth n, and null where they differ.
+    `via<n>` is the account that all walks merged in an arc visit at depth n, or _SEVERAL where they differ.
     No step returns to such an account.
     """
     if max_length < 2:
@@ -104,11 +105,10 @@ def _arcs(edges: DataFrame, max_length: int, mark: Column, through: Column) -> l
     levels = [steps.rows.filter("head < tip").selectExpr("*", "tip AS root", "false AS was_through")]
     with pinned_join(steps, "backward", "tip") as with_steps:
         for depth in range(1, math.ceil(max_length / 2)):
-            places = levels[-1].groupBy(*_PLACE).agg(F.count("*").alias("walks"), *_shared_vias(depth))
-            tips = places.drop("walks").withColumnsRenamed({"head": "tip", "is_through": "was_through"})
+            tips = _merged(levels[-1], depth).withColumnsRenamed({"head": "tip", "is_through": "was_through"})
             level = ScratchTable(
                 with_steps(tips)
-                .filter(" AND ".join(["head < root", *(f"NOT head <=> {via}" for via in _vias(depth))]))
+                .filter(" AND ".join(["head < root", *(f"head != {via}" for via in _vias(depth))]))
                 .withColumns({"is_through": F.expr("is_through OR was_through"), f"via{depth}": F.col("tip")})
             )
             if not level.count:
@@ -121,26 +121,28 @@ def _vias(depth: int) -> list[str]:
     return [f"via{earlier}" for earlier in range(1, depth)]
 
 
-def _shared_vias(depth: int) -> list[Column]:
-    return [F.expr(f"if(min({via}) = max({via}), min({via}), NULL) AS {via}") for via in _vias(depth)]
+def _merged(arcs: DataFrame, depth: int, *keys: str) -> DataFrame:
+    """One row per place that arcs of up to this depth lead to, with the accounts that all of their walks visit."""
+    shared = [F.expr(f"if(min({via}) = max({via}), min({via}), {_SEVERAL}) AS {via}") for via in _vias(depth)]
+    return arcs.groupBy(*_PLACE, *keys).agg(*shared) if shared else arcs.select(*_PLACE, *keys)
 
 
 def _middles(levels: list[DataFrame], max_length: int) -> DataFrame:
     """The places, with their `depth`, at which a walk meets one from the opposite direction that completes it."""
     arcs = union_all(*(level.withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels, start=1)))
-    vias = F.array_compact(F.array(*_vias(len(levels))).cast("array<bigint>")).alias("vias")
-    completes = f"""
-        other.backward != own.backward AND (other.is_through OR own.is_through)
-        AND if(own.backward, other.depth - own.depth, own.depth - other.depth) IN (0, 1)
-        AND own.depth + other.depth <= {max_length} AND NOT arrays_overlap(own.vias, other.vias)"""
-    return materialize(
-        arcs.groupBy(*_PLACE, "depth")
-        .agg(F.count("*"), *_shared_vias(len(levels)))
-        .groupBy("root", "head")
-        .agg(F.collect_list(F.struct("backward", "is_through", "depth", vias)).alias("walks"))
-        .selectExpr("root", "head", f"inline(filter(walks, own -> exists(walks, other -> {completes})))")
-        .drop("vias")
+    vias = _vias(len(levels))
+    outward, homeward = (
+        _merged(arcs.filter(direction), len(levels), "depth").select("root", "head", F.struct("*").alias(name))
+        for name, direction in (("out", "NOT backward"), ("home", "backward"))
     )
+    conditions = [
+        "(out.is_through OR home.is_through)",
+        f"out.depth - home.depth IN (0, 1) AND out.depth + home.depth <= {max_length}",
+        *(f"(out.{one} = home.{other} AND out.{one} != {_SEVERAL}) IS NOT TRUE" for one in vias for other in vias),
+    ]
+    both = expand(*({name: F.col(side)[name] for name in (*_PLACE, "depth")} for side in ("out", "home")))
+    meetings = outward.join(homeward, ["root", "head"]).filter(" AND ".join(conditions))
+    return materialize(meetings.select(both).distinct())
 
 
 def _half_paths(levels: list[DataFrame], middles: DataFrame, admits: Callable[[Column], Column]) -> DataFrame:

@@ -9,6 +9,9 @@ from tests.brute_force import edges_of, random_graph, ring
 from tests.support import assert_rows, edges_table
 
 GRAPH = random_graph(1, 40, 85) | random_graph(2, 6, 30, "dense") | ring(9, "a") | ring(10, "b") | ring(11, "c")
+# In small tangles, walks part and join again in every way.
+for seed in range(25):
+    GRAPH |= random_graph(seed, 11, 26, f"tangle{seed}.")
 
 
 @pytest.mark.parametrize("max_length", [2, 5, 10])
