@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.clock import ONE_DAY, block_start, span_micros
-from paysift.operators.distributed.joins import grid_join
+from paysift.operators.distributed.joins import grid_join, salted_join
 from paysift.sources.scratch import materialize
 
 POINT = ("is_receipt", "account", "currency", "at", "amount")
@@ -67,15 +67,18 @@ def matchable_points(ends: DataFrame, rule: RelayRule) -> DataFrame:
     band = F.floor(F.log(amount) / (-1.001 * math.log(rule.min_share)))
     # A shifted receipt stands at its deadline in the next block, and a shifted payment in the next higher band.
     is_shifted = F.col("is_shifted")
-    points = (
-        ends.select(*POINT)
+    in_cells = (
+        ends.select(*POINT, "tx_id")
         .dropna()
-        .distinct()
         .withColumn("is_shifted", F.explode(F.lit([False, True])))
         .withColumn("moment", F.col("at") + F.when(is_receipt & is_shifted, gap).otherwise(0))
         .withColumn("block", block_start(F.col("moment"), rule.max_gap))
         .withColumn("band", band + (~is_receipt & is_shifted).cast("int"))
     )
+    # Most cells hold only receipts or only payments, and need not be sorted.
+    kinds = in_cells.groupBy(*_CELL).agg((F.bool_or(is_receipt) > F.bool_and(is_receipt)).alias("has_both"))
+    mixed_cells = materialize(kinds.filter("has_both").select(*_CELL))
+    points = salted_join(in_cells, mixed_cells, _CELL, "left_semi").drop("tx_id").distinct()
 
     def has_partner(is_later: bool) -> Column:
         order = [(F.desc if is_later else F.asc)(name) for name in ("moment", "is_receipt")]
