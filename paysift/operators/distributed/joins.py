@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import size_setting
+from paysift.session import estimated_bytes, size_setting
 from paysift.sources.scratch import ScratchTable, materialize, task_count
 
 # A key with fewer rows than this never needs special treatment.
@@ -93,9 +93,7 @@ def pinned_join(table: ScratchTable, *keys: str) -> Iterator[Callable[[DataFrame
 
 
 def _is_broadcastable(rows: DataFrame) -> bool:
-    """Spark's own size estimate, for a stored table the size of its files, is within the session's threshold."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame, how: str) -> DataFrame:
