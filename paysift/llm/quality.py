@@ -16,13 +16,14 @@ MAX_REPEAT_PERCENT = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Each statistic, transformed to be roughly normal, with the smallest spread that a fit may give it.
+# The shares of repeats are damped, since one repeated line says little about a short text.
 FEATURES = {
     "ln(n_words)": 0.7,
     "ln(word_chars / n_words)": 0.05,
     "sqrt(least(n_symbols / n_words, 4))": 0.08,
     "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.12,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.12,
+    "sqrt(n_repeat_words / (n_words + 50))": 0.12,
 }
 
 
@@ -35,8 +36,8 @@ def judge_quality(
     against the MCD fit of their `lang` and `source`, and rejected beyond the distance that normal data exceed at
     `false_alarm_rate`. Texts with equal statistics count once in a fit, so copies cannot become the norm.
 
-    A null language or source is a group like any other. Sources with fewer than `min_pool_size` different texts
-    share one fit per language; where even that pool is smaller, the distance is null and the base rules decide.
+    A null language or source is a group like any other. A source with fewer than `min_pool_size` different texts
+    takes the fit of its whole language; where even that has fewer, the distance is null and the base rules decide.
     A null text has no words. Repeated rows come back repeated, and other columns are ignored.
     """
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
@@ -48,7 +49,8 @@ def judge_quality(
     points = materialize(measured.filter(~F.col("base_failed")).select(*keys, *coordinates).distinct())
     sizes = Lookup.store(points.groupBy("origin").agg(F.count("*").alias("texts")), "origin", "texts")
     pool = F.when(F.col("texts") >= min_pool_size, F.col("origin")).otherwise(F.col("language")).alias("pool")
-    pooled = materialize(sizes.attach_to(points, spread_by="x1").select(pool, *coordinates).distinct())
+    both_pools = F.explode(F.array(pool, "language")).alias("pool")
+    pooled = materialize(sizes.attach_to(points, spread_by="x1").select(both_pools, *coordinates).distinct())
     fits = fit_mcd(pooled, list(FEATURES.values()), support)
 
     judged = with_distance(sizes.attach_to(measured, "doc_id").select("*", pool), fits, len(FEATURES), "doc_id")
