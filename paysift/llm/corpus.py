@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.session import estimated_bytes, size_setting
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -26,3 +28,10 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw web pages."""
     return spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a stored table out to all cores if it is too small to give each a split; a larger one stays as it is."""
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * size_setting(spark, "spark.sql.files.openCostInBytes")
+    return rows.repartition(cores) if is_small else rows

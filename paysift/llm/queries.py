@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.numbers import or_zero
 from paysift.llm import recipes
-from paysift.llm.corpus import read_benchmark, read_documents, read_labels
+from paysift.llm.corpus import on_all_cores, read_benchmark, read_documents, read_labels
 from paysift.llm.decontamination import find_leaks
 from paysift.llm.known_licenses import known_licenses
 from paysift.llm.language_id import identify_languages, learn_languages
@@ -29,7 +29,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context."""
-    return count_tokens(read_documents(spark, data_dir)).select(
+    return count_tokens(on_all_cores(read_documents(spark, data_dir))).select(
         "doc_id",
         or_zero(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",
@@ -64,7 +64,7 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 @without_leftovers
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the outlier test keep it."""
-    return judge_quality(read_documents(spark, data_dir))
+    return judge_quality(on_all_cores(read_documents(spark, data_dir)))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +77,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @without_leftovers
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(on_all_cores(read_documents(spark, data_dir)))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is or states, as an SPDX expression; empty if there is none."""
-    findings = scan_licenses(read_documents(spark, data_dir), known_licenses(spark))
+    findings = scan_licenses(on_all_cores(read_documents(spark, data_dir)), known_licenses(spark))
     return findings.withColumn("licenses", F.array_join("licenses", " AND "))
 
 
