@@ -12,7 +12,7 @@ earlier layout readable. Only figures per shard and per file leave the executors
 import json
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from paysift.functions.numbers import or_zero, uniform_draw
 from paysift.functions.rows import union_all
+from paysift.llm.arrays import bounds_of
 from paysift.llm.min_cost_flow import cheapest_transport
 from paysift.llm.tasks import releasing_shuffles
 from paysift.session import size_setting
@@ -87,7 +88,7 @@ class ShardedCorpus:
         return {file.shard: file for file in sorted(self.files, key=lambda file: file.end_slot)}
 
 
-def write_shards(documents: DataFrame, shard: Column, path: str, seed: int = 42) -> ShardedCorpus:
+def write_shards(documents: DataFrame, shard: Column, path: str, seed: int = 5) -> ShardedCorpus:
     """Store documents in the shards that a column names, from 0 to below MAX_SHARDS; null means shard 0.
 
     Within a shard, rows follow a hash of `doc_id` and the seed, then their text. A large shard is cut into files
@@ -95,21 +96,23 @@ def write_shards(documents: DataFrame, shard: Column, path: str, seed: int = 42)
     for a null, plus 16. Repeated rows each get a slot, and columns named like those of PLACEMENT are replaced.
     """
     spark = documents.sparkSession
-    kept = F.struct(*documents.drop(*PLACEMENT))
-    size = or_zero(F.octet_length("text")).cast("bigint") + ROW_OVERHEAD_BYTES
-    draw = uniform_draw(F.col("doc_id"), seed)
-    rows = documents.select(kept.alias("row"), size.alias("size"), or_zero(shard).cast("int").alias("shard"), draw.alias("draw"))
-
+    rows = documents.select(
+        F.struct(*documents.drop(*PLACEMENT)).alias("row"),
+        (or_zero(F.octet_length("text")).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
+        or_zero(shard).cast("int").alias("shard"),
+        uniform_draw(F.col("doc_id"), seed).alias("draw"),
+    )
     with releasing_shuffles(spark):
         sizes = ScratchTable(rows.drop("row"), lowest=F.min("shard"), highest=F.max("shard"))
         if sizes.count and not 0 <= sizes.measures["lowest"] <= sizes.measures["highest"] < MAX_SHARDS:
             raise ValueError(f"Shards must be numbered from 0 to below {MAX_SHARDS}.")
-        part = _part_number(sizes.rows, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
-        in_part = Window.partitionBy("shard", "part").orderBy("draw", "row.doc_id", "row.text")
+        part, part_count = _parts(sizes.rows, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+        in_part = Window.partitionBy("part").orderBy("draw", "row.doc_id", "row.text")
         so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         placed = (
             rows.withColumn("part", part)
-            .join(F.broadcast(_part_starts(sizes.rows.withColumn("part", part))), ["shard", "part"])
+            .repartitionById(part_count, "part")
+            .join(F.broadcast(_part_starts(sizes.rows.withColumn("part", part))), "part")
             .select(
                 "row.*",
                 "size",
@@ -187,20 +190,26 @@ def reshard(
     return _commit(untouched, with_blocks(moves, "left").select(moved.alias("row")).select("row.*"))
 
 
-def _part_number(sizes: DataFrame, part_bytes: int) -> Column:
-    """Cuts each shard's range of draws into as many equal parts as its bytes need."""
-    parts = {shard: math.ceil(total / part_bytes) for shard, total in sizes.groupBy("shard").sum("size").collect()}
-    if sum(parts.values()) > MAX_FILES:
+def _parts(sizes: DataFrame, part_bytes: int) -> tuple[Column, int]:
+    """Cut each shard's range of draws into as many equal parts as its bytes need: a row's part, and their number."""
+    totals = dict(sizes.groupBy("shard").sum("size").collect())
+    counts = [math.ceil(totals.get(shard, 0) / part_bytes) for shard in range(max(totals, default=0) + 1)]
+    if sum(counts) > MAX_FILES:
         raise ValueError(f"The corpus would take over {MAX_FILES} files; raise spark.sql.files.maxPartitionBytes.")
-    counts = ", ".join(str(parts.get(shard, 1)) for shard in range(max(parts, default=0) + 1))
-    return F.expr(f"floor(draw * array({counts})[shard])")
+    part = _by_shard(bounds_of(counts)) + F.floor(F.col("draw") * _by_shard(counts))
+    return part.cast("int"), max(sum(counts), 1)
+
+
+def _by_shard(values: Iterable[int]) -> Column:
+    literals = ", ".join(f"{value}L" for value in values)
+    return F.expr(f"array({literals})[shard]")
 
 
 def _part_starts(sizes: DataFrame) -> DataFrame:
     parts = sizes.groupBy("shard", "part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first_slot, first_byte = (or_zero(F.sum(name).over(earlier)) for name in ("rows", "bytes"))
-    return parts.select("shard", "part", first_slot.alias("first_slot"), first_byte.alias("first_byte"))
+    return parts.select("part", first_slot.alias("first_slot"), first_byte.alias("first_byte"))
 
 
 def _apportion(total: int, weights: np.ndarray) -> np.ndarray:
@@ -211,7 +220,7 @@ def _apportion(total: int, weights: np.ndarray) -> np.ndarray:
 
 def _whole_row_heads(corpus: ShardedCorpus, heads: np.ndarray, held: np.ndarray) -> np.ndarray:
     """Move each cut to an end of the row that it falls in, in such a way that the errors cancel out."""
-    cut = F.expr(f"array({', '.join(f'{head}L' for head in heads[: max(corpus.ends(), default=0) + 1])})[shard]")
+    cut = _by_shard(heads[: max(corpus.ends(), default=0) + 1])
     rows = corpus.read([file for file in corpus.files if heads[file.shard] < min(held[file.shard], file.end_offset)])
     split_rows = rows.filter((F.col("byte_offset") < cut) & (cut < F.col("byte_offset") + F.col("size")))
     rounded, error = heads.copy(), 0
