@@ -11,7 +11,7 @@ ranges of a 32-bit key; the bigrams of each document travel to them in compresse
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -37,7 +37,9 @@ _BLOCK_BYTES = 2**21
 _WORDS_PER_TALLY = 2**22
 _MIN_SHARD_BITS = 4
 _BIGRAMS_PER_SHARD = 2**21
-_TOKENS_PER_TASK = 2**26
+_TOKENS_PER_TASK = 2**24
+# A compressed matrix whose first row has `size` keys with the same first bits, from the block of row `origin`.
+_PACKED = "prefix int, origin bigint, size bigint, payload binary"
 
 
 class _Unigrams(NamedTuple):
@@ -102,8 +104,14 @@ def _vocabulary(documents: DataFrame, size: int) -> KeyTable:
             yield pa.record_batch(list(np.unique(held, return_counts=True)), ["word", "uses"])
 
     counts = map_batches(documents.select("text"), tally, "word bigint, uses bigint")
-    recurring = counts.groupBy("word").agg(F.sum("uses").alias("uses")).filter("uses >= 2")
-    words = np.array([row.word for row in recurring.orderBy(F.desc("uses"), "word").take(size)], np.int64)
+    recurring = ScratchTable(counts.groupBy("word").agg(F.sum("uses").alias("uses")).filter("uses >= 2"))
+    # n tokens allow at most sqrt(2n) different counts. They tell where the cut lies, so that no rarer word is sent.
+    histogram = sorted(recurring.rows.groupBy("uses").count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    cut = next((uses for (uses, _), total in zip(histogram, totals) if total >= size), 0)
+    frequent = recurring.rows.filter(F.col("uses") >= cut).orderBy(F.desc("uses"), "word")
+    words = np.array([row.word for row in frequent.take(size)], np.int64)
+    recurring.discard()
     return KeyTable.of(words, BOUNDARY + 1 + np.arange(len(words)))
 
 
@@ -162,7 +170,8 @@ def _count_tokens(encoded: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts[1])
         yield pa.record_batch([seen, *counts[:, seen]], ["token", "target", "background"])
 
-    tallies = map_batches(encoded.select("tokens", "in_target"), tally, "token bigint, target double, background double")
+    schema = "token bigint, target double, background double"
+    tallies = map_batches(encoded.select("tokens", "in_target"), tally, schema)
     tokens, *sums = (column.to_numpy() for column in tallies.groupBy("token").sum("target", "background").toArrow())
     counts = np.zeros((2, tokens.max(initial=BOUNDARY) + 1))
     counts[:, tokens] = sums
@@ -189,12 +198,11 @@ def _count_bigrams(encoded: DataFrame, token_count: int) -> DataFrame:
                     room = max(held[0].shape[1], _BIGRAMS_PER_SHARD // 4)
             yield from _packed_by_prefix(_merged(held), _RANGE_BITS, origin=0)
 
-    schema = "prefix int, origin bigint, size bigint, payload binary"
-    counts = map_batches(encoded.select("row", "tokens", "in_target"), tally, schema)
+    counts = map_batches(encoded.drop("doc_id"), tally, _PACKED)
     # Where a range gets more than a task's worth of blocks, they are merged in lanes first.
     for lanes in sorted({_lanes(token_count, _RANGE_BITS), 1}, reverse=True):
         dealt = counts.repartition("prefix", F.pmod(F.xxhash64("origin"), F.lit(lanes)))
-        counts = map_batches(dealt.sortWithinPartitions("prefix").select("prefix", "payload"), merge, schema)
+        counts = map_batches(dealt.sortWithinPartitions("prefix").select("prefix", "payload"), merge, _PACKED)
     return counts.selectExpr("prefix AS key_range", "size", "payload")
 
 
@@ -261,9 +269,11 @@ def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast,
         for block in slices(batches, "tokens"):
             tokens, rows = _tokens(block)
             keys = _bigram_keys(tokens)
+            # One sort of these bits puts the bigrams in the order of shard, row and key.
             asked, own = np.unique((keys >> (32 - bits)) << 53 | rows << 32 | keys, return_counts=True)
             rows = asked >> 32 & (2**21 - 1)
-            columns = [asked & (2**32 - 1), own << 1 | block["in_target"].to_numpy()[rows], block["row"].to_numpy()[rows]]
+            marked = own << 1 | block["in_target"].to_numpy()[rows]
+            columns = [asked & (2**32 - 1), marked, block["row"].to_numpy()[rows]]
             yield from _packed_by_prefix(np.array(columns), bits, block["row"][0].as_py())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,8 +291,9 @@ def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast,
                 sums = np.add.reduceat(losses, starts, axis=1)
                 yield pa.record_batch([rows[starts], *sums], ["row", "target_bits", "background_bits"])
 
-    questions = map_batches(encoded.drop("doc_id"), ask, "prefix int, origin bigint, size bigint, payload binary")
-    questions = questions.selectExpr("prefix", f"pmod(xxhash64(origin), {lanes}) AS lane", "true AS is_question", "payload")
+    questions = map_batches(encoded.drop("doc_id"), ask, _PACKED).selectExpr(
+        "prefix", f"pmod(xxhash64(origin), {lanes}) AS lane", "true AS is_question", "payload"
+    )
     counts = bigrams.rows.selectExpr(
         f"shiftright(key_range, {_RANGE_BITS - bits}) AS prefix",
         f"explode(sequence(0L, {lanes - 1})) AS lane",
