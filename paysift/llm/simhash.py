@@ -4,7 +4,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -13,7 +13,7 @@ from paysift.llm.tasks import text_function
 from paysift.llm.words import as_bytes
 from paysift.operators.distributed.lookups import Lookup
 from paysift.operators.graph.components import connected_groups
-from paysift.sources.scratch import materialize
+from paysift.sources.scratch import ScratchTable, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -42,15 +42,7 @@ def near_duplicate_groups(
 
 def group_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Add `component_id` to stored rows of `doc_id` and `fingerprint`."""
-    first_and_count = (F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(*first_and_count))
-    links = materialize(spanning_links(distinct, max_distance, bucket_size))
-    linked = connected_groups(links).selectExpr("account AS fingerprint", "group")
-    members = materialize(
-        distinct.join(linked, "fingerprint", "left")
-        .filter("group IS NOT NULL OR copies > 1")
-        .withColumn("group", F.coalesce("group", "fingerprint"))
-    )
+    members = _grouped_fingerprints(prints, max_distance, bucket_size)
     groups = members.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
     named = Lookup.store(groups, "group", "size").attach_to(members, spread_by="fingerprint")
     components = Lookup.store(named.select("fingerprint", "copies", "component_id"), "fingerprint", "copies")
@@ -62,16 +54,25 @@ def group_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int =
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the smallest `doc_id` of each group of `near_duplicate_groups`, with all its columns.
+    """One row of each group of `near_duplicate_groups`, with all its columns: that with the smallest `doc_id`.
 
-    Rows that share an id, null included, are deliveries of one document, and one of them stays.
+    A null id comes last, and a hash of the text decides between equal ids. Only texts make a group, so different
+    texts stay even if they share an id or have none. Of repeated rows one stays.
+
+    The texts are not shuffled if no row is repeated and the stored list of rows to drop is small enough for Spark
+    to broadcast. Otherwise they are shuffled once.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leaders = groups.filter("doc_id <=> component_id").select(_id_key().alias("id"))
-    rows = documents.select(_id_key().alias("id"), F.struct("*").alias("row"))
-    # The window reuses the join's partitioning, so the texts are shuffled once.
-    turn = F.expr("row_number() OVER (PARTITION BY id ORDER BY row.text)")
-    return rows.join(leaders, "id", "left_semi").withColumn("turn", turn).filter("turn = 1").select("row.*")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    fingerprint = simhash(documents.sparkSession, F.col("text"), shingle_words).alias("fingerprint")
+    counted = documents.select(key, fingerprint).groupBy("key", "fingerprint").count()
+    versions = ScratchTable(counted, repeated=F.count_if(F.col("count") > 1))
+
+    rows = documents.select(key, F.struct("*").alias("row"))
+    if versions.measures["repeated"]:
+        # Spark applies the limit in each map task too, so a row that is repeated very often is no hot key.
+        repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+        rows = rows.withColumn("turn", F.row_number().over(repeats)).filter("turn = 1")
+    return rows.join(_followers(versions.rows, max_distance), "key", "left_anti").select("row.*")
 
 
 def simhash(spark: SparkSession, text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -86,8 +87,26 @@ def simhash(spark: SparkSession, text: Column, shingle_words: int = SHINGLE_WORD
     return text_function(spark, fingerprints, "bigint")(text)
 
 
-def _id_key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+def _grouped_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """The fingerprints in groups of several rows, stored, with their `first_id`, `copies` and a name of the `group`."""
+    first_and_count = (F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = materialize(prints.groupBy("fingerprint").agg(*first_and_count))
+    links = materialize(spanning_links(distinct, max_distance, bucket_size))
+    linked = connected_groups(links).selectExpr("account AS fingerprint", "group")
+    return materialize(
+        distinct.join(linked, "fingerprint", "left")
+        .filter("group IS NOT NULL OR copies > 1")
+        .withColumn("group", F.coalesce("group", "fingerprint"))
+    )
+
+
+def _followers(versions: DataFrame, max_distance: int) -> DataFrame:
+    """Of distinct keys with their fingerprints, those that are not the first of their group, stored."""
+    prints = versions.select("key", "key.doc_id", "fingerprint")
+    groups = Lookup.measure(_grouped_fingerprints(prints, max_distance, BUCKET_SIZE), "fingerprint", "copies")
+    members = groups.attach_to(prints, spread_by="key").filter("group IS NOT NULL")
+    leaders = members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "key"))["key"].alias("key"))
+    return materialize(members.select("key").join(leaders, "key", "left_anti"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

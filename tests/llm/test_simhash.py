@@ -12,6 +12,7 @@ from paysift.llm import queries
 from paysift.llm.corpus import read_documents
 from paysift.llm.pigeonring import spanning_links
 from paysift.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from paysift.sources.scratch import materialize
 from tests.llm.texts import document, documents_table, odd_documents, prose
 from tests.support import assert_rows, table
 
@@ -80,6 +81,21 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(found, [(*row, "extra", "extra", "extra") for row in kept])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"], ids=["broadcast", "shuffled"])
+def test_different_texts_stay_whatever_their_ids(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    kept = [document(doc_id, prose(seed, 80)) for seed, doc_id in enumerate([None, None, None, 1, 1, 2])]
+    copies = [kept[0], document(None, kept[5][1]), document(2, kept[3][1]), document(1, kept[4][1], source="wiki")]
+    assert_rows(drop_near_duplicates(documents_table(spark, [*copies, *kept])), kept)
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_rows(spark):
+    rows = [document(number, prose(number % 20, 80)) for number in range(30)]
+    kept = drop_near_duplicates(materialize(documents_table(spark, rows)))
+    assert_rows(kept, rows[:20])
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_query_equals_brute_force(spark, larger_sample_dir):
     ids, texts = zip(*read_documents(spark, larger_sample_dir).select("doc_id", "text").collect())
     prints = list(map(fingerprint, texts))
@@ -89,3 +105,4 @@ def test_the_query_equals_brute_force(spark, larger_sample_dir):
 
 def test_an_empty_table_has_no_groups(spark):
     assert_rows(near_duplicate_groups(documents_table(spark, [])), [])
+    assert_rows(drop_near_duplicates(documents_table(spark, [])), [])
