@@ -1,9 +1,11 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Every passage of every document is embedded and held against the benchmark's passages by cosine, block by block.
-Each candidate is then checked word by word. The benchmark is broadcast, so no text is shuffled.
+Each candidate is then checked word by word. The benchmark is broadcast, so no text is shuffled. It is cut into parts
+of a bounded size for that, and each part takes one pass over the documents.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from paysift.functions.numbers import or_zero
+from paysift.functions.rows import union_all
 from paysift.llm.latent_space import HALF_WORDS, LatentSpace, fit_latent_space
 from paysift.llm.tasks import text_function
 from paysift.llm.words import Words, split_words
+from paysift.sources.scratch import ScratchTable
 
-MAX_BENCHMARK_BYTES = 16 * 2**20
+PART_BYTES = 16 * 2**20
 
+_ITEM_OVERHEAD_BYTES = 64
 _QUERIES_AT_ONCE = 4096
 _LEAKS = pa.list_(
     pa.struct(
@@ -118,35 +123,46 @@ class BenchmarkIndex:
         return _Leak(self._ids[item], round(cosine, 3), common, share, answer_found)
 
 
-def index_benchmark(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> BenchmarkIndex:
+def index_benchmark(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), part_bytes: int = PART_BYTES
+) -> Iterator[BenchmarkIndex]:
     """Fit the latent space on the documents and embed the benchmark's `item_id`, `text` and optional `answer`.
 
-    An item without an answer is taken as a completion task, whose answer is its closing words. The index is
-    broadcast, so a benchmark over MAX_BENCHMARK_BYTES is an error; search such a suite in parts.
+    An item without an answer is taken as a completion task, whose answer is its closing words. Each index holds at
+    most `part_bytes` of items besides its longest one. All share one space, so that size changes no result.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer.cast("string").alias("answer"))
-    size = items.select(or_zero(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 64))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes; at most {MAX_BENCHMARK_BYTES} are searched at once.")
-    ordered = items.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
-    return BenchmarkIndex(ordered, fit_latent_space(documents, items), rules)
+    space, order = fit_latent_space(documents, items), [(name, "ascending") for name in items.columns]
+    for part in _parts(items.distinct(), part_bytes):
+        yield BenchmarkIndex(part.toArrow().sort_by(order), space, rules)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), part_bytes: int = PART_BYTES
+) -> DataFrame:
     """One row per document and item that it leaks: `doc_id`, `item_id` and the evidence.
 
     That is the candidate's `cosine`, `lcs_words`, their `lcs_share` of the item, and `answer_found`; of equal
     evidence the first counts. Case and punctuation play no part. Texts and items without words, null included,
     match nothing. A repeated document is reported each time and a repeated item once. Other columns are ignored.
     """
-    searched = documents.select("doc_id", _leaks(documents, benchmark, rules).alias("leaks"))
+    searches = (_leaks(documents, index) for index in index_benchmark(documents, benchmark, rules, part_bytes))
+    searched = union_all(*(documents.select("doc_id", leaks.alias("leaks")) for leaks in searches))
     return searched.select("doc_id", F.inline("leaks"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds nothing."""
-    return documents.filter(F.size(_leaks(documents, benchmark, rules)) == 0)
+    indexes = index_benchmark(documents, benchmark, rules, part_bytes)
+    clean, stored = documents.filter(F.size(_leaks(documents, next(indexes))) == 0), None
+    for index in indexes:
+        # Without a stored table in between, every task would hold all parts at once.
+        stored = stored.replace(clean) if stored else ScratchTable(clean)
+        clean = stored.rows.filter(F.size(_leaks(documents, index)) == 0)
+    return clean
 
 
 def lcs_length(first: np.ndarray, second: np.ndarray) -> int:
@@ -161,10 +177,24 @@ def lcs_length(first: np.ndarray, second: np.ndarray) -> int:
     return len(first) - unmatched.bit_count()
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
+def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """Deal distinct items by hash into more and more parts, at least one, until each is measured to be small enough."""
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive.")
+    size, count = F.octet_length(F.concat_ws(" ", "text", "answer")) + _ITEM_OVERHEAD_BYTES, 1
+    while True:
+        part = F.pmod(F.xxhash64(*items.columns), F.lit(count))
+        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("bytes"))
+        largest = sizes.select(or_zero(F.max("bytes"))).first()[0]
+        if largest <= part_bytes:
+            return [items.filter(part == number) for number in range(count)]
+        count = math.ceil(count * largest / part_bytes)
+
+
+def _leaks(documents: DataFrame, index: BenchmarkIndex) -> Column:
     spark = documents.sparkSession
-    index = spark.sparkContext.broadcast(index_benchmark(documents, benchmark, rules))
-    return text_function(spark, lambda texts: index.value.leaks(texts), from_arrow_type(_LEAKS))(F.col("text"))
+    shared = spark.sparkContext.broadcast(index)
+    return text_function(spark, lambda texts: shared.value.leaks(texts), from_arrow_type(_LEAKS))(F.col("text"))
 
 
 def _closing_words(item_words: int) -> int:

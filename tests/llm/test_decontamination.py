@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paysift.llm import decontamination, queries
+from paysift.llm import queries
 from paysift.llm.corpus import read_benchmark, read_documents
-from paysift.llm.decontamination import drop_contaminated, find_leaks, lcs_length
+from paysift.llm.decontamination import drop_contaminated, find_leaks, index_benchmark, lcs_length
 from paysift.llm.latent_space import Passages, fit_latent_space
 from paysift.llm.words import split_words
 from tests.llm.texts import document, documents_table, odd_documents, plain_words, prose
@@ -103,7 +103,14 @@ def test_an_empty_benchmark_drops_nothing(spark):
     assert_rows(drop_contaminated(documents_table(spark, rows), benchmark_table(spark, [])), rows)
 
 
-def test_a_benchmark_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 100)
-    with pytest.raises(ValueError, match="searched at once"):
-        find_leaks(documents_table(spark, []), benchmark_table(spark, ITEMS.items()))
+def test_a_benchmark_too_large_for_one_broadcast_is_searched_in_parts(spark):
+    leaking = [document(number, around(number, item)) for number, item in ITEMS.items()]
+    clean = [document(100 + number, prose(f"clean {number}", 200)) for number in range(100)]
+    documents, benchmark = documents_table(spark, leaking + clean), benchmark_table(spark, ITEMS.items())
+
+    every_item = pa.array([" ".join(ITEMS.values())])
+    parts = [index.leaks(every_item)[0].as_py() for index in index_benchmark(documents, benchmark, part_bytes=5_000)]
+    sizes = [sorted(len(ITEMS[leak["item_id"]].encode()) for leak in part) for part in parts]
+    assert len(parts) > 2 and sum(map(len, parts)) == len(ITEMS) and all(sum(own[:-1]) <= 5_000 for own in sizes)
+    assert_rows(find_leaks(documents, benchmark, part_bytes=5_000).select("doc_id", "item_id"), zip(ITEMS, ITEMS))
+    assert_rows(drop_contaminated(documents, benchmark, part_bytes=5_000), clean)
