@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.functions.numbers import or_zero, uniform_draw
+from paysift.functions.numbers import or_zero
 from paysift.llm.arrays import bucket_of, owners
-from paysift.llm.tasks import text_function
+from paysift.llm.tasks import document_draw, text_function
 from paysift.llm.words import split_words
 from paysift.operators.distributed.joins import join_null_safe
 
@@ -73,13 +73,14 @@ def fit_mixture(
 def draw_mixture(documents: DataFrame, mixture: Mixture, seed: int = 3) -> DataFrame:
     """Add each row's `probability` and `sampled`, the outcome of a draw that depends on `doc_id` and the seed alone.
 
-    Every row comes back, and repeated rows share their outcome. A cell that the fit has not seen has probability
-    0. Columns of the two names are replaced.
+    A row without an id is drawn by all its columns. Every row comes back, and repeated rows share their outcome.
+    A cell that the fit has not seen has probability 0. Columns of the two names are replaced.
     """
     cells = documents.sparkSession.createDataFrame(mixture.cells.drop_columns("tokens"))
-    drawn = join_null_safe(documents.drop("probability"), F.broadcast(cells), cells.columns[:-1], "left")
-    probability = or_zero("probability")
-    return drawn.withColumns({"probability": probability, "sampled": uniform_draw(F.col("doc_id"), seed) < probability})
+    rows = documents.drop("probability", "sampled")
+    draw, probability = document_draw(F.to_json(F.struct(rows["*"])), seed), or_zero("probability")
+    weighted = join_null_safe(rows, F.broadcast(cells), cells.columns[:-1], "left")
+    return weighted.withColumns({"probability": probability, "sampled": draw < probability})
 
 
 def word_profile(spark: SparkSession, text: Column, topic_bits: int = 3) -> Column:

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysift.functions.numbers import or_zero, uniform_draw
+from paysift.functions.numbers import or_zero
 from paysift.functions.rows import union_all
 from paysift.llm.arrays import bounds_of
 from paysift.llm.min_cost_flow import cheapest_transport
-from paysift.llm.tasks import releasing_shuffles
+from paysift.llm.tasks import document_draw, releasing_shuffles
 from paysift.session import size_setting
 from paysift.sources.files import Location
 from paysift.sources.scratch import ScratchTable
@@ -91,16 +91,17 @@ class ShardedCorpus:
 def write_shards(documents: DataFrame, shard: Column, path: str, seed: int = 5) -> ShardedCorpus:
     """Store documents in the shards that a column names, from 0 to below MAX_SHARDS; null means shard 0.
 
-    Within a shard, rows follow a hash of `doc_id` and the seed, then their text. A large shard is cut into files
-    of the session's partition size, each written by a task of its own. A row's size is the UTF-8 of its text, none
-    for a null, plus 16. Repeated rows each get a slot, and columns named like those of PLACEMENT are replaced.
+    Within a shard, rows follow a seeded hash of `doc_id`, or of the text where there is no id, and then their text.
+    A large shard is cut into files of the session's partition size, each written by a task of its own. A row's size
+    is the UTF-8 of its text, none for a null, plus 16. Repeated rows each get a slot, and columns named like those
+    of PLACEMENT are replaced.
     """
     spark = documents.sparkSession
     rows = documents.select(
         F.struct(*documents.drop(*PLACEMENT)).alias("row"),
         (or_zero(F.octet_length("text")).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         or_zero(shard).cast("int").alias("shard"),
-        uniform_draw(F.col("doc_id"), seed).alias("draw"),
+        document_draw(F.col("text"), seed).alias("draw"),
     )
     with releasing_shuffles(spark):
         sizes = ScratchTable(rows.drop("row"), lowest=F.min("shard"), highest=F.max("shard"))

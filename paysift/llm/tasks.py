@@ -69,9 +69,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[start:end]
 
 
+def document_draw(content: Column, seed: int) -> Column:
+    """A `uniform_draw` on `doc_id`. Rows without an id draw on their content, or they would all share one number."""
+    doc_id = F.col("doc_id")
+    return F.when(doc_id.isNull(), uniform_draw(content, seed)).otherwise(uniform_draw(doc_id, seed))
+
+
 def sample_documents(documents: DataFrame, expected: int, seed: int) -> DataFrame:
-    """About `expected` documents, chosen by `doc_id` without a shuffle; all of them if there are no more."""
-    return documents.filter(uniform_draw(F.col("doc_id"), seed) < expected / max(documents.count(), 1))
+    """About `expected` documents, chosen by hash without a shuffle; all of them if there are no more."""
+    return documents.filter(document_draw(F.col("text"), seed) < expected / max(documents.count(), 1))
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
