@@ -1,12 +1,13 @@
 """Mixing a corpus to target weights by iterative proportional fitting, also called raking.
 
-Tokens are summed per cell, a combination of source, language and topic or of any other columns. A cell's
-probability is the product of one factor per column, capped at 1, and the factors are rescaled in turn until the
-expected tokens meet every marginal. Documents are then drawn map-side; their texts are never shuffled.
+Tokens are summed per cell, a combination of source, language and topic or of any other columns. Raking gives each
+cell the probability under which the expected tokens meet every marginal, and documents are drawn by it. Their texts
+are not shuffled unless the cells are too many to broadcast.
 """
 
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +17,12 @@ from pyspark.sql import functions as F
 
 from paysift.functions.numbers import or_zero
 from paysift.llm.arrays import bucket_of, owners
+from paysift.llm.raking import TOLERANCE, Target, rake_in_memory, rake_on_cluster
 from paysift.llm.tasks import document_draw, text_function
 from paysift.llm.words import split_words
-from paysift.operators.distributed.joins import join_null_safe
+from paysift.operators.distributed.lookups import Lookup
+from paysift.sources.scratch import ScratchTable
 
-# Weights by value, or an exponent on the present shares: 1 keeps them, 0 makes them equal.
-Target = Mapping[object, float] | float
-
-TOLERANCE = 1e-6
-
-_MAX_SWEEPS = 500
 _CONTENT_WORD_CHARS = 5
 
 _log = logging.getLogger(__name__)
@@ -33,41 +30,48 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mixture:
-    """`cells` has the columns that were raked, the `tokens` of each cell and its `probability`.
+    """`cells` has each `cell`, a JSON object of its values in `columns`, with its `n_documents` and `probability`.
 
     `deviation` is the largest gap between a marginal and its target, as a share of the token budget.
     """
 
-    cells: pa.Table
+    columns: tuple[str, ...]
+    cells: Lookup
     deviation: float
 
 
 def fit_mixture(
-    documents: DataFrame, targets: Mapping[str, Target], token_share: float = 0.5, max_cells: int = 200_000
+    documents: DataFrame,
+    targets: Mapping[str, Target],
+    token_share: float = 0.5,
+    max_sweeps: int = 500,
+    cells_in_memory: int = 200_000,
 ) -> Mixture:
     """Calibrate probabilities that keep `token_share` of all `n_tokens`, mixed as `targets` says for each column.
 
     Null is a value like any other, and a value that given weights leave out is never drawn. A value that cannot
     fill its share gives all it has, and the others make up the rest in proportion. Null or negative token counts
-    are zero. Where empty cells make the targets contradict each other, the fit meets the last column's and logs
-    its deviation. The cells are fitted in one place and broadcast, so more than `max_cells` are an error.
+    are zero. Where empty cells make the targets contradict each other, or `max_sweeps` are too few, the fit meets
+    the last column's and logs its deviation. Up to `cells_in_memory` cells are raked in one place, and more by
+    DataFrame passes that give the same probabilities.
     """
-    if not targets or not 0 < token_share <= 1:
-        raise ValueError("A mixture needs a target, and a token_share above 0 and at most 1.")
-    sums = documents.groupBy(*targets).agg(F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens"))
-    cells = sums.orderBy(*targets).limit(max_cells + 1).toArrow()
-    if len(cells) > max_cells:
-        raise ValueError(f"The columns {list(targets)} have more than max_cells={max_cells} combinations.")
-
-    tokens, margins = cells["tokens"].to_numpy(), []
-    for name, target in targets.items():
-        values = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        codes = values.indices.to_numpy()
-        margins.append((codes, _weights(target, values.dictionary.to_pylist(), np.bincount(codes, tokens))))
-    probabilities, deviation = _rake(tokens, margins, token_share * tokens.sum())
+    if not targets or not 0 < token_share <= 1 or max_sweeps < 1:
+        raise ValueError("A mixture needs a target, a token_share above 0 and at most 1, and at least one sweep.")
+    given = (weight for target in targets.values() if isinstance(target, Mapping) for weight in target.values())
+    if not all(0 <= weight < math.inf for weight in given):
+        raise ValueError("Target weights must be finite and not negative.")
+
+    names = {f"value{margin}": name for margin, name in enumerate(targets)}
+    sums = documents.groupBy(*targets).agg(F.count("*"), F.sum(F.greatest("n_tokens", F.lit(0))).cast("double"))
+    counted = ScratchTable(sums.toDF(*names, "n_documents", "n_tokens"), tokens=or_zero(F.sum("n_tokens")))
+    rake = rake_in_memory if counted.count <= cells_in_memory else rake_on_cluster
+    raked, deviation = rake(counted.rows, list(targets.values()), token_share * counted.measures["tokens"], max_sweeps)
+    counted.discard()
     if deviation > 1000 * TOLERANCE:
         _log.warning("The targets cannot all be met; a marginal is off by %.2f%% of the tokens.", 100 * deviation)
-    return Mixture(cells.append_column("probability", pa.array(probabilities)), deviation)
+    cell = _cell([F.col(value).alias(name) for value, name in names.items()])
+    cells = Lookup.store(raked.select(cell, "n_documents", "probability"), "cell", "n_documents")
+    return Mixture(tuple(targets), cells, deviation)
 
 
 def draw_mixture(documents: DataFrame, mixture: Mixture, seed: int = 3) -> DataFrame:
@@ -76,11 +80,12 @@ def draw_mixture(documents: DataFrame, mixture: Mixture, seed: int = 3) -> DataF
     A row without an id is drawn by all its columns. Every row comes back, and repeated rows share their outcome.
     A cell that the fit has not seen has probability 0. Columns of the two names are replaced.
     """
-    cells = documents.sparkSession.createDataFrame(mixture.cells.drop_columns("tokens"))
-    rows = documents.drop("probability", "sampled")
-    draw, probability = document_draw(F.to_json(F.struct(rows["*"])), seed), or_zero("probability")
-    weighted = join_null_safe(rows, F.broadcast(cells), cells.columns[:-1], "left")
-    return weighted.withColumns({"probability": probability, "sampled": draw < probability})
+    row, probability = F.struct("*"), or_zero("probability")
+    keyed = documents.drop("probability", "sampled").select(
+        row.alias("row"), _cell(mixture.columns), document_draw(F.to_json(row), seed).alias("draw")
+    )
+    weighted = mixture.cells.attach_to(keyed, spread_by="draw")
+    return weighted.select("row.*", probability.alias("probability"), (F.col("draw") < probability).alias("sampled"))
 
 
 def word_profile(spark: SparkSession, text: Column, topic_bits: int = 3) -> Column:
@@ -100,44 +105,5 @@ def word_profile(spark: SparkSession, text: Column, topic_bits: int = 3) -> Colu
     return text_function(spark, profile, "n_tokens bigint, topic int")(text)
 
 
-def _weights(target: Target, values: list, tokens: np.ndarray) -> np.ndarray:
-    if not isinstance(target, Mapping):
-        return np.maximum(tokens, 1) ** float(target)
-    weights = np.array([target.get(value, 0) for value in values], float)
-    if not np.all((weights >= 0) & np.isfinite(weights)):
-        raise ValueError("Target weights must be finite and not negative.")
-    return weights
-
-
-def _rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], budget: float) -> tuple[np.ndarray, float]:
-    """Each margin is the value code of every cell and the weight of every value."""
-    is_wanted = np.all([weights[codes] > 0 for codes, weights in margins], axis=0)
-    tokens = tokens * is_wanted
-    budget = min(budget, tokens.sum())
-    if not budget:
-        return np.zeros(len(tokens)), 0.0
-    goals = [_fair_shares(weights, np.bincount(codes, tokens), budget) for codes, weights in margins]
-    log_rates = np.zeros(len(tokens))
-
-    def expected(codes: np.ndarray) -> np.ndarray:
-        return np.bincount(codes, tokens * np.exp(np.minimum(log_rates, 0)))
-
-    for _ in range(_MAX_SWEEPS):
-        for (codes, _), goal in zip(margins, goals):
-            log_rates += np.log(np.divide(goal, expected(codes), out=np.ones(len(goal)), where=goal > 0))[codes]
-        deviation = max(np.abs(expected(codes) - goal).max() for (codes, _), goal in zip(margins, goals)) / budget
-        if deviation <= TOLERANCE:
-            break
-    return is_wanted * np.exp(np.minimum(log_rates, 0)), float(deviation)
-
-
-def _fair_shares(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share a budget by weight, giving no value more than it has."""
-    shares, is_open = available.astype(float), available > 0
-    while is_open.any():
-        offered = (budget - shares[~is_open].sum()) * weights / weights[is_open].sum()
-        runs_out = is_open & (offered > available)
-        if not runs_out.any():
-            return np.where(is_open, offered, shares)
-        is_open &= ~runs_out
-    return shares
+def _cell(values: Sequence[Column | str]) -> Column:
+    return F.to_json(F.struct(*values)).alias("cell")

@@ -21,6 +21,10 @@ def shares(rows, column: str, weight: str) -> dict:
     return {value: count / tokens.total() for value, count in tokens.items()}
 
 
+def by_cell(mixture) -> dict:
+    return dict(mixture.cells.rows.select("cell", "probability").collect())
+
+
 def probabilities(spark, rows, targets, token_share):
     profiles = table(spark, rows, PROFILES)
     drawn = draw_mixture(profiles, fit_mixture(profiles, targets, token_share))
@@ -63,10 +67,35 @@ def test_rows_without_tokens_and_repeated_rows_are_drawn_with_their_cell(spark):
 def test_contradicting_targets_are_reported(spark, caplog):
     profiles = table(spark, [(1, "x", "a", 0, 100), (2, "y", "b", 0, 100)], PROFILES)
     mixture = fit_mixture(profiles, {"lang": {"a": 1, "b": 1}, "source": {"x": 3, "y": 1}})
-    assert mixture.cells["probability"].to_pylist() == pytest.approx([0.75, 0.25])
+    assert by_cell(mixture) == pytest.approx({'{"lang":"a","source":"x"}': 0.75, '{"lang":"b","source":"y"}': 0.25})
     assert mixture.deviation == pytest.approx(0.25) and "cannot all be met" in caplog.text
-    with pytest.raises(ValueError, match="max_cells"):
-        fit_mixture(profiles, {"source": 1.0}, max_cells=1)
+    with pytest.raises(ValueError, match="not negative"):
+        fit_mixture(profiles, {"source": {"x": -1}})
+
+
+def test_cells_on_the_cluster_are_raked_and_drawn_as_those_in_memory(spark, configure):
+    rng = random.Random(5)
+    sources = rng.choices(["hot", "rare", "unlisted", None], [40, 1, 5, 10], k=600)
+    rows = [(n, name, rng.choice(["a", "a", None]), n % 3, rng.randint(0, 90)) for n, name in enumerate(sources)]
+    profiles = table(spark, [*rows, (600, "wordless", "b", 0, None)], PROFILES)
+    targets = {"lang": 0.5, "source": {"hot": 1, "rare": 1, "wordless": 1, "absent": 1, None: 0.5}}
+    in_memory = fit_mixture(profiles, targets, token_share=0.4, max_sweeps=3)
+    drawn = draw_mixture(profiles, in_memory).drop("probability").collect()
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    on_cluster = fit_mixture(profiles, targets, token_share=0.4, max_sweeps=3, cells_in_memory=0)
+    assert {0, 1} < set(by_cell(on_cluster).values())
+    assert by_cell(on_cluster) == pytest.approx(by_cell(in_memory), abs=1e-12)
+    assert on_cluster.deviation == pytest.approx(in_memory.deviation, abs=1e-12)
+    assert_rows(draw_mixture(profiles, on_cluster).drop("probability"), drawn)
+
+
+def test_more_cells_than_fit_in_memory_meet_their_marginal(spark):
+    profiles = spark.range(240_000).selectExpr("id AS doc_id", "id AS source", "1 + id % 2 * 3 AS n_tokens")
+    mixture = fit_mixture(profiles, {"source": 0.0}, token_share=0.2)
+    found = draw_mixture(profiles, mixture).groupBy("n_tokens", F.round("probability", 9)).count()
+    assert mixture.deviation < 1e-9
+    assert_rows(found, [(1, 0.5, 120_000), (4, 0.125, 120_000)])
 
 
 def test_profiles_count_words_and_follow_the_vocabulary(spark):
