@@ -74,7 +74,9 @@ def learn_languages(labelled: DataFrame, sample_size: int = 192, max_passages: i
         place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
         return rows.withColumn("place", place).filter(F.col("place") <= per_language)
 
-    usable = usable.filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("doc_id"))
+    # Rows without an id draw on their text, or choosing one of them would choose them all.
+    draw = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    usable = usable.filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", draw)
     chosen = F.broadcast(sample(usable.select("lang", "draw"), "draw"))
     pieces = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0)
     drawn = F.transform(pieces, lambda piece: F.struct(F.xxhash64(piece), piece.alias("passage")))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.llm import recipes
+from paysift.llm.language_id import learn_languages
 from paysift.llm.mixing import draw_mixture, fit_mixture
 from paysift.llm.sharding import write_shards
 from paysift.llm.tasks import sample_documents
@@ -17,6 +18,13 @@ def test_a_sample_keeps_its_size(spark):
     assert sample_documents(documents_table(spark, ROWS), 200, seed=1).count() == pytest.approx(200, rel=0.25)
 
 
+def test_a_language_is_learned_from_the_drawn_documents_alone(spark):
+    # The number keeps a text and its only passage from having the same hash.
+    numbered = documents_table(spark, ROWS).withColumn("text", F.concat(F.lit("1. "), "text"))
+    drawn = numbered.orderBy(F.xxhash64("text")).limit(5)
+    assert learn_languages(numbered, sample_size=5) == learn_languages(drawn, sample_size=5)
+
+
 def test_a_mixture_draws_its_share(spark):
     profiles = recipes.mixture_profiles(documents_table(spark, ROWS).withColumn("tags", F.expr("map('kind', 1)")))
     drawn = draw_mixture(profiles, fit_mixture(profiles, recipes.MIXTURE_TARGETS, token_share=0.5))
