@@ -5,8 +5,9 @@ whole corpus, are scaled to the size of the target. With the counts of the docum
 
     P(w | v) = (count(v, w) + prior_weight * P(w)) / (count(v) + prior_weight),  P(w) by add-one smoothing.
 
-Only the vocabulary is broadcast. The bigram counts are exact and unpruned, and stay spread over the cluster in
-ranges of a 32-bit key; the bigrams of each document travel to them in compressed blocks.
+Only the head of the vocabulary, its most frequent words, is broadcast; those of the tail get their tokens by a join.
+The bigram counts are exact and unpruned, and stay spread over the cluster in ranges of a key that is as wide as two
+tokens; the bigrams of each document travel to them in compressed blocks.
 """
 
 import math
@@ -27,12 +28,15 @@ from paysift.llm.tasks import map_batches, releasing_shuffles, slices, text_func
 from paysift.llm.words import split_words
 from paysift.sources.scratch import ScratchTable, materialize
 
-MAX_VOCABULARY = 2**16 - 2
 UNKNOWN, BOUNDARY = 0, 1
 
+# The tokens of the head fit 16 bits. Its size changes no score.
+_HEAD_WORDS = 2**16 - 2
+# Two tokens and a flag share one signed 64-bit integer.
+_MAX_TOKEN_BITS = 31
 _RANGE_BITS = 10
-# An odd multiplier permutes the 32-bit bigram keys, which evens out the ranges.
-_SCRAMBLE = 0x9E3779B1
+# An odd multiplier permutes the bigram keys, which evens out the ranges.
+_SCRAMBLE = 0x9E3779B97F4A7C15
 _BLOCK_BYTES = 2**21
 _WORDS_PER_TALLY = 2**22
 _MIN_SHARD_BITS = 4
@@ -43,44 +47,70 @@ _PACKED = "prefix int, origin bigint, size bigint, payload binary"
 
 
 class _Unigrams(NamedTuple):
-    """What both models know of single tokens. Arrays have a row for the target and one for the background."""
+    """What both models know of single tokens. Arrays have a row for the target and one for the background.
+
+    Column i stands for each token from bounds[i] up to bounds[i + 1]: one of the head, or all those of the tail that
+    have the same counts. So the arrays stay small however many words there are.
+    """
 
     counts: np.ndarray
+    bounds: np.ndarray
+    head_size: int
     prior_weight: float
 
+    def columns(self, tokens: np.ndarray) -> np.ndarray:
+        columns, in_tail = tokens.copy(), np.flatnonzero(tokens >= self.head_size)
+        columns[in_tail] = self.bounds.searchsorted(tokens[in_tail], "right") - 1
+        return columns
+
+    def key_bits(self) -> int:
+        """The width of a key that tells all bigrams apart."""
+        token_bits = max(int(self.bounds[-1] - 1).bit_length(), 16)
+        if token_bits > _MAX_TOKEN_BITS:
+            raise OverflowError(f"{self.bounds[-1]} different tokens do not fit {_MAX_TOKEN_BITS} bits.")
+        return 2 * token_bits
+
     def scaled_without(self, counts: np.ndarray, own: np.ndarray, in_target: np.ndarray) -> np.ndarray:
         """Counts of both models without a document's own, at the size of the target."""
         return self._scale() * (counts - [own * in_target, own])
 
     def priors(self) -> np.ndarray:
         smoothed = self._scale() * self.counts + 1
-        return self.prior_weight * smoothed / smoothed.sum(axis=1, keepdims=True)
+        return self.prior_weight * smoothed / (smoothed * np.diff(self.bounds)).sum(axis=1, keepdims=True)
+
+    def totals(self) -> np.ndarray:
+        return (self.counts * np.diff(self.bounds)).sum(axis=1)
 
     def _scale(self) -> np.ndarray:
-        target, background = self.counts.sum(axis=1)
+        target, background = self.totals()
         return np.array([[1], [target / max(background, 1)]])
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target_ids: DataFrame, vocabulary_size: int = MAX_VOCABULARY, prior_weight: float = 500.0
+    documents: DataFrame, target_ids: DataFrame, vocabulary_size: int | None = None, prior_weight: float = 500.0
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `target_entropy`, `background_entropy` and `score`, the first less the second.
 
     Entropies are bits per token, the end of the text included; a lower score means more like the target, which is
-    the documents whose `doc_id` is in `target_ids`. The vocabulary is the corpus's `vocabulary_size` most frequent
-    words that occur twice or more, and every other word counts as the unknown word.
+    the documents whose `doc_id` is in `target_ids`. The vocabulary is every word that occurs twice or more in the
+    corpus, or the `vocabulary_size` most frequent of them if that is given. Any other counts as the unknown word.
 
     A text without words, null included, has null entropies and teaches nothing. Repeated rows are counted and
     scored each. Without any target document all scores are 0. Columns besides `doc_id` and `text` are ignored.
     """
-    if not 0 <= vocabulary_size <= MAX_VOCABULARY or prior_weight <= 0:
-        raise ValueError(f"vocabulary_size may be at most {MAX_VOCABULARY}, and prior_weight must be positive.")
+    if (vocabulary_size is not None and vocabulary_size < 0) or prior_weight <= 0:
+        raise ValueError("vocabulary_size may not be negative, and prior_weight must be positive.")
     spark = documents.sparkSession
     with releasing_shuffles(spark):
-        encoded = materialize(_encode(documents, _vocabulary(documents, vocabulary_size), target_ids))
-        unigrams = _Unigrams(_count_tokens(encoded), prior_weight)
-        token_count = int(unigrams.counts[1].sum())
-        bigrams = ScratchTable(_count_bigrams(encoded, token_count), distinct=F.sum("size"))
+        head = _head(documents, _HEAD_WORDS if vocabulary_size is None else min(vocabulary_size, _HEAD_WORDS))
+        draft = ScratchTable(_encode_head(documents, head, target_ids))
+        tail = _tail(draft.rows, first_token=BOUNDARY + 1 + head.size)
+        if vocabulary_size is not None:
+            tail = tail.filter(F.col("token") <= BOUNDARY + vocabulary_size)
+        unigrams = _unigrams(_count_head(draft.rows), tail, prior_weight)
+        encoded = draft.replace(_encode_tail(draft.rows, tail)).rows
+        token_count = int(unigrams.totals()[1])
+        bigrams = ScratchTable(_count_bigrams(encoded, token_count, unigrams.key_bits()), distinct=F.sum("size"))
 
     shared = spark.sparkContext.broadcast(unigrams)
     losses = union_all(_context_bits(encoded, shared), _bigram_bits(encoded, bigrams, shared, token_count))
@@ -98,7 +128,7 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(documents: DataFrame, size: int) -> KeyTable:
+def _head(documents: DataFrame, size: int) -> KeyTable:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered((split_words(batch["text"]).hashes for batch in slices(batches, "text"))):
             yield pa.record_batch(list(np.unique(held, return_counts=True)), ["word", "uses"])
@@ -126,67 +156,121 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _encode(documents: DataFrame, vocabulary: KeyTable, target_ids: DataFrame) -> DataFrame:
-    """Texts as 16-bit tokens. The closing BOUNDARY of one text is also the context of the next text's first word."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+def _encode_head(documents: DataFrame, head: KeyTable, target_ids: DataFrame) -> DataFrame:
+    """Texts as 16-bit `tokens`, and in `others` the hash of each word that is UNKNOWN to the head.
+
+    The closing BOUNDARY of one text is also the context of the next text's first word.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(head)
 
     def encode(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         tokens = np.maximum(shared.value.get(words.hashes), UNKNOWN).astype("<u2")
         closing = BOUNDARY.to_bytes(2, "little")
         spans = pairwise(words.bounds.tolist())
-        return pa.array([tokens[start:end].tobytes() + closing * (end > start) for start, end in spans], pa.binary())
+        packed = pa.array([tokens[start:end].tobytes() + closing * (end > start) for start, end in spans], pa.binary())
+        unknown = np.flatnonzero(tokens == UNKNOWN)
+        others = pa.ListArray.from_arrays(unknown.searchsorted(words.bounds).astype(np.int32), words.hashes[unknown])
+        return pa.StructArray.from_arrays([packed, others], ["tokens", "others"])
 
-    tokens = text_function(documents.sparkSession, encode, "binary")(F.col("text"))
+    encoded = text_function(documents.sparkSession, encode, "tokens binary, others array<bigint>")(F.col("text"))
     targets = target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(1))
     return (
-        documents.select("doc_id", tokens.alias("tokens"))
+        documents.select("doc_id", encoded.alias("encoded"))
+        .select("doc_id", "encoded.*")
         .join(targets, "doc_id", "left")
         .withColumns({"in_target": F.coalesce("in_target", F.lit(0)), "row": F.monotonically_increasing_id()})
     )
 
 
-def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of a block of encoded rows, and the row of each."""
+def _tail(draft: DataFrame, first_token: int) -> DataFrame:
+    """Each recurring `word` outside the head, its counts, and a `token`. Tokens follow the counts without a gap."""
+    uses = draft.select("in_target", F.explode("others").alias("word"))
+    counts = uses.groupBy("word").agg(F.sum("in_target").alias("target"), F.count("*").alias("background"))
+    ordered = counts.filter("background >= 2").orderBy(F.desc("background"), F.desc("target"), "word")
+    ranked = materialize(ordered.withColumns({"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}))
+    # Ranks are consecutive within a partition only, so each partition is shifted to the end of the one before.
+    shifts = {}
+    for part, first_rank, words in sorted(ranked.groupBy("part").agg(F.min("rank"), F.count("*")).collect()):
+        shifts[part] = first_token - first_rank
+        first_token += words
+    shift = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])[F.col("part")]
+    return ranked.select("word", "target", "background", (F.col("rank") + shift).alias("token"))
+
+
+def _encode_tail(draft: DataFrame, tail: DataFrame) -> DataFrame:
+    """Replace `others` by `tail`: for each of them that has a token, its place among them above 32 bits of token."""
+    uses = draft.select("row", F.posexplode("others").alias("place", "word")).join(tail, "word")
+    found = uses.groupBy("row").agg(F.expr("collect_list(shiftleft(bigint(place), 32) | token) AS tail"))
+    return draft.drop("others").join(found, "row", "left")
+
+
+def _head_tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a block of rows, with UNKNOWN for those of the tail, and the row of each."""
     texts = block["tokens"].to_pylist()
     tokens = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
     return tokens, owners(bounds_of([len(text) // 2 for text in texts]))
 
 
-def _bigram_keys(tokens: np.ndarray) -> np.ndarray:
-    return ((np.roll(tokens, 1) << 16 | tokens).astype(np.uint32) * np.uint32(_SCRAMBLE)).astype(np.int64)
+def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a block of encoded rows, and the row of each."""
+    tokens, rows = _head_tokens(block)
+    unknown, tail = np.flatnonzero(tokens == UNKNOWN), block["tail"].flatten().to_numpy()
+    firsts = rows[unknown].searchsorted(np.arange(len(block)))
+    places = np.repeat(firsts, block["tail"].value_lengths().fill_null(0).to_numpy()) + (tail >> 32)
+    tokens[unknown[places]] = tail & (2**32 - 1)
+    return tokens, rows
+
+
+def _multiplier(key_bits: int) -> int:
+    return _SCRAMBLE >> (64 - key_bits) | 1
 
 
-def _predicted_tokens(keys: np.ndarray) -> np.ndarray:
-    return keys * pow(_SCRAMBLE, -1, 2**16) & 0xFFFF
+def _bigram_keys(tokens: np.ndarray, key_bits: int) -> np.ndarray:
+    return (np.roll(tokens, 1) << key_bits // 2 | tokens) * _multiplier(key_bits) & (2**key_bits - 1)
 
 
-def _count_tokens(encoded: DataFrame) -> np.ndarray:
+def _predicted_tokens(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    modulus = 2 ** (key_bits // 2)
+    return keys * pow(_multiplier(key_bits), -1, modulus) & (modulus - 1)
+
+
+def _unigrams(head_counts: np.ndarray, tail: DataFrame, prior_weight: float) -> _Unigrams:
+    runs = tail.groupBy("target", "background").agg((F.max("token") + 1).alias("end")).toArrow().sort_by("end")
+    *tail_counts, ends = (column.to_numpy() for column in runs)
+    head_size = head_counts.shape[1]
+    counts, bounds = np.hstack([head_counts, tail_counts]), np.concatenate([np.arange(head_size + 1), ends])
+    # The head has counted the words of the tail as unknown.
+    counts[:, UNKNOWN] -= (counts * np.diff(bounds))[:, head_size:].sum(axis=1)
+    return _Unigrams(counts, bounds, head_size, prior_weight)
+
+
+def _count_head(draft: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2**16))
         for block in slices(batches, "tokens", _BLOCK_BYTES):
-            tokens, rows = _tokens(block)
+            tokens, rows = _head_tokens(block)
             counts += [np.bincount(tokens, weights, 2**16) for weights in (block["in_target"].to_numpy()[rows], None)]
         seen = np.flatnonzero(counts[1])
         yield pa.record_batch([seen, *counts[:, seen]], ["token", "target", "background"])
 
     schema = "token bigint, target double, background double"
-    tallies = map_batches(encoded.select("tokens", "in_target"), tally, schema)
+    tallies = map_batches(draft.select("tokens", "in_target"), tally, schema)
     tokens, *sums = (column.to_numpy() for column in tallies.groupBy("token").sum("target", "background").toArrow())
     counts = np.zeros((2, tokens.max(initial=BOUNDARY) + 1))
     counts[:, tokens] = sums
     return counts
 
 
-def _count_bigrams(encoded: DataFrame, token_count: int) -> DataFrame:
+def _count_bigrams(encoded: DataFrame, token_count: int, key_bits: int) -> DataFrame:
     """A row per `key_range`, whose `payload` holds its keys with their target and background counts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, "tokens", _BLOCK_BYTES):
             tokens, rows = _tokens(block)
-            marked = np.sort(_bigram_keys(tokens) << 1 | block["in_target"].to_numpy()[rows])
+            marked = np.sort(_bigram_keys(tokens, key_bits) << 1 | block["in_target"].to_numpy()[rows])
             counts = _summed(np.array([marked >> 1, marked & 1, np.ones_like(marked)]))
-            yield from _packed_by_prefix(counts, _RANGE_BITS, block["row"][0].as_py())
+            yield from _packed_by_prefix(counts, key_bits - _RANGE_BITS, block["row"][0].as_py())
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(_rows(batches), itemgetter(0)):
@@ -196,7 +280,7 @@ def _count_bigrams(encoded: DataFrame, token_count: int) -> DataFrame:
                 if (room := room - held[-1].shape[1]) < 0:
                     held = [_merged(held)]
                     room = max(held[0].shape[1], _BIGRAMS_PER_SHARD // 4)
-            yield from _packed_by_prefix(_merged(held), _RANGE_BITS, origin=0)
+            yield from _packed_by_prefix(_merged(held), key_bits - _RANGE_BITS, origin=0)
 
     counts = map_batches(encoded.drop("doc_id"), tally, _PACKED)
     # Where a range gets more than a task's worth of blocks, they are merged in lanes first.
@@ -217,9 +301,9 @@ def _merged(parts: list[np.ndarray]) -> np.ndarray:
     return _summed(counts.take(counts[0].argsort(), axis=1))
 
 
-def _packed_by_prefix(columns: np.ndarray, bits: int, origin: int) -> Iterator[pa.RecordBatch]:
-    """One row for each run of keys that share their first bits."""
-    prefixes = columns[0] >> (32 - bits)
+def _packed_by_prefix(columns: np.ndarray, last_bits: int, origin: int) -> Iterator[pa.RecordBatch]:
+    """One row for each run of keys that differ in their last bits only."""
+    prefixes = columns[0] >> last_bits
     bounds = run_bounds(prefixes)
     if payloads := [pack(columns[:, start:end]) for start, end in pairwise(bounds)]:
         values = [prefixes[bounds[:-1]].astype(np.int32), np.full(len(payloads), origin), np.diff(bounds), payloads]
@@ -242,11 +326,12 @@ def _context_bits(encoded: DataFrame, unigrams: Broadcast) -> DataFrame:
         model = unigrams.value
         for block in slices(batches, "tokens"):
             tokens, rows = _tokens(block)
-            pairs, own = np.unique(rows << 16 | tokens, return_counts=True)
-            in_target = block["in_target"].to_numpy()[pairs >> 16]
-            others = model.scaled_without(model.counts.take(pairs & 0xFFFF, axis=1), own, in_target)
+            pairs, own = np.unique(rows << 32 | tokens, return_counts=True)
+            in_target = block["in_target"].to_numpy()[pairs >> 32]
+            counts = model.counts.take(model.columns(pairs & (2**32 - 1)), axis=1)
+            others = model.scaled_without(counts, own, in_target)
             losses = own * np.log2(others + model.prior_weight)
-            bits = [np.bincount(pairs >> 16, loss, len(block)).astype(float) for loss in losses]
+            bits = [np.bincount(pairs >> 32, loss, len(block)).astype(float) for loss in losses]
             columns = [block["row"], block["doc_id"], np.bincount(rows, minlength=len(block)), *bits]
             yield pa.record_batch(columns, ["row", "doc_id", "n_tokens", "target_bits", "background_bits"])
 
@@ -263,18 +348,19 @@ def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast,
     """
     shards_needed = (bigrams.measures["distinct"] or 0) // _BIGRAMS_PER_SHARD
     bits = min(max(shards_needed.bit_length(), _MIN_SHARD_BITS), _RANGE_BITS)
-    lanes = _lanes(token_count, bits)
+    lanes, key_bits = _lanes(token_count, bits), unigrams.value.key_bits()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, "tokens"):
             tokens, rows = _tokens(block)
-            keys = _bigram_keys(tokens)
+            keys, ranks = np.unique(_bigram_keys(tokens, key_bits), return_inverse=True)
+            shards = (keys >> (key_bits - bits))[ranks]
             # One sort of these bits puts the bigrams in the order of shard, row and key.
-            asked, own = np.unique((keys >> (32 - bits)) << 53 | rows << 32 | keys, return_counts=True)
+            asked, own = np.unique(shards << 53 | rows << 32 | ranks, return_counts=True)
             rows = asked >> 32 & (2**21 - 1)
             marked = own << 1 | block["in_target"].to_numpy()[rows]
-            columns = [asked & (2**32 - 1), marked, block["row"].to_numpy()[rows]]
-            yield from _packed_by_prefix(np.array(columns), bits, block["row"][0].as_py())
+            columns = [keys[asked & (2**32 - 1)], marked, block["row"].to_numpy()[rows]]
+            yield from _packed_by_prefix(np.array(columns), key_bits - bits, block["row"][0].as_py())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, priors = unigrams.value, unigrams.value.priors()
@@ -287,7 +373,8 @@ def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast,
                 keys, marked, rows = unpack(payload)
                 own, starts = marked >> 1, run_bounds(rows)[:-1]
                 others = model.scaled_without(shard[1:].take(places.get(keys), axis=1), own, marked & 1)
-                losses = -own * np.log2(others + priors.take(_predicted_tokens(keys), axis=1))
+                predicted = model.columns(_predicted_tokens(keys, key_bits))
+                losses = -own * np.log2(others + priors.take(predicted, axis=1))
                 sums = np.add.reduceat(losses, starts, axis=1)
                 yield pa.record_batch([rows[starts], *sums], ["row", "target_bits", "background_bits"])
 

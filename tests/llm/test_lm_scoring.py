@@ -1,6 +1,7 @@
 """Cross-entropy differences against dictionaries of counts."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -61,6 +62,24 @@ def test_scores_equal_brute_force(spark, monkeypatch, is_crowded):
         assert tuple(row) == pytest.approx(wanted, abs=2e-6)
 
 
+def test_more_recurring_words_than_fit_16_bits_all_keep_their_counts(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    phrases = [f"a{number} b{number}" for number in range(36_000) for _ in range(2 + (number % 20 > 0))]
+    phrases += [f"once{number}" for number in range(2_000)]
+    random.Random(1).shuffle(phrases)
+    rows = [document(number, " ".join(phrases[number::50])) for number in range(50)] + [document(50, None)]
+    found = cross_entropy_difference(documents_table(spark, rows), ids(spark, TARGET)).collect()
+    for row, wanted in zip(sorted(found), brute_force_scores(rows, TARGET), strict=True):
+        assert tuple(row) == pytest.approx(wanted, abs=2e-6)
+
+
+def test_the_size_of_the_broadcast_head_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_HEAD_WORDS", 20)
+    found = cross_entropy_difference(documents_table(spark, CORPUS), ids(spark, TARGET)).collect()
+    for row, wanted in zip(sorted(found), brute_force_scores(CORPUS, TARGET), strict=True):
+        assert tuple(row) == pytest.approx(wanted, abs=2e-6)
+
+
 def test_unlabelled_documents_like_the_target_score_lower(spark):
     scores = cross_entropy_difference(documents_table(spark, CORPUS), ids(spark, TARGET), vocabulary_size=300)
     unlabelled = scores.filter("doc_id >= 30").collect()
