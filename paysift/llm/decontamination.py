@@ -1,13 +1,17 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Every passage of every document is embedded and held against the benchmark's passages by cosine, block by block.
-Each candidate is then checked word by word. The benchmark is broadcast, so no text is shuffled. It is cut into parts
-of a bounded size for that, and each part takes one pass over the documents.
+Each candidate is then checked word by word. No cosine is sure to hold for a short quote or beside a repeated word, so
+the same check also runs wherever a text has words that a leak cannot lack. No leak depends on the cosine.
+
+The benchmark is broadcast, so no text is shuffled. It is cut into parts of a bounded size for that, and each part
+takes one pass over the documents.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +22,20 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from paysift.functions.numbers import or_zero
 from paysift.functions.rows import union_all
+from paysift.llm.arrays import bounds_of
 from paysift.llm.latent_space import HALF_WORDS, LatentSpace, fit_latent_space
+from paysift.llm.probes import Probe, ProbeIndex
 from paysift.llm.tasks import text_function
-from paysift.llm.words import Words, split_words
+from paysift.llm.words import Words, span_hashes, split_words
 from paysift.sources.scratch import ScratchTable
 
 PART_BYTES = 16 * 2**20
 
 _ITEM_OVERHEAD_BYTES = 64
 _QUERIES_AT_ONCE = 4096
+# These two trade lookups for checks, and change no result.
+_PHRASE_WORDS = 3
+_RARE_HITS = 7
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -42,7 +51,7 @@ _LEAKS = pa.list_(
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When a candidate, a pair of passages with at least `min_cosine`, is a leak.
+    """When a candidate, a pair of passages with at least `min_cosine` or with enough shared words, is a leak.
 
     The longest common subsequence (LCS) of the item and the stretch of text around the candidate must have
     `min_words` words, or all of a shorter item. It must also cover `min_share` of the item; or
@@ -65,6 +74,14 @@ class _Leak(NamedTuple):
     answer_found: bool
 
 
+class _Need(NamedTuple):
+    """A rule needs an LCS of so many `words` with an item, or with its passage at `item_start`."""
+
+    item: int
+    words: int
+    item_start: int | None = None
+
+
 class BenchmarkIndex:
     """The words, answers and passage vectors of the benchmark's items."""
 
@@ -73,6 +90,10 @@ class BenchmarkIndex:
         self._ids = items["item_id"].to_pylist()
         self._words, self._answers = (split_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self._passages = [np.concatenate(parts) for parts in zip(*space.embed(self._words))]
+        self._phrase_words = min(_PHRASE_WORDS, rules.min_quote)
+        worded = np.flatnonzero(np.diff(self._words.bounds)).tolist()
+        self._by_word = ProbeIndex([probe for item in worded for probe in self._word_probes(item)])
+        self._by_phrase = ProbeIndex([probe for item in worded for probe in self._phrase_probes(item)])
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """Each pair of passages that are close: the text and its word, the item and its word, and the cosine."""
@@ -90,7 +111,7 @@ class BenchmarkIndex:
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the strongest evidence of every item that it leaks."""
         words, best = split_words(texts), [{} for _ in range(len(texts))]
-        for text, start, item, item_start, cosine in self.candidates(words):
+        for text, start, item, item_start, cosine in chain(self.candidates(words), self._sharing_words(words)):
             known = best[text].get(item)
             if known and known.lcs_share == 1 and known.answer_found:
                 continue
@@ -104,15 +125,70 @@ class BenchmarkIndex:
         filled = np.minimum(np.diff(self._words.bounds)[items] / HALF_WORDS, 1)
         return (self._rules.min_cosine * np.sqrt(filled)).astype(np.float32)
 
-    def _check(self, text: np.ndarray, start: int, item: int, item_start: int, cosine: float) -> _Leak | None:
+    def _need(self, item: int, share: float) -> _Need:
+        size = len(self._words.of(item))
+        return _Need(item, max(min(self._rules.min_words, size), _words_in(share, size)))
+
+    def _answer(self, item: int) -> np.ndarray:
+        answer, wanted = self._answers.of(item), self._words.of(item)
+        return answer if len(answer) else wanted[-_closing_words(len(wanted)) :]
+
+    def _word_probes(self, item: int) -> Iterator[Probe]:
+        """A text that lacks at most m of some words has k of the m + k rarest."""
+        rules, wanted = self._rules, self._words.of(item)
+
+        def probe(words: np.ndarray, need: _Need, width: int) -> Probe:
+            hits, rarest = min(_RARE_HITS, need.words), words[np.argsort(-self._space.rarity(words))]
+            return Probe(rarest[: max(len(words) - need.words + hits, 0)], hits, width, need)
+
+        width, excerpt = sum(_margins(len(wanted))), _words_in(rules.min_share, 2 * HALF_WORDS)
+        yield probe(wanted, self._need(item, rules.min_share), width)
+        if len(self._answer(item)) < self._phrase_words:
+            yield probe(wanted, self._need(item, rules.min_share_with_answer), width)
+        for start in range(0, _last_start(len(wanted)) + 1, HALF_WORDS):
+            yield probe(wanted[start : start + 2 * HALF_WORDS], _Need(item, excerpt, start), 4 * HALF_WORDS)
+
+    def _phrase_probes(self, item: int) -> Iterator[Probe]:
+        """A quote is a row of the item's phrases, and an answer one of all its own."""
+        rules, length = self._rules, self._phrase_words
+        quoted = rules.min_quote - length + 1
+        yield Probe(_phrases(self._words.of(item), length), quoted, quoted, self._need(item, 0))
+        if len(answer := _phrases(self._answer(item), length)):
+            yield Probe(answer, len(answer), len(answer), self._need(item, rules.min_share_with_answer))
+
+    def _sharing_words(self, words: Words) -> Iterator[tuple[int, int, int, int, None]]:
+        """Candidates without a cosine, for every stretch and passage that has the words to meet a rule."""
+        phrases, pairs = _phrases(words.hashes, self._phrase_words), set()
+        runs = chain(self._by_word.search(words.hashes, words.bounds), self._by_phrase.search(phrases, words.bounds))
+        for (item, needed, item_start), text, first, last in runs:
+            own, wanted = words.of(text), self._words.of(item)
+            if item_start is None:
+                (before, after), lowest = _margins(len(wanted)), -_last_start(len(wanted))
+            else:
+                before, after, lowest = HALF_WORDS, 3 * HALF_WORDS, 0
+                wanted = wanted[item_start : item_start + 2 * HALF_WORDS]
+            lowest = max(lowest, ((first - after) // HALF_WORDS + 1) * HALF_WORDS)
+            highest = min(_last_start(len(own)), last + before)
+            if lcs_length(wanted, own[max(lowest - before, 0) : highest + after]) >= needed:
+                # A stretch depends only on how far the two passages are shifted, so one pair stands for each shift.
+                for shift in range(lowest, highest + 1, HALF_WORDS):
+                    pairs.add((text, max(shift, 0), item, item_start or max(-shift, 0)))
+        yield from ((*pair, None) for pair in sorted(pairs))
+
+    def _best_cosine(self, stretch: np.ndarray, item: int) -> float:
+        items, _, item_vectors = self._passages
+        own = item_vectors[slice(*items.searchsorted([item, item + 1]))]
+        words = Words(stretch, np.zeros_like(stretch), bounds_of([len(stretch)]))
+        return max(float((vectors @ own.T).max()) for _, _, vectors in self._space.embed(words))
+
+    def _check(self, text: np.ndarray, start: int, item: int, item_start: int, cosine: float | None) -> _Leak | None:
         rules, wanted = self._rules, self._words.of(item)
-        slack = HALF_WORDS + HALF_WORDS // 2 + len(wanted) // 4
-        stretch = text[max(start - item_start - slack, 0) : start - item_start + max(len(wanted), HALF_WORDS) + slack]
+        before, after = _margins(len(wanted))
+        stretch = text[max(start - item_start - before, 0) : start - item_start + after]
         common = lcs_length(wanted, stretch)
         if common < min(rules.min_words, len(wanted)):
             return None
-        answer = self._answers.of(item)
-        answer_found = _contains(stretch, answer if len(answer) else wanted[-_closing_words(len(wanted)) :])
+        answer_found = _contains(stretch, self._answer(item))
         share = common / len(wanted)
         if share < (rules.min_share_with_answer if answer_found else rules.min_share):
             passage = wanted[item_start : item_start + 2 * HALF_WORDS]
@@ -120,6 +196,7 @@ class BenchmarkIndex:
             is_quoted = not _runs(wanted, rules.min_quote).isdisjoint(_runs(stretch, rules.min_quote))
             if not is_quoted and lcs_length(passage, around) < rules.min_share * 2 * HALF_WORDS:
                 return None
+        cosine = self._best_cosine(stretch, item) if cosine is None else cosine
         return _Leak(self._ids[item], round(cosine, 3), common, share, answer_found)
 
 
@@ -146,6 +223,7 @@ def find_leaks(
     That is the candidate's `cosine`, `lcs_words`, their `lcs_share` of the item, and `answer_found`; of equal
     evidence the first counts. Case and punctuation play no part. Texts and items without words, null included,
     match nothing. A repeated document is reported each time and a repeated item once. Other columns are ignored.
+    A candidate found by its words has the best cosine of its stretch, which may lie below `min_cosine`.
     """
     searches = (_leaks(documents, index) for index in index_benchmark(documents, benchmark, rules, part_bytes))
     searched = union_all(*(documents.select("doc_id", leaks.alias("leaks")) for leaks in searches))
@@ -197,6 +275,27 @@ def _leaks(documents: DataFrame, index: BenchmarkIndex) -> Column:
     return text_function(spark, lambda texts: shared.value.leaks(texts), from_arrow_type(_LEAKS))(F.col("text"))
 
 
+def _margins(item_words: int) -> tuple[int, int]:
+    """How far a stretch reaches before and after the place where the item would begin."""
+    slack = HALF_WORDS + HALF_WORDS // 2 + item_words // 4
+    return slack, max(item_words, HALF_WORDS) + slack
+
+
+def _last_start(words: int) -> int:
+    """Where the last passage of a text begins."""
+    return max(math.ceil(words / HALF_WORDS) - 2, 0) * HALF_WORDS
+
+
+def _words_in(share: float, words: int) -> int:
+    """The fewest words that make a share, one at least. A rounding error may not raise it."""
+    return max(math.ceil(share * words - 1e-6), 1)
+
+
+def _phrases(words: np.ndarray, length: int) -> np.ndarray:
+    starts = np.arange(len(words) - length + 1)
+    return span_hashes(words.view(np.uint64), starts, starts + length)
+
+
 def _closing_words(item_words: int) -> int:
     return min(max(item_words // 8, 3), 5)
 

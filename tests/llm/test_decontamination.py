@@ -73,6 +73,37 @@ def test_paraphrases_are_recalled_as_brute_force_would(spark):
     assert len(expected) == len(texts) and found <= expected and len(found) >= 0.95 * len(expected)
 
 
+def test_quotes_short_items_and_items_among_repeats_are_found_as_by_checking_every_pair(spark):
+    items = [prose(f"task {size}", size) for size in (3, 6, 12, 15, 24, 31, 40, 58, 90)]
+    rng, texts, planted = random.Random(1), [], set()
+    # The repeats and the changed words are made up for the test.
+    for number in range(360):
+        item, kind = number % len(items), number % 4
+        words, first = items[item].split(), rng.randrange(max(len(items[item].split()) - 12, 1))
+        passage = [
+            items[item],
+            " ".join(words[first : first + 13]),
+            reworded(number, items[item], rng.uniform(0.2, 0.5)) + " yes it is so",
+            reworded(number, " ".join(words[first : first + 40]), 0.2),
+        ][kind]
+        repeats = f" echo{number} " * rng.choice([0, 12, 40])
+        texts.append(around(number, repeats + passage + repeats))
+        planted |= {(number, item)} if kind < 2 else set()
+    documents = documents_table(spark, [document(number, text) for number, text in enumerate(texts)])
+    [index] = index_benchmark(documents, benchmark_table(spark, enumerate(items), {5: "Yes", 6: "It is so"}))
+
+    words, expected = split_words(pa.array(texts)), {}
+    own, other = (Passages.of(each, 10) for each in (words, split_words(pa.array(items))))
+    for text, start in zip(own.text.tolist(), own.start_word.tolist()):
+        for item, item_start in zip(other.text.tolist(), other.start_word.tolist()):
+            if leak := index._check(words.of(text), start, item, item_start, 0.0):
+                expected[text, item] = max(expected.get((text, item), ()), (leak.lcs_words, leak.answer_found))
+    leaks = enumerate(index.leaks(pa.array(texts)).to_pylist())
+    found = {(text, row["item_id"]): (row["lcs_words"], row["answer_found"]) for text, rows in leaks for row in rows}
+    assert len(found) == len(expected)
+    assert found == expected and planted < found.keys()
+
+
 def test_the_axes_span_those_of_an_exact_svd(spark):
     themes = [plain_words(prose(theme, 12, language)) for theme, language in enumerate(("north", "south", "east"))]
     texts = [" ".join([*themes[number % 3] * 2, f"noise{number}"]) for number in range(60)]
