@@ -1,6 +1,7 @@
 """The licence texts and notices that are recognised out of the box, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 from typing import NamedTuple
 
@@ -67,7 +68,7 @@ _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "the", "a")
 _ENDINGS = ("", "License")
 
-# The published wording of the licences that are short enough to be pasted whole.
+# The published wording of the licences that are short enough to be pasted whole. Others are in license_texts/.
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -117,6 +118,32 @@ FULL_TEXTS = {
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
 }
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+_APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License");',
+    "you may not use this file except in compliance with the License.",
+    "You may obtain a copy of the License at",
+    "http://www.apache.org/licenses/LICENSE-2.0",
+    """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+    on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+    the specific language governing permissions and limitations under the License.""",
+)
+_MPL_HEADER = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+)
+_HEADERS = {
+    "Apache-2.0": _APACHE_HEADER,
+    "MPL-2.0": _MPL_HEADER,
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+}
+_GNU_KINDS = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_SOURCES = (
+    "see <https://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+)
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Rows of `license_id`, `category` and `text`. Add rows, such as the SPDX licence list, to recognise more."""
@@ -134,3 +161,38 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
             name = f"{names[0]} License"
             for title in ("", name, f"The {name}", f"The {name} ({identifier})"):
                 yield identifier, category, f"{title}\n\n{text}"
+        for text in _long_texts(identifier):
+            yield identifier, category, text
+        for header in _headers(identifier):
+            for end in range(1, len(header) + 1):
+                yield identifier, category, " ".join(header[:end])
+
+
+def _long_texts(identifier: str) -> Iterator[str]:
+    """A licence's file, whole and without the appendix on how to apply it, which copies often leave out."""
+    file = resources.files("paysift.llm") / "license_texts" / f"{identifier}.txt"
+    if file.is_file():
+        yield (text := file.read_text(encoding="utf-8"))
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield from (terms, terms + end)
+
+
+def _headers(identifier: str) -> Iterator[tuple[str, ...]]:
+    """The standard headers in pieces. The first names the licence, and a copy may end after any."""
+    if identifier in _HEADERS:
+        yield _HEADERS[identifier]
+    kind, _, version = identifier.removesuffix(".0").partition("-")
+    if kind in _GNU_KINDS:
+        name = f"GNU {_GNU_KINDS[kind]} Public License"
+        exact = f"version {version} of the License"
+        versions = (f"either {exact}, or (at your option) any later version", exact, f"version {version}")
+        for work, allowed, source in product(("program", "library"), versions, _GNU_SOURCES):
+            yield (
+                f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} "
+                f"as published by the Free Software Foundation, {allowed}.",
+                f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+                "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+                f"See the {name} for more details.",
+                f"You should have received a copy of the {name} along with this {work}. If not, {source}",
+            )

@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib import resources
 
 from paysift.llm import queries
 from paysift.llm.corpus import read_documents
@@ -38,6 +39,49 @@ def test_variants_match_and_other_terms_do_not(spark):
     assert_rows(found.drop("text_digest"), [(doc_id, *outcome) for doc_id, outcome in expected.items()])
 
 
+def test_long_licences_match_as_whole_texts(spark):
+    categories = {
+        "copyleft": ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"],
+        "permissive": ["Apache-2.0", "CC-BY-3.0"],
+        "public-domain": ["CC0-1.0", "Unlicense"],
+    }
+    cases = []
+    for category, names in categories.items():
+        for name in names:
+            text = (resources.files("paysift.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+            terms = textwrap.indent(text.partition("END OF TERMS")[0].upper(), "# ")
+            cases += [(text, [name], category, "text"), (terms, [name], category, "text")]
+    # The changed terms are made up for the test.
+    cases.append((cases[1][0].replace("VERBATIM", "ALTERED"), [], None, None))
+    documents = documents_table(spark, [document(number, case[0]) for number, case in enumerate(cases)])
+    found = scan_licenses(documents, known_licenses(spark)).drop("text_digest")
+    assert_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
+def test_standard_headers_name_their_licence(spark):
+    gnu = (
+        "# This program is free software; you can redistribute it and/or modify it under the terms of the\n"
+        "# GNU {} Public License as published by the Free Software Foundation; either version {} of\n"
+        "# the License, or (at your option) any later version."
+    )
+    mozilla = (
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"
+    )
+    cases = [
+        ('Licensed under the Apache License, Version 2.0 (the "License");', ["Apache-2.0"]),
+        (mozilla, ["MPL-2.0"]),
+        (gnu.format("General", 2), ["GPL-2.0"]),
+        (gnu.format("Lesser General", 2.1), ["LGPL-2.1"]),
+        (gnu.format("Affero General", 3), ["AGPL-3.0"]),
+        (gnu.format("General", 1), []),
+    ]
+    rows = [document(number, f"{header}\n\n{prose(number, 40)}") for number, (header, _) in enumerate(cases)]
+    found = scan_licenses(documents_table(spark, rows), known_licenses(spark)).select("doc_id", "licenses")
+    assert_rows(found, [(number, names) for number, (_, names) in enumerate(cases)])
+
+
 def test_known_texts_may_tie_repeat_or_be_blank(spark):
     known = [("A", "permissive", "Use it."), *[("B", "copyleft", "USE IT")] * 2, ("C", None, None)]
     documents = documents_table(spark, [document(1, "use - it!"), document(2, None)])
