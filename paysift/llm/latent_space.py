@@ -4,7 +4,10 @@ A text is cut into halves of HALF_WORDS words, and a passage is a half together
 subspace iteration of Halko, Martinsson and Tropp (2011), in which each product with the passage matrix is a job.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,16 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrays import bucket_of, owners, padded_rows, run_bounds
-from paysift.llm.tasks import map_batches, releasing_shuffles, sample_documents, slices
+from paysift.llm.arrays import bounds_of, bucket_of, owners, padded_rows, run_bounds
+from paysift.llm.tasks import map_batches, releasing_shuffles, slices
 from paysift.llm.words import Words, split_words
 from paysift.sources.scratch import ScratchTable
 
 HALF_WORDS = 16
 
 _OVERSAMPLING = 8
-_PASSAGES_PER_DOCUMENT = 4
-_PASSAGES_PER_TASK = 8192
+_MIN_WORDS_PER_TASK = 2**19
+_MAX_WORDS_PER_TASK = 2**23
+_PRODUCT_SLICE_BYTES = 2**19
+_USES_AT_ONCE = 32
+_ROWS_IN_CACHE = 256
 _PASSAGES_AT_ONCE = 512
 _FEATURE_BLOCKS = 64
 
@@ -40,13 +46,16 @@ class Passages(NamedTuple):
 
     @classmethod
     def of(cls, words: Words, feature_bits: int) -> "Passages":
-        blank = 2**feature_bits
-        halves, bounds = padded_rows(bucket_of(words.hashes, feature_bits), words.bounds, HALF_WORDS, blank)
+        return cls.of_hashed(bucket_of(words.hashes, feature_bits), words.bounds, 2**feature_bits)
+
+    @classmethod
+    def of_hashed(cls, features: np.ndarray, text_bounds: np.ndarray, blank: int) -> "Passages":
+        halves, bounds = padded_rows(features, text_bounds, HALF_WORDS, blank)
         texts, numbers = owners(bounds), np.arange(len(halves))
         is_last = numbers == bounds[texts + 1] - 1
         first = np.flatnonzero(~is_last | (numbers == bounds[texts]))
         second = np.where(is_last[first], len(halves), first + 1)
-        halves = np.vstack([halves, np.full(HALF_WORDS, blank)])
+        halves = np.vstack([halves, np.full(HALF_WORDS, blank, halves.dtype)])
         return cls(halves, first, second, texts[first], (first - bounds[texts[first]]) * HALF_WORDS)
 
     def features(self) -> np.ndarray:
@@ -81,35 +90,35 @@ def fit_latent_space(
     queries: DataFrame,
     rank: int = 128,
     feature_bits: int = 15,
-    sampled_documents: int = 6_000,
     skipped_axes: int = 8,
     power_iterations: int = 2,
     seed: int = 42,
 ) -> LatentSpace:
     """Fit `rank` axes over 2 ** feature_bits hashed words.
 
-    Document frequencies are counted over all documents. The axes are fitted on a bounded sample: up to four random
-    passages from each of about `sampled_documents` documents, and from every text of `queries`, whose words must
-    have a place. The first `skipped_axes` axes, which tell only the language and the function words, are left out,
+    Document frequencies are counted over all documents. The axes are fitted on every passage of every document, and
+    of every text of `queries`, whose words must have a place; there, texts with the same words count once.
+    The first `skipped_axes` axes, which tell only the language and the function words, are left out,
     and each word's vector is scaled to its IDF, so that the rare words that identify a passage are not lost.
     """
     spark, width = documents.sparkSession, skipped_axes + rank + _OVERSAMPLING
     with releasing_shuffles(spark):
-        idf = _inverse_frequencies(documents, feature_bits)
-        texts = sample_documents(documents, sampled_documents, seed).select("text").union(queries.select("text"))
-        passages = ScratchTable(_sample_passages(texts, feature_bits))
-        tasks = max(round(passages.count / _PASSAGES_PER_TASK), 1)
+        texts = ScratchTable(_hashed_texts(documents, queries, feature_bits), bytes=F.sum(F.length("features")))
+        idf = _inverse_frequencies(texts.rows, feature_bits)
+        # Each task hands in a whole product, so tasks grow in number and in size alike.
+        words = (texts.measures["bytes"] or 0) / _feature_type(2**feature_bits).itemsize
+        tasks = math.ceil(max(math.sqrt(words / _MIN_WORDS_PER_TASK), words / _MAX_WORDS_PER_TASK, 1))
 
         def random_start() -> np.ndarray:
             return np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
 
-        product = _gram_product(passages.rows, idf, random_start, width, tasks)
+        product = _gram_product(texts.rows, idf, random_start, width, tasks)
         for _ in range(max(power_iterations, 1)):
             basis = _orthonormal(product)
             shared = spark.sparkContext.broadcast(basis)
-            product = _gram_product(passages.rows, idf, lambda shared=shared: shared.value, width, tasks)
+            product = _gram_product(texts.rows, idf, lambda shared=shared: shared.value, width, tasks)
             shared.destroy()
-        passages.discard()
+        texts.discard()
 
     strengths, rotation = np.linalg.eigh(_inner_products(basis, product))
     # A handful of passages has no axes to spare.
@@ -122,66 +131,88 @@ def fit_latent_space(
     return LatentSpace(word_vectors)
 
 
-def _inverse_frequencies(documents: DataFrame, feature_bits: int) -> np.ndarray:
+def _feature_type(blank: int) -> np.dtype:
+    return np.min_scalar_type(blank).newbyteorder("<")
+
+
+def _hashed_texts(documents: DataFrame, queries: DataFrame, feature_bits: int) -> DataFrame:
+    """Each distinct sequence of hashed words as `features`, with the number of `copies` among the documents."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch["text"])
+            features = bucket_of(words.hashes, feature_bits).astype(_feature_type(2**feature_bits))
+            packed = [features[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]
+            yield pa.record_batch({"features": pa.array(packed, pa.binary()), "copies": batch["copies"]})
+
+    texts = documents.selectExpr("text", "1 AS copies").union(queries.selectExpr("text", "0 AS copies"))
+    hashed = map_batches(texts, hash_words, "features binary, copies int")
+    return hashed.groupBy("features").agg(F.sum("copies").alias("copies"))
+
+
+def _unpacked(batch: pa.RecordBatch, blank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of some `_hashed_texts`, end to end, and the bounds of each text."""
+    texts, kind = batch["features"].to_pylist(), _feature_type(blank)
+    return np.frombuffer(b"".join(texts), kind), bounds_of([len(text) // kind.itemsize for text in texts])
+
+
+def _inverse_frequencies(texts: DataFrame, feature_bits: int) -> np.ndarray:
     blank = 2**feature_bits
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(blank + 1, np.int64)
-        for batch in slices(batches, "text"):
-            words = split_words(batch["text"])
-            uses = np.sort(owners(words.bounds) << feature_bits | bucket_of(words.hashes, feature_bits))
-            counts[:blank] += np.bincount(uses[run_bounds(uses)[:-1]] & (blank - 1), minlength=blank)
-            counts[blank] += len(batch)
+        for batch in slices(batches, "features"):
+            (features, bounds), copies = _unpacked(batch, blank), batch["copies"].to_numpy()
+            uses = np.sort(owners(bounds) << feature_bits | features)
+            uses = uses[run_bounds(uses)[:-1]]
+            np.add.at(counts, uses & (blank - 1), copies[uses >> feature_bits])
+            counts[blank] += copies.sum()
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "documents": counts[seen]})
 
-    tallies = map_batches(documents.select("text"), tally, "feature bigint, documents bigint")
+    tallies = map_batches(texts, tally, "feature bigint, documents bigint")
     features, sums = (column.to_numpy() for column in tallies.groupBy("feature").sum("documents").toArrow())
     counts = np.zeros(blank + 1)
     counts[features] = sums
     return np.append(1 + np.log((counts[blank] + 1) / (counts[:blank] + 1)), 0).astype(np.float32)
 
 
-def _sample_passages(texts: DataFrame, feature_bits: int) -> DataFrame:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            passages = Passages.of(split_words(batch["text"]), feature_bits)
-            features = passages.features()
-            order = np.lexsort((bucket_of(features.sum(axis=1), 32), passages.text))
-            turn = np.arange(len(order)) - passages.text.searchsorted(passages.text)
-            chosen = features[order[turn < _PASSAGES_PER_DOCUMENT]].astype("<i4")
-            yield pa.record_batch({"passage": pa.array([row.tobytes() for row in chosen], pa.binary())})
-
-    return map_batches(texts, choose, "passage binary")
-
-
 def _gram_product(
-    passages: DataFrame, idf: np.ndarray, matrix: Callable[[], np.ndarray], width: int, tasks: int
+    texts: DataFrame, idf: np.ndarray, matrix: Callable[[], np.ndarray], width: int, tasks: int
 ) -> np.ndarray:
-    """AᵀA times a matrix, where A has the TF-IDF unit vector of each distinct passage as a row."""
-    block_rows = -(-len(idf) // _FEATURE_BLOCKS)
+    """AᵀA times a matrix, where A has the TF-IDF unit vector of each passage of the `_hashed_texts` as a row."""
+    blank, block_rows = len(idf) - 1, -(-len(idf) // _FEATURE_BLOCKS)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted, product = matrix() * idf[:, None], np.zeros((len(idf), width), np.float32)
-        for batch in slices(batches, "passage", _PASSAGES_AT_ONCE * 8 * HALF_WORDS):
-            features = np.frombuffer(b"".join(batch["passage"].to_pylist()), "<i4").reshape(len(batch), -1)
-            repeats = (features[:, :, None] == features[:, None, :]).sum(axis=2, dtype=np.float32)
-            projected = _summed_rows(weighted, features) / (repeats * idf[features] ** 2).sum(axis=1, keepdims=True)
-            for column in features.T:
-                np.add.at(product.reshape(-1), (column[:, None] * width + np.arange(width)).ravel(), projected.ravel())
+        for batch in slices(batches, "features", _PRODUCT_SLICE_BYTES):
+            passages = Passages.of_hashed(*_unpacked(batch, blank), blank)
+            # Neighbouring passages share a half, so both products go by way of the halves and visit each word once.
+            halves = _summed_rows(weighted, passages.halves)
+            projected = halves.take(passages.first, axis=0)
+            projected += halves.take(passages.second, axis=0)
+            projected /= _squared_lengths(passages.features(), idf)[:, None]
+            halves[:] = 0
+            halves[passages.first] = projected
+            halves[passages.second] += projected
+            _add_to_words(product, passages.halves, halves)
         product *= idf[:, None]
         for start in range(0, len(idf), block_rows):
             yield pa.record_batch({"start": [start], "rows": [product[start : start + block_rows].tobytes()]})
 
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.float32).astype(float) for part in parts["rows"].to_pylist())
-        return pa.table({"start": parts["start"][:1], "rows": [total.astype(np.float32).tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in slices(batches, "rows"):
+            for start, part in zip(batch["start"].to_pylist(), batch["rows"].to_pylist()):
+                totals[start] += np.frombuffer(part, np.float32).astype(float)
+        for start, total in totals.items():
+            yield pa.record_batch({"start": [start], "rows": [total.astype(np.float32).tobytes()]})
 
     # The same passages meet in the same order on any cluster, so that the rounding is the same too.
-    task = F.pmod(F.xxhash64("passage"), F.lit(tasks)).cast("int")
-    dealt = passages.distinct().repartitionById(tasks, task).sortWithinPartitions("passage")
+    task = F.pmod(F.xxhash64("features"), F.lit(tasks)).cast("int")
+    dealt = texts.select("features").repartitionById(tasks, task).sortWithinPartitions("features")
     schema = "start bigint, rows binary"
-    blocks = map_batches(dealt, multiply, schema).groupBy("start").applyInArrow(add, schema).collect()
+    blocks = map_batches(map_batches(dealt, multiply, schema).repartition("start"), add, schema).collect()
     product = np.zeros((len(idf), width), np.float32)
     while blocks:
         start, rows = blocks.pop()
@@ -189,6 +220,31 @@ def _gram_product(
     return product
 
 
+def _squared_lengths(features: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Those of each row's TF-IDF vector. The square of a word's count is the sum of as many odd numbers."""
+    columns = np.ascontiguousarray(np.sort(features.astype(np.int32)).T)
+    odd_numbers = np.ones(columns.shape, np.float32)
+    for place in range(1, len(columns)):
+        odd_numbers[place] += (odd_numbers[place - 1] + 1) * (columns[place] == columns[place - 1])
+    return (odd_numbers * (idf**2).take(columns)).sum(axis=0)
+
+
+def _add_to_words(totals: np.ndarray, features: np.ndarray, vectors: np.ndarray) -> None:
+    """Add the vector of each row of hashed words to the total of every word in it."""
+    order = features.argsort(axis=None, kind="stable")
+    in_order = features.take(order)
+    bounds = run_bounds(in_order)
+    uses, use_bounds = padded_rows((order // features.shape[1]).astype(np.int32), bounds, _USES_AT_ONCE, -1)
+    words, sizes = in_order[bounds[owners(use_bounds)]], np.count_nonzero(uses >= 0, axis=1)
+    # A word has at most one row of uses that is not full, so plain indexing loses none of those.
+    for size in range(1, _USES_AT_ONCE):
+        some = np.flatnonzero(sizes == size)
+        totals[words[some]] += _summed_rows(vectors, uses[some, :size])
+    full, width = np.flatnonzero(sizes == _USES_AT_ONCE), totals.shape[1]
+    cells = words[full, None].astype(np.int64) * width + np.arange(width)
+    np.add.at(totals.reshape(-1), cells.ravel(), _summed_rows(vectors, uses[full]).ravel())
+
+
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     """Make the columns orthonormal, in place and with the same span. Those beyond the matrix's rank become zero."""
     strengths, rotation = np.linalg.eigh(_inner_products(matrix, matrix))
@@ -207,8 +263,10 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _summed_rows(vectors: np.ndarray, features: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(features), vectors.shape[1]), np.float32)
-    for column in features.T:
-        sums += vectors.take(column, axis=0)
+    for start in range(0, len(features), _ROWS_IN_CACHE):
+        block = sums[start : start + _ROWS_IN_CACHE]
+        for column in features[start : start + _ROWS_IN_CACHE].T:
+            block += vectors.take(column, axis=0)
     return sums
 
 

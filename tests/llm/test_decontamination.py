@@ -119,6 +119,15 @@ def test_the_axes_span_those_of_an_exact_svd(spark):
     assert vectors[used] @ vectors[used].T == pytest.approx(exact @ exact.T, abs=0.02)
 
 
+def test_every_passage_of_every_document_shapes_the_axes(spark):
+    # Made-up texts: each has a word of its own, and the last has many passages of such words.
+    texts = [f"common own{number}" for number in range(9_000)]
+    texts.append(" ".join(f"common late{number}" for number in range(500)))
+    documents = documents_table(spark, [document(number, text) for number, text in enumerate(texts)])
+    space = fit_latent_space(documents, documents.limit(0), rank=4, skipped_axes=0)
+    assert space.rarity(split_words(pa.array(texts)).hashes).min() > 0.99
+
+
 def test_the_query_finds_exactly_the_items_that_documents_quote(spark, larger_sample_dir):
     documents, items = (
         [(row[0], f" {' '.join(plain_words(row.text))} ") for row in read(spark, larger_sample_dir).collect()]
