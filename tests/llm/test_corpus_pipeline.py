@@ -1,11 +1,14 @@
 """The pipeline stage by stage, on a corpus in which each stage has something to remove."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from paysift.llm import decontamination
 from paysift.llm.corpus import BENCHMARK, DOCUMENTS
+from paysift.llm.words import split_words
 from paysift.sources.scratch import materialize
 from tests.llm.texts import SYLLABLES, document, documents_table, odd_documents, prose
 from tests.support import arrow_table, assert_rows
@@ -66,3 +69,12 @@ def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
     shards = corpus_pipeline.run(spark, data_folder(tmp_path, [], []))
     assert shards.columns[-4:] == ["size", "shard", "slot", "byte_offset"]
     assert_rows(shards, [])
+
+
+def test_decontamination_learns_from_every_passage(spark, tmp_path, monkeypatch):
+    spaces, init = [], decontamination.BenchmarkIndex.__init__
+    monkeypatch.setattr(decontamination.BenchmarkIndex, "__init__", lambda *args: spaces.append(args[2]) or init(*args))
+    # A made-up text of many passages, each with words of its own.
+    text = " ".join(f"common own{number}" for number in range(500))
+    corpus_pipeline.decontaminate(spark, documents_table(spark, [document(1, text)]), data_folder(tmp_path, [], []))
+    assert spaces[0].rarity(split_words(pa.array([text])).hashes).min() > 0.99
