@@ -59,22 +59,24 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
 
     An account asks its neighbours, and also the account whose number it holds now. That shortcut carries a number
     around a long ring in far fewer steps than the ring has accounts. In a giant group nearly all take the same
-    shortcut, so that join is salted. The labels are final when one more hop changes none.
+    shortcut, so that join is salted. A label goes to the neighbours only if it has fallen since they last heard it.
+    The labels are final when one more hop changes none.
     """
     ends = edge_ends(edges).select("is_outgoing", "account", "counterparty")
     themselves = ends.selectExpr("account", "account AS counterparty").distinct()
     neighbours = ScratchTable(ends.unionByName(themselves.withColumn("is_outgoing", F.explode(F.lit([True, False])))))
 
-    lowest, labels = neighbours.rows.filter("account = counterparty").withColumnRenamed("counterparty", "label"), None
+    untold = ("is_outgoing", "account", "account AS label", "bigint(NULL) AS previous")
+    lowest, labels = neighbours.rows.filter("account = counterparty").selectExpr(*untold), None
     with pinned_join(neighbours, *_ASKED) as with_askers:
         while labels is None or labels.measures["changed"]:
             if labels:
-                shortcuts = labels.rows.selectExpr("is_outgoing", "account", "label AS counterparty")
-                lowest = salted_join(shortcuts, _as_answers(labels.rows), _ASKED)
+                shortcuts = labels.rows.selectExpr("is_outgoing", "account", "label AS counterparty", "previous")
+                lowest = salted_join(shortcuts, _as_answers(labels.rows).drop("is_news"), _ASKED)
             for _ in range(_HOPS_PER_WRITE):
                 own = F.expr("min(if(account = counterparty, label, NULL)) AS previous")
-                heard = with_askers(_as_answers(lowest)).groupBy("is_outgoing", "account")
-                lowest = heard.agg(F.min("label").alias("label"), own)
+                heard = with_askers(_as_answers(lowest)).filter("is_news OR account = counterparty")
+                lowest = heard.groupBy("is_outgoing", "account").agg(F.min("label").alias("label"), own)
             write = labels.replace if labels else ScratchTable
             labels = write(lowest, changed=F.expr("count_if(label < previous)"))
     neighbours.discard()
@@ -85,4 +87,4 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
 
 
 def _as_answers(labels: DataFrame) -> DataFrame:
-    return labels.selectExpr("is_outgoing", "account AS counterparty", "label")
+    return labels.selectExpr("is_outgoing", "account AS counterparty", "label", "NOT label <=> previous AS is_news")

@@ -3,29 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.operators.distributed.joins import HOT_KEY_ROWS
-from paysift.operators.graph.edges import degree_lookup, degrees, look_up_both_ends
+from paysift.operators.distributed.joins import HOT_KEY_ROWS, pinned_join
+from paysift.operators.graph.edges import (
+    degree_counts,
+    degree_lookup,
+    degrees,
+    edge_ends,
+    join_both_ends,
+    look_up_both_ends,
+)
 from paysift.sources.scratch import ScratchTable
 
 # Trimming goes on while a pass leaves less than this share of the edges. Where it ends changes no result.
 _TRIM_WHILE_BELOW = 0.75
+# A thin layer of dead ends may hide a thick one, so a pass peels several.
+_LAYERS_PER_PASS = 3
+_PASSES_ON = "least(out_degree, in_degree) > 0"
 # The order of magnitude of an account's degree, and then a number that no other account has.
-_RANK = "shiftleft(bigint(log2(out_degree + in_degree)), 56) + monotonically_increasing_id()"
+_RANK = "shiftleft(bigint(log2(out_degree + in_degree)), 56) + account"
 
 
 def without_dead_ends(links: DataFrame) -> ScratchTable:
     """Those of some stored, distinct links that may lie on a ring, with a `src_rank` and a `dst_rank`.
 
-    Ranks identify accounts, and a much busier account has a higher one.
+    Ranks identify accounts, and a much busier account has a higher one. Only the outermost layer is peeled by name;
+    it gives the other accounts numbers, and nothing but these is shuffled for the layers below.
     """
-    columns, kept, before = links.columns, None, None
-    while kept is None or (kept.count and (before is None or kept.count < _TRIM_WHILE_BELOW * before)):
-        # A busy dead end stays in the lookup, without a rank, so that its edges are spread over the tasks too.
-        worth_knowing = f"least(out_degree, in_degree) > 0 OR out_degree + in_degree >= {HOT_KEY_ROWS}"
-        rank = F.expr(f"if(least(out_degree, in_degree) > 0, {_RANK}, NULL)")
-        accounts = degree_lookup(degrees(links).filter(worth_knowing).withColumn("rank", rank))
-        ranked = look_up_both_ends(links, accounts).select(*columns, "src_rank", "dst_rank")
-        write, before = (kept.replace, kept.count) if kept else (ScratchTable, None)
-        kept = write(ranked.dropna(subset=["src_rank", "dst_rank"]))
-        links = kept.rows.select(*columns)
+    # A busy dead end stays in the lookup, without a number, so that its edges are spread over the tasks too.
+    worth_knowing = f"{_PASSES_ON} OR out_degree + in_degree >= {HOT_KEY_ROWS}"
+    number = F.expr(f"if({_PASSES_ON}, monotonically_increasing_id(), NULL)")
+    accounts = degree_lookup(degrees(links).filter(worth_knowing).withColumn("number", number))
+    numbered = ScratchTable(
+        look_up_both_ends(links, accounts)
+        .select(F.struct(*links.columns).alias("link"), *(F.col(f"{end}_number").alias(end) for end in ("src", "dst")))
+        .dropna(subset=["src", "dst"])
+    )
+    inner = _inner_accounts(numbered.rows)
+    ranked = join_both_ends(numbered.rows, inner.rows.selectExpr("account", f"{_RANK} AS rank"))
+    kept = numbered.replace(ranked.select("link.*", "src_rank", "dst_rank"))
+    inner.discard()
     return kept
+
+
+def _inner_accounts(edges: DataFrame) -> ScratchTable:
+    """The `degrees` of the accounts that outlast the peeling: each pays one that was left, and is paid by one."""
+    ends = ScratchTable(edge_ends(edges).select("account", "counterparty", "is_outgoing"))
+    left, inner, before = ends.rows, None, ends.count
+    with pinned_join(ends, "counterparty") as with_ends:
+        while True:
+            for _ in range(_LAYERS_PER_PASS):
+                accounts = left.groupBy("account").agg(*degree_counts()).filter(_PASSES_ON)
+                left = with_ends(accounts.selectExpr("account AS counterparty"))
+            write = inner.replace if inner else ScratchTable
+            inner = write(accounts, ends=F.expr("coalesce(sum(out_degree + in_degree), 0)"))
+            if not 0 < inner.measures["ends"] < _TRIM_WHILE_BELOW * before:
+                break
+            left, before = with_ends(inner.rows.selectExpr("account AS counterparty")), inner.measures["ends"]
+    ends.discard()
+    return inner
