@@ -54,3 +54,11 @@ def test_a_pinned_table_is_not_shuffled_to_match_more_partitions(spark, shuffled
         assert len(join(counts).collect()) == 10
         found, rows = shuffled(join(counts).collect)
     assert len(found) == 10 and sum(rows) < 1_000
+
+
+def test_the_surroundings_of_many_new_edges_are_not_traced(spark, shuffled):
+    edges = spark.range(3_000).selectExpr("'a' || id AS src", "'a' || (id + 1) AS dst", "id AS first_tx_id")
+    old, new = edges.filter("first_tx_id % 12 > 0"), edges.filter("first_tx_id % 12 = 0")
+    searched, rows = shuffled(lambda: cycles._around_new_edges(old, new, 10))
+    assert searched.filter("first_tx_id IS NOT NULL").count() == 250
+    assert sum(rows) < 2 * 3_000
