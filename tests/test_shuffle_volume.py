@@ -62,3 +62,12 @@ def test_the_surroundings_of_many_new_edges_are_not_traced(spark, shuffled):
     searched, rows = shuffled(lambda: cycles._around_new_edges(old, new, 10))
     assert searched.filter("first_tx_id IS NOT NULL").count() == 250
     assert sum(rows) < 2 * 3_000
+
+
+def test_cycles_of_a_large_delivery_cost_few_shuffles_of_the_graph(spark, shuffled):
+    pairs = spark.range(6_000).selectExpr("'payer' || id AS src", "'payee' || id AS dst", "id AS first_tx_id")
+    refund = pairs.filter("first_tx_id = 0").selectExpr("dst AS src", "src AS dst", "9000L AS first_tx_id")
+    old, new = (materialize(pairs.union(refund).filter(f"first_tx_id {side} 4000")) for side in ("<", ">="))
+    found, rows = shuffled(lambda: cycles.cycles_through(old, new).collect())
+    assert_rows(found, [("payee0>payer0", 2, 1, 9_000)])
+    assert sum(rows) < 8 * 6_000
