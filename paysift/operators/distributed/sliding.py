@@ -39,25 +39,24 @@ def trailing_min(value: str, keys: Sequence[str]) -> Column:
     return F.least(*_window_halves(F.min, value, keys))
 
 
-def presence_changes(contacts: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+def presence_changes(contacts: DataFrame, keys: Sequence[str], span: timedelta, tasks: int | None = None) -> DataFrame:
     """Reduce contacts to the times at which their key enters (`change` 1) or leaves (-1) the window.
 
     A contact keeps its key present during [at, at + span). Summing `change` along `at` within a `block`,
     over any set of keys, gives the exact number of them that are present. Within a block, only a key's
     last contact in the block before and its first in this one matter, so contacts pre-aggregate.
+    With `tasks`, they are dealt into that many partitions first, which bounds the keys that a task holds.
     """
     at, start, length = F.col("at"), block_start(F.col("at"), span), span_micros(span)
-    visits = (
-        contacts.select(
-            *keys,
-            expand(
-                {"block": start, "enters": at, "leaves": None},
-                {"block": start + length, "enters": None, "leaves": at + length},
-            ),
-        )
-        .groupBy(*keys, "block")
-        .agg(F.min("enters").alias("enters"), F.max("leaves").alias("leaves"))
+    in_two_blocks = contacts.select(
+        *keys,
+        expand(
+            {"block": start, "enters": at, "leaves": None},
+            {"block": start + length, "enters": None, "leaves": at + length},
+        ),
     )
+    dealt = in_two_blocks.repartition(tasks, *keys, "block") if tasks else in_two_blocks
+    visits = dealt.groupBy(*keys, "block").agg(F.min("enters").alias("enters"), F.max("leaves").alias("leaves"))
     enters, leaves = F.col("enters"), F.col("leaves")
     has_gap = F.coalesce(leaves < enters, F.lit(True))
     changes = expand(

@@ -1,5 +1,6 @@
 """Fans that happen within a short time, from exact distinct counts over a sliding window."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,15 +13,30 @@ from paysift.operators.graph.edges import degrees, edge_ends
 from paysift.operators.graph.fans import FAN_THRESHOLD, fan_pattern
 from paysift.sources.scratch import materialize
 
+# A transfer makes up to six changes, and a task keeps all of its changes in memory.
+_TRANSFERS_PER_TASK = 150_000
+_CARRY_LANES = 64
+
 
 def fan_bursts(transfers: DataFrame, threshold: int = FAN_THRESHOLD, span: timedelta = ONE_DAY) -> DataFrame:
-    """Accounts with `threshold` different payees or payers within `span`: when first, and when at their peak."""
-    fan = ["account", "is_outgoing"]
+    """Accounts with `threshold` different payees or payers within `span`: when first, and when at their peak.
+
+    The transfers are counted first, so that tasks grow in number and not in size.
+    """
+    fan, count = ["account", "is_outgoing"], transfers.count()
+    tasks = max(transfers.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _TRANSFERS_PER_TASK))
+    # All counterparties that a hub carries over from the block before enter at the same instant.
+    lane = F.when(F.col("at") == F.col("block"), F.pmod(F.hash("counterparty"), F.lit(_CARRY_LANES)))
     so_far = Window.partitionBy(*fan, "block").orderBy("at")
     return (
-        edge_ends(presence_changes(transfers, ["src", "dst"], span))
-        .groupBy(*fan, "block", "at")
-        .agg(F.sum(F.sum("change")).over(so_far).alias("degree"))
+        edge_ends(presence_changes(transfers, ["src", "dst"], span, tasks))
+        .select(*fan, "at", lane.alias("lane"), "change")
+        .repartition(tasks, *fan, "at", "lane")
+        .groupBy(*fan, "at", "lane")
+        .agg(F.sum("change").alias("change"))
+        .select(*fan, block_start(F.col("at"), span).alias("block"), "at", "change")
+        .repartition(tasks, *fan, "block")
+        .withColumn("degree", F.sum("change").over(so_far))
         .filter(F.col("degree") >= threshold)
         .groupBy(*fan)
         .agg(

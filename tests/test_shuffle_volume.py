@@ -71,3 +71,11 @@ def test_cycles_of_a_large_delivery_cost_few_shuffles_of_the_graph(spark, shuffl
     found, rows = shuffled(lambda: cycles.cycles_through(old, new).collect())
     assert_rows(found, [("payee0>payer0", 2, 1, 9_000)])
     assert sum(rows) < 8 * 6_000
+
+
+def test_bursts_are_spread_however_few_shuffle_partitions_are_set(spark, configure, shuffled):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    transfers = spark.range(310_000).selectExpr("'s' || (id DIV 5) AS src", "'r' || id AS dst", "id * 1000000 AS at")
+    found, rows = shuffled(fan_bursts(transfers).groupBy("pattern", "peak_degree").count().collect)
+    assert_rows(found, [("FAN_OUT", 5, 62_000)])
+    assert max(rows) < sum(rows) / 6
