@@ -79,3 +79,10 @@ def test_bursts_are_spread_however_few_shuffle_partitions_are_set(spark, configu
     found, rows = shuffled(fan_bursts(transfers).groupBy("pattern", "peak_degree").count().collect)
     assert_rows(found, [("FAN_OUT", 5, 62_000)])
     assert max(rows) < sum(rows) / 6
+
+
+def test_looking_for_hot_keys_does_not_shuffle_the_rare_ones(spark, shuffled):
+    keys = spark.range(400_000, numPartitions=2).selectExpr("id", "if(id % 10 = 0, -1, id) AS key")
+    joined, rows = shuffled(lambda: salted_join(keys, spark.range(-1, 2).toDF("key"), ["key"]))
+    assert joined.count() == 40_001
+    assert sum(rows) < 100_000
