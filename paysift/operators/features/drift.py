@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.numbers import finite_or_null, or_zero
@@ -16,6 +16,8 @@ MIN_SHARE = 1e-4
 VALUE_PLACES = 6
 
 _SIDES = ("history", "delivery")
+# Ranges of values that are about 0.4% wide. Their number never falls as the value rises, and changes no result.
+_RANGE = "bigint(signum(value) * log1p(abs(value)) * 256)"
 
 
 def feature_drift(
@@ -24,17 +26,15 @@ def feature_drift(
     """Per `feature`: each side's rows and missing values, and `psi`, the population stability index.
 
     Bins are the exact deciles of the history, and values that are missing or not finite have a bin of their own.
-    A value's bin follows from the share of the history below it, so only distinct values are ranked and no cut is
+    A value's bin follows from the share of the history below it, so only `_levels` are ranked and no cut is
     looked up. The index is null if a side is empty; by the usual rule, one above 0.25 calls for retraining.
     """
     stacked = expand(*({"feature": name, "value": finite_or_null(F.col(name).cast("double"))} for name in features))
     tables = dict(zip(_SIDES, (history, delivery)))
     both = union_all(*(rows.select(F.lit(side).alias("side"), stacked) for side, rows in tables.items()))
-    levels = materialize(
-        both.groupBy("feature", F.bround("value", VALUE_PLACES).alias("value")).agg(
-            *(F.count_if(F.col("side") == side).alias(side) for side in _SIDES)
-        )
-    )
+    # Rounding is slow, and most features are whole numbers.
+    rounded = F.expr(f"if(value = rint(value), value, bround(value, {VALUE_PLACES}))")
+    levels = materialize(_levels(both.withColumn("value", rounded), bins))
     totals = levels.groupBy("feature").agg(
         *(F.expr(f"sum({side}) AS {side}_rows") for side in _SIDES),
         *(F.expr(f"sum(if(value IS NULL, {side}, 0)) AS {side}_missing") for side in _SIDES),
@@ -55,3 +55,26 @@ def feature_drift(
     )
     names = literal_table(history.sparkSession, *({"feature": name} for name in features))
     return names.join(drift, "feature", "left").fillna(0, totals.columns[1:])
+
+
+def _levels(values: DataFrame, bins: int) -> DataFrame:
+    """Each side's count per `feature` and `value`, where all values of a range without a cut count as its smallest.
+
+    Ranges are counted first. That tells exactly which hold a cut, and only their distinct values are shuffled.
+    """
+    ranged = values.withColumn("range", F.expr(_RANGE))
+    feature = Window.partitionBy("feature")
+    with_cuts = (
+        ranged.groupBy("feature", "range")
+        .agg(F.expr("count_if(side = 'history' AND value IS NOT NULL) AS size"))
+        .withColumns({"reached": F.sum("size").over(feature.orderBy("range")), "total": F.sum("size").over(feature)})
+        .filter(f"{bins} * (reached - size) DIV greatest(total, 1) < {bins} * reached DIV greatest(total, 1)")
+        .selectExpr("feature", "range", "true AS has_cut")
+    )
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
+    return (
+        ranged.join(F.broadcast(with_cuts), ["feature", "range"], "left")
+        .groupBy("feature", "range", F.when(F.col("has_cut"), F.col("value")))
+        .agg(F.min("value").alias("value"), *counts)
+        .select("feature", "value", *_SIDES)
+    )

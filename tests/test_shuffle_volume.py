@@ -86,3 +86,17 @@ def test_looking_for_hot_keys_does_not_shuffle_the_rare_ones(spark, shuffled):
     joined, rows = shuffled(lambda: salted_join(keys, spark.range(-1, 2).toDF("key"), ["key"]))
     assert joined.count() == 40_001
     assert sum(rows) < 100_000
+
+
+def test_drift_is_exact_without_shuffling_every_distinct_value(spark, shuffled):
+    history = spark.range(60_000, numPartitions=2).selectExpr("if(id % 50 = 0, NULL, (id - 20000) / 8) AS x")
+    delivery = spark.range(9_000, numPartitions=1).selectExpr("if(id % 9 = 0, 0, (id * 7 - 9000) / 8) AS x")
+    found, rows = shuffled(lambda: feature_drift(history, delivery, ["x"]).collect())
+
+    sides = [np.array([row.x for row in side.collect()], float) for side in (history, delivery)]
+    present = np.sort(sides[0][~np.isnan(sides[0])])
+    cuts = present[[math.ceil(len(present) * tenths / 10) - 1 for tenths in range(1, 10)]]
+    counts = (np.bincount(np.where(np.isnan(x), 10, cuts.searchsorted(x)), minlength=11) for x in sides)
+    was, now = (np.maximum(count / count.sum(), MIN_SHARE) for count in counts)
+    assert_rows(found, [("x", 60_000, 9_000, 1_200, 0, float(((now - was) * np.log(now / was)).sum()))])
+    assert sum(rows) < 60_000
