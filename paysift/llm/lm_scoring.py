@@ -42,6 +42,8 @@ _WORDS_PER_TALLY = 2**22
 _MIN_SHARD_BITS = 4
 _BIGRAMS_PER_SHARD = 2**21
 _TOKENS_PER_TASK = 2**24
+# Each wave reads the tokens once more, and keeps only its share of the largest shuffle on disk.
+_MAX_WAVES = 4
 # A compressed matrix whose first row has `size` keys with the same first bits, from the block of row `origin`.
 _PACKED = "prefix int, origin bigint, size bigint, payload binary"
 
@@ -108,12 +110,16 @@ def cross_entropy_difference(
         if vocabulary_size is not None:
             tail = tail.filter(F.col("token") <= BOUNDARY + vocabulary_size)
         unigrams = _unigrams(_count_head(draft.rows), tail, prior_weight)
-        encoded = draft.replace(_encode_tail(draft.rows, tail)).rows
+        found = ScratchTable(_encode_tail(draft.rows, tail))
+        encoded = draft.replace(draft.rows.drop("others").join(found.rows, "row", "left")).rows
+        found.discard()
         token_count = int(unigrams.totals()[1])
         bigrams = ScratchTable(_count_bigrams(encoded, token_count, unigrams.key_bits()), distinct=F.sum("size"))
+        shared, waves = spark.sparkContext.broadcast(unigrams), min(_lanes(token_count, 0), _MAX_WAVES)
+        parts = [materialize(_bigram_bits(encoded, bigrams, shared, token_count, wave, waves)) for wave in range(waves)]
+        bigrams.discard()
 
-    shared = spark.sparkContext.broadcast(unigrams)
-    losses = union_all(_context_bits(encoded, shared), _bigram_bits(encoded, bigrams, shared, token_count))
+    losses = union_all(_context_bits(encoded, shared), *parts)
     target, background = (F.try_divide(F.sum(bits), F.sum("n_tokens")) for bits in ("target_bits", "background_bits"))
     return (
         losses.groupBy("row")
@@ -199,10 +205,9 @@ def _tail(draft: DataFrame, first_token: int) -> DataFrame:
 
 
 def _encode_tail(draft: DataFrame, tail: DataFrame) -> DataFrame:
-    """Replace `others` by `tail`: for each of them that has a token, its place among them above 32 bits of token."""
+    """Per `row` a `tail`: for each of its `others` that has a token, its place among them above 32 bits of token."""
     uses = draft.select("row", F.posexplode("others").alias("place", "word")).join(tail, "word")
-    found = uses.groupBy("row").agg(F.expr("collect_list(shiftleft(bigint(place), 32) | token) AS tail"))
-    return draft.drop("others").join(found, "row", "left")
+    return uses.groupBy("row").agg(F.expr("collect_list(shiftleft(bigint(place), 32) | token) AS tail"))
 
 
 def _head_tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -340,8 +345,10 @@ def _context_bits(encoded: DataFrame, unigrams: Broadcast) -> DataFrame:
     return map_batches(encoded, score, schema)
 
 
-def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast, token_count: int) -> DataFrame:
-    """The part of each row's loss that comes from the numerators, as one partial sum per shard of the counts.
+def _bigram_bits(
+    encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast, token_count: int, wave: int, waves: int
+) -> DataFrame:
+    """The part of each row's loss that comes from the numerators, for the shards of the counts that are in one wave.
 
     A task loads one shard and streams one lane of the documents past it, so a frequent bigram is spread over
     all lanes, and memory depends on the shard alone.
@@ -353,7 +360,9 @@ def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, "tokens"):
             tokens, rows = _tokens(block)
-            keys, ranks = np.unique(_bigram_keys(tokens, key_bits), return_inverse=True)
+            keys = _bigram_keys(tokens, key_bits)
+            in_wave = np.flatnonzero((keys >> (key_bits - bits)) % waves == wave)
+            rows, (keys, ranks) = rows[in_wave], np.unique(keys[in_wave], return_inverse=True)
             shards = (keys >> (key_bits - bits))[ranks]
             # One sort of these bits puts the bigrams in the order of shard, row and key.
             asked, own = np.unique(shards << 53 | rows << 32 | ranks, return_counts=True)
@@ -386,8 +395,9 @@ def _bigram_bits(encoded: DataFrame, bigrams: ScratchTable, unigrams: Broadcast,
         f"explode(sequence(0L, {lanes - 1})) AS lane",
         "false AS is_question",
         "payload",
-    )
-    task = (F.col("prefix") * lanes + F.col("lane")).cast("int")
-    dealt = union_all(counts, questions).repartitionById(2**bits * lanes, task).sortWithinPartitions("is_question")
+    ).filter(F.col("prefix") % waves == wave)
+    tasks, task = math.ceil(2**bits / waves) * lanes, F.expr(f"int(prefix DIV {waves} * {lanes} + lane)")
+    dealt = union_all(counts, questions).repartitionById(tasks, task).sortWithinPartitions("is_question")
     schema = "row bigint, target_bits double, background_bits double"
-    return map_batches(dealt.select("is_question", "payload"), answer, schema)
+    sums = [F.sum(name).alias(name) for name in ("target_bits", "background_bits")]
+    return map_batches(dealt.select("is_question", "payload"), answer, schema).groupBy("row").agg(*sums)

@@ -62,6 +62,16 @@ def test_scores_equal_brute_force(spark, monkeypatch, is_crowded):
         assert tuple(row) == pytest.approx(wanted, abs=2e-6)
 
 
+def test_a_large_corpus_is_scored_in_waves_with_the_same_scores(spark, monkeypatch):
+    waves, bigram_bits = [], lm_scoring._bigram_bits
+    monkeypatch.setattr(lm_scoring, "_lanes", lambda _, bits: 1 if bits else 3)
+    monkeypatch.setattr(lm_scoring, "_bigram_bits", lambda *args: waves.append(args[-2:]) or bigram_bits(*args))
+    found = cross_entropy_difference(documents_table(spark, CORPUS), ids(spark, TARGET)).collect()
+    assert waves == [(0, 3), (1, 3), (2, 3)]
+    for row, wanted in zip(sorted(found), brute_force_scores(CORPUS, TARGET), strict=True):
+        assert tuple(row) == pytest.approx(wanted, abs=2e-6)
+
+
 def test_more_recurring_words_than_fit_16_bits_all_keep_their_counts(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     phrases = [f"a{number} b{number}" for number in range(36_000) for _ in range(2 + (number % 20 > 0))]
