@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Every passage of every document is embedded and held against the benchmark's passages by cosine, block by block.
-Each candidate is then checked word by word. No cosine is sure to hold for a short quote or beside a repeated word, so
-the same check also runs wherever a text has words that a leak cannot lack. No leak depends on the cosine.
+Passages of one language or topic are often close, so candidates are checked in two steps: all at once for the words
+that a leak cannot lack, and those that have them word by word. No cosine is sure to hold for a short quote or beside a
+repeated word, so the second step also runs wherever else a text has such words. No leak depends on the cosine.
 
 The benchmark is broadcast, so no text is shuffled. It is cut into parts of a bounded size for that, and each part
 takes one pass over the documents.
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from paysift.functions.numbers import or_zero
 from paysift.functions.rows import union_all
-from paysift.llm.arrays import bounds_of
+from paysift.llm.arrays import ABSENT, KeyTable, bounds_of
 from paysift.llm.latent_space import HALF_WORDS, LatentSpace, fit_latent_space
 from paysift.llm.probes import Probe, ProbeIndex
 from paysift.llm.tasks import text_function
@@ -95,23 +96,23 @@ class BenchmarkIndex:
         self._by_word = ProbeIndex([probe for item in worded for probe in self._word_probes(item)])
         self._by_phrase = ProbeIndex([probe for item in worded for probe in self._phrase_probes(item)])
 
-    def candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """Each pair of passages that are close: the text and its word, the item and its word, and the cosine."""
+    def candidates(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pairs of passages that are close, in blocks: texts and their words, items and their words, cosines."""
         if not self._passages:
             return
         items, item_starts, item_vectors = self._passages
+        reach = self._reach(items)
         for texts, starts, vectors in self._space.embed(words):
             for first in range(0, len(items), _QUERIES_AT_ONCE):
-                cosines = vectors @ item_vectors[first : first + _QUERIES_AT_ONCE].T
-                reach = self._reach(items[first : first + _QUERIES_AT_ONCE])
-                own, other = np.divmod(np.flatnonzero(cosines >= reach), cosines.shape[1])
-                found = texts[own], starts[own], items[first + other], item_starts[first + other], cosines[own, other]
-                yield from zip(*(column.tolist() for column in found))
+                some = slice(first, first + _QUERIES_AT_ONCE)
+                cosines = vectors @ item_vectors[some].T
+                own, other = np.divmod(np.flatnonzero(cosines >= reach[some]), cosines.shape[1])
+                yield texts[own], starts[own], items[some][other], item_starts[some][other], cosines[own, other]
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the strongest evidence of every item that it leaks."""
         words, best = split_words(texts), [{} for _ in range(len(texts))]
-        for text, start, item, item_start, cosine in chain(self.candidates(words), self._sharing_words(words)):
+        for text, start, item, item_start, cosine in self._worth_checking(words):
             known = best[text].get(item)
             if known and known.lcs_share == 1 and known.answer_found:
                 continue
@@ -120,6 +121,19 @@ class BenchmarkIndex:
                 best[text][item] = leak
         return pa.array([[found[item] for item in sorted(found)] for found in best], _LEAKS)
 
+    def _worth_checking(self, words: Words) -> Iterator[tuple[int, int, int, int, float | None]]:
+        """The `candidates` whose text has the words to leak their item, and then every other place with such words."""
+        sharing = list(self._sharing_words(words))
+        pairs = np.array(sorted({text << 32 | item for text, _, item, *_ in sharing}), np.int64)
+        possible = KeyTable.of(pairs, np.arange(len(pairs)))
+        has_any = np.bincount(pairs >> 32, minlength=len(words.bounds)) > 0
+        for block in self.candidates(words):
+            texts, _, items, *_ = block
+            kept = np.flatnonzero(has_any[texts])
+            kept = kept[possible.get(texts[kept] << 32 | items[kept]) != ABSENT]
+            yield from zip(*(column[kept].tolist() for column in block))
+        yield from sharing
+
     def _reach(self, items: np.ndarray) -> np.ndarray:
         """The cosine that makes a candidate. An item shorter than half a passage can reach only a part of it."""
         filled = np.minimum(np.diff(self._words.bounds)[items] / HALF_WORDS, 1)

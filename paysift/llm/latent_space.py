@@ -27,7 +27,7 @@ _MIN_WORDS_PER_TASK = 2**19
 _MAX_WORDS_PER_TASK = 2**23
 _PRODUCT_SLICE_BYTES = 2**19
 _USES_AT_ONCE = 32
-_ROWS_IN_CACHE = 256
+_ROWS_IN_CACHE = 512
 _PASSAGES_AT_ONCE = 512
 _FEATURE_BLOCKS = 64
 
@@ -187,15 +187,7 @@ def _gram_product(
         weighted, product = matrix() * idf[:, None], np.zeros((len(idf), width), np.float32)
         for batch in slices(batches, "features", _PRODUCT_SLICE_BYTES):
             passages = Passages.of_hashed(*_unpacked(batch, blank), blank)
-            # Neighbouring passages share a half, so both products go by way of the halves and visit each word once.
-            halves = _summed_rows(weighted, passages.halves)
-            projected = halves.take(passages.first, axis=0)
-            projected += halves.take(passages.second, axis=0)
-            projected /= _squared_lengths(passages.features(), idf)[:, None]
-            halves[:] = 0
-            halves[passages.first] = projected
-            halves[passages.second] += projected
-            _add_to_words(product, passages.halves, halves)
+            _add_to_words(product, passages.halves, _projected_halves(weighted, passages, idf))
         product *= idf[:, None]
         for start in range(0, len(idf), block_rows):
             yield pa.record_batch({"start": [start], "rows": [product[start : start + block_rows].tobytes()]})
@@ -220,6 +212,29 @@ def _gram_product(
     return product
 
 
+def _projected_halves(vectors: np.ndarray, passages: Passages, idf: np.ndarray) -> np.ndarray:
+    """For each half, the sum over the passages that hold it of their words' vectors divided by their squared length.
+
+    Neighbouring passages share a half, so each word is visited once, in blocks that stay in the processor's cache.
+    """
+    count = len(passages.halves) - 1
+    # A half that begins no passage adds nothing.
+    lengths, is_alone = np.full(count, np.inf, np.float32), np.ones(count, bool)
+    lengths[passages.first] = _squared_lengths(passages.features(), idf)
+    is_alone[passages.first] = passages.second == count
+    totals = np.zeros((count + 1, vectors.shape[1]), np.float32)
+    for start in range(0, count, _ROWS_IN_CACHE):
+        end = min(start + _ROWS_IN_CACHE, count)
+        halves, alone = _summed_rows(vectors, passages.halves[start : end + 1]), np.flatnonzero(is_alone[start:end])
+        projected = halves[:-1] + halves[1:]
+        projected[alone] = halves[alone]
+        projected /= lengths[start:end, None]
+        totals[start:end] += projected
+        projected[alone] = 0
+        totals[start + 1 : end + 1] += projected
+    return totals
+
+
 def _squared_lengths(features: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Those of each row's TF-IDF vector. The square of a word's count is the sum of as many odd numbers."""
     columns = np.ascontiguousarray(np.sort(features.astype(np.int32)).T)
@@ -230,19 +245,27 @@ def _squared_lengths(features: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _add_to_words(totals: np.ndarray, features: np.ndarray, vectors: np.ndarray) -> None:
-    """Add the vector of each row of hashed words to the total of every word in it."""
-    order = features.argsort(axis=None, kind="stable")
-    in_order = features.take(order)
-    bounds = run_bounds(in_order)
-    uses, use_bounds = padded_rows((order // features.shape[1]).astype(np.int32), bounds, _USES_AT_ONCE, -1)
-    words, sizes = in_order[bounds[owners(use_bounds)]], np.count_nonzero(uses >= 0, axis=1)
-    # A word has at most one row of uses that is not full, so plain indexing loses none of those.
+    """Add the vector of each row of hashed words to the total of every word in it but the blank, which is the last."""
+    uses, width = features.argsort(axis=None, kind="stable") // features.shape[1], totals.shape[1]
+    counts = np.bincount(features.ravel(), minlength=len(totals))[:-1]
+    bounds, (full_groups, left_over) = bounds_of(counts), np.divmod(counts, _USES_AT_ONCE)
+
+    def sums(words: np.ndarray, firsts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(words), _ROWS_IN_CACHE):
+            some = slice(start, start + _ROWS_IN_CACHE)
+            yield words[some], _summed_rows(vectors, uses.take(firsts[some] + np.arange(size)[:, None]).T)
+
+    # A word has at most one group of uses that is not full, so plain indexing loses none of those.
     for size in range(1, _USES_AT_ONCE):
-        some = np.flatnonzero(sizes == size)
-        totals[words[some]] += _summed_rows(vectors, uses[some, :size])
-    full, width = np.flatnonzero(sizes == _USES_AT_ONCE), totals.shape[1]
-    cells = words[full, None].astype(np.int64) * width + np.arange(width)
-    np.add.at(totals.reshape(-1), cells.ravel(), _summed_rows(vectors, uses[full]).ravel())
+        having = np.flatnonzero(left_over == size)
+        for words, summed in sums(having, bounds[having + 1] - size, size):
+            summed += totals.take(words, axis=0)
+            totals[words] = summed
+    group_bounds = bounds_of(full_groups)
+    having = owners(group_bounds)
+    firsts = bounds[having] + (np.arange(len(having)) - group_bounds[having]) * _USES_AT_ONCE
+    for words, summed in sums(having, firsts, _USES_AT_ONCE):
+        np.add.at(totals.reshape(-1), (words[:, None] * width + np.arange(width)).ravel(), summed.ravel())
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
@@ -262,11 +285,12 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _summed_rows(vectors: np.ndarray, features: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(features), vectors.shape[1]), np.float32)
-    for start in range(0, len(features), _ROWS_IN_CACHE):
-        block = sums[start : start + _ROWS_IN_CACHE]
-        for column in features[start : start + _ROWS_IN_CACHE].T:
-            block += vectors.take(column, axis=0)
+    first, *others = np.ascontiguousarray(features.T, np.intp)
+    sums = vectors.take(first, axis=0)
+    taken = np.empty_like(sums)
+    for column in others:
+        # Nothing is out of range, but in the default mode `take` would copy its output once more.
+        sums += vectors.take(column, axis=0, out=taken, mode="clip")
     return sums
 
 

@@ -8,8 +8,15 @@ import pytest
 
 from paysift.llm import queries
 from paysift.llm.corpus import read_benchmark, read_documents
-from paysift.llm.decontamination import drop_contaminated, find_leaks, index_benchmark, lcs_length
-from paysift.llm.latent_space import Passages, fit_latent_space
+from paysift.llm.decontamination import (
+    BenchmarkIndex,
+    LeakRules,
+    drop_contaminated,
+    find_leaks,
+    index_benchmark,
+    lcs_length,
+)
+from paysift.llm.latent_space import LatentSpace, Passages, fit_latent_space
 from paysift.llm.words import split_words
 from tests.llm.texts import document, documents_table, odd_documents, plain_words, prose
 from tests.support import assert_rows, table
@@ -104,6 +111,22 @@ def test_quotes_short_items_and_items_among_repeats_are_found_as_by_checking_eve
     assert found == expected and planted < found.keys()
 
 
+def test_close_passages_without_the_words_of_a_leak_are_not_checked_one_by_one(monkeypatch):
+    # A space made up for the test, in which all passages are close to each other.
+    space = LatentSpace(np.vstack([np.ones((2**10, 4)), np.zeros(4)]).astype(np.float32))
+    items = [" ".join(f"item{item}word{place}" for place in range(30)) for item in range(20)]
+    benchmark = pa.table({"item_id": range(20), "text": items, "answer": pa.nulls(20, pa.string())})
+    index, checked = BenchmarkIndex(benchmark, space, LeakRules()), []
+    check = index._check
+    monkeypatch.setattr(index, "_check", lambda *candidate: checked.append(candidate) or check(*candidate))
+
+    texts = [*(prose(f"clean {number}", 300) for number in range(50)), around(5, items[7])]
+    leak = {"item_id": 7, "cosine": 1.0, "lcs_words": 30, "lcs_share": 1.0, "answer_found": True}
+    assert index.leaks(pa.array(texts)).to_pylist() == [[]] * 50 + [[leak]]
+    assert len(checked) < 20
+    assert all(cosine is not None for *_, cosine in checked)
+
+
 def test_the_axes_span_those_of_an_exact_svd(spark):
     themes = [plain_words(prose(theme, 12, language)) for theme, language in enumerate(("north", "south", "east"))]
     texts = [" ".join([*themes[number % 3] * 2, f"noise{number}"]) for number in range(60)]
