@@ -8,6 +8,9 @@ whole corpus, are scaled to the size of the target. With the counts of the docum
 Only the head of the vocabulary, its most frequent words, is broadcast; those of the tail get their tokens by a join.
 The bigram counts are exact and unpruned, and stay spread over the cluster in ranges of a key that is as wide as two
 tokens; the bigrams of each document travel to them in compressed blocks.
+
+A large corpus is encoded in waves of documents, and then counted and scored in waves of keys. A wave frees its
+shuffles and tables before the next begins, so little more than one copy of the tokens is on disk at any time.
 """
 
 import math
@@ -24,9 +27,9 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rows import union_all
 from paysift.llm.arrays import KeyTable, bounds_of, owners, pack, run_bounds, unpack
-from paysift.llm.tasks import map_batches, releasing_shuffles, slices, text_function
+from paysift.llm.tasks import document_draw, map_batches, releasing_shuffles, slices, text_function
 from paysift.llm.words import split_words
-from paysift.sources.scratch import ScratchTable, materialize
+from paysift.sources.scratch import ScratchTable, materialize, read_together
 
 UNKNOWN, BOUNDARY = 0, 1
 
@@ -42,8 +45,9 @@ _WORDS_PER_TALLY = 2**22
 _MIN_SHARD_BITS = 4
 _BIGRAMS_PER_SHARD = 2**21
 _TOKENS_PER_TASK = 2**24
-# Each wave reads the tokens once more, and keeps only its share of the largest shuffle on disk.
+# Each wave reads the texts and the tokens again, and keeps only its share of the shuffles and counts on disk.
 _MAX_WAVES = 4
+_WAVE_SEED = 23
 # A compressed matrix whose first row has `size` keys with the same first bits, from the block of row `origin`.
 _PACKED = "prefix int, origin bigint, size bigint, payload binary"
 
@@ -99,25 +103,20 @@ def cross_entropy_difference(
 
     A text without words, null included, has null entropies and teaches nothing. Repeated rows are counted and
     scored each. Without any target document all scores are 0. Columns besides `doc_id` and `text` are ignored.
+    Both tables are read several times, so they should be stored.
     """
     if (vocabulary_size is not None and vocabulary_size < 0) or prior_weight <= 0:
         raise ValueError("vocabulary_size may not be negative, and prior_weight must be positive.")
     spark = documents.sparkSession
     with releasing_shuffles(spark):
-        head = _head(documents, _HEAD_WORDS if vocabulary_size is None else min(vocabulary_size, _HEAD_WORDS))
-        draft = ScratchTable(_encode_head(documents, head, target_ids))
-        tail = _tail(draft.rows, first_token=BOUNDARY + 1 + head.size)
-        if vocabulary_size is not None:
-            tail = tail.filter(F.col("token") <= BOUNDARY + vocabulary_size)
-        unigrams = _unigrams(_count_head(draft.rows), tail, prior_weight)
-        found = ScratchTable(_encode_tail(draft.rows, tail))
-        encoded = draft.replace(draft.rows.drop("others").join(found.rows, "row", "left")).rows
-        found.discard()
-        token_count = int(unigrams.totals()[1])
-        bigrams = ScratchTable(_count_bigrams(encoded, token_count, unigrams.key_bits()), distinct=F.sum("size"))
-        shared, waves = spark.sparkContext.broadcast(unigrams), min(_lanes(token_count, 0), _MAX_WAVES)
-        parts = [materialize(_bigram_bits(encoded, bigrams, shared, token_count, wave, waves)) for wave in range(waves)]
-        bigrams.discard()
+        encoded, unigrams = _encode(documents, target_ids, vocabulary_size, prior_weight)
+        token_count, parts = int(unigrams.totals()[1]), []
+        shared, waves = spark.sparkContext.broadcast(unigrams), _waves(token_count)
+        for wave in range(waves):
+            counts = _count_bigrams(encoded, token_count, unigrams.key_bits(), wave, waves)
+            bigrams = ScratchTable(counts, distinct=F.sum("size"))
+            parts.append(materialize(_bigram_bits(encoded, bigrams, shared, token_count, wave, waves)))
+            bigrams.discard()
 
     losses = union_all(_context_bits(encoded, shared), *parts)
     target, background = (F.try_divide(F.sum(bits), F.sum("n_tokens")) for bits in ("target_bits", "background_bits"))
@@ -134,7 +133,29 @@ def cross_entropy_difference(
     )
 
 
-def _head(documents: DataFrame, size: int) -> KeyTable:
+def _encode(
+    documents: DataFrame, target_ids: DataFrame, vocabulary_size: int | None, prior_weight: float
+) -> tuple[DataFrame, _Unigrams]:
+    """The stored tokens of every document, and their counts."""
+    head, uses = _head(documents, _HEAD_WORDS if vocabulary_size is None else min(vocabulary_size, _HEAD_WORDS))
+    waves = _waves(uses)
+    drafts = [ScratchTable(_encode_head(documents, head, target_ids, wave, waves)) for wave in range(waves)]
+    drafted = read_together(drafts)
+    ranked = _rank_tail(drafted)
+    tail = _tail(ranked.rows, first_token=BOUNDARY + 1 + head.size)
+    if vocabulary_size is not None:
+        tail = tail.filter(F.col("token") <= BOUNDARY + vocabulary_size)
+    unigrams, encoded = _unigrams(_count_head(drafted), tail, prior_weight), []
+    for draft in drafts:
+        found = _encode_tail(draft.rows, tail)
+        encoded.append(draft.replace(draft.rows.drop("others").join(found, "row", "left")))
+    ranked.discard()
+    return read_together(encoded), unigrams
+
+
+def _head(documents: DataFrame, size: int) -> tuple[KeyTable, int]:
+    """The tokens of the most frequent words, and the uses of all recurring words together."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered((split_words(batch["text"]).hashes for batch in slices(batches, "text"))):
             yield pa.record_batch(list(np.unique(held, return_counts=True)), ["word", "uses"])
@@ -148,7 +169,7 @@ def _head(documents: DataFrame, size: int) -> KeyTable:
     frequent = recurring.rows.filter(F.col("uses") >= cut).orderBy(F.desc("uses"), "word")
     words = np.array([row.word for row in frequent.take(size)], np.int64)
     recurring.discard()
-    return KeyTable.of(words, BOUNDARY + 1 + np.arange(len(words)))
+    return KeyTable.of(words, BOUNDARY + 1 + np.arange(len(words))), sum(uses * count for uses, count in histogram)
 
 
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -162,8 +183,8 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _encode_head(documents: DataFrame, head: KeyTable, target_ids: DataFrame) -> DataFrame:
-    """Texts as 16-bit `tokens`, and in `others` the hash of each word that is UNKNOWN to the head.
+def _encode_head(documents: DataFrame, head: KeyTable, target_ids: DataFrame, wave: int, waves: int) -> DataFrame:
+    """The texts of one wave as 16-bit `tokens`, and in `others` the hash of each word that is UNKNOWN to the head.
 
     The closing BOUNDARY of one text is also the context of the next text's first word.
     """
@@ -181,20 +202,26 @@ def _encode_head(documents: DataFrame, head: KeyTable, target_ids: DataFrame) ->
 
     encoded = text_function(documents.sparkSession, encode, "tokens binary, others array<bigint>")(F.col("text"))
     targets = target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(1))
+    row = F.monotonically_increasing_id() * waves + wave
     return (
-        documents.select("doc_id", encoded.alias("encoded"))
+        documents.filter(F.floor(document_draw(F.col("text"), _WAVE_SEED) * waves) == wave)
+        .select("doc_id", encoded.alias("encoded"))
         .select("doc_id", "encoded.*")
         .join(targets, "doc_id", "left")
-        .withColumns({"in_target": F.coalesce("in_target", F.lit(0)), "row": F.monotonically_increasing_id()})
+        .withColumns({"in_target": F.coalesce("in_target", F.lit(0)), "row": row})
     )
 
 
-def _tail(draft: DataFrame, first_token: int) -> DataFrame:
-    """Each recurring `word` outside the head, its counts, and a `token`. Tokens follow the counts without a gap."""
+def _rank_tail(draft: DataFrame) -> ScratchTable:
+    """Each recurring `word` outside the head with its counts, in their order."""
     uses = draft.select("in_target", F.explode("others").alias("word"))
     counts = uses.groupBy("word").agg(F.sum("in_target").alias("target"), F.count("*").alias("background"))
     ordered = counts.filter("background >= 2").orderBy(F.desc("background"), F.desc("target"), "word")
-    ranked = materialize(ordered.withColumns({"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}))
+    return ScratchTable(ordered.withColumns({"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}))
+
+
+def _tail(ranked: DataFrame, first_token: int) -> DataFrame:
+    """Each ranked `word`, its counts, and a `token`. Tokens follow the counts without a gap."""
     # Ranks are consecutive within a partition only, so each partition is shifted to the end of the one before.
     shifts = {}
     for part, first_rank, words in sorted(ranked.groupBy("part").agg(F.min("rank"), F.count("*")).collect()):
@@ -235,6 +262,11 @@ def _bigram_keys(tokens: np.ndarray, key_bits: int) -> np.ndarray:
     return (np.roll(tokens, 1) << key_bits // 2 | tokens) * _multiplier(key_bits) & (2**key_bits - 1)
 
 
+def _in_wave(keys: np.ndarray, key_bits: int, wave: int, waves: int) -> np.ndarray:
+    """The places of the keys of one wave. It covers whole, neighbouring shards, however many there are."""
+    return np.flatnonzero((keys >> (key_bits - _MIN_SHARD_BITS)) * waves >> _MIN_SHARD_BITS == wave)
+
+
 def _predicted_tokens(keys: np.ndarray, key_bits: int) -> np.ndarray:
     modulus = 2 ** (key_bits // 2)
     return keys * pow(_multiplier(key_bits), -1, modulus) & (modulus - 1)
@@ -267,13 +299,15 @@ def _count_head(draft: DataFrame) -> np.ndarray:
     return counts
 
 
-def _count_bigrams(encoded: DataFrame, token_count: int, key_bits: int) -> DataFrame:
-    """A row per `key_range`, whose `payload` holds its keys with their target and background counts."""
+def _count_bigrams(encoded: DataFrame, token_count: int, key_bits: int, wave: int, waves: int) -> DataFrame:
+    """A row per `key_range` of one wave, whose `payload` holds its keys with their target and background counts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, "tokens", _BLOCK_BYTES):
             tokens, rows = _tokens(block)
-            marked = np.sort(_bigram_keys(tokens, key_bits) << 1 | block["in_target"].to_numpy()[rows])
+            keys = _bigram_keys(tokens, key_bits)
+            in_wave = _in_wave(keys, key_bits, wave, waves)
+            marked = np.sort(keys[in_wave] << 1 | block["in_target"].to_numpy()[rows[in_wave]])
             counts = _summed(np.array([marked >> 1, marked & 1, np.ones_like(marked)]))
             yield from _packed_by_prefix(counts, key_bits - _RANGE_BITS, block["row"][0].as_py())
 
@@ -319,6 +353,10 @@ def _lanes(token_count: int, bits: int) -> int:
     return max(1, math.ceil(token_count / 2**bits / _TOKENS_PER_TASK))
 
 
+def _waves(token_count: int) -> int:
+    return min(_lanes(token_count, 0), _MAX_WAVES)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in slices(batches, "payload"):
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -353,7 +391,7 @@ def _bigram_bits(
     A task loads one shard and streams one lane of the documents past it, so a frequent bigram is spread over
     all lanes, and memory depends on the shard alone.
     """
-    shards_needed = (bigrams.measures["distinct"] or 0) // _BIGRAMS_PER_SHARD
+    shards_needed = (bigrams.measures["distinct"] or 0) * waves // _BIGRAMS_PER_SHARD
     bits = min(max(shards_needed.bit_length(), _MIN_SHARD_BITS), _RANGE_BITS)
     lanes, key_bits = _lanes(token_count, bits), unigrams.value.key_bits()
 
@@ -361,7 +399,7 @@ def _bigram_bits(
         for block in slices(batches, "tokens"):
             tokens, rows = _tokens(block)
             keys = _bigram_keys(tokens, key_bits)
-            in_wave = np.flatnonzero((keys >> (key_bits - bits)) % waves == wave)
+            in_wave = _in_wave(keys, key_bits, wave, waves)
             rows, (keys, ranks) = rows[in_wave], np.unique(keys[in_wave], return_inverse=True)
             shards = (keys >> (key_bits - bits))[ranks]
             # One sort of these bits puts the bigrams in the order of shard, row and key.
@@ -395,8 +433,9 @@ def _bigram_bits(
         f"explode(sequence(0L, {lanes - 1})) AS lane",
         "false AS is_question",
         "payload",
-    ).filter(F.col("prefix") % waves == wave)
-    tasks, task = math.ceil(2**bits / waves) * lanes, F.expr(f"int(prefix DIV {waves} * {lanes} + lane)")
+    )
+    shard_count = math.ceil(2**_MIN_SHARD_BITS / waves) * 2 ** (bits - _MIN_SHARD_BITS)
+    tasks, task = shard_count * lanes, F.expr(f"int(prefix % {shard_count} * {lanes} + lane)")
     dealt = union_all(counts, questions).repartitionById(tasks, task).sortWithinPartitions("is_question")
     schema = "row bigint, target_bits double, background_bits double"
     sums = [F.sum(name).alias(name) for name in ("target_bits", "background_bits")]

@@ -9,6 +9,7 @@ import pytest
 from paysift.llm import lm_scoring, queries
 from paysift.llm.corpus import read_labels
 from paysift.llm.lm_scoring import cross_entropy_difference
+from paysift.sources.scratch import ScratchTable
 from tests.llm.texts import document, documents_table, odd_documents, plain_words, prose
 from tests.support import assert_rows, table
 
@@ -72,6 +73,34 @@ def test_a_large_corpus_is_scored_in_waves_with_the_same_scores(spark, monkeypat
         assert tuple(row) == pytest.approx(wanted, abs=2e-6)
 
 
+def test_waves_store_neither_all_texts_twice_nor_all_counts_at_once(spark, monkeypatch):
+    stored, texts, bigrams = set(), [], []
+
+    class WatchedTable(ScratchTable):
+        def __init__(self, rows, **measures):
+            super().__init__(rows, **measures)
+            stored.add(self)
+            texts.append(sum(each.count for each in stored if "tokens" in each.rows.columns))
+            bigrams.append(sum(each.measures.get("distinct", 0) for each in stored))
+
+        def discard(self):
+            stored.discard(self)
+            super().discard()
+
+    monkeypatch.setattr("paysift.sources.scratch.ScratchTable", WatchedTable)
+    monkeypatch.setattr(lm_scoring, "ScratchTable", WatchedTable)
+    monkeypatch.setattr(lm_scoring, "_lanes", lambda _, bits: 1 if bits else 4)
+    monkeypatch.setattr(lm_scoring, "_HEAD_WORDS", 20)
+    monkeypatch.setattr(lm_scoring, "_BIGRAMS_PER_SHARD", 256)
+    rows = CORPUS + odd_documents()
+    found = cross_entropy_difference(documents_table(spark, rows), ids(spark, TARGET)).collect()
+    assert max(texts) < 1.5 * len(rows) and max(bigrams) < 0.3 * sum(bigrams)
+    assert not any("word" in each.rows.columns for each in stored)
+    expected = brute_force_scores(rows, TARGET)
+    for row, wanted in zip(*(sorted(each, key=lambda row: str(row[0])) for each in (found, expected)), strict=True):
+        assert tuple(row) == pytest.approx(wanted, abs=2e-6)
+
+
 def test_more_recurring_words_than_fit_16_bits_all_keep_their_counts(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     phrases = [f"a{number} b{number}" for number in range(36_000) for _ in range(2 + (number % 20 > 0))]
