@@ -30,6 +30,7 @@ _USES_AT_ONCE = 32
 _ROWS_IN_CACHE = 512
 _PASSAGES_AT_ONCE = 512
 _FEATURE_BLOCKS = 64
+_BLOCKS_PER_FETCH = 16
 
 
 class Passages(NamedTuple):
@@ -100,6 +101,7 @@ def fit_latent_space(
     of every text of `queries`, whose words must have a place; there, texts with the same words count once.
     The first `skipped_axes` axes, which tell only the language and the function words, are left out,
     and each word's vector is scaled to its IDF, so that the rare words that identify a passage are not lost.
+    The calling process holds a single matrix, which each product, each basis and at last the axes overwrite.
     """
     spark, width = documents.sparkSession, skipped_axes + rank + _OVERSAMPLING
     with releasing_shuffles(spark):
@@ -112,20 +114,21 @@ def fit_latent_space(
         def random_start() -> np.ndarray:
             return np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
 
-        product = _gram_product(texts.rows, idf, random_start, width, tasks)
+        matrix = np.zeros((len(idf), width), np.float32)
+        _overwrite(matrix, _gram_product(texts.rows, idf, random_start, width, tasks))
         for _ in range(max(power_iterations, 1)):
-            basis = _orthonormal(product)
-            shared = spark.sparkContext.broadcast(basis)
+            shared = spark.sparkContext.broadcast(_orthonormal(matrix))
+            found = np.count_nonzero(matrix.any(axis=0))
             product = _gram_product(texts.rows, idf, lambda shared=shared: shared.value, width, tasks)
+            projection = _overwrite(matrix, product)
             shared.destroy()
         texts.discard()
 
-    strengths, rotation = np.linalg.eigh(_inner_products(basis, product))
+    strengths, rotation = np.linalg.eigh(projection)
     # A handful of passages has no axes to spare.
-    found = np.count_nonzero(basis.any(axis=0))
     skipped = min(skipped_axes, max(found - rank, 0))
     # The product is one iteration ahead of the basis, so the axes are taken from it.
-    axes = product @ rotation[:, np.argsort(-strengths)[skipped : min(skipped + rank, found)]].astype(np.float32)
+    axes = _narrowed(matrix, rotation[:, np.argsort(-strengths)[skipped : min(skipped + rank, found)]])
     word_vectors = _unit_rows(_unit_rows(axes.T).T)
     word_vectors *= idf[:, None]
     return LatentSpace(word_vectors)
@@ -179,8 +182,8 @@ def _inverse_frequencies(texts: DataFrame, feature_bits: int) -> np.ndarray:
 
 def _gram_product(
     texts: DataFrame, idf: np.ndarray, matrix: Callable[[], np.ndarray], width: int, tasks: int
-) -> np.ndarray:
-    """AᵀA times a matrix, where A has the TF-IDF unit vector of each passage of the `_hashed_texts` as a row."""
+) -> DataFrame:
+    """AᵀA times a matrix, in blocks of `rows` from `start`. A has the TF-IDF unit vector of each passage as a row."""
     blank, block_rows = len(idf) - 1, -(-len(idf) // _FEATURE_BLOCKS)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,12 +207,32 @@ def _gram_product(
     task = F.pmod(F.xxhash64("features"), F.lit(tasks)).cast("int")
     dealt = texts.select("features").repartitionById(tasks, task).sortWithinPartitions("features")
     schema = "start bigint, rows binary"
-    blocks = map_batches(map_batches(dealt, multiply, schema).repartition("start"), add, schema).collect()
-    product = np.zeros((len(idf), width), np.float32)
-    while blocks:
-        start, rows = blocks.pop()
-        product[start : start + block_rows] = np.frombuffer(rows, np.float32).reshape(-1, width)
-    return product
+    block = F.expr(f"int(start DIV {block_rows})")
+    parts = map_batches(dealt, multiply, schema).repartitionById(min(tasks, _FEATURE_BLOCKS), block)
+    return map_batches(parts, add, schema)
+
+
+def _overwrite(matrix: np.ndarray, product: DataFrame) -> np.ndarray:
+    """Put a `_gram_product` in a matrix's place, a few blocks at a time. Returns the old columns times the new ones."""
+    stored, width = ScratchTable(product), matrix.shape[1]
+    step, inner = _BLOCKS_PER_FETCH * -(-len(matrix) // _FEATURE_BLOCKS), np.zeros((width, width))
+    for first in range(0, len(matrix), step):
+        for start, rows in sorted(stored.rows.filter(F.col("start").between(first, first + step - 1)).collect()):
+            new = np.frombuffer(rows, np.float32).reshape(-1, width)
+            old = matrix[start : start + len(new)]
+            inner += old.T.astype(float) @ new
+            old[:] = new
+    stored.discard()
+    return inner
+
+
+def _narrowed(matrix: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The matrix times a rotation that adds no columns, written over the matrix from its beginning."""
+    rows, columns = len(matrix), rotation.shape[1]
+    narrow = matrix.reshape(-1)[: rows * columns].reshape(rows, columns)
+    for target, block in zip(np.array_split(narrow, _FEATURE_BLOCKS), np.array_split(matrix, _FEATURE_BLOCKS)):
+        target[:] = block @ rotation.astype(np.float32)
+    return narrow
 
 
 def _projected_halves(vectors: np.ndarray, passages: Passages, idf: np.ndarray) -> np.ndarray:

@@ -101,10 +101,11 @@ def _word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _word_characters() -> np.ndarray:
     """For each code point, its lower case if it can be part of a word, and otherwise zero."""
     table = np.zeros(sys.maxunicode + 1, np.uint32)
-    table[:_LAST_PLANES] = [
+    lowered = (
         ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0
         for character in map(chr, range(_LAST_PLANES))
-    ]
+    )
+    table[:_LAST_PLANES] = np.fromiter(lowered, np.uint32, _LAST_PLANES)
     table[ord("ς")] = ord("σ")
     return table
 
