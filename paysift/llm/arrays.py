@@ -7,6 +7,14 @@ ABSENT = -1
 
 # 2 ** 64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_CACHE_LINE_BYTES = 64
+
+
+def aligned_rows(count: int, width: int, kind: np.dtype = np.float32) -> np.ndarray:
+    """An empty matrix that begins on a cache line, so that copying a row touches no more lines than it must."""
+    size = count * width * np.dtype(kind).itemsize
+    space = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray((count, width), kind, space, -space.ctypes.data % _CACHE_LINE_BYTES)
 
 
 def bounds_of(lengths) -> np.ndarray:

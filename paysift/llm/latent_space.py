@@ -7,15 +7,17 @@ subspace iteration of Halko, Martinsson and Tropp (2011), in which each product
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrays import bounds_of, bucket_of, owners, padded_rows, run_bounds
+from paysift.llm.arrays import aligned_rows, bounds_of, bucket_of, owners, padded_rows, run_bounds
 from paysift.llm.tasks import map_batches, releasing_shuffles, slices
 from paysift.llm.words import Words, split_words
 from paysift.sources.scratch import ScratchTable
@@ -25,9 +27,9 @@ HALF_WORDS = 16
 _OVERSAMPLING = 8
 _MIN_WORDS_PER_TASK = 2**19
 _MAX_WORDS_PER_TASK = 2**23
-_PRODUCT_SLICE_BYTES = 2**19
 _USES_AT_ONCE = 32
-_ROWS_IN_CACHE = 512
+_ROWS_IN_CACHE = 2048
+_VECTORS_AT_ONCE = 256
 _PASSAGES_AT_ONCE = 512
 _FEATURE_BLOCKS = 64
 _BLOCKS_PER_FETCH = 16
@@ -104,25 +106,21 @@ def fit_latent_space(
     The calling process holds a single matrix, which each product, each basis and at last the axes overwrite.
     """
     spark, width = documents.sparkSession, skipped_axes + rank + _OVERSAMPLING
-    with releasing_shuffles(spark):
-        texts = ScratchTable(_hashed_texts(documents, queries, feature_bits), bytes=F.sum(F.length("features")))
-        idf = _inverse_frequencies(texts.rows, feature_bits)
-        # Each task hands in a whole product, so tasks grow in number and in size alike.
-        words = (texts.measures["bytes"] or 0) / _feature_type(2**feature_bits).itemsize
-        tasks = math.ceil(max(math.sqrt(words / _MIN_WORDS_PER_TASK), words / _MAX_WORDS_PER_TASK, 1))
+    hashed = _hashed_texts(documents, queries, feature_bits)
+    with releasing_shuffles(spark), _dealt_to_tasks(hashed, feature_bits) as (texts, tasks):
+        idf = _inverse_frequencies(texts, feature_bits)
 
         def random_start() -> np.ndarray:
             return np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
 
         matrix = np.zeros((len(idf), width), np.float32)
-        _overwrite(matrix, _gram_product(texts.rows, idf, random_start, width, tasks))
+        _overwrite(matrix, _gram_product(texts, idf, random_start, width, tasks))
         for _ in range(max(power_iterations, 1)):
             shared = spark.sparkContext.broadcast(_orthonormal(matrix))
             found = np.count_nonzero(matrix.any(axis=0))
-            product = _gram_product(texts.rows, idf, lambda shared=shared: shared.value, width, tasks)
+            product = _gram_product(texts, idf, lambda shared=shared: shared.value, width, tasks)
             projection = _overwrite(matrix, product)
             shared.destroy()
-        texts.discard()
 
     strengths, rotation = np.linalg.eigh(projection)
     # A handful of passages has no axes to spare.
@@ -153,6 +151,23 @@ def _hashed_texts(documents: DataFrame, queries: DataFrame, feature_bits: int) -
     return hashed.groupBy("features").agg(F.sum("copies").alias("copies"))
 
 
+@contextmanager
+def _dealt_to_tasks(hashed: DataFrame, feature_bits: int) -> Iterator[tuple[DataFrame, int]]:
+    """The `_hashed_texts`, shuffled once for all passes over them, and the number of their partitions."""
+    texts = ScratchTable(hashed, bytes=F.sum(F.length("features")))
+    # Each task hands in a whole product, so tasks grow in number and in size alike.
+    words = (texts.measures["bytes"] or 0) / _feature_type(2**feature_bits).itemsize
+    tasks = math.ceil(max(math.sqrt(words / _MIN_WORDS_PER_TASK), words / _MAX_WORDS_PER_TASK, 1))
+    # The same passages meet in the same order on any cluster, so that the rounding is the same too.
+    task = F.pmod(F.xxhash64("features"), F.lit(tasks)).cast("int")
+    dealt = texts.rows.repartitionById(tasks, task).sortWithinPartitions("features").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield dealt, tasks
+    finally:
+        dealt.unpersist()
+        texts.discard()
+
+
 def _unpacked(batch: pa.RecordBatch, blank: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of some `_hashed_texts`, end to end, and the bounds of each text."""
     texts, kind = batch["features"].to_pylist(), _feature_type(blank)
@@ -166,8 +181,8 @@ def _inverse_frequencies(texts: DataFrame, feature_bits: int) -> np.ndarray:
         counts = np.zeros(blank + 1, np.int64)
         for batch in slices(batches, "features"):
             (features, bounds), copies = _unpacked(batch, blank), batch["copies"].to_numpy()
-            uses = np.sort(owners(bounds) << feature_bits | features)
-            uses = uses[run_bounds(uses)[:-1]]
+            uses = np.sort((owners(bounds) << feature_bits | features).astype(np.min_scalar_type(len(batch) * blank)))
+            uses = uses.take(run_bounds(uses)[:-1]).astype(np.intp)
             np.add.at(counts, uses & (blank - 1), copies[uses >> feature_bits])
             counts[blank] += copies.sum()
         seen = np.flatnonzero(counts)
@@ -187,8 +202,9 @@ def _gram_product(
     blank, block_rows = len(idf) - 1, -(-len(idf) // _FEATURE_BLOCKS)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted, product = matrix() * idf[:, None], np.zeros((len(idf), width), np.float32)
-        for batch in slices(batches, "features", _PRODUCT_SLICE_BYTES):
+        weighted = np.multiply(matrix(), idf[:, None], out=aligned_rows(len(idf), width))
+        product = np.zeros((len(idf), width), np.float32)
+        for batch in slices(batches, "features"):
             passages = Passages.of_hashed(*_unpacked(batch, blank), blank)
             _add_to_words(product, passages.halves, _projected_halves(weighted, passages, idf))
         product *= idf[:, None]
@@ -203,12 +219,9 @@ def _gram_product(
         for start, total in totals.items():
             yield pa.record_batch({"start": [start], "rows": [total.astype(np.float32).tobytes()]})
 
-    # The same passages meet in the same order on any cluster, so that the rounding is the same too.
-    task = F.pmod(F.xxhash64("features"), F.lit(tasks)).cast("int")
-    dealt = texts.select("features").repartitionById(tasks, task).sortWithinPartitions("features")
     schema = "start bigint, rows binary"
     block = F.expr(f"int(start DIV {block_rows})")
-    parts = map_batches(dealt, multiply, schema).repartitionById(min(tasks, _FEATURE_BLOCKS), block)
+    parts = map_batches(texts.select("features"), multiply, schema).repartitionById(min(tasks, _FEATURE_BLOCKS), block)
     return map_batches(parts, add, schema)
 
 
@@ -245,16 +258,19 @@ def _projected_halves(vectors: np.ndarray, passages: Passages, idf: np.ndarray)
     lengths, is_alone = np.full(count, np.inf, np.float32), np.ones(count, bool)
     lengths[passages.first] = _squared_lengths(passages.features(), idf)
     is_alone[passages.first] = passages.second == count
-    totals = np.zeros((count + 1, vectors.shape[1]), np.float32)
+    totals = aligned_rows(count + 1, vectors.shape[1])
+    totals[0] = 0
     for start in range(0, count, _ROWS_IN_CACHE):
         end = min(start + _ROWS_IN_CACHE, count)
         halves, alone = _summed_rows(vectors, passages.halves[start : end + 1]), np.flatnonzero(is_alone[start:end])
         projected = halves[:-1] + halves[1:]
         projected[alone] = halves[alone]
-        projected /= lengths[start:end, None]
-        totals[start:end] += projected
-        projected[alone] = 0
-        totals[start + 1 : end + 1] += projected
+        projected *= 1 / lengths[start:end, None]
+        own, projected[alone] = projected[alone], 0
+        totals[start] += projected[0]
+        np.add(projected[:-1], projected[1:], out=totals[start + 1 : end])
+        totals[end] = projected[-1]
+        totals[start + alone] += own
     return totals
 
 
@@ -308,13 +324,21 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _summed_rows(vectors: np.ndarray, features: np.ndarray) -> np.ndarray:
-    first, *others = np.ascontiguousarray(features.T, np.intp)
-    sums = vectors.take(first, axis=0)
-    taken = np.empty_like(sums)
-    for column in others:
+    """For each row of `features`, the sum of the vectors that it names. A product with ones is the quickest sum."""
+    (count, size), width = features.shape, vectors.shape[1]
+    if size == 1:
+        return vectors.take(features[:, 0], axis=0)
+    steps = math.ceil(features.size / _VECTORS_AT_ONCE)
+    rows = math.ceil(count / steps)
+    padded = np.zeros((steps, rows, size), np.intp)
+    padded.reshape(-1, size)[:count] = features
+    ones, taken = np.ones(size, vectors.dtype), aligned_rows(size * rows, width, vectors.dtype)
+    sums, terms = np.empty((steps, rows * width), vectors.dtype), taken.reshape(size, rows * width)
+    for named, summed in zip(padded.swapaxes(1, 2).reshape(steps, -1), sums):
         # Nothing is out of range, but in the default mode `take` would copy its output once more.
-        sums += vectors.take(column, axis=0, out=taken, mode="clip")
-    return sums
+        vectors.take(named, 0, taken, "clip")
+        ones.dot(terms, summed)
+    return sums.reshape(steps * rows, width)[:count]
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -5,8 +5,11 @@ import tracemalloc
 import pytest
 
 from paysift.llm.latent_space import fit_latent_space
+from tests import test_shuffle_volume
 from tests.llm.texts import document, documents_table, prose
 
+shuffled = test_shuffle_volume.shuffled
+
 
 @pytest.fixture(scope="module")
 def documents(spark):
@@ -23,3 +26,10 @@ def test_the_caller_holds_one_matrix_of_word_vectors_at_a_time(documents):
         tracemalloc.stop()
     assert vectors.shape == (2**15 + 1, 128)
     assert peak < 2 * vectors.nbytes
+
+
+def test_texts_are_not_shuffled_again_for_each_product(spark, shuffled):
+    texts = spark.range(5_000, numPartitions=2).selectExpr("concat('a', id, ' b', id, ' c', id, ' d', id) AS text")
+    space, rows = shuffled(lambda: fit_latent_space(texts, texts.limit(0), rank=4, feature_bits=7))
+    assert space.word_vectors[:-1].any(axis=1).all()
+    assert sum(rows) < 3 * 5_000
